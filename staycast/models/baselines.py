@@ -1,0 +1,166 @@
+"""The models that the selected one is measured against: majority class, logistic regression and random forest."""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import ClassVar, Self
+
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staycast.cohort.splits import DEFAULT_SEED
+from staycast.columns import LABEL
+from staycast.errors import DataQualityError
+from staycast.functions.sql import literals
+from staycast.models.classifier import CLASS_PROBABILITIES, Classifier
+from staycast.models.training_set import TARGET, VECTOR, WEIGHT, TrainingSet
+from staycast.sources import files
+from staycast.sources.workspace import small_table
+
+_COLUMNS = {
+    "featuresCol": "_ml_vector",
+    "labelCol": TARGET,
+    "weightCol": WEIGHT,
+    "probabilityCol": "_ml_probability",
+    "predictionCol": "_ml_prediction",
+    "rawPredictionCol": "_ml_raw",
+}
+
+
+@dataclass(frozen=True)
+class MajorityClass(Classifier):
+    """Gives every row the most frequent training class, with certainty."""
+
+    name: ClassVar[str] = "dummy_most_frequent"
+
+    @classmethod
+    def from_counts(cls, class_counts: Mapping[int, int]) -> Self:
+        """The model for these unweighted counts; a tie goes to the lower class."""
+        if not class_counts:
+            raise DataQualityError("The training set is empty")
+        return cls((max(sorted(class_counts), key=class_counts.get),))
+
+    @classmethod
+    def fit(cls, training: TrainingSet, seed: int = DEFAULT_SEED) -> Self:
+        """``from_counts`` for a training set. Nothing is random."""
+        return cls.from_counts(training.class_counts)
+
+    def _with_probabilities(self, encoded: DataFrame) -> DataFrame:
+        return encoded.withColumn(CLASS_PROBABILITIES, F.expr(f"array({literals([1.0])})"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Its one class is all there is to it."""
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, classes: tuple[int, ...]) -> Self:
+        return cls(classes)
+
+
+@dataclass(frozen=True)
+class _MLlibClassifier(Classifier):
+    model_type: ClassVar[type[LogisticRegressionModel | RandomForestClassificationModel]]
+
+    model: LogisticRegressionModel | RandomForestClassificationModel
+
+    def _with_probabilities(self, encoded: DataFrame) -> DataFrame:
+        scored = self.model.transform(_with_ml_vector(encoded))
+        scored = scored.withColumn(CLASS_PROBABILITIES, vector_to_array(_COLUMNS["probabilityCol"]))
+        return scored.drop(*(name for name in _COLUMNS.values() if name not in encoded.columns))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.model.write().session(spark).overwrite().save(files.child(folder, self.name))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, classes: tuple[int, ...]) -> Self:
+        path = files.require(spark, files.child(folder, cls.name), "Fitted model")
+        return cls(classes, cls.model_type.read().session(spark).load(path))
+
+
+def _with_ml_vector(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn(_COLUMNS["featuresCol"], array_to_vector(VECTOR))
+
+
+@dataclass(frozen=True)
+class Logistic(_MLlibClassifier):
+    """Multinomial logistic regression with a ridge penalty."""
+
+    name: ClassVar[str] = "logistic_regression"
+    model_type: ClassVar = LogisticRegressionModel
+
+    @classmethod
+    def fit(
+        cls, training: TrainingSet, seed: int = DEFAULT_SEED, max_iterations: int = 1000, penalty: float = 1.0
+    ) -> Self:
+        """Minimise the weighted sum of log losses plus ``penalty`` times half the squared coefficients.
+
+        MLlib minimises the mean loss instead, so the penalty and the tolerance are divided by the total weight.
+        Nothing is random.
+        """
+        total_weight = training.rows.agg(F.sum(WEIGHT)).first()[0]
+        estimator = LogisticRegression(
+            **_COLUMNS,
+            family="multinomial",
+            regParam=penalty / total_weight,
+            standardization=False,
+            maxIter=max_iterations,
+            tol=min(1e-6, 1e-3 / total_weight),
+        )
+        rows = _with_ml_vector(training.partitioned(min_values_per_task=1_000_000))
+        return cls(training.classes, estimator.fit(rows))
+
+    def coefficients(self, spark: SparkSession, terms: list[str]) -> DataFrame:
+        """How far each term of the feature vector moves each class's score."""
+        matrix = self.model.coefficientMatrix.toArray().tolist()
+        rows = [
+            (label, term, coefficient)
+            for label, of_class in zip(self.classes, matrix, strict=True)
+            for term, coefficient in zip(terms, of_class, strict=True)
+        ]
+        return small_table(spark, rows, f"{LABEL} BIGINT, term STRING, coefficient DOUBLE")
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of a forest.
+
+    Fully grown trees get larger with the data, yet every scoring task holds the whole forest. So leaves hold more
+    than ``min_leaf_rows`` once that is needed to keep the forest within ``max_nodes``. All rows are still used.
+    """
+
+    trees: int = 300
+    min_leaf_rows: int = 5
+    max_depth: int = 30
+    max_nodes: int = 8_000_000
+
+    def leaf_rows(self, n_rows: int) -> int:
+        """The fewest rows a leaf may hold when there are ``n_rows`` to train on."""
+        return max(self.min_leaf_rows, math.ceil(2 * self.trees * n_rows / self.max_nodes))
+
+
+@dataclass(frozen=True)
+class RandomForest(_MLlibClassifier):
+    """Trees on bootstrap samples, each node choosing among the square root of the number of inputs."""
+
+    name: ClassVar[str] = "random_forest"
+    model_type: ClassVar = RandomForestClassificationModel
+
+    @classmethod
+    def fit(cls, training: TrainingSet, seed: int = DEFAULT_SEED, settings: ForestSettings = ForestSettings()) -> Self:
+        """Grow the forest. Each row remembers its node in every tree, so the growing trees are not sent to tasks."""
+        estimator = RandomForestClassifier(
+            **_COLUMNS,
+            numTrees=settings.trees,
+            minInstancesPerNode=settings.leaf_rows(training.n_rows),
+            maxDepth=settings.max_depth,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=seed,
+        )
+        return cls(training.classes, estimator.fit(_with_ml_vector(training.partitioned(min_values_per_task=5_000))))

@@ -5,19 +5,27 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import functions as F
 
-# Features are counted together until their bins reach this number, which keeps the counters in the CPU cache.
-BINS_PER_GROUP = 512
+from staycast.models.training_set import VECTOR, TrainingSet
 
+QUANTILES = 1024
 
-@dataclass(frozen=True)
-class FeatureGroup:
-    """Features whose histograms are built together, each padded to ``bins``. ``usual`` is each one's median bin."""
 
-    features: np.ndarray
-    usual: np.ndarray
-    bins: int
+def feature_quantiles(training: TrainingSet) -> np.ndarray:
+    """For every position of the feature array, evenly spaced quantiles from its minimum to its maximum.
+
+    The positions after the numeric ones are known to hold 0 or 1, and are not read.
+    """
+    quantiles = np.zeros((training.width, QUANTILES + 1))
+    quantiles[:, -1] = 1
+    shares = ", ".join(f"{step / QUANTILES}D" for step in range(QUANTILES + 1))
+    numeric = f"slice({VECTOR}, 1, {len(training.preprocessor.scalings)})"
+    values = training.rows.selectExpr(f"posexplode({numeric}) AS (position, value)")
+    sketched = values.groupBy("position").agg(F.expr(f"percentile_approx(value, array({shares}), {2 * QUANTILES})"))
+    for position, of_feature in sketched.collect():
+        quantiles[position] = of_feature
+    return quantiles
 
 
 @dataclass(frozen=True)
@@ -28,10 +36,7 @@ class Binning:
 
     @classmethod
     def from_quantiles(cls, quantiles: np.ndarray, max_bins: int) -> Self:
-        """Bins from a row of evenly spaced quantiles per feature, minimum and maximum included.
-
-        A feature with few values gets a bin for each. An edge lies halfway between two neighbouring values.
-        """
+        """A feature with few values gets a bin for each. An edge lies halfway between two neighbouring values."""
         spaced = np.linspace(0, quantiles.shape[1] - 1, max_bins + 1)[1:-1].round().astype(int)
         edges = []
         for of_feature in quantiles:
@@ -40,21 +45,11 @@ class Binning:
             edges.append(halfway if len(values) <= max_bins else halfway[np.isin(values[:-1], of_feature[spaced])])
         return cls(edges)
 
-    def encode(self, vectors: pa.Array) -> np.ndarray:
-        """The bins of a column of feature arrays, as a matrix with one row per feature."""
-        values = vectors.flatten().to_numpy().reshape(len(vectors), len(self.edges))
-        codes = np.empty(values.T.shape, np.uint8)
-        for feature, edges in enumerate(self.edges):
-            codes[feature] = np.searchsorted(edges, values[:, feature])
-        return codes
-
-    def groups(self, medians: np.ndarray) -> list[FeatureGroup]:
-        """All features, grouped with others that have about as many bins."""
-        bins = np.array([len(edges) + 1 for edges in self.edges])
-        usual = np.array([np.searchsorted(edges, median) for edges, median in zip(self.edges, medians)], np.uint8)
-        remaining, groups = np.argsort(-bins, kind="stable"), []
-        while len(remaining):
-            widest = int(bins[remaining[0]])
-            members, remaining = np.split(remaining, [BINS_PER_GROUP // widest])
-            groups.append(FeatureGroup(members, usual[members], widest))
-        return groups
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of bins of each feature."""
+        return np.array([len(edges) + 1 for edges in self.edges])
+
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """The bins of a matrix of feature vectors, indexed ``[feature, row]``."""
+        return np.array([np.searchsorted(*pair) for pair in zip(self.edges, vectors.T, strict=True)], np.uint8)

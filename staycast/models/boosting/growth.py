@@ -1,65 +1,103 @@
-"""The state of one fit between passes: its trees so far, its losses, and whether it is done."""
+"""The state of one fit between passes: its trees so far, its losses, and whether it is done.
+
+Plain boosting needs a pass over the data for every level of every tree, and on a cluster each pass waits for its
+slowest task. Two things cut the passes by a factor of about twenty.
+
+* Boosting rounds are grown in *waves*. The trees of a wave share their gradients, and differ because the features
+  are dealt out among them anew for every level.
+* Several waves grow at once, each a level behind the one before. Every pass finishes the oldest, deepens the others
+  and starts a new one. Upper splits are thus chosen from somewhat older gradients, while the last splits and all
+  leaf values come from current ones.
+"""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
-from staycast.models.boosting.binning import FeatureGroup
-from staycast.models.boosting.histograms import Cuts, Request
+from staycast.models.boosting.binning import Binning
+from staycast.models.boosting.histograms import CutSearch, better_cuts
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.boosting.trees import NO_SPLIT, Trees, level_nodes
 
 # A smaller fall of the held-back loss does not count as an improvement.
 MIN_IMPROVEMENT = 1e-7
+# The bins that one search should cover, which keeps its histogram near 10 MB.
+BINS_PER_SEARCH = 4096
+# Features with more bins than this cost the most to count, and are dealt out evenly.
+MANY_BINS = 32
 
 
-class Growth:
-    """Grows the trees of several consecutive steps at once, each a level behind the one before.
+@dataclass(frozen=True)
+class Request:
+    """What a pass has to find out for one fit.
 
-    Every pass finishes the oldest step's trees, deepens the others by a level and starts a new step. Upper splits
-    are thus chosen from gradients a few steps old, which a small learning rate has barely moved. The last splits
-    and all leaf values come from current gradients, so every tree is an exact Newton step for its shape.
+    The blocks' stored scores lack the ``unapplied`` trees and the ``unjudged`` ones after them. The loss is wanted
+    before the latter and after each of their steps. The searches use the gradients that then remain.
     """
 
-    def __init__(self, settings: BoostingSettings, classes: int, groups: Sequence[FeatureGroup]) -> None:
+    settings: BoostingSettings
+    unapplied: Trees
+    unjudged: Trees
+    searches: Sequence[CutSearch]
+
+
+class Growth:
+    """Asks for a pass with ``request`` and takes in its answers with ``advance``, until it is ``done``."""
+
+    def __init__(
+        self, settings: BoostingSettings, binning: Binning, medians: np.ndarray, classes: int, seed: int
+    ) -> None:
         self.settings = settings
+        self.binning = binning
         self.losses: list[tuple[float | None, float | None]] = []
         self.done = False
-        self._groups = groups
-        self._trees = Trees.blank(settings.max_rounds + settings.depth, classes, settings.depth)
+        self._sizes, self._usual = binning.sizes, binning.encode(medians[None])[:, 0]
+        self._wave = settings.wave_size(len(medians))
+        self._trees = Trees.blank(settings.max_rounds + (settings.depth + 1) * self._wave, classes, settings.depth)
+        self._random = np.random.default_rng(abs(seed))
         self._passes = 0
         self._best_loss, self._best_step = math.inf, 0
 
     @property
     def finished(self) -> Trees:
-        """The trees that are complete."""
-        return self._trees[: self._first_growing]
+        """The trees that are complete and whose loss is known."""
+        return self._trees[: max(0, len(self.losses) - 1)]
+
+    def request(self, applied: int, min_searches: int) -> Request:
+        """The next pass, for blocks whose scores hold the first ``applied`` steps."""
+        shuffled = self._random.permutation(len(self._sizes))
+        dealt = shuffled[np.argsort(self._sizes[shuffled] > MANY_BINS, kind="stable")]
+        wanted = max(min_searches, self._sizes.sum() / BINS_PER_SEARCH)
+        n_searches = self._wave * min(math.ceil(wanted / self._wave), len(dealt) // self._wave)
+        searches = []
+        for index in range(n_searches):
+            features, growing = np.sort(dealt[index::n_searches]), self._growing(index % self._wave)
+            searches.append(CutSearch(self.settings, growing, features, self._sizes[features], self._usual[features]))
+        unjudged = self._trees[len(self.finished) : self._first_growing]
+        return Request(self.settings, self.finished[applied:], unjudged, searches)
+
+    def advance(self, losses: np.ndarray, cuts: Sequence[np.ndarray]) -> None:
+        """Take in the losses and each search's cuts for the latest request."""
+        for loss in losses[1:] if self.losses else losses:
+            self._record(loss)
+            if self.done:
+                return
+        for place in range(self._wave):
+            growing, best = self._growing(place), reduce(better_cuts, cuts[place :: self._wave])
+            for step, level in enumerate(reversed(range(len(growing)))):
+                self._split(growing, step, level, best[:, level_nodes(level)])
+        self._passes += 1
 
     @property
     def _first_growing(self) -> int:
-        return max(0, self._passes - self.settings.depth + 1)
+        return max(0, self._passes - self.settings.depth + 1) * self._wave
 
-    @property
-    def _open_levels(self) -> dict[int, int]:
-        return {step: self._passes - step for step in range(self._first_growing, self._passes + 1)}
-
-    def request(self, applied: int) -> Request:
-        """What the next pass has to count, given blocks whose scores hold the first ``applied`` steps."""
-        growing = self._trees[self._first_growing : self._passes + 1]
-        return Request(self.settings, self._groups, self.finished[applied:], growing, list(self._open_levels.values()))
-
-    def advance(self, cuts: Cuts) -> None:
-        """Take in the answer to the latest request."""
-        if len(self.losses) == self._first_growing:
-            self._record(cuts.loss)
-        if self.done:
-            return
-        remaining = cuts.best
-        for step, level in self._open_levels.items():
-            of_step, remaining = np.split(remaining, [self._trees.classes * 2**level])
-            self._split(step, level, of_step.reshape(self._trees.classes, -1))
-        self._passes += 1
+    def _growing(self, place: int) -> Trees:
+        """A view of the step at this place in each unfinished wave, oldest first."""
+        return self._trees[self._first_growing + place : (self._passes + 1) * self._wave : self._wave]
 
     def _record(self, loss: np.ndarray) -> None:
         steps = len(self.losses)
@@ -69,13 +107,13 @@ class Growth:
             self._best_loss, self._best_step = held_back, steps
         self.done = steps == self.settings.max_rounds or steps - self._best_step >= self.settings.patience
 
-    def _split(self, step: int, level: int, cuts: np.ndarray) -> None:
+    def _split(self, trees: Trees, step: int, level: int, cuts: np.ndarray) -> None:
         """Split the nodes that gain from it, the largest gains first, as far as the leaf limit allows."""
-        spare_leaves = self.settings.max_leaves - 1 - (self._trees.cut[step] != NO_SPLIT).sum(axis=1, keepdims=True)
+        spare_leaves = self.settings.max_leaves - 1 - (trees.cut[step] != NO_SPLIT).sum(axis=1, keepdims=True)
         gain_rank = (-cuts["gain"]).argsort(axis=1, kind="stable").argsort(axis=1)
         split = (cuts["gain"] > 0) & (gain_rank < spare_leaves)
-        self._trees.feature[step, :, level_nodes(level)] = np.where(split, cuts["feature"], 0)
-        self._trees.cut[step, :, level_nodes(level)] = np.where(split, cuts["cut"], NO_SPLIT)
+        trees.feature[step, :, level_nodes(level)] = np.where(split, cuts["feature"], 0)
+        trees.cut[step, :, level_nodes(level)] = np.where(split, cuts["cut"], NO_SPLIT)
         if level == self.settings.depth - 1:
-            self._trees.leaf_value[step, :, 0::2] = np.where(split, cuts["left"], cuts["whole"])
-            self._trees.leaf_value[step, :, 1::2] = np.where(split, cuts["right"], 0)
+            trees.leaf_value[step, :, 0::2] = np.where(split, cuts["left"], cuts["whole"])
+            trees.leaf_value[step, :, 1::2] = np.where(split, cuts["right"], 0)

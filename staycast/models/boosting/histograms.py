@@ -1,134 +1,135 @@
-"""The arithmetic inside a training task: gradient histograms of a block of rows, and the best cut of a histogram."""
+"""The arithmetic inside a training task: gradients of a block of rows, their histograms, and the best cuts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
-from staycast.models.boosting.binning import FeatureGroup
 from staycast.models.boosting.settings import BoostingSettings
-from staycast.models.boosting.trees import Trees, log_softmax
+from staycast.models.boosting.trees import Trees, level_nodes
+from staycast.models.matrices import log_softmax
 
 # Gradients are whole multiples of this, so their sums are exact and the trees do not depend on the order of rows.
 GRADIENT_STEP = 2.0**-20
 # A leaf with less curvature than this would take an unstable step.
 MIN_LEAF_HESSIAN = 1e-3
 
-CUT_FIELDS = np.dtype([("gain", "f8"), ("feature", "i4"), ("cut", "u1"), ("left", "f8"), ("right", "f8"), ("whole", "f8")])
+# A node's best cut, with the leaf values of its two sides and of the node left whole.
+CUT = np.dtype([("gain", "f8"), ("feature", "i4"), ("cut", "u1"), ("left", "f8"), ("right", "f8"), ("whole", "f8")])
+
+
+@dataclass(frozen=True)
+class Gradients:
+    """The fitted rows of a block: their bins, and the two derivatives of their loss as ``[order, class, row]``."""
+
+    codes: np.ndarray
+    derivatives: np.ndarray
 
 
 @dataclass(frozen=True)
 class Block:
-    """Some training rows of one fit. The first ``n_fitted`` shape the trees, and the others are held back."""
+    """Some training rows as one fit sees them. The first ``n_fitted`` shape the trees; the others are held back."""
 
     codes: np.ndarray
     targets: np.ndarray
     weights: np.ndarray
     n_fitted: int
-    scores: np.ndarray
 
+    def loss(self, scores: np.ndarray) -> np.ndarray:
+        """The weighted log loss and the weight, of the fitted and of the held-back rows."""
+        row_loss = -self.weights * log_softmax(scores)[self.targets, np.arange(len(self.targets))]
+        return np.array([part.sum(axis=1) for part in np.hsplit(np.stack([row_loss, self.weights]), [self.n_fitted])])
 
-@dataclass(frozen=True)
-class Request:
-    """What a pass has to count for one fit.
-
-    ``unapplied`` are the finished trees that the blocks' scores do not yet hold. The trees of step ``i`` in
-    ``growing`` wait for the splits of their level ``levels[i]``.
-    """
-
-    settings: BoostingSettings
-    groups: Sequence[FeatureGroup]
-    unapplied: Trees
-    growing: Trees
-    levels: Sequence[int]
+    def gradients(self, scores: np.ndarray) -> Gradients:
+        """The derivatives of the weighted log loss at these scores."""
+        fitted = slice(self.n_fitted)
+        p = np.exp(log_softmax(scores[:, fitted]))
+        is_target = self.targets[fitted] == np.arange(len(p))[:, None]
+        derivatives = self.weights[fitted] * np.stack([p - is_target, p * (1 - p)])
+        return Gradients(self.codes[:, fitted], np.rint(derivatives / GRADIENT_STEP) * GRADIENT_STEP)
 
 
 @dataclass(frozen=True)
-class Histogram:
-    """Rows, gradient and hessian sums indexed ``[statistic, feature, bin, open node]``, with the loss of those rows.
+class CutSearch:
+    """A search among some ``features`` for the best cut of every open node of the ``growing`` trees.
 
-    ``loss`` has the weighted log loss and the weight, for the fitted and for the held-back rows.
+    The last step of ``growing`` waits for its roots, the one before it for its second level, and so on. The open
+    nodes of a class thus number like those of a single tree. Each feature has ``sizes`` bins, ``usual`` being that
+    of its median.
     """
 
-    sums: np.ndarray
-    loss: np.ndarray
-
-    def __add__(self, other: "Histogram") -> "Histogram":
-        return Histogram(self.sums + other.sums, self.loss + other.loss)
-
-
-@dataclass(frozen=True)
-class Cuts:
-    """The best cut of each open node as ``CUT_FIELDS``, with the leaf values of its sides and of the uncut node."""
-
-    best: np.ndarray
-    loss: np.ndarray
-
-    def __or__(self, other: "Cuts") -> "Cuts":
-        """The better of two cuts for each node, ties going to the earlier feature."""
-        mine, theirs = self.best, other.best
-        better = (theirs["gain"] > mine["gain"]) | (theirs["gain"] == mine["gain"]) & (theirs["feature"] < mine["feature"])
-        return Cuts(np.where(better, theirs, mine), self.loss)
-
-
-def count_block(block: Block, request: Request, groups: Sequence[FeatureGroup]) -> Iterator[Histogram]:
-    """The block's histogram of each feature group, over the open nodes of all growing trees."""
-    fitted = slice(block.n_fitted)
-    log_p = log_softmax(request.unapplied.add_to(block.scores, block.codes))
-    row_loss = np.stack([-block.weights * log_p[block.targets, np.arange(len(block.targets))], block.weights])
-    loss = np.array([row_loss[:, fitted].sum(axis=1), row_loss[:, block.n_fitted :].sum(axis=1)])
-
-    p, weights = np.exp(log_p[:, fitted]), block.weights[fitted]
-    is_target = block.targets[fitted] == np.arange(len(p))[:, None]
-    derivatives = [
-        np.tile(np.rint(derivative.T / GRADIENT_STEP) * GRADIENT_STEP, len(request.levels))
-        for derivative in (weights * (p - is_target), weights * p * (1 - p))
-    ]
-    codes = block.codes[:, fitted]
-    nodes, n_nodes = _open_nodes(request, codes)
-    totals = _sum_by(nodes, derivatives, n_nodes)
-    for group in groups:
-        # Indicators and zero-filled features sit mostly in one bin. That bin is what the others leave of the total.
-        bins = codes[group.features]
-        member, row = np.nonzero(bins != group.usual[:, None])
-        cells = nodes.take(row, axis=0)
-        cells += ((member * group.bins + bins[member, row]) * n_nodes)[:, None]
-        sums = _sum_by(cells, [values.take(row, axis=0) for values in derivatives], len(bins) * group.bins * n_nodes)
-        sums = sums.reshape(3, len(bins), group.bins, n_nodes)
-        sums[:, np.arange(len(bins)), group.usual] = totals[:, None] - sums.sum(axis=2)
-        yield Histogram(sums, loss)
-
-
-def best_cuts(histogram: Histogram, group: FeatureGroup, settings: BoostingSettings) -> Cuts:
-    """For each open node, the cut among a group's features that lowers the penalised second-order loss the most."""
-    left = histogram.sums.cumsum(axis=2).reshape(3, -1, histogram.sums.shape[-1])
-    whole = left[:, -1]
-    right = whole[:, None] - left
-    allowed = (np.minimum(left[0], right[0]) >= settings.min_leaf_rows) & (np.minimum(left[2], right[2]) >= MIN_LEAF_HESSIAN)
-
-    def newton_step(sums: np.ndarray) -> np.ndarray:
-        return -sums[1] / np.maximum(sums[2] + settings.l2, MIN_LEAF_HESSIAN)
-
-    loss_after = np.where(allowed, left[1] * newton_step(left) + right[1] * newton_step(right), np.inf)
-    chosen = loss_after.argmin(axis=0), np.arange(loss_after.shape[1])
-    best = np.empty(loss_after.shape[1], CUT_FIELDS)
-    best["gain"] = whole[1] * newton_step(whole) - loss_after[chosen]
-    best["feature"], best["cut"] = group.features[chosen[0] // group.bins], chosen[0] % group.bins
-    for name, sums in (("left", left[:, *chosen]), ("right", right[:, *chosen]), ("whole", whole)):
-        best[name] = settings.learning_rate * newton_step(sums)
-    return Cuts(best, histogram.loss)
-
-
-def _open_nodes(request: Request, codes: np.ndarray) -> tuple[np.ndarray, int]:
-    """Each row's node in every growing tree, numbered by step, class and position, and the number of such nodes."""
-    columns, n_nodes = [], 0
-    for step, level in enumerate(request.levels):
-        for position in request.growing.descend(step, codes, level):
-            columns.append(position.astype(np.intp) + n_nodes)
-            n_nodes += 2**level
-    return np.stack(columns, axis=1), n_nodes
-
-
-def _sum_by(cells: np.ndarray, derivatives: Sequence[np.ndarray], n_cells: int) -> np.ndarray:
-    summands = (None, *(values.ravel() for values in derivatives))
-    return np.array([np.bincount(cells.ravel(), values, n_cells) for values in summands], np.float64)
+    settings: BoostingSettings
+    growing: Trees
+    features: np.ndarray
+    sizes: np.ndarray
+    usual: np.ndarray
+
+    def count(self, blocks: Iterable[Gradients]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows, gradient and hessian of each open node: in total, and in the bins of one feature after another."""
+        n_nodes = self.growing.classes * self._nodes_per_class
+        totals, by_bin = np.zeros((3, n_nodes, 1)), np.zeros((3, n_nodes, self.sizes.sum()))
+        histograms = np.split(by_bin, self.sizes.cumsum()[:-1], axis=2)
+        for block in blocks:
+            nodes = self._open_nodes(block.codes)
+            derivatives = np.tile(block.derivatives, (len(self.growing), 1))
+            _add_rows(totals, nodes, np.uint8(0), derivatives)
+            for histogram, bins, usual in zip(histograms, block.codes[self.features], self.usual):
+                # Indicators and zero-filled features sit mostly in one bin, which follows from the totals.
+                rare = np.flatnonzero(bins != usual)
+                if 2 * len(rare) < len(bins):
+                    _add_rows(histogram, nodes.take(rare, axis=1), bins[rare], derivatives.take(rare, axis=2))
+                else:
+                    _add_rows(histogram, nodes, bins, derivatives)
+        return totals, by_bin
+
+    def best_cuts(self, totals: np.ndarray, by_bin: np.ndarray) -> np.ndarray:
+        """From the counts of all rows, the ``CUT`` that lowers the penalised loss most, indexed ``[class, node]``."""
+        rate, min_rows = self.settings.learning_rate, self.settings.min_leaf_rows
+        best = np.zeros(totals.shape[1], CUT)
+        best["whole"] = rate * self._newton_step(totals[:, :, 0])
+
+        nodes = np.flatnonzero(totals[0] >= 2 * min_rows)
+        starts = self.sizes.cumsum() - self.sizes
+        whole, left = totals.take(nodes, axis=1), by_bin.take(nodes, axis=1)
+        left[:, :, starts + self.usual] += whole - np.add.reduceat(left, starts, axis=2)
+        # Every feature's bins add up to the whole node, so taking that off restarts the running sum.
+        left[:, :, starts[1:]] -= whole
+        right = whole - left.cumsum(axis=2, out=left)
+
+        allowed = (np.minimum(left[0], right[0]) >= min_rows) & (np.minimum(left[2], right[2]) >= MIN_LEAF_HESSIAN)
+        loss = np.where(allowed, left[1] * self._newton_step(left) + right[1] * self._newton_step(right), np.inf)
+        each, chosen = np.arange(len(nodes)), loss.argmin(axis=1)
+        member = np.searchsorted(starts, chosen, side="right") - 1
+        best["gain"][nodes] = (whole[1] * self._newton_step(whole))[:, 0] - loss[each, chosen]
+        best["feature"][nodes], best["cut"][nodes] = self.features[member], chosen - starts[member]
+        best["left"][nodes] = rate * self._newton_step(left[:, each, chosen])
+        best["right"][nodes] = rate * self._newton_step(right[:, each, chosen])
+        return best.reshape(self.growing.classes, -1)
+
+    @property
+    def _nodes_per_class(self) -> int:
+        return 2 ** len(self.growing) - 1
+
+    def _open_nodes(self, codes: np.ndarray) -> np.ndarray:
+        """The number of each row's open node, indexed ``[growing tree, row]``."""
+        first_of_class = np.arange(self.growing.classes, dtype=np.int32)[:, None] * self._nodes_per_class
+        per_step = [
+            first_of_class + level_nodes(level).start + self.growing.descend(step, codes, level)
+            for step, level in enumerate(reversed(range(len(self.growing))))
+        ]
+        return np.concatenate(per_step)
+
+    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
+        return sums[1] / np.minimum(-self.settings.l2 - sums[2], -MIN_LEAF_HESSIAN)
+
+
+def better_cuts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each node, the better of two cuts; a tie goes to the earlier feature."""
+    tied = (other["gain"] == one["gain"]) & (other["feature"] < one["feature"])
+    return np.where((other["gain"] > one["gain"]) | tied, other, one)
+
+
+def _add_rows(histogram: np.ndarray, nodes: np.ndarray, bins: np.ndarray, derivatives: np.ndarray) -> None:
+    cells = (nodes * histogram.shape[2] + bins).astype(np.intp).ravel()
+    for statistic, summands in zip(histogram, (None, derivatives[0].ravel(), derivatives[1].ravel())):
+        statistic += np.bincount(cells, summands, statistic.size).reshape(statistic.shape)

@@ -2,22 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import ClassVar, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast.cohort.splits import DEFAULT_SEED
 from staycast.models.boosting.binning import Binning
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.boosting.training import Fit, boost
-from staycast.models.boosting.trees import Trees, log_softmax
-from staycast.models.classifier import CLASS_PROBABILITIES, Classifier
-from staycast.models.training_set import VECTOR, TrainingSet
+from staycast.models.boosting.trees import Trees
+from staycast.models.classifier import Classifier, apply_to_vectors
+from staycast.models.matrices import log_softmax
+from staycast.models.training_set import TrainingSet
 from staycast.sources import files
-from staycast.sources.workspace import ship_package, small_table
+from staycast.sources.workspace import small_table
 
 
 @dataclass(frozen=True)
@@ -33,63 +33,54 @@ class BoostedTrees(Classifier):
     def fit(
         cls, training: TrainingSet, seed: int = DEFAULT_SEED, settings: BoostingSettings = BoostingSettings()
     ) -> Self:
-        """Fit one model. The seed decides which rows are held back for early stopping."""
+        """Fit one model. The seed decides which rows are held back and how the features are dealt out."""
         [[result]] = boost([training], [settings], seed)
         return cls(training.classes, settings, result)
 
-    def loss_curve(self, spark: SparkSession) -> DataFrame:
-        """The weighted mean log loss before the first boosting round and after each, and where the fit ended."""
-        last = len(self.result.trees)
-        stopped_early = last < self.settings.max_rounds
-        return small_table(
-            spark,
-            [(step, *losses, last, stopped_early) for step, losses in enumerate(self.result.losses)],
-            "boosting_round BIGINT, train_loss DOUBLE, held_back_loss DOUBLE, last_round BIGINT, stopped_early BOOLEAN",
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, classes: tuple[int, ...]) -> Self:
+        content = files.read_json(spark, files.child(folder, f"{cls.name}.json"))
+        result = Fit(
+            Binning([np.array(edges) for edges in content["edges"]]),
+            Trees.from_dict(content["trees"]),
+            [tuple(losses) for losses in content["losses"]],
+            content["seconds"],
         )
-
-    def _with_probabilities(self, encoded: DataFrame) -> DataFrame:
-        ship_package(encoded.sparkSession)
-        binning, trees = self.result.binning, self.result.trees
-
-        @F.arrow_udf("array<double>")
-        def probabilities(vectors: pa.Array) -> pa.Array:
-            return _one_list_per_row(np.exp(log_softmax(trees.scores(binning.encode(vectors)))))
-
-        return encoded.withColumn(CLASS_PROBABILITIES, probabilities(VECTOR))
+        return cls(classes, BoostingSettings(**content["settings"]), result)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         content = {
             "settings": asdict(self.settings),
             "edges": [edges.tolist() for edges in self.result.binning.edges],
-            "trees": {name: array.tolist() for name, array in vars(self.result.trees).items()},
+            "trees": self.result.trees.to_dict(),
             "losses": self.result.losses,
             "seconds": self.result.seconds,
         }
         files.write_json(spark, files.child(folder, f"{self.name}.json"), content, indent=None)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, classes: tuple[int, ...]) -> Self:
-        content = files.read_json(spark, files.child(folder, f"{cls.name}.json"))
-        saved = content["trees"]
-        trees = Trees(np.array(saved["feature"], np.int32), np.array(saved["cut"], np.uint8), np.array(saved["leaf_value"]))
-        binning = Binning([np.array(edges) for edges in content["edges"]])
-        result = Fit(binning, trees, [tuple(losses) for losses in content["losses"]], content["seconds"])
-        return cls(classes, BoostingSettings(**content["settings"]), result)
+    def probabilities(self, spark: SparkSession) -> Column:
+        return apply_to_vectors(spark, self._predict)
 
+    def loss_curve(self, spark: SparkSession) -> DataFrame:
+        """The weighted mean log loss before the first boosting round and after each, and where the fit ended."""
+        last = len(self.result.trees)
+        stopped_early = last < self.settings.max_rounds
+        return small_table(
+            spark,
+            [(step, *losses, last, stopped_early) for step, losses in enumerate(self.result.losses)],
+            "boosting_round BIGINT, train_loss DOUBLE, held_back_loss DOUBLE, last_round BIGINT, stopped_early BOOLEAN",
+        )
 
-def predicted_classes(fits: Sequence[Fit], classes: Sequence[int]) -> Column:
-    """An array of each fit's predicted class for an encoded row. Fits that share a binning share its work."""
+    def _predict(self, vectors: np.ndarray) -> np.ndarray:
+        return np.exp(log_softmax(self.result.trees.scores(self.result.binning.encode(vectors)))).T
 
-    @F.arrow_udf("array<bigint>")
-    def predict(vectors: pa.Array) -> pa.Array:
-        binnings = {id(fit.binning): fit.binning for fit in fits}
-        codes = {key: binning.encode(vectors) for key, binning in binnings.items()}
-        best = [fit.trees.scores(codes[id(fit.binning)]).argmax(axis=0) for fit in fits]
-        return _one_list_per_row(np.take(classes, best))
 
-    return predict(VECTOR)
+def predicted_classes(spark: SparkSession, fits: Sequence[Fit], classes: Sequence[int]) -> Column:
+    """An array of each fit's predicted class for an encoded row. Fits that share a binning share its work."""
+    return apply_to_vectors(spark, partial(_predict_classes, fits, classes), "bigint")
 
 
-def _one_list_per_row(values: np.ndarray) -> pa.Array:
-    """A matrix indexed ``[element, row]`` as a column of lists."""
-    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(values), np.int32), values.T.ravel())
+def _predict_classes(fits: Sequence[Fit], classes: Sequence[int], vectors: np.ndarray) -> np.ndarray:
+    binnings = {id(fit.binning): fit.binning for fit in fits}
+    codes = {key: binning.encode(vectors) for key, binning in binnings.items()}
+    return np.take(classes, [fit.trees.scores(codes[id(fit.binning)]).argmax(axis=0) for fit in fits]).T

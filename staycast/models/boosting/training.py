@@ -1,54 +1,46 @@
-"""Fitting boosted trees as a series of Spark jobs, one pass over the data per boosting step.
+"""Fitting boosted trees as a series of Spark jobs.
 
 The rows are hashed into shards, binned, packed into blocks and checkpointed. In a pass, tasks turn their blocks into
-gradient histograms, a shuffle adds them up by fit and feature group, the reducing tasks choose the best cuts, and
-only those come back. Any number of fits share the passes, so a search costs as many jobs as its longest fit.
+gradient histograms, a shuffle adds those up, the reducing tasks choose the best cuts, and only the cuts come back.
+Any number of fits share the blocks and the passes, so a whole search takes as many jobs as its longest fit.
 
 Blocks are cached with their scores, which are recomputed from the checkpoint and the trees from time to time. The
 lineage never grows, and a lost executor costs one such recomputation of its blocks.
 """
 
 import math
-import operator
-import pickle
 import time
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import groupby
-from typing import Any
+from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.numbers import seeded_draw
-from staycast.models.boosting.binning import Binning
-from staycast.models.boosting.growth import Growth
-from staycast.models.boosting.histograms import Block, Cuts, Histogram, Request, best_cuts, count_block
+from staycast.models.boosting.binning import Binning, feature_quantiles
+from staycast.models.boosting.growth import Growth, Request
+from staycast.models.boosting.histograms import Block, Gradients
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.boosting.trees import Trees
+from staycast.models.matrices import to_matrix
 from staycast.models.training_set import TARGET, VECTOR, WEIGHT, TrainingSet
+from staycast.operators.array_sums import KEYED_ITEMS, Arrays, Batches, pack_items, sum_arrays, unpack_items
 from staycast.operators.reshape import union_all
 from staycast.session import map_concurrently
 from staycast.sources.workspace import checkpoint, ship_package
 
-QUANTILES = 1024
-# Shuffling a shard's histograms costs about as much as counting a quarter of this many rows.
-MIN_SHARD_ROWS = 100_000
-# The range of binned values, at one byte each, that is worth a task of its own and fits its memory.
-MIN_TASK_VALUES, MAX_TASK_VALUES = 100_000, 128_000_000
-# No task adds up the histograms of more shards than this.
-MAX_FAN_IN = 128
+# Shuffling a shard's histograms costs about as much as counting this many rows.
+MIN_SHARD_ROWS = 25_000
+MAX_SHARD_BYTES = 128_000_000
+# Counting fewer binned values than this is not worth a task.
+MIN_TASK_VALUES = 250_000
 PASSES_PER_RESCORING = 16
 
-# Every table here holds pickled items by fit, shard and part. A part is a share of the fit's feature groups in the
-# table of blocks, and a single feature group in the table of histograms.
-_ITEMS = "fit BIGINT, shard BIGINT, part BIGINT, item BINARY"
-_Key = tuple[int, int, int]
-_Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -65,20 +57,43 @@ class Fit:
 
 @dataclass(frozen=True)
 class Layout:
-    """How the work is divided: each fit's rows into ``shards``, its features into ``parts``, and all into ``tasks``."""
+    """The rows are divided into ``shards``. Each is copied to ``lanes`` tasks, which divide a pass's searches."""
 
     shards: int
-    parts: int
-    tasks: int
+    lanes: int
 
     @classmethod
-    def choose(cls, n_rows: int, width: int, fits: int, cores: int) -> "Layout":
-        """Divide by rows. Only where too few shards and fits would leave cores idle, divide by features too."""
-        values = n_rows * width
-        shards = max(min(cores, n_rows // MIN_SHARD_ROWS), math.ceil(values / MAX_TASK_VALUES))
-        parts = max(1, min(cores // (shards * fits), values // (shards * MIN_TASK_VALUES)))
-        tasks = max(min(cores, fits * shards * parts), math.ceil(fits * values / MAX_TASK_VALUES))
-        return cls(shards, parts, tasks)
+    def choose(cls, trainings: Sequence[TrainingSet], settings: Sequence[BoostingSettings], cores: int) -> Self:
+        """Divide by rows, and add lanes only where too few shards would leave cores idle."""
+        n_rows = sum(training.n_rows for training in trainings)
+        values = sum(training.n_rows * training.width for training in trainings)
+        score_bytes = 8 * n_rows * len(trainings[0].classes) * len(settings)
+        n_bytes = values * len({each.max_bins for each in settings}) + score_bytes
+        shards = max(min(cores, n_rows // len(trainings) // MIN_SHARD_ROWS), math.ceil(n_bytes / MAX_SHARD_BYTES))
+        tasks = max(shards, min(cores, values * len(settings) // MIN_TASK_VALUES))
+        lanes = tasks // shards
+        return cls(tasks // lanes, lanes)
+
+
+class _FitId(NamedTuple):
+    training: int
+    candidate: int
+
+
+@dataclass(frozen=True)
+class _StoredBlock:
+    """Rows of one training set by falling ``draws``, with their bins by bin limit and their scores by fit."""
+
+    training: int
+    codes: Mapping[int, np.ndarray]
+    targets: np.ndarray
+    weights: np.ndarray
+    draws: np.ndarray
+    scores: Mapping[_FitId, np.ndarray] = field(default_factory=dict)
+
+    def seen_with(self, settings: BoostingSettings) -> Block:
+        n_fitted = np.count_nonzero(self.draws >= settings.held_back_share)
+        return Block(self.codes[settings.max_bins], self.targets, self.weights, n_fitted)
 
 
 def boost(
@@ -87,141 +102,105 @@ def boost(
     """For each training set, its fit with each of the settings. The layout does not affect the trees."""
     spark = trainings[0].rows.sparkSession
     ship_package(spark)
-    largest = max(trainings, key=lambda training: training.n_rows)
-    n_fits = len(trainings) * len(settings)
-    layout = layout or Layout.choose(largest.n_rows, largest.width, n_fits, spark.sparkContext.defaultParallelism)
-
-    binnings, growths, packed = [], [], []
-    for training, quantiles in zip(trainings, map_concurrently(spark, _quantiles, trainings)):
-        by_size = {size: Binning.from_quantiles(quantiles, size) for size in {each.max_bins for each in settings}}
-        groups = {size: binning.groups(quantiles[:, QUANTILES // 2]) for size, binning in by_size.items()}
-        packed.append(_pack(training, dict(enumerate(settings, start=len(growths))), by_size, layout, seed))
-        binnings += [by_size[each.max_bins] for each in settings]
-        growths += [Growth(each, len(training.classes), groups[each.max_bins]) for each in settings]
-
-    task = F.expr(f"int(((fit * {layout.shards} + shard) * {layout.parts} + part) % {layout.tasks})")
-    blocks = union_all(packed).repartitionById(layout.tasks, task).sortWithinPartitions("fit", "shard", "part")
-    seconds = _grow(checkpoint(blocks), growths, layout)
-    fits = [Fit(binning, each.finished, each.losses, spent) for binning, each, spent in zip(binnings, growths, seconds)]
-    return [fits[start : start + len(settings)] for start in range(0, n_fits, len(settings))]
-
-
-def _quantiles(training: TrainingSet) -> np.ndarray:
-    """Evenly spaced quantiles of every position of the feature array."""
-    shares = ", ".join(f"{step / QUANTILES}D" for step in range(1, QUANTILES))
-    grid = f"concat(array(min(value)), percentile_approx(value, array({shares})), array(max(value)))"
-    values = training.rows.selectExpr(f"posexplode({VECTOR}) AS (position, value)")
-    return np.array([row[1] for row in sorted(values.groupBy("position").agg(F.expr(grid)).collect())])
-
-
-def _pack(
-    training: TrainingSet,
-    fits: Mapping[int, BoostingSettings],
-    binnings: Mapping[int, Binning],
-    layout: Layout,
-    seed: int,
-) -> DataFrame:
-    """The blocks of all fits on one training set."""
-    classes = len(training.classes)
-
-    def pack(batches: _Batches) -> _Batches:
-        for batch in batches:
-            batch = batch.sort_by([("draw", "descending")])
-            shard, targets, weights, draws = (batch[name].to_numpy() for name in ("shard", TARGET, WEIGHT, "draw"))
-            codes = {size: binning.encode(batch[VECTOR]) for size, binning in binnings.items()}
-            for fit, settings in fits.items():
-                n_fitted = int((draws >= settings.held_back_share).sum())
-                block = Block(codes[settings.max_bins], targets, weights, n_fitted, np.zeros((classes, 0)))
-                yield from _to_batches(((fit, int(shard[0]), part), block) for part in range(layout.parts))
+    layout = layout or Layout.choose(trainings, settings, spark.sparkContext.defaultParallelism)
+    growths, blocks = {}, []
+    for number, quantiles in enumerate(map_concurrently(spark, feature_quantiles, trainings)):
+        binnings = {limit: Binning.from_quantiles(quantiles, limit) for limit in {each.max_bins for each in settings}}
+        medians, classes = np.median(quantiles, axis=1), len(trainings[number].classes)
+        for candidate, each in enumerate(settings):
+            growths[_FitId(number, candidate)] = Growth(each, binnings[each.max_bins], medians, classes, seed)
+        blocks.append(_pack(trainings[number], number, binnings, layout, seed))
+    by_task = union_all(blocks).repartitionById(layout.shards * layout.lanes, F.col("key").cast("int"))
+    seconds = _grow(checkpoint(by_task), growths, layout)
+    fits = [Fit(each.binning, each.finished, each.losses, seconds[fit]) for fit, each in growths.items()]
+    return [fits[start : start + len(settings)] for start in range(0, len(fits), len(settings))]
+
+
+def _pack(training: TrainingSet, number: int, binnings: Mapping[int, Binning], layout: Layout, seed: int) -> DataFrame:
+    """The blocks of one training set, keyed by the task that will hold them."""
+
+    def blocks(batches: Batches) -> Iterator[tuple[int, _StoredBlock]]:
+        for unordered in batches:
+            batch = unordered.sort_by([("draw", "descending")])
+            vectors = to_matrix(batch[VECTOR])
+            codes = {limit: binning.encode(vectors) for limit, binning in binnings.items()}
+            block = _StoredBlock(number, codes, *(batch[name].to_numpy() for name in (TARGET, WEIGHT, "draw")))
+            yield from ((lane * layout.shards + batch["shard"][0].as_py(), block) for lane in range(layout.lanes))
 
     columns = {
         "shard": F.pmod(seeded_draw("stay_id", seed, "shard"), layout.shards).cast("int"),
         "draw": seeded_draw("stay_id", seed, "held back") / 2.0**64 + 0.5,
     }
-    return training.rows.withColumns(columns).repartitionById(layout.shards, "shard").mapInArrow(pack, _ITEMS)
+    sharded = training.rows.withColumns(columns).repartitionById(layout.shards, "shard")
+    return sharded.mapInArrow(lambda batches: pack_items(blocks(batches)), KEYED_ITEMS)
 
 
-def _grow(blocks: DataFrame, growths: Sequence[Growth], layout: Layout) -> list[float]:
+def _grow(blocks: DataFrame, growths: Mapping[_FitId, Growth], layout: Layout) -> Mapping[_FitId, float]:
     """Run passes until every fit is done, and return each fit's share of the time."""
-    seconds = [0.0] * len(growths)
-    while applied := {fit: growth.finished for fit, growth in enumerate(growths) if not growth.done}:
-        scored = blocks.mapInArrow(partial(_rescore, applied), _ITEMS).persist()
+    seconds: Counter = Counter()
+    while active := _unfinished(growths):
+        applied = {fit: (growth.settings.max_bins, growth.finished) for fit, growth in active.items()}
+        scored = blocks.mapInArrow(partial(_rescore, applied), KEYED_ITEMS).persist()
         try:
             for _ in range(PASSES_PER_RESCORING):
-                started = time.perf_counter()
-                requests = {fit: growths[fit].request(len(applied[fit])) for fit in applied if not growths[fit].done}
-                if not requests:
+                started, searches = time.perf_counter(), math.ceil(layout.lanes / len(active))
+                requests = {fit: growth.request(len(applied[fit][1]), searches) for fit, growth in active.items()}
+                for fit, (losses, cuts) in _run_pass(scored, requests, layout).items():
+                    growths[fit].advance(losses, cuts)
+                seconds.update(dict.fromkeys(active, (time.perf_counter() - started) / len(active)))
+                if not (active := _unfinished(active)):
                     break
-                answers = _find_cuts(scored, requests, layout)
-                share = (time.perf_counter() - started) / len(requests)
-                for fit in requests:
-                    growths[fit].advance(answers[fit])
-                    seconds[fit] += share
         finally:
             scored.unpersist()
     return seconds
 
 
-def _find_cuts(scored: DataFrame, requests: Mapping[int, Request], layout: Layout) -> dict[int, Cuts]:
-    """One pass. The histograms of a single shard are complete as they are, and need no shuffle."""
-    count, choose = partial(_count, requests, layout.parts), partial(_choose, requests)
-    if layout.shards == 1:
-        chosen = scored.mapInArrow(lambda batches: _to_batches(choose(count(batches))), _ITEMS)
-    else:
-        histograms, shards = scored.mapInArrow(lambda batches: _to_batches(count(batches)), _ITEMS), layout.shards
-        while shards > MAX_FAN_IN:
-            histograms = _gather(histograms, layout).mapInArrow(lambda batches: _to_batches(_add(batches)), _ITEMS)
-            shards = math.ceil(shards / MAX_FAN_IN)
-        chosen = _gather(histograms, layout).mapInArrow(lambda batches: _to_batches(choose(_add(batches))), _ITEMS)
-    best: dict[int, Cuts] = {}
-    for row in chosen.collect():
-        cuts = pickle.loads(row.item)
-        best[row.fit] = best.get(row.fit, cuts) | cuts
-    return best
-
-
-def _gather(histograms: DataFrame, layout: Layout) -> DataFrame:
-    """Bring the histograms of neighbouring shards side by side under one shard number."""
-    renumbered = histograms.withColumn("shard", F.expr(f"shard DIV {MAX_FAN_IN}"))
-    return renumbered.repartition(layout.tasks, "fit", "shard", "part").sortWithinPartitions("fit", "shard", "part")
-
-
-def _rescore(trees: Mapping[int, Trees], batches: _Batches) -> _Batches:
-    for key, blocks in _by_key(batches):
-        if key[0] in trees:
-            yield from _to_batches((key, replace(block, scores=trees[key[0]].scores(block.codes))) for block in blocks)
-
-
-def _count(requests: Mapping[int, Request], parts: int, batches: _Batches) -> Iterator[tuple[_Key, Histogram]]:
-    for (fit, shard, part), blocks in _by_key(batches):
-        if request := requests.get(fit):
-            totals: dict[int, Histogram] = {}
-            for block in blocks:
-                histograms = count_block(block, request, request.groups[part::parts])
-                for group, histogram in zip(range(part, len(request.groups), parts), histograms):
-                    totals[group] = totals[group] + histogram if group in totals else histogram
-            yield from (((fit, shard, group), histogram) for group, histogram in totals.items())
-
-
-def _add(batches: _Batches) -> Iterator[tuple[_Key, Histogram]]:
-    return ((key, reduce(operator.add, histograms)) for key, histograms in _by_key(batches))
-
-
-def _choose(requests: Mapping[int, Request], totals: Iterable[tuple[_Key, Histogram]]) -> Iterator[tuple[_Key, Cuts]]:
-    for fit, of_fit in groupby(totals, lambda total: total[0][0]):
-        request = requests[fit]
-        cuts = (best_cuts(histogram, request.groups[group], request.settings) for (_, _, group), histogram in of_fit)
-        yield (fit, 0, 0), reduce(operator.or_, cuts)
-
-
-def _by_key(batches: _Batches) -> Iterator[tuple[_Key, Iterator[Any]]]:
-    """Runs of items with equal keys, unpickled one at a time."""
-    rows = (row for batch in batches for row in zip(*batch.columns))
-    for key, run in groupby(rows, lambda row: tuple(field.as_py() for field in row[:-1])):
-        yield key, (pickle.loads(row[-1].as_buffer()) for row in run)
-
-
-def _to_batches(items: Iterable[tuple[_Key, Any]]) -> _Batches:
-    for (fit, shard, part), item in items:
-        content = pickle.dumps(item, pickle.HIGHEST_PROTOCOL)
-        yield pa.record_batch({"fit": [fit], "shard": [shard], "part": [part], "item": [content]})
+def _unfinished(growths: Mapping[_FitId, Growth]) -> dict[_FitId, Growth]:
+    return {fit: growth for fit, growth in growths.items() if not growth.done}
+
+
+def _rescore(applied: Mapping[_FitId, tuple[int, Trees]], batches: Batches) -> Batches:
+    for task, block in unpack_items(batches):
+        own = {fit: model for fit, model in applied.items() if fit.training == block.training}
+        scores = {fit: trees.scores(block.codes[max_bins]) for fit, (max_bins, trees) in own.items()}
+        yield from pack_items([(task, replace(block, scores=scores))])
+
+
+def _run_pass(
+    scored: DataFrame, requests: Mapping[_FitId, Request], layout: Layout
+) -> dict[_FitId, tuple[np.ndarray, list[np.ndarray]]]:
+    """One Spark job that answers all requests, each with its losses and the cuts of its searches."""
+    searches = [(fit, search) for fit, request in requests.items() for search in request.searches]
+    by_lane = np.array_split(np.arange(len(searches)), layout.lanes)
+
+    def count(batches: Batches) -> Iterator[tuple[int, Arrays]]:
+        held = defaultdict(list)
+        for task, block in unpack_items(batches):
+            held[task // layout.shards].append(block)
+        for lane, blocks in held.items():
+            for fit, numbers in groupby(by_lane[lane].tolist(), lambda number: searches[number][0]):
+                losses, gradients = _catch_up(blocks, fit, requests[fit])
+                yield from ((number, (losses, *searches[number][1].count(gradients))) for number in numbers)
+
+    def choose(number: int, sums: Arrays) -> Arrays:
+        losses, totals, by_bin = sums
+        return losses, searches[number][1].best_cuts(totals, by_bin)
+
+    answers: dict[_FitId, tuple[np.ndarray, list[np.ndarray]]] = {}
+    for number, (losses, cuts) in sorted(sum_arrays(scored, count, choose, layout.shards).items()):
+        answers.setdefault(searches[number][0], (losses, []))[1].append(cuts)
+    return answers
+
+
+def _catch_up(blocks: Sequence[_StoredBlock], fit: _FitId, request: Request) -> tuple[np.ndarray, list[Gradients]]:
+    """Apply a fit's newest trees to its blocks. Returns the losses on the way, and the gradients at the end."""
+    losses, gradients = np.zeros((len(request.unjudged) + 1, 2, 2)), []
+    for stored in (each for each in blocks if each.training == fit.training):
+        block = stored.seen_with(request.settings)
+        scores = request.unapplied.scores(block.codes, stored.scores[fit])
+        losses[0] += block.loss(scores)
+        for step in range(len(request.unjudged)):
+            scores = request.unjudged[step : step + 1].scores(block.codes, scores)
+            losses[step + 1] += block.loss(scores)
+        gradients.append(block.gradients(scores))
+    return losses, gradients

@@ -1,4 +1,4 @@
-"""Trees over binned features, held in arrays so that many are evaluated at once."""
+"""Trees over binned features, held in arrays so that many rows descend them at once."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -10,7 +10,7 @@ NO_SPLIT = 255
 
 @dataclass(frozen=True)
 class Trees:
-    """One tree per boosting step and class, indexed ``[step, class, node]``.
+    """One tree per boosting round and class, indexed ``[step, class, node]``.
 
     Every tree is stored complete to one depth, with the nodes of level ``d`` from ``2**d - 1`` on. A row goes right
     if its bin of ``feature`` exceeds ``cut``, so a node that was not split passes all its rows to the left.
@@ -26,6 +26,15 @@ class Trees:
         nodes = (steps, classes, 2**depth - 1)
         return cls(np.zeros(nodes, np.int32), np.full(nodes, NO_SPLIT, np.uint8), np.zeros((steps, classes, 2**depth)))
 
+    @classmethod
+    def from_dict(cls, saved: dict) -> Self:
+        """The inverse of ``to_dict``."""
+        return cls(np.int32(saved["feature"]), np.uint8(saved["cut"]), np.float64(saved["leaf_value"]))
+
+    def to_dict(self) -> dict:
+        """The trees as JSON content."""
+        return {name: array.tolist() for name, array in vars(self).items()}
+
     def __len__(self) -> int:
         return len(self.cut)
 
@@ -53,25 +62,15 @@ class Trees:
             position += position + right.any(axis=1)
         return position
 
-    def add_to(self, scores: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """``scores``, indexed ``[class, row]``, plus the leaf values of all trees."""
-        scores = scores.copy()
+    def scores(self, codes: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
+        """``start`` plus the leaf values of all trees, indexed ``[class, row]``."""
+        scores = np.zeros((self.classes, codes.shape[1])) + start
         for step in range(len(self)):
             for of_class, values, leaves in zip(scores, self.leaf_value[step], self.descend(step, codes, self.depth)):
                 of_class += values.take(leaves)
         return scores
 
-    def scores(self, codes: np.ndarray) -> np.ndarray:
-        """The sum of the leaf values of all trees, indexed ``[class, row]``."""
-        return self.add_to(np.zeros((self.classes, codes.shape[1])), codes)
-
 
 def level_nodes(level: int) -> slice:
     """Where the nodes of a level lie in a tree's arrays."""
     return slice(2**level - 1, 2 ** (level + 1) - 1)
-
-
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    """Log probabilities from scores indexed ``[class, row]``."""
-    shifted = scores - scores.max(axis=0)
-    return shifted - np.log(np.exp(shifted).sum(axis=0))

@@ -12,9 +12,11 @@ from staycast.columns import LABEL, SCORES, require_columns
 from staycast.errors import SchemaError
 from staycast.features.frame import FeatureRecipe
 from staycast.functions.sql import quoted
-from staycast.models.baselines import Logistic, MajorityClass, RandomForest
 from staycast.models.boosting.model import BoostedTrees
 from staycast.models.classifier import Classifier
+from staycast.models.forest import RandomForest
+from staycast.models.logistic import Logistic
+from staycast.models.majority import MajorityClass
 from staycast.models.preprocessing import FeatureKinds, Preprocessor
 from staycast.models.training_set import VECTOR, TrainingSet
 from staycast.sources import files

@@ -1,16 +1,23 @@
 """What all fitted classifiers have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.cohort.splits import DEFAULT_SEED
 from staycast.columns import CLASSES, PREDICTION, PROBABILITIES
 from staycast.functions.sql import literals
+from staycast.models.matrices import to_lists, to_matrix
+from staycast.models.training_set import VECTOR, TrainingSet
+from staycast.sources.workspace import ship_package
 
-CLASS_PROBABILITIES = "_probabilities"
+_SHARES = "_probabilities"
 
 
 @dataclass(frozen=True)
@@ -21,24 +28,47 @@ class Classifier(ABC):
 
     classes: tuple[int, ...]
 
-    def score(self, encoded: DataFrame) -> DataFrame:
-        """Encoded rows with a probability for every class and the most probable one, ties going to the lower."""
-        known = {label: f"{CLASS_PROBABILITIES}[{position}]" for position, label in enumerate(self.classes)}
-        columns = {name: F.expr(known.get(label, "0D")) for label, name in zip(CLASSES, PROBABILITIES)}
-        listed = ", ".join(PROBABILITIES)
-        best = F.expr(f"array({literals(CLASSES)})[array_position(array({listed}), greatest({listed})) - 1]")
-        scored = self._with_probabilities(encoded).withColumns(columns).withColumn(PREDICTION, best)
-        return scored.drop(CLASS_PROBABILITIES)
+    @classmethod
+    @abstractmethod
+    def fit(cls, training: TrainingSet, seed: int = DEFAULT_SEED) -> Self:
+        """The model of a training set, with default settings."""
 
+    @classmethod
     @abstractmethod
-    def _with_probabilities(self, encoded: DataFrame) -> DataFrame:
-        """The rows with ``CLASS_PROBABILITIES``, an array in the order of ``classes``."""
+    def load(cls, spark: SparkSession, folder: str, classes: tuple[int, ...]) -> Self:
+        """The inverse of ``save``."""
 
     @abstractmethod
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write what was learned into ``folder``."""
 
-    @classmethod
     @abstractmethod
-    def load(cls, spark: SparkSession, folder: str, classes: tuple[int, ...]) -> Self:
-        """The inverse of ``save``."""
+    def probabilities(self, spark: SparkSession) -> Column:
+        """An encoded row's probabilities, as an array in the order of ``classes``."""
+
+    def score(self, encoded: DataFrame) -> DataFrame:
+        """Encoded rows with a probability for every class and the most probable one, ties going to the lower."""
+        known = {label: f"{_SHARES}[{position}]" for position, label in enumerate(self.classes)}
+        scores = [
+            f"array({literals(self.classes)})[array_position({_SHARES}, array_max({_SHARES})) - 1] AS {PREDICTION}",
+            *(f"{known.get(label, '0D')} AS {name}" for label, name in zip(CLASSES, PROBABILITIES)),
+        ]
+        with_shares = encoded.withColumn(_SHARES, self.probabilities(encoded.sparkSession))
+        return with_shares.selectExpr("*", *scores).drop(_SHARES)
+
+
+def apply_to_vectors(
+    spark: SparkSession, model: Callable[[np.ndarray], np.ndarray], element_type: str = "double"
+) -> Column:
+    """``model`` applied to batches of encoded rows; it turns a matrix of features into a matrix of results.
+
+    The model is broadcast, so a worker loads it once. Its size is bounded by its settings and not by the data.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf(f"array<{element_type}>")
+    def apply_model(vectors: pa.Array) -> pa.Array:
+        return to_lists(shared.value(to_matrix(vectors)))
+
+    return apply_model(VECTOR)

@@ -127,11 +127,7 @@ def fit_levels(training: DataFrame, names: Sequence[str], max_levels: int = MAX_
 
 def one_hot_sql(name: str, levels: Sequence[str]) -> str:
     """An array with 1 at the row's level and 0 elsewhere; all zeros for a level outside ``levels``."""
-    return array_of(_indicators(name, levels), "DOUBLE")
-
-
-def _indicators(name: str, levels: Sequence[str]) -> list[str]:
-    return [f"double({level_sql(name)} = {literal(level)})" for level in levels]
+    return f"transform({array_of(map(literal, levels), 'STRING')}, _known -> IF(_known = {level_sql(name)}, 1D, 0D))"
 
 
 @dataclass(frozen=True)
@@ -169,6 +165,6 @@ class Preprocessor:
 
     def vector(self) -> Column:
         """The scaled numeric features followed by the encoded categorical ones, as an array without nulls."""
-        entries = [scaling.sql(name) for name, scaling in self.scalings.items()]
-        entries += [entry for name, levels in self.levels.items() for entry in _indicators(name, levels)]
-        return F.expr(array_of(entries, "DOUBLE"))
+        numbers = array_of((scaling.sql(name) for name, scaling in self.scalings.items()), "DOUBLE")
+        indicators = [one_hot_sql(name, levels) for name, levels in self.levels.items()]
+        return F.expr(f"concat({', '.join([numbers, *indicators])})")

@@ -1,10 +1,11 @@
 """Training rows in the one form that every classifier is fitted on."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.cohort.weights import balanced_weight, count_classes
@@ -18,19 +19,27 @@ from staycast.sources.workspace import checkpoint
 
 VECTOR, TARGET, WEIGHT = "_vector", "_target", "_weight"
 
+MIN_PARTITION_ROWS = 5_000
 # 128 MB of doubles.
-MAX_VALUES_PER_TASK = 16_000_000
+MAX_PARTITION_VALUES = 16_000_000
+
+
+def count_partitions(spark: SparkSession, n_rows: int, width: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
+    """One partition per core; fewer if each would get under ``min_rows``, and more if one would be too large."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // min_rows)
+    return max(worthwhile, math.ceil(n_rows * width / MAX_PARTITION_VALUES))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded and weighted rows, stored once because fitting reads them many times.
+    """Encoded and weighted rows, spread evenly over ``partitions`` and stored, because fitting reads them often.
 
     ``rows`` has ``stay_id``, the feature array ``VECTOR``, ``WEIGHT``, and as ``TARGET`` the position of the row's
     class among the classes that occur.
     """
 
     rows: DataFrame
+    partitions: int
     preprocessor: Preprocessor
     class_counts: Mapping[int, int]
 
@@ -38,18 +47,22 @@ class TrainingSet:
     def prepare(cls, training: DataFrame, features: Sequence[str], weight: Column | None = None) -> Self:
         """Fit the preprocessing on ``training`` and apply it. By default the weights balance its classes."""
         require_no_leaks(features)
+        spark = training.sparkSession
         preprocessor, class_counts = run_concurrently(
-            training.sparkSession, lambda: Preprocessor.fit(training, features), lambda: count_classes(training)
+            spark, lambda: Preprocessor.fit(training, features), lambda: count_classes(training)
         )
         if not class_counts:
             raise DataQualityError("The training set is empty")
-        rows = training.select(
+        if not preprocessor.terms:
+            raise DataQualityError("No feature has a value in the training set")
+        partitions = count_partitions(spark, sum(class_counts.values()), len(preprocessor.terms))
+        rows = training.repartition(partitions, "stay_id").select(
             "stay_id",
             preprocessor.vector().alias(VECTOR),
             F.expr(f"array_position(array({literals(class_counts)}), {LABEL}) - 1 AS {TARGET}"),
             (balanced_weight(class_counts) if weight is None else weight).alias(WEIGHT),
         )
-        return cls(checkpoint(rows), preprocessor, class_counts)
+        return cls(checkpoint(rows), partitions, preprocessor, class_counts)
 
     @property
     def classes(self) -> tuple[int, ...]:
@@ -65,13 +78,3 @@ class TrainingSet:
     def width(self) -> int:
         """The length of the feature array."""
         return len(self.preprocessor.terms)
-
-    def partitioned(self, min_values_per_task: int) -> DataFrame:
-        """The rows spread evenly over the cluster, or over fewer tasks if each would get too little work.
-
-        The layout follows from the stay ids alone, so seeded sampling gives the same rows however they arrived.
-        """
-        values = self.n_rows * self.width
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, values // min_values_per_task), values // MAX_VALUES_PER_TASK + 1)
-        return self.rows.repartition(tasks, "stay_id").sortWithinPartitions("stay_id")

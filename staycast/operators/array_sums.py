@@ -1,0 +1,85 @@
+"""Adding up numeric arrays over all partitions of a table: the step that model fitting repeats on every pass.
+
+Each task reduces its rows to a few arrays of fixed size. Shuffles then add those up by key, a bounded number at a
+time, so that no task receives more as the table grows.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staycast.sources.workspace import ship_package
+
+MAX_FAN_IN = 64
+
+KEYED_ITEMS = "key BIGINT, item BINARY"
+
+Batches = Iterator[pa.RecordBatch]
+Arrays = tuple[np.ndarray, ...]
+Result = TypeVar("Result")
+
+
+def sum_arrays(
+    rows: DataFrame,
+    summarise: Callable[[Batches], Iterable[tuple[int, Arrays]]],
+    finish: Callable[[int, Arrays], Result],
+    partitions_per_key: int,
+) -> dict[int, Result]:
+    """For each key, ``finish`` of the element-wise sums of the arrays that ``summarise`` yields for it.
+
+    ``summarise`` reads one partition and yields a key at most once. A key comes from at most ``partitions_per_key``
+    neighbouring partitions. ``finish`` runs where the sum is complete, and only its result is collected.
+    """
+
+    def finished(totals: Iterable[tuple[int, Arrays]]) -> Batches:
+        return pack_items((key, finish(key, arrays)) for key, arrays in totals)
+
+    ship_package(rows.sparkSession)
+    if partitions_per_key == 1:
+        results = rows.mapInArrow(lambda batches: finished(summarise(batches)), KEYED_ITEMS)
+    else:
+        partial = rows.mapInArrow(lambda batches: pack_items(summarise(batches)), KEYED_ITEMS)
+        groups = partitions_per_key
+        while (groups := math.ceil(groups / MAX_FAN_IN)) > 1:
+            partial = _gather(partial, groups).mapInArrow(lambda batches: pack_items(_totals(batches)), KEYED_ITEMS)
+        results = _gather(partial, 1).mapInArrow(lambda batches: finished(_totals(batches)), KEYED_ITEMS)
+    return {key: pickle.loads(item) for key, item in results.collect()}
+
+
+def add_arrays(terms: Iterable[Arrays]) -> Arrays:
+    """The element-wise sums of tuples of arrays; the empty tuple if there are none."""
+    return reduce(lambda total, term: tuple(map(np.add, total, term)) if total else term, terms, ())
+
+
+def pack_items(items: Iterable[tuple[int, Any]]) -> Batches:
+    """Python objects as rows of ``KEYED_ITEMS``."""
+    for key, item in items:
+        yield pa.record_batch({"key": [key], "item": [pickle.dumps(item, pickle.HIGHEST_PROTOCOL)]})
+
+
+def unpack_items(batches: Batches) -> Iterator[tuple[int, Any]]:
+    """The inverse of ``pack_items``, one item at a time."""
+    for batch in batches:
+        for key, item in zip(batch["key"], batch["item"]):
+            yield key.as_py(), pickle.loads(item.as_buffer())
+
+
+def _gather(partial: DataFrame, groups: int) -> DataFrame:
+    """Bring each key's arrays together in ``groups`` places."""
+    tasks = partial.sparkSession.sparkContext.defaultParallelism
+    grouped = partial.withColumn("group", F.expr(f"spark_partition_id() % {groups}"))
+    return grouped.repartition(tasks, "key", "group").sortWithinPartitions("key")
+
+
+def _totals(batches: Batches) -> Iterator[tuple[int, Arrays]]:
+    for key, run in groupby(unpack_items(batches), itemgetter(0)):
+        yield key, add_arrays(arrays for _, arrays in run)

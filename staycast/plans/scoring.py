@@ -8,8 +8,8 @@ from staycast.cohort.labels import labelled
 from staycast.cohort.splits import DEFAULT_PERIODS, Periods
 from staycast.features.events import EarlyEvents
 from staycast.features.frame import ModelingFrame, featurise
-from staycast.models.baselines import Logistic
 from staycast.models.bundle import ModelBundle
+from staycast.models.logistic import Logistic
 from staycast.models.scoring import score_file, score_from_raw, store_predictions
 from staycast.plans.inputs import processed_frame
 from staycast.sources import files

@@ -16,14 +16,15 @@ def child(folder: Location, *names: str) -> str:
     return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: Location) -> tuple[Any, Any]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
+def resolve(spark: SparkSession, path: Location) -> tuple[Any, Any]:
+    """The Hadoop file system of ``path``, and the path in the form that it takes."""
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
 def exists(spark: SparkSession, path: Location) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
@@ -36,13 +37,13 @@ def require(spark: SparkSession, path: Location, what: str) -> str:
 
 def qualified(spark: SparkSession, path: Location) -> str:
     """``path`` as an absolute location that names its file system."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.makeQualified(target).toString()
 
 
 def list_names(spark: SparkSession, folder: Location) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    file_system, target = _resolve(spark, folder)
+    file_system, target = resolve(spark, folder)
     if not file_system.exists(target):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
@@ -50,7 +51,7 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
 
 def write_bytes(spark: SparkSession, path: Location, content: bytes) -> None:
     """Write a small file, creating its folders."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     stream = file_system.create(target, True)
     try:
         stream.write(content)
@@ -60,7 +61,7 @@ def write_bytes(spark: SparkSession, path: Location, content: bytes) -> None:
 
 def read_bytes(spark: SparkSession, path: Location) -> bytes:
     """The content of a small file."""
-    file_system, target = _resolve(spark, require(spark, path, "File"))
+    file_system, target = resolve(spark, require(spark, path, "File"))
     stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes())

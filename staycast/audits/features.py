@@ -6,48 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.cohort.splits import Periods
-from staycast.features.catalog import INPUT, OUTPUT, PRESCRIPTION, PROCEDURE, SOURCES, Source
+from staycast.features.catalog import SOURCES
+from staycast.features.declarations import Source
 from staycast.features.events import EarlyEvents
 from staycast.features.leakage import DROPPED, REFUSED, require_same_features
 from staycast.features.tallies import tally
-from staycast.features.vocabulary import rank_levels
+from staycast.features.vocabulary import count_levels, rank_levels
 from staycast.functions.sql import as_rows, display_name, literal, quoted
 from staycast.functions.text import slug
 from staycast.operators.reshape import union_all
+from staycast.session import map_concurrently
 from staycast.sources.workspace import checkpoint
 
-# The families whose levels come from free text, and can therefore spell anything.
-FREE_TEXT_SOURCES = (
-    INPUT.only_families(),
-    OUTPUT.only_families(),
-    PROCEDURE.only_families(),
-    PRESCRIPTION.only_families("prescription_route", "prescription_drug"),
-)
-
 
 def spellings(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Each distinct value of some text columns, keyed by source name, with its slug and its rows."""
-    values = rows.select(as_rows({"source": literal(name), "raw_value": quoted(column)} for name, column in columns.items()))
-    counts = values.groupBy("source", "raw_value").agg(F.count("*").alias("n_rows"))
+    values = as_rows({"source": literal(name), "raw_value": quoted(column)} for name, column in columns.items())
+    counts = rows.select(values).groupBy("source", "raw_value").agg(F.count("*").alias("n_rows"))
     return counts.select("source", "raw_value", slug("raw_value").alias("slug"), "n_rows")
 
 
-def screen_levels(early: EarlyEvents, sources: Sequence[Source] = FREE_TEXT_SOURCES) -> DataFrame:
-    """The feature name of every level that occurs, whether it is kept today, and what the leak rules say about it.
+def screen_levels(early: EarlyEvents, sources: Sequence[Source] = SOURCES) -> DataFrame:
+    """The feature name of every free-text level, whether it is kept today, and what the leak rules say about it.
 
     A refused name that is not kept yet will stop the build once its level becomes frequent.
     """
+    sources = [source for source in map(Source.only_free_text, sources) if source.families]
     families = [family for source in sources for family in source.families]
-    tallies = checkpoint(union_all(tally(source.events(early), source, by=()) for source in sources))
-    kept = rank_levels(tallies, families).select(F.col("family").alias("measure"), "level", "level_rank")
-    word = display_name("measure", {family.name: next(iter(family.statistics)) for family in families})
-    named = tallies.join(F.broadcast(kept), ["measure", "level"], "left").select(
-        F.col("measure").alias("family"),
-        F.concat_ws("_", "measure", "level", word, F.lit(f"{early.hours}h")).alias("feature"),
+
+    def count(source: Source) -> DataFrame:
+        return count_levels(tally(source.events(early), source, by=()), source.families)
+
+    counts = checkpoint(union_all(map_concurrently(early.raw.spark, count, sources)))
+    kept = rank_levels(counts, families).drop("n_rows")
+    patterns = {family.name: family.feature("%s", family.statistics[0], early.hours) for family in families}
+    named = counts.join(F.broadcast(kept), ["family", "level"], "left").select(
+        "family",
+        F.printf(display_name("family", patterns), "level").alias("feature"),
         "n_rows",
         F.col("level_rank").isNotNull().alias("kept"),
     )
-    return named.withColumns({"refused": REFUSED.matches_column("feature"), "dropped": DROPPED.matches_column("feature")})
+    verdicts = {"refused": REFUSED.matches_column("feature"), "dropped": DROPPED.matches_column("feature")}
+    return named.withColumns(verdicts)
 
 
 def compare_periods(early: EarlyEvents, periods: Periods, sources: Sequence[Source] = SOURCES) -> DataFrame:
@@ -55,9 +55,11 @@ def compare_periods(early: EarlyEvents, periods: Periods, sources: Sequence[Sour
 
     def ranked(source: Source) -> DataFrame:
         events = source.events(early).withColumn("training", periods.is_training())
-        return rank_levels(tally(events, source.only_families(), ["training"]), source.families, ["training"])
+        counts = count_levels(tally(events, source.only_families(), ["training"]), source.families, ["training"])
+        return rank_levels(counts, source.families, ["training"])
 
-    both = union_all(map(ranked, sources)).groupBy("family", "level").agg(
+    ranks = union_all(map_concurrently(early.raw.spark, ranked, sources))
+    both = ranks.groupBy("family", "level").agg(
         F.expr("max(level_rank) FILTER (WHERE training) AS training_rank"),
         F.expr("max(level_rank) FILTER (WHERE NOT training) AS scoring_rank"),
     )

@@ -4,13 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import StructField
 
 from staycast.cohort.splits import EXAMPLES_SHOWN
 from staycast.columns import require_columns
 from staycast.errors import DataQualityError
 from staycast.features.leakage import DROPPED, REFUSED
-from staycast.functions.sql import as_rows, literal, quoted
+from staycast.functions.numbers import known_value_sql
+from staycast.functions.sql import as_rows, literal
 from staycast.operators.ranking import top_rows
 from staycast.operators.reshape import union_all
 from staycast.sources.workspace import small_table
@@ -45,12 +46,10 @@ def screen_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column with its number of values, and whether the leak rules would refuse it or drop it."""
 
     def finding(table_name: str, field: StructField) -> dict[str, str]:
-        column = quoted(field.name)
-        values = f"nanvl({column}, NULL)" if isinstance(field.dataType, DoubleType | FloatType) else column
         return {
             "table_name": literal(table_name),
             "column_name": literal(field.name),
-            "n_filled": f"count({values})",
+            "n_filled": f"count({known_value_sql(field)})",
             "refused": literal(REFUSED.matches(field.name)),
             "dropped": literal(DROPPED.matches(field.name)),
         }

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycast.cohort.labels import CURRENT
 from staycast.columns import LABEL, STAY_IDS, require_columns
 from staycast.errors import DataQualityError
 from staycast.functions.numbers import seeded_draw
+from staycast.functions.sql import display_name
 from staycast.operators.order_statistics import order_statistics
 from staycast.session import run_concurrently
 
@@ -22,6 +24,11 @@ DEFAULT_SEED = 42
 EXAMPLES_SHOWN = 10
 
 
+def began_since(day: date) -> Column:
+    """Whether the stay is known to have begun on this day or later; never null."""
+    return F.expr(f"intime IS NOT NULL AND intime >= TIMESTAMP_NTZ '{day}'")
+
+
 @dataclass(frozen=True)
 class Periods:
     """A division of the calendar, for fitting on earlier stays and applying the result to later ones.
@@ -34,21 +41,25 @@ class Periods:
 
     def is_training(self) -> Column:
         """Whether the stay is known to have begun in the training period; never null."""
-        return F.expr(f"(intime < TIMESTAMP_NTZ '{self.validation_from}') IS TRUE")
+        return F.expr(f"intime IS NOT NULL AND intime < TIMESTAMP_NTZ '{self.validation_from}'")
 
     def is_later(self) -> Column:
         """Whether the stay is known to have begun after the training period; never null."""
-        return F.expr(f"(intime >= TIMESTAMP_NTZ '{self.validation_from}') IS TRUE")
+        return began_since(self.validation_from)
 
     def split(self) -> Column:
         """The split by date; a stay without a start is training. Returning patients can land in several splits."""
-        in_test = F.expr(f"intime >= TIMESTAMP_NTZ '{self.test_from}'")
-        return F.when(in_test, TEST).when(self.is_later(), VALIDATION).otherwise(TRAIN)
+        return F.when(began_since(self.test_from), TEST).when(self.is_later(), VALIDATION).otherwise(TRAIN)
 
 
 DEFAULT_PERIODS = Periods()
 
 
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows that can take part in training: those with a patient, a stay and a label."""
+    return rows.where(f"subject_id IS NOT NULL AND stay_id IS NOT NULL AND {LABEL} IS NOT NULL")
+
+
 def split_by_patient(
     stays: DataFrame, test_share: float = 0.15, validation_share: float = 0.15, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -63,14 +74,17 @@ def split_by_patient(
             "The test share must lie in (0, 1), the validation share in [0, 1) and their sum below 1, "
             f"but they are {test_share} and {validation_share}"
         )
-    require_patient_ids(stays)
+    require_columns(stays.columns, ["subject_id"], "The stay table")
 
     def last_ranks(patients: Column) -> list[Column]:
         in_test = F.ceil(patients * test_share)
         return [in_test, in_test + F.ceil((patients - in_test) * (validation_share / (1 - test_share)))]
 
     draw = seeded_draw("subject_id", seed, "split")
-    ends = order_statistics(stays.select(F.lit(0).alias("series"), draw.alias("value")).distinct(), last_ranks)
+    draws = stays.select(F.lit(0).alias("series"), draw.alias("value")).distinct()
+    _, ends = run_concurrently(
+        stays.sparkSession, lambda: require_patient_ids(stays), lambda: order_statistics(draws, last_ranks)
+    )
     if not ends:
         raise DataQualityError("There are no stays to split")
     last_test, last_validation = ends[0]
@@ -93,6 +107,14 @@ def summarise_splits(assignment: DataFrame) -> DataFrame:
     return sizes.withColumn("total_stays", F.sum("n_stays").over(Window.partitionBy()))
 
 
+def class_shares_by_split(assignment: DataFrame) -> DataFrame:
+    """Each class's stays in each split and its share of them, which shows whether the splits are alike."""
+    counts = assignment.groupBy(SPLIT, LABEL).agg(F.count("*").alias("n_stays"))
+    label = display_name(LABEL, CURRENT.class_names)
+    share = F.col("n_stays") / F.sum("n_stays").over(Window.partitionBy(SPLIT))
+    return counts.select(SPLIT, LABEL, label.alias("label"), "n_stays", share.alias("share"))
+
+
 def patients_in_several_splits(assignment: DataFrame) -> DataFrame:
     """The patients whose stays are in more than one split. All stays without a patient count as one."""
     require_columns(assignment.columns, ["subject_id", SPLIT], "The split assignment")

@@ -1,87 +1,162 @@
-"""The features of one source, as a wide table for modelling or a long one for analysis."""
+"""The features of one source, as a block of one row per stay for modelling or as a long table for analysis."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.features.catalog import Family, Source
+from staycast.features.declarations import COMBINED_BY, Family, Source, Statistic
 from staycast.features.events import EarlyEvents
 from staycast.features.tallies import tally
 from staycast.features.vocabulary import Vocabulary
-from staycast.functions.sql import as_rows, literal, literals, quoted
+from staycast.functions.sql import array_of, as_rows, literal, quoted
 from staycast.operators.guards import expect_unique
 from staycast.operators.reshape import union_all
-from staycast.sources.workspace import checkpoint
+from staycast.sources.workspace import materialise
 
 
-def feature_expressions(source: Source, vocabulary: Vocabulary, hours: int) -> dict[str, str]:
-    """The features of a source in column order, each with its aggregate over a stay's tallies."""
-    expressions = {
-        summary.feature(hours): f"sum(IF(measure = {literal(summary.name)}, {summary.statistic}, NULL))"
-        for summary in source.summaries
-    }
-    for family in source.families:
-        for word, statistic in family.statistics.items():
-            for level in vocabulary.levels(family):
-                its_tally = f"level = {literal(level)} AND measure = {literal(family.name)}"
-                expressions[family.feature(level, word, hours)] = f"sum(IF({its_tally}, {statistic}, NULL))"
-    return expressions
+@dataclass(frozen=True)
+class FeatureBlock:
+    """A source's features for each stay that has events, null where the stay has no such rows.
+
+    ``rows`` has ``stay_id`` and one array, named after the source, in the order of ``features``. Joins copy an array
+    in one piece, while for hundreds of columns Spark would generate and run code for each of them at every join.
+    ``reused`` says that the block comes from an earlier run.
+    """
+
+    source: Source
+    vocabulary: Vocabulary
+    hours: int
+    rows: DataFrame
+    reused: bool = False
+
+    @property
+    def features(self) -> dict[str, str]:
+        """The name and the type of each feature."""
+        types = {summary.feature(self.hours): summary.data_type for summary in self.source.summaries}
+        for family in self.source.families:
+            for statistic in family.statistics:
+                for level in self.vocabulary.levels(family):
+                    types[family.feature(level, statistic, self.hours)] = statistic.data_type
+        return types
+
+    def columns(self, fill: float | None) -> list[str]:
+        """The SQL expressions that unpack the array into one column per feature, with ``fill`` for null."""
+        return [
+            f"CAST(coalesce(get({self.source.name}, {position}), {literal(fill)}) AS {data_type}) AS {quoted(name)}"
+            for position, (name, data_type) in enumerate(self.features.items())
+        ]
+
+    def wide(self) -> DataFrame:
+        """One column per feature."""
+        return self.rows.selectExpr("stay_id", *self.columns(fill=None))
+
+    def long(self) -> DataFrame:
+        """The values that are not null, as ``(stay_id, feature, value)``."""
+        cells = self.rows.selectExpr("stay_id", f"posexplode_outer({self.source.name}) AS (position, value)")
+        names = array_of(map(literal, self.features), "STRING")
+        return cells.where("value IS NOT NULL").selectExpr("stay_id", f"{names}[position] AS feature", "value")
 
 
 @dataclass(frozen=True)
-class FeatureBlock:
+class SourceTallies:
     """A source's tallies per stay, and the vocabulary that turns them into features."""
 
     source: Source
-    tallies: DataFrame
     vocabulary: Vocabulary
     hours: int
+    rows: DataFrame
 
     @classmethod
     def build(cls, source: Source, early: EarlyEvents, vocabulary: Vocabulary | None = None) -> Self:
-        """Featurise a source with the given vocabulary, or else learn one from these stays.
+        """Tally a source for the given vocabulary, or else learn one from these stays.
 
         The events are read once either way: to learn a vocabulary, the tallies are stored and ranked.
         """
         tallies = tally(source.events(early), source)
         if vocabulary is None:
-            tallies = checkpoint(tallies) if source.families else tallies
+            tallies = materialise(tallies, f"{source.name}-tallies") if source.families else tallies
             vocabulary = Vocabulary.from_tallies(tallies, source.families)
-        return cls(source, tallies, vocabulary, early.hours)
+        return cls(source, vocabulary.of(source.families), early.hours, tallies)
 
-    def wide(self) -> DataFrame:
-        """One row per stay that has events and one column per feature, null where the stay has no such rows."""
-        expressions = feature_expressions(self.source, self.vocabulary, self.hours)
-        return expect_unique(self._per_stay(self.tallies, expressions), "stay_id", f"The {self.source.name} block")
+    def block(self) -> FeatureBlock:
+        """The features by stay.
+
+        The narrow tallies are shuffled and then widened. A stay has few in any one file, so widening them first would
+        only make each larger.
+        """
+        features = [f"coalesce({summary.combine}({summary.name}), 0)" for summary in self.source.summaries]
+        for family in self.source.families:
+            for statistic in family.statistics:
+                for place in range(len(self.vocabulary.levels(family))):
+                    features.append(statistic.sql(partial(_combined, family, place)))
+        packed = F.expr(array_of(features, "DOUBLE")).alias(self.source.name)
+        rows = self._placed().repartition("stay_id").groupBy("stay_id").agg(packed)
+        return FeatureBlock(self.source, self.vocabulary, self.hours, rows)
 
     def long(self) -> DataFrame:
-        """The values of ``wide`` that are not null, as ``(stay_id, feature, value)``."""
-        parts = [self._family_rows(family) for family in self.source.families]
-        return union_all([self._summary_rows(), *parts] if self.source.summaries else parts)
+        """``block().long()``, without its shuffle where every tally already holds the features of its level."""
+        if self.source.summaries or any(family.free_text for family in self.source.families):
+            return self.block().long()
+        return union_all(map(self._family_rows, self.source.families))
 
-    def _summary_rows(self) -> DataFrame:
-        expressions = feature_expressions(self.source.only_summaries(), self.vocabulary, self.hours)
-        tallies = self.tallies.where(f"measure IN ({literals(summary.name for summary in self.source.summaries)})")
-        cells = as_rows({"feature": literal(name), "value": f"double({quoted(name)})"} for name in expressions)
-        return self._per_stay(tallies, expressions).select("stay_id", cells)
+    def _placed(self) -> DataFrame:
+        """The tallies that add to a feature, with each level replaced by its place among the kept ones or by -1."""
+        types = dict(self.rows.dtypes)
+        places = {}
+        for family in self.source.families:
+            kept = array_of(map(literal, self.vocabulary.levels(family)), types[family.name])
+            places[family.name] = F.expr(f"coalesce(array_position({kept}, {family.name}), 0) - 1")
+        placed = self.rows.withColumns(places)
+        return placed if self.source.summaries else placed.where(" OR ".join(f"{name} >= 0" for name in places))
 
     def _family_rows(self, family: Family) -> DataFrame:
-        """A kept level's tally already is its feature, so this needs no shuffle."""
-        levels = literals(self.vocabulary.levels(family)) or "NULL"
-        cells = as_rows(
-            {
-                "feature": f"concat_ws('_', {literal(family.name)}, string(level), '{word}', '{self.hours}h')",
-                "value": f"double({statistic})",
-            }
-            for word, statistic in family.statistics.items()
+        def cell(statistic: Statistic) -> dict[str, str]:
+            names = (literal(family.feature(level, statistic, self.hours)) for level in self.vocabulary.levels(family))
+            value = statistic.sql(family.aggregates.get)
+            return {"feature": f"get({array_of(names, 'STRING')}, int({family.name}))", "value": f"double({value})"}
+
+        return self._placed().where(f"{family.name} >= 0").select("stay_id", as_rows(map(cell, family.statistics)))
+
+
+def _combined(family: Family, place: int, function: str) -> str:
+    """One aggregate of the kept level at ``place``, over all of a stay's tallies."""
+    return f"{COMBINED_BY[function]}(double({family.aggregates[function]})) FILTER (WHERE {family.name} = {place})"
+
+
+def assemble(stays: DataFrame, blocks: Sequence[FeatureBlock], fill: float | None = 0.0) -> DataFrame:
+    """``stays`` with the features of all blocks, and ``fill`` wherever a block has no value for a stay.
+
+    Each block and the result are checked for one row per stay. Blocks come partitioned by stay from their
+    aggregation and sorted from that check, so all joins run in one stage without a further shuffle or sort.
+    """
+    joined = stays
+    for block in blocks:
+        checked = expect_unique(block.rows, "stay_id", f"The {block.source.name} block")
+        joined = joined.join(checked.hint("merge"), "stay_id", "left")
+    features = [column for block in blocks for column in block.columns(fill)]
+    return expect_unique(joined, "stay_id", "The stay table").selectExpr(*map(quoted, stays.columns), *features)
+
+
+def describe_blocks(blocks: Sequence[FeatureBlock]) -> DataFrame:
+    """Per block, the number of features that have a value, of stays with a non-zero value, and the sum of values."""
+
+    def describe(block: FeatureBlock) -> DataFrame:
+        values = block.source.name
+        cells = block.rows.selectExpr(
+            f"array_min({values}) < 0 OR array_max({values}) > 0 AS non_zero",
+            f"posexplode({values}) AS (position, value)",
+        )
+        per_feature = cells.groupBy("position").agg(F.count_if("non_zero").alias("stays"), F.sum("value").alias("sum"))
+        return per_feature.selectExpr(
+            f"{literal(block.source.name)} AS source",
+            f"{literal(block.reused)} AS reused",
+            "count(sum) AS n_features",
+            "coalesce(max(stays), 0) AS n_stays",
+            "coalesce(sum(sum), 0) AS total",
         )
-        return self.tallies.where(f"measure = {literal(family.name)} AND level IN ({levels})").select("stay_id", cells)
-
-    @staticmethod
-    def _per_stay(tallies: DataFrame, expressions: dict[str, str]) -> DataFrame:
-        if not expressions:
-            return tallies.select("stay_id").distinct()
-        columns = ", ".join(f"{expression} AS {quoted(name)}" for name, expression in expressions.items())
-        return tallies.groupBy("stay_id").agg(F.expr(f"struct({columns}) AS features")).select("stay_id", "features.*")
+
+    return union_all(map(describe, blocks))

@@ -1,114 +1,44 @@
-"""Which features each event source yields. To add a feature or a source, declare it here.
-
-Every feature is read off a *tally*: the rows of one stay at one level of a measure, reduced to ``n_rows`` and the
-``total``, ``low`` and ``high`` of a value. Levels, values and statistics are SQL expressions.
-"""
-
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
-
-from pyspark.sql import DataFrame
-
+"""Which features each event source yields. To add a feature or a source, declare it here."""
+
+from staycast.features.declarations import (
+    COUNT,
+    MAX,
+    MEAN,
+    MIN,
+    TOTAL,
+    USED,
+    Family,
+    Source,
+    any_flag,
+    distinct_count,
+    row_count,
+    total,
+)
 from staycast.features.events import EarlyEvents
 from staycast.features.tagging import NOTE_FLAGS
 from staycast.sources import schemas
 
-COUNTED = {"count": "n_rows"}
-USED = {"used": "1L"}
-SUMMED = {"total": "total"}
-DESCRIBED = {"count": "n_rows", "mean": "total / n_rows", "min": "low", "max": "high"}
-
-
-@dataclass(frozen=True)
-class Summary:
-    """A feature that always exists: the sum of ``statistic`` over a stay's tallies."""
-
-    name: str
-    statistic: str
-    level: str | None = None
-    value: str | None = None
-
-    def feature(self, hours: int) -> str:
-        """The feature's name."""
-        return f"{self.name}_{hours}h"
-
-
-@dataclass(frozen=True)
-class Family:
-    """Features for each of the ``limit`` most frequent levels of a column, one per entry of ``statistics``.
-
-    Text levels are slugged. With a ``value``, only the rows that have one count.
-    """
-
-    name: str
-    level: str
-    limit: int
-    statistics: Mapping[str, str]
-    value: str | None = None
-
-    def feature(self, level: str, word: str, hours: int) -> str:
-        """The name of one level's feature for one statistic."""
-        return f"{self.name}_{level}_{word}_{hours}h"
-
-
-@dataclass(frozen=True)
-class Source:
-    """An event table, the function that gives its early events, and the features made from them."""
-
-    name: str
-    table: schemas.EventTable
-    events: Callable[[EarlyEvents], DataFrame]
-    summaries: tuple[Summary, ...] = ()
-    families: tuple[Family, ...] = ()
-
-    def only_summaries(self) -> "Source":
-        """The part of this source whose columns do not depend on the data."""
-        return replace(self, families=())
-
-    def only_families(self, *names: str) -> "Source":
-        """The named families of this source, or all of them, without its summaries."""
-        kept = tuple(family for family in self.families if not names or family.name in names)
-        return replace(self, summaries=(), families=kept)
-
-
-def row_count(name: str) -> Summary:
-    """The number of rows."""
-    return Summary(name, "n_rows")
-
-
-def distinct_count(name: str, column: str) -> Summary:
-    """The exact number of distinct non-null values, as they were delivered."""
-    return Summary(name, "IF(level IS NULL, 0L, 1L)", level=column)
-
-
-def total(name: str, value: str) -> Summary:
-    """The sum of the values, 0 over none."""
-    return Summary(name, "coalesce(total, 0D)", value=value)
-
-
-def any_flag(name: str, flag: str) -> Summary:
-    """1 if any row raises the flag, else 0."""
-    return Summary(name, "bigint(high)", value=flag)
-
-
 CHART = Source(
     "chart",
     schemas.CHART_EVENTS,
     EarlyEvents.chart,
-    families=(Family("chart", "itemid", 20, DESCRIBED, "valuenum"),),
+    groupings=(("itemid",),),
+    families=(Family("chart", "itemid", 20, (COUNT, MEAN, MIN, MAX), value="valuenum"),),
 )
 
 LAB = Source(
     "lab",
     schemas.LAB_EVENTS,
     EarlyEvents.labs,
-    families=(Family("lab", "itemid", 20, DESCRIBED, "valuenum"),),
+    groupings=(("itemid",),),
+    families=(Family("lab", "itemid", 20, (COUNT, MEAN, MIN, MAX), value="valuenum"),),
 )
 
 INPUT = Source(
     "input",
     schemas.INPUT_EVENTS,
     EarlyEvents.inputs,
+    groupings=(("itemid", "item_label"), ("ordercategoryname",)),
     summaries=(
         row_count("input_event_count"),
         distinct_count("input_unique_item_count", "itemid"),
@@ -116,8 +46,8 @@ INPUT = Source(
         total("input_total_volume_ml", "volume_ml"),
     ),
     families=(
-        Family("input_category", "ordercategoryname", 12, COUNTED),
-        Family("input_item_volume_ml", "item_label", 12, SUMMED, "volume_ml"),
+        Family("input_category", "ordercategoryname", 12, (COUNT,), free_text=True),
+        Family("input_item_volume_ml", "item_label", 12, (TOTAL,), value="volume_ml", free_text=True),
     ),
 )
 
@@ -125,6 +55,7 @@ OUTPUT = Source(
     "output",
     schemas.OUTPUT_EVENTS,
     EarlyEvents.outputs,
+    groupings=(("itemid", "item_label"),),
     summaries=(
         row_count("output_event_count"),
         distinct_count("output_unique_item_count", "itemid"),
@@ -132,21 +63,22 @@ OUTPUT = Source(
         # Urine is summed as charted, whatever its unit. The fluid balance has the converted volume.
         total("output_urine_volume_ml", "IF(is_urine, value, NULL)"),
     ),
-    families=(Family("output_item_volume_ml", "item_label", 12, SUMMED, "volume_ml"),),
+    families=(Family("output_item_volume_ml", "item_label", 12, (TOTAL,), value="volume_ml", free_text=True),),
 )
 
 PROCEDURE = Source(
     "procedure",
     schemas.PROCEDURE_EVENTS,
     EarlyEvents.procedures,
+    groupings=(("itemid", "item_label"), ("ordercategoryname",)),
     summaries=(
         row_count("procedure_event_count"),
         distinct_count("procedure_unique_item_count", "itemid"),
         distinct_count("procedure_unique_category_count", "ordercategoryname"),
     ),
     families=(
-        Family("procedure_category", "ordercategoryname", 10, COUNTED),
-        Family("procedure_item", "item_label", 12, USED),
+        Family("procedure_category", "ordercategoryname", 10, (COUNT,), free_text=True),
+        Family("procedure_item", "item_label", 12, (USED,), free_text=True),
     ),
 )
 
@@ -154,6 +86,7 @@ PRESCRIPTION = Source(
     "prescription",
     schemas.PRESCRIPTIONS,
     EarlyEvents.prescriptions,
+    groupings=(("medication_category",), ("route",), ("drug",)),
     summaries=(
         row_count("prescription_order_count"),
         distinct_count("prescription_unique_drug_count", "drug"),
@@ -161,9 +94,9 @@ PRESCRIPTION = Source(
         distinct_count("prescription_unique_category_count", "medication_category"),
     ),
     families=(
-        Family("prescription_category", "medication_category", 12, COUNTED),
-        Family("prescription_route", "route", 10, COUNTED),
-        Family("prescription_drug", "drug", 15, USED),
+        Family("prescription_category", "medication_category", 12, (COUNT,)),
+        Family("prescription_route", "route", 10, (COUNT,), free_text=True),
+        Family("prescription_drug", "drug", 15, (USED,), free_text=True),
     ),
 )
 
@@ -171,14 +104,15 @@ RADIOLOGY = Source(
     "radiology",
     schemas.RADIOLOGY_NOTES,
     EarlyEvents.notes,
+    groupings=(("note_type",), ("modality",), ("body_region",)),
     summaries=(
         row_count("radiology_note_count"),
         distinct_count("radiology_unique_note_type_count", "note_type"),
         *(any_flag(f"radiology_{flag}", flag) for flag in NOTE_FLAGS),
     ),
     families=(
-        Family("radiology_modality", "modality", 6, COUNTED),
-        Family("radiology_body_region", "body_region", 8, COUNTED),
+        Family("radiology_modality", "modality", 6, (COUNT,)),
+        Family("radiology_body_region", "body_region", 8, (COUNT,)),
     ),
 )
 

@@ -1,26 +1,27 @@
 """The modelling frame: ids, start time, label and features, one row per stay."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, FloatType
 
 from staycast.cohort.labels import NEGATIVE_LOS, UNUSABLE_LOS, has_usable_los, labelled, report_los
 from staycast.columns import LABEL, NON_FEATURES
+from staycast.errors import MissingInputError
 from staycast.features.admission import ARRIVAL_FEATURES, arrival_features
-from staycast.features.blocks import FeatureBlock
-from staycast.features.catalog import SOURCES, Source
+from staycast.features.blocks import FeatureBlock, SourceTallies, assemble
+from staycast.features.catalog import SOURCES
+from staycast.features.declarations import Source
 from staycast.features.events import EarlyEvents
 from staycast.features.leakage import DROPPED, require_no_leaks, select_features
-from staycast.features.store import BlockStore, StoredBlock
+from staycast.features.store import BlockStore
 from staycast.features.vocabulary import Vocabulary
+from staycast.functions.numbers import known_value_sql
 from staycast.functions.sql import quoted
-from staycast.operators.guards import expect_unique
 from staycast.operators.windows import FIRST_DAY_HOURS
-from staycast.session import map_concurrently
+from staycast.session import map_concurrently, run_concurrently
 from staycast.sources import files
 from staycast.sources.raw import RawTables, processed_path, read_processed
 from staycast.sources.schemas import ADMISSIONS, PATIENTS, STAYS
@@ -55,7 +56,7 @@ class ModelingFrame:
     rows: DataFrame
     features: list[str]
     recipe: FeatureRecipe | None = None
-    blocks: Sequence[FeatureBlock | StoredBlock] = ()
+    blocks: Sequence[FeatureBlock] = ()
 
     @property
     def event_features(self) -> list[str]:
@@ -71,18 +72,6 @@ class ModelingFrame:
         return replace(self, rows=spark.read.schema(self.rows.schema).parquet(table))
 
 
-def assemble(stays: DataFrame, blocks: Iterable[DataFrame]) -> DataFrame:
-    """``stays`` with the columns of all blocks, and 0 wherever a block has no value for a stay.
-
-    Blocks come partitioned by stay from their aggregation, so the joins add no shuffle of them.
-    """
-    joined = expect_unique(stays, "stay_id", "The stay table")
-    for block in blocks:
-        joined = joined.join(block, "stay_id", "left")
-    added = [quoted(name) for name in joined.columns if name not in stays.columns]
-    return joined.selectExpr(*map(quoted, stays.columns), *(f"coalesce({name}, 0) AS {name}" for name in added))
-
-
 def featurise(
     early: EarlyEvents,
     sources: Sequence[Source] = SOURCES,
@@ -95,15 +84,20 @@ def featurise(
     there, and a build that was stopped picks up from the finished ones.
     """
     raw = early.raw
-    arrival = arrival_features(early.stays, raw.read(PATIENTS), raw.read(ADMISSIONS))
+    raw.require(PATIENTS)
+    raw.require(ADMISSIONS)
     store = BlockStore(blocks_dir, early, vocabulary) if blocks_dir else None
     available = [source for source in sources if (store and store.holds(source)) or raw.offers(source.table)]
 
-    def build(source: Source) -> FeatureBlock | StoredBlock:
-        return store.block(source) if store else FeatureBlock.build(source, early, vocabulary)
+    def build(source: Source) -> FeatureBlock:
+        return store.block(source) if store else SourceTallies.build(source, early, vocabulary).block()
 
-    blocks = map_concurrently(raw.spark, build, available)
-    rows = assemble(arrival, (block.wide() for block in blocks))
+    arrival, blocks = run_concurrently(
+        raw.spark,
+        lambda: arrival_features(early.stays, raw.read(PATIENTS), raw.read(ADMISSIONS)),
+        lambda: map_concurrently(raw.spark, build, available),
+    )
+    rows = assemble(arrival, blocks)
     learned = Vocabulary.union(block.vocabulary for block in blocks)
     recipe = FeatureRecipe(early.hours, tuple(source.name for source in available), learned)
     return ModelingFrame(rows, select_features(rows.columns), recipe, blocks)
@@ -129,8 +123,7 @@ def frame_from_extract(extract: DataFrame, strict: bool = False) -> ModelingFram
         report_los(extract, refuse=UNUSABLE_LOS if strict else ())
         extract = extract.where(has_usable_los()) if has_label else labelled(extract)
     features = extract_features(extract)
-    floating = {field.name for field in extract.schema if isinstance(field.dataType, DoubleType | FloatType)}
-    values = [f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if name in floating else quoted(name) for name in features]
+    values = [f"{known_value_sql(extract.schema[name])} AS {quoted(name)}" for name in features]
     leading = [name for name in NON_FEATURES if name in extract.columns]
     return ModelingFrame(extract.selectExpr(*leading, *values), features)
 
@@ -141,10 +134,12 @@ def extract_features(extract: DataFrame) -> list[str]:
 
 
 def load_frame(
-    spark: SparkSession, raw_dir: files.Location, processed_dir: files.Location | None = None, strict: bool = False
+    spark: SparkSession, raw_dir: files.Location | None, processed_dir: files.Location | None, strict: bool = False
 ) -> ModelingFrame:
     """The frame from the processed table if one is offered and present, else built from the raw tables."""
     if processed_dir is None or not files.exists(spark, processed_path(processed_dir)):
+        if raw_dir is None:
+            raise MissingInputError("There is no processed table, and no folder of raw tables to build one from")
         log.info("Building features from the raw tables in %s", raw_dir)
         return frame_from_raw(RawTables(spark, raw_dir), strict=strict)
     table = read_processed(spark, processed_dir)

@@ -1,22 +1,25 @@
-"""Per-stay, per-item summaries of numeric measurements: by cut-off, and as a table that late results are merged into."""
+"""Summaries of numeric measurements per stay and item: by cut-off, and as a table that takes late results."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.features.catalog import CHART, Source
+from staycast.features.catalog import CHART
+from staycast.features.declarations import Source
 from staycast.features.events import EarlyEvents
 from staycast.features.tallies import tally
-from staycast.features.vocabulary import rank_levels
+from staycast.features.vocabulary import count_levels, rank_levels
 from staycast.functions.numbers import has_number
 from staycast.operators.windows import in_window
 from staycast.sources import files
 from staycast.sources.raw import RawTables
 from staycast.sources.summary_table import SummaryTable
-from staycast.sources.workspace import checkpoint
+from staycast.sources.workspace import materialise
 
-_DESCRIPTION = ("n_rows AS n_values", "total / n_rows AS mean_value", "low AS min_value", "high AS max_value")
+
+def _description(count: str, total: str, low: str, high: str) -> list[str]:
+    return [f"{count} AS n_values", f"{total} / {count} AS mean_value", f"{low} AS min_value", f"{high} AS max_value"]
 
 
 class MeasurementTable:
@@ -43,7 +46,7 @@ class MeasurementTable:
     def read(self, with_action: bool = False) -> DataFrame:
         """Count, mean, minimum and maximum so far. ``with_action`` adds what the latest delivery did to each row."""
         action = ["merge_action"] if with_action else []
-        return self._table.read(with_action).selectExpr(*self._table.keys, *_DESCRIPTION, *action)
+        return self._table.read(with_action).selectExpr(*self._table.keys, *_description(*self._table.merge), *action)
 
 
 def summaries_by_cutoff(raw: RawTables, stays: DataFrame, cutoffs: Sequence[int], source: Source = CHART) -> DataFrame:
@@ -51,11 +54,16 @@ def summaries_by_cutoff(raw: RawTables, stays: DataFrame, cutoffs: Sequence[int]
 
     The events are linked once, for the longest window, and counted for every window that holds them.
     """
+    [family] = source.families
     events = source.events(EarlyEvents(raw, stays, max(cutoffs)))
     holding = F.array(*(F.when(in_window(source.table.time, hours), hours) for hours in sorted(set(cutoffs))))
     windowed = events.withColumn("window_hours", F.explode(holding)).where("window_hours IS NOT NULL")
-    tallies = checkpoint(tally(windowed, source, by=("window_hours", "stay_id")))
-    kept = rank_levels(tallies, source.families, ["window_hours"]).selectExpr("window_hours", "bigint(level) AS level")
-    return tallies.join(F.broadcast(kept), ["window_hours", "level"], "semi").selectExpr(
-        "bigint(window_hours) AS window_hours", "stay_id", "level AS itemid", *_DESCRIPTION
+    tallies = materialise(tally(windowed, source, by=("window_hours", "stay_id")), f"{source.name}-tallies")
+    ranked = rank_levels(count_levels(tallies, [family], ["window_hours"]), [family], ["window_hours"])
+    kept = ranked.selectExpr("window_hours", f"bigint(level) AS {family.name}")
+    return tallies.join(F.broadcast(kept), kept.columns, "semi").selectExpr(
+        "bigint(window_hours) AS window_hours",
+        "stay_id",
+        f"{family.name} AS itemid",
+        *_description(*(family.aggregates[function] for function in ("count", "sum", "min", "max"))),
     )

@@ -4,46 +4,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from staycast.features.catalog import Source
-from staycast.functions.sql import as_rows, literal, literals
-from staycast.functions.text import slug
+from staycast.features.declarations import Source
 
-_STATISTICS = ("count(1) AS n_rows", "sum(value) AS total", "min(value) AS low", "max(value) AS high")
 
+def tally(events: DataFrame, source: Source, by: Sequence[str] = ("stay_id",)) -> DataFrame:
+    """One row per group of ``by`` and value of each of the source's groupings, from one pass over the events.
 
-def observations(events: DataFrame, source: Source, by: Sequence[str] = ()) -> DataFrame:
-    """One ``(by, measure, level, value)`` row for each event and each summary or family that it counts for.
+    There is a column for each summary, with the row's contribution to it. Each family has one with the row's level,
+    null if the row does not count for the family, and one for each of its ``aggregates``.
 
-    A source with one measure keeps the type of its level, so item ids stay numbers. Otherwise levels are text.
+    Everything is combined before the shuffle, and distinct values become separate rows instead of sets. A stay with
+    any number of events therefore costs no more than the values that it has, and text is slugged once per tally.
     """
-    slugs = {
-        family.name: slug(family.level)
+    if not source.summaries and all(family.value for family in source.families):
+        events = events.where(" OR ".join(f"{family.value} IS NOT NULL" for family in source.families))
+    levels = {measure.level for measure in source.measures}
+    groupings = [columns for columns in source.groupings if levels.intersection(columns)] or source.groupings[:1]
+    several = len(groupings) > 1
+
+    def within(level: str | None, expression: str) -> str:
+        return f"IF(grouping({level or groupings[0][0]}) = 0, {expression}, NULL)" if several else expression
+
+    columns = {summary.name: within(summary.level, summary.per_tally) for summary in source.summaries}
+    for family in source.families:
+        for function, name in family.aggregates.items():
+            columns[name] = within(family.level, f"{function}({family.value or 1})")
+
+    keys = [*by, *(column for grouping in groupings for column in grouping)]
+    grouped = events.groupingSets([[*by, *each] for each in groupings], *keys) if several else events.groupBy(keys)
+    tallies = grouped.agg(*(F.expr(f"{expression} AS {name}") for name, expression in columns.items()))
+    counted_levels = [
+        F.when(F.expr(f"{family.aggregates['count']} > 0"), family.level_column()).alias(family.name)
         for family in source.families
-        if isinstance(events.schema[family.level].dataType, StringType)
-    }
-    entries = [
-        {
-            "measure": literal(measure.name),
-            "level": measure.name if measure.name in slugs else measure.level or "string(NULL)",
-            "value": f"double({measure.value or 'NULL'})",
-        }
-        for measure in (*source.summaries, *source.families)
     ]
-    events = events.withColumns(slugs)
-    if len(entries) == 1:
-        rows = events.selectExpr(*by, *(f"{expression} AS {name}" for name, expression in entries[0].items()))
-    else:
-        rows = events.select(*by, as_rows(entry | {"level": f"string({entry['level']})"} for entry in entries))
-    need_value = [family.name for family in source.families if family.value]
-    return rows.where(f"value IS NOT NULL OR measure NOT IN ({literals(need_value)})") if need_value else rows
-
-
-def tally(events: DataFrame, source: Source, by: Sequence[str] = ("stay_id",)) -> DataFrame:
-    """``n_rows``, ``total``, ``low`` and ``high`` per group, measure and level, in one pass over the events.
-
-    All four are combined before the shuffle, and distinct values become separate rows instead of sets. A stay with
-    any number of events therefore costs a task no more than the levels that it sees.
-    """
-    return observations(events, source, by).groupBy(*by, "measure", "level").agg(*map(F.expr, _STATISTICS))
+    return tallies.select(*by, *counted_levels, *columns)

@@ -7,10 +7,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.features.catalog import SOURCES, Family, Source
+from staycast.features.catalog import SOURCES
+from staycast.features.declarations import Family, Source
 from staycast.features.events import EarlyEvents
 from staycast.features.tallies import tally
-from staycast.functions.sql import literal
+from staycast.functions.sql import as_rows, literal
 from staycast.operators.ranking import top_rows
 from staycast.session import map_concurrently
 from staycast.sources import files
@@ -19,17 +20,22 @@ from staycast.sources.workspace import small_table
 VOCABULARY_FILE = "vocabulary.json"
 
 
-def rank_levels(tallies: DataFrame, families: Sequence[Family], by: Sequence[str] = ()) -> DataFrame:
-    """The levels that each family keeps, as ``(by, family, level, n_rows, level_rank)``.
+def count_levels(tallies: DataFrame, families: Sequence[Family], by: Sequence[str] = ()) -> DataFrame:
+    """Every level that occurs, as ``(by, family, level, n_rows)``."""
+    per_family = as_rows(
+        {"family": literal(family.name), "level": family.name, "n_rows": family.aggregates["count"]}
+        for family in families
+    )
+    counted = tallies.select(*by, per_family).where("level IS NOT NULL")
+    return counted.groupBy(*by, "family", "level").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def rank_levels(counts: DataFrame, families: Sequence[Family], by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``count_levels`` that each family keeps, with their ``level_rank`` and their level as text.
 
     Levels are ranked by their rows over all stays; ties go to the smaller level. The limits bound the result.
     """
     limits = {family.name: family.limit for family in families}
-    counts = (
-        tallies.where(F.col("measure").isin(*limits))
-        .groupBy(*by, F.col("measure").alias("family"), "level")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
     ranked = top_rows(counts, [*by, "family"], [F.desc("n_rows"), "level"], max(limits.values()), "level_rank")
     own_limit = " ".join(f"WHEN {literal(name)} THEN {limit:d}" for name, limit in limits.items())
     return ranked.where(f"level_rank <= CASE family {own_limit} END").withColumn("level", F.expr("string(level)"))
@@ -49,7 +55,8 @@ class Vocabulary:
         """Learn the vocabulary of ``families``."""
         kept: dict[str, dict[str, int]] = {family.name: {} for family in families}
         if families:
-            for row in sorted(rank_levels(tallies, families).collect(), key=lambda row: row.level_rank):
+            ranked = rank_levels(count_levels(tallies, families), families)
+            for row in sorted(ranked.collect(), key=lambda row: row.level_rank):
                 kept[row.family][row.level] = row.n_rows
         return cls(kept)
 
@@ -77,6 +84,10 @@ class Vocabulary:
         """Keep the vocabulary in ``folder`` for later builds."""
         files.write_json(spark, files.child(folder, VOCABULARY_FILE), self.families)
 
+    def of(self, families: Iterable[Family]) -> "Vocabulary":
+        """The part that concerns ``families``. One that was never learned has no levels."""
+        return Vocabulary({family.name: self.families.get(family.name, {}) for family in families})
+
     def levels(self, family: Family) -> list[str]:
         """A family's levels in the order of their columns, which does not depend on their ranks."""
         return sorted(self.families.get(family.name, ()))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from staycast.functions.sql import literal, quoted
 
@@ -13,6 +14,12 @@ def nan_to_null(column: str) -> Column:
     return F.expr(f"nanvl({quoted(column)}, NULL)")
 
 
+def known_value_sql(field: StructField) -> str:
+    """A column of any type as a SQL expression that is null wherever the value is missing."""
+    column = quoted(field.name)
+    return f"nanvl({column}, NULL)" if isinstance(field.dataType, DoubleType | FloatType) else column
+
+
 def has_number(column: str) -> Column:
     """Whether the value is neither null nor NaN, in a form that reaches the scan."""
     return F.expr(f"{quoted(column)} IS NOT NULL AND NOT isnan({quoted(column)})")

@@ -17,6 +17,7 @@ from staycast.cohort.splits import (
     TRAIN,
     Periods,
     check_split,
+    class_shares_by_split,
     split_by_patient,
     summarise_splits,
 )
@@ -95,6 +96,11 @@ def split_summary(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     return summarise_splits(split_by_patient(read_cohort(spark, data_dir), seed=seed))
 
 
+def split_class_shares(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each class's share of each split by patient, to see whether the draw left the splits alike."""
+    return class_shares_by_split(split_by_patient(read_cohort(spark, data_dir), seed=seed))
+
+
 def patient_group_folds(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """The cohort dealt into cross-validation folds that keep patients whole and classes balanced."""
     dealt, _ = deal_folds(read_cohort(spark, data_dir), folds, seed)

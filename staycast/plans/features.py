@@ -8,20 +8,21 @@ from staycast.cohort.splits import DEFAULT_PERIODS, Periods
 from staycast.columns import NON_FEATURES
 from staycast.features import catalog
 from staycast.features.admission import ARRIVAL_FEATURES, arrival_features
-from staycast.features.blocks import FeatureBlock
+from staycast.features.blocks import SourceTallies, assemble
+from staycast.features.declarations import Source
 from staycast.features.events import EarlyEvents
 from staycast.features.fluids import fluid_balance
-from staycast.features.frame import assemble, frame_from_raw, load_frame
+from staycast.features.frame import frame_from_raw, load_frame
 from staycast.features.measurements import MeasurementTable, summaries_by_cutoff
-from staycast.features.tallies import observations
 from staycast.features.vocabulary import Vocabulary
 from staycast.functions.clock import hours_after
 from staycast.functions.sql import array_of, quoted
 from staycast.operators.reshape import melt, union_all
-from staycast.operators.sketches import approx_top_values
-from staycast.plans.inputs import first_day, read_cohort
+from staycast.operators.sketches import approx_distinct_counts, approx_top_values
+from staycast.plans.inputs import first_day, read_cohort, read_table
+from staycast.session import map_concurrently
 from staycast.sources.raw import RawTables
-from staycast.sources.schemas import ADMISSIONS, OUTPUT_EVENTS, PATIENTS, STAY_TABLES, STAYS
+from staycast.sources.schemas import ADMISSIONS, CHART_EVENTS, OUTPUT_EVENTS, PATIENTS, STAY_TABLES, STAYS
 from staycast.sources.workspace import new_folder
 
 CUTOFF_HOURS = (6, 12, 24, 48)
@@ -66,13 +67,21 @@ def approx_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the vocabulary of chart items, lab tests and drugs, from sketches of bounded size."""
     early = first_day(spark, data_dir)
 
-    def preview(source: catalog.Source) -> DataFrame:
+    def preview(source: Source) -> DataFrame:
         [family] = source.families
-        levels = observations(source.events(early), source).selectExpr("measure AS family", "level")
+        counted = source.events(early).where(f"{family.value or 1} IS NOT NULL")
+        levels = counted.select(F.lit(family.name).alias("family"), family.level_column().alias("level"))
         top = approx_top_values(levels, ["family"], "level", family.limit, "level_rank")
         return top.selectExpr("family", "level_rank", "string(level) AS level", "approx_rows", "total_rows")
 
-    return union_all(map(preview, (catalog.CHART, catalog.LAB, catalog.PRESCRIPTION.only_families("prescription_drug"))))
+    drugs = catalog.PRESCRIPTION.only_families(lambda family: family.level == "drug")
+    return union_all(map_concurrently(spark, preview, (catalog.CHART, catalog.LAB, drugs)))
+
+
+def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stays and patients each charted item reaches, which tells common items from often repeated ones."""
+    reached = {"approx_stays": "stay_id", "approx_patients": "subject_id"}
+    return approx_distinct_counts(read_table(spark, data_dir, CHART_EVENTS), ["itemid"], reached)
 
 
 def chart_features(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
@@ -113,8 +122,9 @@ def radiology_features(spark: SparkSession, data_dir: str, wide: bool = False) -
 def stay_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of all sources in one zero-filled row per stay, with a schema that does not depend on the data."""
     early = first_day(spark, data_dir)
-    blocks = [FeatureBlock.build(source.only_summaries(), early) for source in catalog.SOURCES if source.summaries]
-    return assemble(early.stays.select("stay_id"), (block.wide() for block in blocks))
+    sources = [source.only_summaries() for source in catalog.SOURCES if source.summaries]
+    blocks = map_concurrently(spark, lambda source: SourceTallies.build(source, early).block(), sources)
+    return assemble(early.stays.select("stay_id"), blocks)
 
 
 def features_without_optional_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +138,11 @@ def frozen_vocabulary_features(
 ) -> DataFrame:
     """Route and drug features of all stays, in the columns that were learned from the training period and saved."""
     early, folder = first_day(spark, data_dir), output_dir or new_folder(spark, "vocabulary")
-    source = catalog.PRESCRIPTION.only_families("prescription_route", "prescription_drug")
+    source = catalog.PRESCRIPTION.only_free_text()
     training = EarlyEvents(early.raw, early.stays.where(periods.is_training()))
     Vocabulary.from_events(training, [source]).save(spark, folder)
-    block = FeatureBlock.build(source, early, Vocabulary.load(spark, folder))
-    filled = assemble(early.stays.select("stay_id"), [block.wide()])
+    block = SourceTallies.build(source, early, Vocabulary.load(spark, folder)).block()
+    filled = assemble(early.stays.select("stay_id"), [block])
     return melt(filled, ["stay_id"], {name: quoted(name) for name in filled.columns[1:]}, "BIGINT")
 
 
@@ -156,6 +166,6 @@ def upsert_late_lab_features(spark: SparkSession, data_dir: str, output_dir: str
     return table.read(with_action=True)
 
 
-def _block(spark: SparkSession, data_dir: str, source: catalog.Source, wide: bool) -> DataFrame:
-    block = FeatureBlock.build(source, first_day(spark, data_dir))
-    return block.wide() if wide else block.long()
+def _block(spark: SparkSession, data_dir: str, source: Source, wide: bool) -> DataFrame:
+    tallies = SourceTallies.build(source, first_day(spark, data_dir))
+    return tallies.block().wide() if wide else tallies.long()

@@ -63,6 +63,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+    """``checkpoint`` as a Parquet table, for a large result: it is smaller, and readers skip what they do not need."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few given rows, which Spark reads without starting a Python worker."""
     fields = StructType.fromDDL(schema)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from staycast.session import build_session
+from tests.support.awkward import write_awkward_tables
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.comparison")
 
 
 @pytest.fixture(scope="session")
@@ -39,9 +40,19 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Generated tables that are crowded with ties, boundary values, strange text and one busy stay."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "awkward"])
 def any_data_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
-    """The sample tables, and their copy with more nulls, repeated rows and repeated keys."""
+    """The sample tables, their copy with more nulls and repeats, and the awkward tables."""
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
     if request.param == "odd" and not (data_root / "odd").is_dir():
         pytest.skip("There is no copy of the tables with odd rows")
     return str(data_root / request.param)

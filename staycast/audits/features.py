@@ -67,10 +67,16 @@ def compare_periods(early: EarlyEvents, periods: Periods, sources: Sequence[Sour
     return both.withColumn("status", status)
 
 
-def require_aligned(comparison: DataFrame) -> None:
+def require_aligned(comparison: DataFrame, hours: int, sources: Sequence[Source] = SOURCES) -> None:
     """Refuse a result of ``compare_periods`` in which the two periods would not get the same columns."""
-    levels = sorted(comparison.collect(), key=lambda row: (row.family, row.level))
-    require_same_features(
-        [f"{row.family}_{row.level}" for row in levels if row.training_rank],
-        [f"{row.family}_{row.level}" for row in levels if row.scoring_rank],
-    )
+    levels = comparison.collect()
+
+    def features(rank: str) -> list[str]:
+        return [
+            name
+            for source in sources
+            for family in source.families
+            for name in family.features([row.level for row in levels if row.family == family.name and row[rank]], hours)
+        ]
+
+    require_same_features(features("training_rank"), features("scoring_rank"))

@@ -38,11 +38,13 @@ class FeatureBlock:
         """The name and the type of each feature."""
         types = {summary.feature(self.hours): summary.data_type for summary in self.source.summaries}
         for family in self.source.families:
-            for statistic in family.statistics:
-                for level in self.vocabulary.levels(family):
-                    types[family.feature(level, statistic, self.hours)] = statistic.data_type
+            types |= family.features(self.vocabulary.levels(family), self.hours)
         return types
 
+    def is_blank(self) -> bool:
+        """Whether the source had no events at all. A vocabulary with any level settles that without a job."""
+        return not any(self.vocabulary.families.values()) and self.rows.isEmpty()
+
     def columns(self, fill: float | None) -> list[str]:
         """The SQL expressions that unpack the array into one column per feature, with ``fill`` for null."""
         return [

@@ -21,7 +21,7 @@ from staycast.sources import schemas
 CHART = Source(
     "chart",
     schemas.CHART_EVENTS,
-    EarlyEvents.chart,
+    lambda early: early.numbers(schemas.CHART_EVENTS),
     groupings=(("itemid",),),
     families=(Family("chart", "itemid", 20, (COUNT, MEAN, MIN, MAX), value="valuenum"),),
 )
@@ -29,7 +29,7 @@ CHART = Source(
 LAB = Source(
     "lab",
     schemas.LAB_EVENTS,
-    EarlyEvents.labs,
+    lambda early: early.numbers(schemas.LAB_EVENTS),
     groupings=(("itemid",),),
     families=(Family("lab", "itemid", 20, (COUNT, MEAN, MIN, MAX), value="valuenum"),),
 )

@@ -4,7 +4,7 @@ Features are computed in two steps. Events are first reduced to *tallies*, one f
 such as the item or the drug. A stay's tallies are then combined into its features.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -106,6 +106,10 @@ class Family:
         """The name of one level's feature for one statistic."""
         return f"{self.name}_{level}_{statistic.word}_{hours}h"
 
+    def features(self, levels: Collection[str], hours: int) -> dict[str, str]:
+        """The name and the type of every feature of these levels, ordered by statistic and then by level."""
+        return {self.feature(level, each, hours): each.data_type for each in self.statistics for level in sorted(levels)}
+
 
 @dataclass(frozen=True)
 class Source:

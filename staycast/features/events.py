@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from staycast.features.dictionary import with_item_labels
 from staycast.features.tagging import is_urine, tag_medications, tag_notes
-from staycast.functions.numbers import nan_to_null, volume_ml
+from staycast.functions.numbers import has_number, nan_to_null, volume_ml
 from staycast.operators.windows import FIRST_DAY_HOURS, window_join
 from staycast.sources import schemas
 from staycast.sources.raw import RawTables
@@ -45,6 +45,10 @@ class EarlyEvents:
         """Lab results. One that lies in two overlapping windows of its admission appears for both stays."""
         return self.linked(schemas.LAB_EVENTS).withColumn("valuenum", nan_to_null("valuenum"))
 
+    def numbers(self, table: schemas.EventTable) -> DataFrame:
+        """The chart or lab events that have a number. The others are left out at the scan, before any join."""
+        return link_events(self.raw.read(table).where(has_number("valuenum")), self.stays, table, self.hours)
+
     def inputs(self) -> DataFrame:
         """Fluids and drugs given, with item labels and ``volume_ml``."""
         events = self._labelled(schemas.INPUT_EVENTS)

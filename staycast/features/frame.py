@@ -80,8 +80,8 @@ def featurise(
 ) -> ModelingFrame:
     """The frame of ``early.stays``, which carry their label. Sources that were not delivered are skipped.
 
-    Without a ``vocabulary`` one is learned from these stays. With ``blocks_dir`` each source's block is stored
-    there, and a build that was stopped picks up from the finished ones.
+    Without a ``vocabulary`` one is learned from these stays, and a source without any early event adds no features.
+    With ``blocks_dir`` each source's block is stored there, and a stopped build picks up from the finished ones.
     """
     raw = early.raw
     raw.require(PATIENTS)
@@ -97,9 +97,11 @@ def featurise(
         lambda: arrival_features(early.stays, raw.read(PATIENTS), raw.read(ADMISSIONS)),
         lambda: map_concurrently(raw.spark, build, available),
     )
+    if vocabulary is None:
+        blocks = [block for block in blocks if not block.is_blank()]
     rows = assemble(arrival, blocks)
     learned = Vocabulary.union(block.vocabulary for block in blocks)
-    recipe = FeatureRecipe(early.hours, tuple(source.name for source in available), learned)
+    recipe = FeatureRecipe(early.hours, tuple(block.source.name for block in blocks), learned)
     return ModelingFrame(rows, select_features(rows.columns), recipe, blocks)
 
 

@@ -17,8 +17,6 @@ def tally(events: DataFrame, source: Source, by: Sequence[str] = ("stay_id",)) -
     Everything is combined before the shuffle, and distinct values become separate rows instead of sets. A stay with
     any number of events therefore costs no more than the values that it has, and text is slugged once per tally.
     """
-    if not source.summaries and all(family.value for family in source.families):
-        events = events.where(" OR ".join(f"{family.value} IS NOT NULL" for family in source.families))
     levels = {measure.level for measure in source.measures}
     groupings = [columns for columns in source.groupings if levels.intersection(columns)] or source.groupings[:1]
     several = len(groupings) > 1

@@ -29,7 +29,7 @@ from staycast.sources.workspace import small_table
 log = logging.getLogger(__name__)
 
 # The fit has converged when a full Newton step would lower the summed loss by less than this.
-LOSS_TOLERANCE = 1e-4
+LOSS_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)

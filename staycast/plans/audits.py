@@ -62,9 +62,10 @@ def audit_feature_alignment(
     spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS, strict: bool = False
 ) -> DataFrame:
     """How the feature columns of the training period and the later one would differ if built separately."""
-    comparison = features.compare_periods(first_day(spark, data_dir), periods)
+    early = first_day(spark, data_dir)
+    comparison = features.compare_periods(early, periods)
     if strict:
-        features.require_aligned(comparison)
+        features.require_aligned(comparison, early.hours)
     return comparison
 
 

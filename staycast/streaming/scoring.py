@@ -41,7 +41,13 @@ class ConfusionByYear(StreamJob):
         """Count a stream of predictions; those of stays without a start are left out."""
         dated = predictions.where("intime IS NOT NULL").withColumn("intime_year", F.year("intime").cast("long"))
         counts = dated.groupBy(*self._table.keys).agg(F.count("*").alias("n_rows"))
-        return self._for_each_batch(counts, self._table.upsert)
+
+        def store(changed: DataFrame, name: str) -> None:
+            if not self._table.upsert(changed, name):
+                # The state advances only if the batch is read, even one that the table got before a stop.
+                changed.write.format("noop").mode("append").save()
+
+        return self._for_each_batch(counts, store)
 
     def read(self) -> DataFrame:
         """The current counts."""

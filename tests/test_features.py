@@ -90,7 +90,7 @@ def test_every_source_adds_its_features(spark, ward):
     assert [quiet[name] for name in timing] == [None, None, 0, None, 0]
 
 
-def test_sources_without_rows_keep_their_summaries_in_the_frame_only(spark, ward):
+def test_sources_without_rows_keep_their_columns_in_the_summary_but_not_in_the_frame(spark, ward):
     for declared in schemas.EVENT_TABLES:
         write_events(ward, declared)
     assert_same_rows(features.stay_event_summary(spark, str(ward)), run_sql(ward, features_sql.STAY_EVENT_SUMMARY))

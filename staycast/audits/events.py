@@ -9,11 +9,11 @@ from staycast.cohort.labels import has_usable_los
 from staycast.columns import MISSING_LEVEL
 from staycast.errors import DataQualityError
 from staycast.features.events import EarlyEvents
-from staycast.functions.clock import hours_after
 from staycast.functions.sql import as_rows, literal
 from staycast.operators.joins import lookup_join
 from staycast.operators.reshape import union_all
-from staycast.operators.windows import FIRST_DAY_HOURS, mark_in_window
+from staycast.operators.windows import FIRST_DAY_HOURS, WINDOW_END, mark_in_window, with_window_end
+from staycast.session import map_concurrently
 from staycast.sources.schemas import EVENT_TABLES, EventTable
 
 ACCEPTED = "accepted"
@@ -24,11 +24,12 @@ def events_outside_window(events: DataFrame, stays: DataFrame, time: str, hours:
 
     Events are matched by ``stay_id``; those of unknown stays are ignored.
     """
-    matched = lookup_join(events.select("stay_id", time), stays.select("stay_id", "intime"), ["stay_id"])
+    windows = with_window_end(stays.select("stay_id", "intime"), hours)
+    matched = lookup_join(events.select("stay_id", time), windows, ["stay_id"])
     counts = matched.groupBy("stay_id").agg(
         F.count("*").alias("n_events"),
         F.count_if(F.col(time) < F.col("intime")).alias("n_before"),
-        F.count_if(F.col(time) > hours_after("intime", hours)).alias("n_after"),
+        F.count_if(F.col(time) > F.col(WINDOW_END)).alias("n_after"),
         F.count_if(F.isnull(time) | F.isnull("intime")).alias("n_no_time"),
     )
     return counts.withColumn("n_invalid", F.expr("n_before + n_after + n_no_time")).where("n_invalid > 0")
@@ -42,20 +43,24 @@ def require_events_in_window(events: DataFrame, stays: DataFrame, time: str, hou
 
 def event_outcomes(events: DataFrame, stays: DataFrame, time: str, hours: int = FIRST_DAY_HOURS) -> DataFrame:
     """Events that carry all three ids, each with an ``outcome``: ``accepted``, or the first reason against it."""
-    known = stays.selectExpr("stay_id", "subject_id AS _patient", "hadm_id AS _admission", "intime AS _start", "true AS _known")
+    known = with_window_end(stays, hours).selectExpr(
+        "stay_id", "subject_id AS _patient", "hadm_id AS _admission", "intime AS _start", WINDOW_END, "true AS _known"
+    )
     outcome = (
         F.when(F.isnull("stay_id"), "null_stay")
         .when(F.isnull("_known"), "unknown_stay")
         .when(F.expr("NOT (subject_id <=> _patient AND hadm_id <=> _admission)"), "ids_disagree")
         .when(F.isnull(time) | F.isnull("_start"), "no_time")
         .when(F.col(time) < F.col("_start"), "before_window")
-        .when(F.col(time) > hours_after("_start", hours), "after_window")
+        .when(F.col(time) > F.col(WINDOW_END), "after_window")
         .otherwise(ACCEPTED)
     )
     return lookup_join(events, known, ["stay_id"], "left").select(*events.columns, outcome.alias("outcome"))
 
 
-def account_for_events(events: DataFrame, stays: DataFrame, table: EventTable, hours: int = FIRST_DAY_HOURS) -> DataFrame:
+def account_for_events(
+    events: DataFrame, stays: DataFrame, table: EventTable, hours: int = FIRST_DAY_HOURS
+) -> DataFrame:
     """One row that counts every event once: as used for features, or under the first reason for which it is lost.
 
     The events are counted per key before they meet the facts about that key's stays.
@@ -86,9 +91,8 @@ def account_for_events(events: DataFrame, stays: DataFrame, table: EventTable, h
 
 def coverage_by_unit(early: EarlyEvents, tables: Sequence[EventTable] = EVENT_TABLES) -> DataFrame:
     """Per care unit and source, the stays that have early events. For the others, a zero feature means no data."""
-    linked = union_all(
-        early.linked(table).selectExpr("stay_id", f"{position} AS position") for position, table in enumerate(tables)
-    )
+    per_table = map_concurrently(early.raw.spark, early.linked, tables)
+    linked = union_all(rows.selectExpr("stay_id", f"{position} AS position") for position, rows in enumerate(per_table))
     per_stay = linked.groupBy("stay_id").agg(
         *(F.expr(f"count_if(position = {position}) AS {table.name}") for position, table in enumerate(tables))
     )

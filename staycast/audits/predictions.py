@@ -42,5 +42,6 @@ def check_predictions(inputs: DataFrame, predictions: DataFrame, by: Sequence[st
 
 def count_changed(before: DataFrame, after: DataFrame) -> int:
     """The stays whose class or probabilities differ between two prediction tables, or that only one of them has."""
-    old, new = (rows.select("stay_id", F.struct(*SCORES).alias(name)) for name, rows in (("old", before), ("new", after)))
+    old = before.select("stay_id", F.struct(*SCORES).alias("old"))
+    new = after.select("stay_id", F.struct(*SCORES).alias("new"))
     return old.join(new, "stay_id", "full").where("NOT old <=> new").count()

@@ -1,4 +1,4 @@
-"""Reviewing a training run from nothing but its files."""
+"""Checking a training run from nothing but its files."""
 
 import logging
 from dataclasses import dataclass
@@ -16,7 +16,6 @@ from staycast.evaluation.comparison import MODEL
 from staycast.evaluation.metrics import CELLS
 from staycast.evaluation.reports import SavedReports
 from staycast.features.leakage import REFUSED
-from staycast.functions.sql import literals
 from staycast.models.bundle import ModelBundle
 from staycast.session import run_concurrently
 from staycast.sources import files
@@ -33,6 +32,14 @@ class Check:
     examined: int
     violations: int
 
+    @property
+    def status(self) -> str:
+        """``passed`` or ``failed``."""
+        return "failed" if self.violations else "passed"
+
+    def __str__(self) -> str:
+        return f"{self.name} ({self.violations} of {self.examined})"
+
 
 @dataclass(frozen=True)
 class Review:
@@ -44,35 +51,37 @@ class Review:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per check, with its status."""
-        rows = [(each.name, each.examined, each.violations, "failed" if each.violations else "passed") for each in self.checks]
+        rows = [(check.name, check.examined, check.violations, check.status) for check in self.checks]
         return small_table(spark, rows, "check_name STRING, examined BIGINT, violations BIGINT, status STRING")
 
     def require_passed(self) -> None:
         """Refuse a run with a failed check."""
-        if failed := [f"{each.name} ({each.violations} of {each.examined})" for each in self.checks if each.violations]:
+        if failed := [str(check) for check in self.checks if check.violations]:
             raise DataQualityError(f"The run failed these checks: {', '.join(failed)}")
 
 
 def review_run(bundle_dir: files.Location, reports_dir: files.Location, rows: DataFrame) -> Review:
-    """Review the reports of a run and the bundle of its selected model, which is tried out on the feature ``rows``.
+    """Check the reports of a run and the bundle of its selected model, which is tried out on the feature ``rows``.
 
     A missing file, another target or a report without all classes is refused; all else is counted as a check.
     """
     spark = rows.sparkSession
     bundle, saved = ModelBundle.load(spark, bundle_dir), SavedReports(spark, reports_dir)
     if (bundle.target, bundle.class_names) != (LABEL, CURRENT.class_names):
-        raise SchemaError(f"The bundle predicts {bundle.target} with classes {bundle.class_names}, not {LABEL} as defined")
+        raise SchemaError(f"The bundle has another target: {bundle.target} with classes {bundle.class_names}")
     assignment, model = saved.read(reports.ASSIGNMENT_TABLE), bundle.classifier.name
-    leader, integrity, domains, totals, smoke_test = run_concurrently(
+    leader, integrity, names, labels, totals, smoke_test = run_concurrently(
         spark,
         lambda: _leading_model(saved),
         lambda: _split_integrity(assignment),
-        lambda: _domains(assignment),
+        lambda: _split_names(assignment),
+        lambda: _labels(assignment),
         lambda: _report_totals(saved, model),
         lambda: _smoke_test(bundle, rows),
     )
-    log.info("The selected model %s %s the test split by macro F1", model, "leads" if leader == model else f"trails {leader} on")
-    return Review([integrity, *domains, *_feature_lists(bundle, rows), totals, smoke_test], model, leader)
+    standing = "leads" if leader == model else f"trails {leader}"
+    log.info("By macro F1 on the test split, the selected model %s %s", model, standing)
+    return Review([integrity, names, labels, *_feature_lists(bundle, rows), totals, smoke_test], model, leader)
 
 
 def _leading_model(saved: SavedReports) -> str | None:
@@ -82,23 +91,24 @@ def _leading_model(saved: SavedReports) -> str | None:
 
 
 def _split_integrity(assignment: DataFrame) -> Check:
-    splits_per_patient = assignment.select("subject_id", SPLIT).distinct().groupBy("subject_id").agg(F.count(SPLIT).alias("n"))
-    return Check("split_integrity", *splits_per_patient.selectExpr("count(1)", "count_if(n > 1)").first())
+    patients = assignment.groupBy("subject_id").agg(F.count_distinct(SPLIT).alias("n_splits"))
+    return Check("split_integrity", *patients.agg(F.count("*"), F.count_if(F.col("n_splits") > 1)).first())
 
 
-def _domains(assignment: DataFrame) -> list[Check]:
-    per_split = assignment.groupBy(SPLIT).agg(
-        F.count("*").alias("n"), F.expr(f"count_if({LABEL} NOT IN ({literals(CLASSES)})) AS mislabelled")
-    )
-    n_names, n_expected, n_rows, n_mislabelled = per_split.selectExpr(
-        "count(1)", f"count_if({SPLIT} IN ({literals(SPLITS)}))", "coalesce(sum(n), 0)", "coalesce(sum(mislabelled), 0)"
-    ).first()
+def _split_names(assignment: DataFrame) -> Check:
+    names = assignment.select(SPLIT).distinct()
+    n_names, n_expected = names.agg(F.count("*"), F.count_if(F.col(SPLIT).isin(*SPLITS))).first()
     absent, unexpected = len(SPLITS) - n_expected, n_names - n_expected
-    return [Check("split_names", len(SPLITS), absent + unexpected), Check("labels", n_rows, n_mislabelled)]
+    return Check("split_names", len(SPLITS), absent + unexpected)
+
+
+def _labels(assignment: DataFrame) -> Check:
+    return Check("labels", *assignment.agg(F.count("*"), F.count_if(~F.col(LABEL).isin(*CLASSES))).first())
 
 
 def _feature_lists(bundle: ModelBundle, rows: DataFrame) -> list[Check]:
-    features, typed, present = bundle.features.names, bundle.features.numeric + bundle.features.categorical, rows.columns
+    features, present = bundle.features.names, set(rows.columns)
+    typed = bundle.features.numeric + bundle.features.categorical
     return [
         Check("feature_leakage", len(features), sum(map(REFUSED.matches, features))),
         Check("feature_partition", len(features), sum(typed.count(name) != 1 for name in features)),
@@ -122,6 +132,7 @@ def _smoke_test(bundle: ModelBundle, rows: DataFrame) -> Check:
     n_rows = rows.count()
     try:
         n_sound = bundle.score(rows, ()).where(f"{KNOWN_CLASS} AND {VALID_PROBABILITIES}").count()
-    except SchemaError:
+    except SchemaError as mismatch:
+        log.warning("No row can be scored: %s", mismatch)
         n_sound = 0
     return Check("smoke_test", n_rows, abs(n_rows - n_sound))

@@ -23,22 +23,23 @@ def repeated_stays(tables: Mapping[str, DataFrame]) -> DataFrame:
         require_columns(rows.columns, ["stay_id"], f"Table {name}")
     ids = union_all(rows.selectExpr(f"{index} AS table_index", "stay_id") for index, rows in enumerate(tables.values()))
     copies = ids.groupBy("table_index", "stay_id").count()
+    is_repeated = F.col("count") > 1
     totals = copies.groupBy("table_index").agg(
-        *map(F.expr, ("sum(count) AS n_rows", "count(1) AS n_stays", "count_if(count > 1) AS n_repeated"))
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_stays"), F.count_if(is_repeated).alias("n_repeated")
     )
-    smallest = top_rows(copies.where("count > 1"), ["table_index"], [F.asc_nulls_last("stay_id")], EXAMPLES_SHOWN, "rank")
+    repeated = copies.where(is_repeated)
+    smallest = top_rows(repeated, ["table_index"], [F.asc_nulls_last("stay_id")], EXAMPLES_SHOWN, "rank")
     examples = smallest.groupBy("table_index").agg(F.sort_array(F.collect_list("stay_id")).alias("examples"))
     names = small_table(ids.sparkSession, enumerate(tables), "table_index INT, table_name STRING")
     findings = names.join(totals, "table_index", "left").join(examples, "table_index", "left").fillna(0)
-    return findings.selectExpr(
-        "table_name", "n_rows", "n_stays", "n_repeated", "coalesce(examples, array()) AS examples", "n_repeated = 0 AS passed"
-    )
+    verdict = {"examples": F.coalesce("examples", F.array()), "passed": F.col("n_repeated") == 0}
+    return findings.drop("table_index").withColumns(verdict)
 
 
 def require_one_row_per_stay(tables: Mapping[str, DataFrame]) -> None:
     """Refuse tables that would multiply the stays they are joined to."""
-    if failed := repeated_stays(tables).where("NOT passed").collect():
-        findings = (f"{row.table_name} repeats {row.n_repeated} stay ids, such as {row.examples}" for row in sorted(failed))
+    if failed := sorted(repeated_stays(tables).where("NOT passed").collect()):
+        findings = (f"{row.table_name} repeats {row.n_repeated} stay ids, such as {row.examples}" for row in failed)
         raise DataQualityError("; ".join(findings))
 
 

@@ -19,7 +19,7 @@ UNUSABLE_LOS = (MISSING_LOS, NEGATIVE_LOS)
 
 @dataclass(frozen=True)
 class Scheme:
-    """A binning of days into classes. Each of ``limits`` ends a class: its days, and whether they still belong to it."""
+    """A binning of days into classes. Each of ``limits`` ends a class: its days, and whether it includes them."""
 
     name: str
     limits: tuple[tuple[float, bool], ...]

@@ -81,9 +81,11 @@ def split_by_patient(
         return [in_test, in_test + F.ceil((patients - in_test) * (validation_share / (1 - test_share)))]
 
     draw = seeded_draw("subject_id", seed, "split")
-    draws = stays.select(F.lit(0).alias("series"), draw.alias("value")).distinct()
+    draws = stays.select(draw.alias("draw")).distinct()
     _, ends = run_concurrently(
-        stays.sparkSession, lambda: require_patient_ids(stays), lambda: order_statistics(draws, last_ranks)
+        stays.sparkSession,
+        lambda: require_patient_ids(stays),
+        lambda: order_statistics(draws, ["draw"], "BIGINT", last_ranks),
     )
     if not ends:
         raise DataQualityError("There are no stays to split")

@@ -95,4 +95,5 @@ def _combine(parts: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame
 
 
 def _with_auc(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return totals.select(*keys, "n_positive", "n_negative", F.expr("try_divide(wins, double(n_positive) * n_negative) AS auc"))
+    share_of_pairs = F.expr("try_divide(wins, double(n_positive) * n_negative)")
+    return totals.select(*keys, "n_positive", "n_negative", share_of_pairs.alias("auc"))

@@ -17,7 +17,7 @@ from staycast.evaluation.metrics import (
     summary_metrics,
 )
 from staycast.functions.sql import display_name
-from staycast.session import map_concurrently
+from staycast.session import run_concurrently
 from staycast.sources.workspace import checkpoint
 
 MODEL = "model"
@@ -47,8 +47,12 @@ class Evaluation:
     def of(cls, predictions: DataFrame) -> Self:
         """Evaluate predictions that name their model and split. A model without probabilities gets null AUCs."""
         absent = {name: F.expr("double(NULL)") for name in PROBABILITIES if name not in predictions.columns}
-        tables = (confusion_table(predictions, MODEL_AND_SPLIT), class_auc(predictions.withColumns(absent), MODEL_AND_SPLIT))
-        return cls(*(stored.coalesce(1) for stored in map_concurrently(predictions.sparkSession, checkpoint, tables)))
+        confusion, areas = run_concurrently(
+            predictions.sparkSession,
+            lambda: checkpoint(confusion_table(predictions, MODEL_AND_SPLIT)),
+            lambda: checkpoint(class_auc(predictions.withColumns(absent), MODEL_AND_SPLIT)),
+        )
+        return cls(confusion.coalesce(1), areas.coalesce(1))
 
     def metrics(self) -> DataFrame:
         """``n_rows`` and ``METRICS`` of each model and split."""
@@ -79,4 +83,5 @@ def leaderboard(comparison: DataFrame) -> DataFrame:
     """The test results of a comparison as one row per model and metric, with the leading model marked."""
     on_test = comparison.where(F.col(SPLIT) == REPORTED_SPLITS[TEST]).withColumn("is_leader", F.col("model_rank") == 1)
     scores = on_test.unpivot([MODEL, "is_leader"], list(METRIC_LABELS), "metric", "score")
-    return scores.select(MODEL, "metric", display_name("metric", METRIC_LABELS).alias("metric_label"), "score", "is_leader")
+    label = display_name("metric", METRIC_LABELS).alias("metric_label")
+    return scores.select(MODEL, "metric", label, "score", "is_leader")

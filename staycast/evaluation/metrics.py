@@ -119,5 +119,5 @@ def with_correctness(predictions: DataFrame) -> DataFrame:
 
 
 def errors_first(predictions: DataFrame, by: Sequence[str] = (), limit: int = 10) -> DataFrame:
-    """The first ``limit`` predictions of each group for a person to read, wrong ones first, numbered by ``position``."""
+    """``limit`` predictions of each group for a person to read, wrong ones first, numbered by ``position``."""
     return top_rows(with_correctness(predictions), by, [F.asc_nulls_last("correct"), "stay_id"], limit, "position")

@@ -108,7 +108,11 @@ class Family:
 
     def features(self, levels: Collection[str], hours: int) -> dict[str, str]:
         """The name and the type of every feature of these levels, ordered by statistic and then by level."""
-        return {self.feature(level, each, hours): each.data_type for each in self.statistics for level in sorted(levels)}
+        return {
+            self.feature(level, statistic, hours): statistic.data_type
+            for statistic in self.statistics
+            for level in sorted(levels)
+        }
 
 
 @dataclass(frozen=True)

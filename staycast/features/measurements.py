@@ -1,69 +1,62 @@
 """Summaries of numeric measurements per stay and item: by cut-off, and as a table that takes late results."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.features.catalog import CHART
-from staycast.features.declarations import Source
 from staycast.features.events import EarlyEvents
-from staycast.features.tallies import tally
-from staycast.features.vocabulary import count_levels, rank_levels
 from staycast.functions.numbers import has_number
-from staycast.operators.windows import in_window
+from staycast.functions.sql import as_rows, literal
+from staycast.operators.ranking import top_rows
 from staycast.sources import files
 from staycast.sources.raw import RawTables
+from staycast.sources.schemas import CHART_EVENTS, EventTable
 from staycast.sources.summary_table import SummaryTable
 from staycast.sources.workspace import materialise
 
-
-def _description(count: str, total: str, low: str, high: str) -> list[str]:
-    return [f"{count} AS n_values", f"{total} / {count} AS mean_value", f"{low} AS min_value", f"{high} AS max_value"]
+_KEYS = ("stay_id", "itemid")
+_AGGREGATES = {"n_rows": "count(1)", "total": "sum(valuenum)", "low": "min(valuenum)", "high": "max(valuenum)"}
+_DESCRIPTION = ("n_rows AS n_values", "total / n_rows AS mean_value", "low AS min_value", "high AS max_value")
 
 
 class MeasurementTable:
     """Stored summaries per stay and item. It keeps sums and not means, so deliveries merge exactly in any order."""
 
     def __init__(self, spark: SparkSession, folder: files.Location) -> None:
-        merge = {"n_rows": "sum", "total": "sum", "low": "min", "high": "max"}
-        self._table = SummaryTable(spark, folder, ("stay_id", "itemid"), merge)
+        self._table = SummaryTable(spark, folder, _KEYS, {"n_rows": "sum", "total": "sum", "low": "min", "high": "max"})
 
     def add(self, linked_events: DataFrame, delivery: str) -> bool:
         """Merge in the numbers of events that were linked to stays. A repeated delivery name changes nothing."""
-        summaries = (
-            linked_events.where(has_number("valuenum"))
-            .groupBy(*self._table.keys)
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.sum("valuenum").alias("total"),
-                F.min("valuenum").alias("low"),
-                F.max("valuenum").alias("high"),
-            )
-        )
+        per_item = linked_events.where(has_number("valuenum")).groupBy(*_KEYS)
+        summaries = per_item.agg(*(F.expr(aggregate).alias(name) for name, aggregate in _AGGREGATES.items()))
         return self._table.upsert(summaries, delivery)
 
     def read(self, with_action: bool = False) -> DataFrame:
         """Count, mean, minimum and maximum so far. ``with_action`` adds what the latest delivery did to each row."""
         action = ["merge_action"] if with_action else []
-        return self._table.read(with_action).selectExpr(*self._table.keys, *_description(*self._table.merge), *action)
+        return self._table.read(with_action).selectExpr(*_KEYS, *_DESCRIPTION, *action)
 
 
-def summaries_by_cutoff(raw: RawTables, stays: DataFrame, cutoffs: Sequence[int], source: Source = CHART) -> DataFrame:
-    """The summaries of a measurement source for several window lengths, each with its own most frequent items.
+def summaries_by_cutoff(
+    raw: RawTables, stays: DataFrame, cutoffs: Collection[int], limit: int, table: EventTable = CHART_EVENTS
+) -> DataFrame:
+    """The summaries for several window lengths, each for the ``limit`` items that are most frequent within it.
 
-    The events are linked once, for the longest window, and counted for every window that holds them.
+    The events are linked once, for the longest window, and a stay's item is shuffled as one row for all windows.
     """
-    [family] = source.families
-    events = source.events(EarlyEvents(raw, stays, max(cutoffs)))
-    holding = F.array(*(F.when(in_window(source.table.time, hours), hours) for hours in sorted(set(cutoffs))))
-    windowed = events.withColumn("window_hours", F.explode(holding)).where("window_hours IS NOT NULL")
-    tallies = materialise(tally(windowed, source, by=("window_hours", "stay_id")), f"{source.name}-tallies")
-    ranked = rank_levels(count_levels(tallies, [family], ["window_hours"]), [family], ["window_hours"])
-    kept = ranked.selectExpr("window_hours", f"bigint(level) AS {family.name}")
-    return tallies.join(F.broadcast(kept), kept.columns, "semi").selectExpr(
-        "bigint(window_hours) AS window_hours",
-        "stay_id",
-        f"{family.name} AS itemid",
-        *_description(*(family.aggregates[function] for function in ("count", "sum", "min", "max"))),
+    events = EarlyEvents(raw, stays, max(cutoffs)).numbers(table).withColumn("age", F.col(table.time) - F.col("intime"))
+    aggregates = [
+        F.expr(f"{aggregate} FILTER (WHERE age <= INTERVAL '{hours:d}' HOUR) AS {name}_{hours}")
+        for hours in cutoffs
+        for name, aggregate in _AGGREGATES.items()
+    ]
+    side_by_side = materialise(events.groupBy(*_KEYS).agg(*aggregates), f"{table.name}-cutoffs")
+    per_window = as_rows(
+        {"window_hours": literal(hours), **{name: f"{name}_{hours}" for name in _AGGREGATES}} for hours in cutoffs
     )
+    summaries = side_by_side.select(*_KEYS, per_window).where("n_rows > 0")
+    counts = summaries.groupBy("window_hours", "itemid").agg(F.sum("n_rows").alias("n_rows"))
+    kept = top_rows(counts, ["window_hours"], [F.desc("n_rows"), "itemid"], limit, "item_rank")
+    frequent = summaries.join(F.broadcast(kept), ["window_hours", "itemid"], "semi")
+    return frequent.selectExpr("window_hours", *_KEYS, *_DESCRIPTION)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from staycast.functions.sql import quoted
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def hours_between(start: str, end: str) -> Column:
     """Fractional hours from ``start`` to ``end``, exact to the microsecond."""
@@ -17,11 +19,14 @@ def hours_after(column: str, hours: int) -> Column:
 
 
 def time_slot(column: str, hours: int) -> Column:
-    """The number of the ``hours``-long stretch of the calendar that holds the time."""
-    return F.expr(f"floor((unix_date(CAST({quoted(column)} AS DATE)) * 24L + hour({quoted(column)})) / {hours:d})")
+    """The ``start`` and ``end`` of the ``hours``-long stretch of the calendar that holds the time.
+
+    A missing time gets a slot too, because Spark would otherwise drop its row.
+    """
+    return F.expr(f"window(coalesce({quoted(column)}, {_EPOCH}), '{hours:d} hours')")
 
 
 def as_event_time(column: str) -> Column:
     """The time read as UTC, since watermarks accept only timestamps that have a zone."""
-    seconds = f"CAST({quoted(column)} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18, 6))"
+    seconds = f"CAST({quoted(column)} - {_EPOCH} AS DECIMAL(18, 6))"
     return F.expr(f"timestamp_seconds({seconds})")

@@ -35,7 +35,7 @@ from staycast.session import map_concurrently
 from staycast.sources.workspace import checkpoint, ship_package
 
 # Shuffling a shard's histograms costs about as much as counting this many rows.
-MIN_SHARD_ROWS = 25_000
+MIN_SHARD_ROWS = 50_000
 MAX_SHARD_BYTES = 128_000_000
 # Counting fewer binned values than this is not worth a task.
 MIN_TASK_VALUES = 250_000

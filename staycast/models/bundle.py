@@ -105,4 +105,5 @@ class ModelBundle:
             (name, position, self.features.kind(name), fills.get(name), sizes.get(name))
             for position, name in enumerate(self.features.names)
         ]
-        return small_table(spark, rows, "feature STRING, position BIGINT, kind STRING, fill_value DOUBLE, n_levels BIGINT")
+        schema = "feature STRING, position BIGINT, kind STRING, fill_value DOUBLE, n_levels BIGINT"
+        return small_table(spark, rows, schema)

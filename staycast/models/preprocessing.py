@@ -14,6 +14,7 @@ from staycast.errors import DataQualityError
 from staycast.functions.sql import array_of, literal, quoted
 from staycast.operators.order_statistics import exact_medians
 from staycast.operators.ranking import top_rows
+from staycast.operators.reshape import stack_values
 from staycast.session import run_concurrently
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
@@ -58,13 +59,12 @@ def level_sql(name: str) -> str:
 
 def numeric_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The values that are not missing, as ``(series, value)``, where the series is the position in ``names``."""
-    values = array_of(map(number_sql, names), "DOUBLE")
-    return rows.selectExpr(f"posexplode({values}) AS (series, value)").where("value IS NOT NULL")
+    return stack_values(rows, map(number_sql, names), "DOUBLE")
 
 
 def fit_medians(training: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """The exact median of each feature that has any value, in the order of ``names``."""
-    medians = exact_medians(numeric_values(training, names))
+    medians = exact_medians(training, [number_sql(name) for name in names])
     return {names[series]: medians[series] for series in sorted(medians)}
 
 
@@ -115,10 +115,9 @@ def fit_scalings(training: DataFrame, names: Sequence[str]) -> dict[str, Scaling
 
 def fit_levels(training: DataFrame, names: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
     """All training levels of each categorical feature, in code-point order."""
-    values = array_of(map(level_sql, names), "STRING")
-    distinct = training.selectExpr(f"posexplode({values}) AS (series, level)").distinct()
+    distinct = stack_values(training, map(level_sql, names), "STRING").distinct()
     levels: dict[str, list[str]] = {name: [] for name in names}
-    for series, level, rank in sorted(top_rows(distinct, ["series"], ["level"], max_levels + 1, "rank").collect()):
+    for series, level, rank in sorted(top_rows(distinct, ["series"], ["value"], max_levels + 1, "rank").collect()):
         if rank > max_levels:
             raise DataQualityError(f"Feature {names[series]} has over {max_levels} levels, too many to encode")
         levels[names[series]].append(level)

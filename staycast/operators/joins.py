@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.sql import literals, quoted
+from staycast.operators.sizing import fits_broadcast
 
 # Only the search for hot keys looks at a sample. The join itself sees every row.
 SAMPLE_FRACTION = 0.01
@@ -35,12 +36,6 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Over how many tasks to spread each key that would fill over half a shuffle partition, by hash of the key.
 

@@ -2,74 +2,81 @@
 
 Spark's exact ``median`` brings all distinct values into one task. Here a pass counts the values in narrow ranges,
 which shows the one range that holds the wanted rank, and the next pass divides only that range. Each pass is a
-pre-aggregated scan that shuffles a bounded number of counters. Two or three are usual, and since a value has 64
-bits no input needs more than six.
+pre-aggregated scan that shuffles a bounded number of counters, and reads only the columns that are still open. One to
+three passes are usual, and since a value has 64 bits no input needs more than six.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from staycast.sources.workspace import small_table
+from staycast.functions.sql import literals
+from staycast.operators.reshape import stack_values
 
-RANGES_PER_DOUBLING = 64
 RANGES_PER_REFINEMENT = 4096
+# The first pass divides these among the columns, but gives none fewer than the minimum.
+RANGES_PER_DOUBLING, MIN_RANGES_PER_DOUBLING = 8192, 64
 
 
-def order_statistics(values: DataFrame, ranks: Callable[[Column], Sequence[Column]]) -> dict[int, list]:
-    """For each series that has values, its values at the wanted ranks.
+def order_statistics(
+    rows: DataFrame, columns: Sequence[str], value_type: str, ranks: Callable[[Column], Sequence[Column]]
+) -> dict[int, list]:
+    """For the position of each column that has values, its values at the wanted ranks.
 
-    ``values`` has an integer ``series`` and a BIGINT or DOUBLE ``value`` that is neither null nor NaN. ``ranks``
-    turns the size of a series into its wanted ranks, counted from 1.
+    ``columns`` are SQL expressions of ``value_type``, BIGINT or DOUBLE, that are never NaN. Nulls do not count.
+    ``ranks`` turns a column's number of values into its wanted ranks, counted from 1.
     """
     found: dict[int, dict[int, int | float]] = {}
-    ranges = _first_ranges(values, ranks)
+    ranges = _first_ranges(stack_values(rows, columns, value_type), len(columns), ranks) if columns else {}
     while ranges:
-        undecided = []
-        for held in ranges:
+        undecided = {}
+        for (position, target), held in ranges.items():
             if held.low == held.high or held.rank in (1, held.n):
-                found.setdefault(held.series, {})[held.target] = held.low if held.rank == 1 else held.high
+                found.setdefault(position, {})[target] = held.low if held.rank == 1 else held.high
             else:
-                undecided.append(held)
-        ranges = _narrow(values, undecided) if undecided else []
-    return {series: [by_target[target] for target in sorted(by_target)] for series, by_target in found.items()}
+                undecided[position, target] = held
+        if not undecided:
+            break
+        values = stack_values(rows, [columns[position] for position, _ in undecided], value_type)
+        ranges = dict(zip(undecided, _narrow(values, list(undecided.values())), strict=True))
+    return {position: [by_target[target] for target in sorted(by_target)] for position, by_target in found.items()}
 
 
-def exact_medians(values: DataFrame) -> dict[int, float]:
-    """The median of each series; an even count averages the middle two."""
-    middles = order_statistics(values, lambda n: [F.shiftright(n + 1, 1), F.shiftright(n, 1) + 1])
-    return {series: low if low == high else low / 2 + high / 2 for series, (low, high) in middles.items()}
+def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[int, float]:
+    """``order_statistics`` for the median of DOUBLE expressions; an even count averages the middle two."""
+    middles = order_statistics(rows, columns, "DOUBLE", lambda n: [F.shiftright(n + 1, 1), F.shiftright(n, 1) + 1])
+    return {position: low if low == high else low / 2 + high / 2 for position, (low, high) in middles.items()}
 
 
-def _first_ranges(values: DataFrame, ranks: Callable[[Column], Sequence[Column]]) -> list[Row]:
+def _first_ranges(
+    values: DataFrame, n_series: int, ranks: Callable[[Column], Sequence[Column]]
+) -> dict[tuple[int, int], Row]:
     """Locate the ranks among ranges of equal relative width, which suit values of any scale."""
-    magnitude = F.expr(f"rint(log2(abs(double(value))) * {RANGES_PER_DOUBLING})")
-    counted = _count(values, "series", F.expr("value < 0"), magnitude)
-    sized = counted.withColumn("size", F.sum("n").over(Window.partitionBy("series")))
+    per_doubling = max(RANGES_PER_DOUBLING // n_series, MIN_RANGES_PER_DOUBLING)
+    counted = _count(values, "value < 0", f"rint(log2(abs(double(value))) * {per_doubling})")
     wanted = F.posexplode(F.array(*ranks(F.col("size")))).alias("target", "rank")
-    return _holding_rank(sized.select("series", "n", "low", "high", wanted))
+    return {(held.series, held.target): held for held in _holding_rank(counted.select("*", wanted))}
 
 
 def _narrow(values: DataFrame, ranges: Sequence[Row]) -> list[Row]:
-    """Locate each rank among equal parts of the range that is known to hold it."""
-    value_type = values.schema["value"].dataType.simpleString()
-    one_per_rank = small_table(
-        values.sparkSession,
-        [(held.series, held.target, held.rank, held.low, held.high) for held in ranges],
-        f"series INT, target INT, rank BIGINT, start {value_type}, stop {value_type}",
+    """Locate each series' rank among equal parts of the range that is known to hold it."""
+    low, high, rank = (f"array({literals(held[name] for held in ranges)})[series]" for name in ("low", "high", "rank"))
+    inside = values.where(f"value >= {low} AND value <= {high}")
+    counted = _count(inside, f"floor((value - {low}) / ({high} - {low}) * {RANGES_PER_REFINEMENT})")
+    return sorted(_holding_rank(counted.selectExpr("*", f"{rank} AS rank")), key=lambda held: held.series)
+
+
+def _count(values: DataFrame, *range_keys: str) -> DataFrame:
+    """Each range's ``n`` values from ``low`` to ``high``, the values ``below`` it and the ``size`` of its series."""
+    ranges = values.groupBy("series", *map(F.expr, range_keys))
+    return ranges.agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).selectExpr(
+        *("series", "n", "low", "high"),
+        "sum(n) OVER (PARTITION BY series ORDER BY low) - n AS below",
+        "sum(n) OVER (PARTITION BY series) AS size",
     )
-    inside = values.join(F.broadcast(one_per_rank), "series").where("value BETWEEN start AND stop")
-    part = F.expr(f"floor((value - start) / (stop - start) * {RANGES_PER_REFINEMENT})")
-    return _holding_rank(_count(inside, "series", "target", "rank", part))
-
-
-def _count(values: DataFrame, *grouping: Column | str) -> DataFrame:
-    return values.groupBy(*grouping).agg(*map(F.expr, ("count(1) AS n", "min(value) AS low", "max(value) AS high")))
 
 
 def _holding_rank(ranges: DataFrame) -> list[Row]:
-    """For each series and target, the range that holds its rank, with the rank restated within that range."""
-    below = F.sum("n").over(Window.partitionBy("series", "target").orderBy("low")) - F.col("n")
-    restated = ranges.select("series", "target", "n", "low", "high", (F.col("rank") - below).alias("rank"))
-    return restated.where("rank BETWEEN 1 AND n").collect()
+    """The ranges that hold their ``rank``, with the rank restated within the range."""
+    return ranges.withColumn("rank", F.expr("rank - below")).where("rank BETWEEN 1 AND n").collect()

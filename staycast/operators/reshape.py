@@ -13,6 +13,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)
 
 
+def stack_values(rows: DataFrame, columns: Iterable[str], value_type: str) -> DataFrame:
+    """The non-null values of SQL expressions as ``(series, value)``, where the series is the expression's position."""
+    values = rows.selectExpr(f"posexplode({array_of(columns, value_type)}) AS (series, value)")
+    return values.where("value IS NOT NULL")
+
+
 def melt(rows: DataFrame, ids: Sequence[str], features: Mapping[str, str], value_type: str) -> DataFrame:
     """One ``(ids, feature, value)`` row per named SQL expression. Unlike ``unpivot`` it accepts that there are none."""
     values = rows.selectExpr(*ids, f"posexplode({array_of(features.values(), value_type)}) AS (position, value)")

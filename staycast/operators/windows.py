@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.columns import require_columns
@@ -13,17 +13,25 @@ from staycast.operators.joins import lookup_join
 FIRST_DAY_HOURS = 24
 
 SLOT = "_slot"
+WINDOW_END = "_window_end"
 
 
-def in_window(time: str, hours: int = FIRST_DAY_HOURS) -> Column:
-    """Whether ``time`` lies 0 to ``hours`` hours after ``intime``, both ends included."""
-    return F.col(time).between(F.col("intime"), hours_after("intime", hours))
+def with_window_end(stays: DataFrame, hours: int) -> DataFrame:
+    """Stays with the last moment of their window, so that it is worked out once per stay and not once per event."""
+    if hours < 1:
+        raise ValueError(f"A window lasts at least one hour, not {hours}")
+    return stays.withColumn(WINDOW_END, hours_after("intime", hours))
+
 
+def with_slot(events: DataFrame, time: str, hours: int) -> DataFrame:
+    """Events with the start of their time slot. Slots are as long as a window."""
+    return events.withColumn(SLOT, time_slot(time, hours)["start"])
 
-def window_slots(hours: int) -> Column:
-    """The two time slots that a stay's window touches, one row for each."""
-    first = time_slot("intime", hours)
-    return F.explode(F.array(first, first + 1))
+
+def with_window_slots(stays: DataFrame, hours: int) -> DataFrame:
+    """Each stay once for each of the two time slots that its window touches."""
+    slotted = stays.withColumn(SLOT, time_slot("intime", hours))
+    return slotted.withColumn(SLOT, F.expr(f"explode(array({SLOT}.start, {SLOT}.end))"))
 
 
 def window_join(
@@ -31,21 +39,20 @@ def window_join(
 ) -> DataFrame:
     """Each event, once for every stay with equal ``keys`` whose window holds it, with its ``stay_id`` and ``intime``.
 
-    Null keys and times never match. Where the keys do not single out a stay, the join also matches on the time
-    slot, so an event meets only the stays that began around its time and not all those of its admission.
+    A window runs from 0 to ``hours`` hours after ``intime``, both ends included. Null keys and times never match.
+    Where the keys do not single out a stay, the join also matches on the time slot, so an event meets only the stays
+    that began around its time and not all those of its admission.
     """
-    if hours < 1:
-        raise ValueError(f"A window lasts at least one hour, not {hours}")
     stay_columns = list(dict.fromkeys([*keys, "stay_id", "intime"]))
     require_columns(events.columns, [*keys, time], "The event table")
     require_columns(stays.columns, stay_columns, "The stay table")
     events = _without_nulls(events, [*keys, time])
-    stays = _without_nulls(stays.select(stay_columns), [*keys, "intime"])
+    stays = with_window_end(_without_nulls(stays.selectExpr(stay_columns), [*keys, "intime"]), hours)
     if "stay_id" not in keys:
-        events = events.drop("stay_id").withColumn(SLOT, time_slot(time, hours))
-        stays = stays.withColumn(SLOT, window_slots(hours))
+        events, stays = with_slot(events.drop("stay_id"), time, hours), with_window_slots(stays, hours)
         keys = [*keys, SLOT]
-    return lookup_join(events, stays, keys).where(in_window(time, hours)).drop(SLOT)
+    inside = f"{quoted(time)} >= intime AND {quoted(time)} <= {WINDOW_END}"
+    return lookup_join(events, stays, keys).where(inside).drop(SLOT, WINDOW_END)
 
 
 def mark_in_window(
@@ -56,15 +63,19 @@ def mark_in_window(
     A slot is as long as a window. Within one, the windows of a key therefore cover all time from the earliest that
     opens in it, and all time up to the latest that closes in it, so two bounds stand for any number of stays.
     """
-    edges = _without_nulls(stays, ["intime"]).select(*keys, "intime", window_slots(hours).alias(SLOT))
-    opening = F.col(SLOT) == time_slot("intime", hours)
-    covered = edges.groupBy(*keys, SLOT).agg(
-        F.min(F.when(opening, F.col("intime"))).alias("_opens"),
-        F.max(F.when(~opening, hours_after("intime", hours))).alias("_closes"),
-    )
-    joined = lookup_join(events.withColumn(SLOT, time_slot(time, hours)), covered, [*keys, SLOT], "left")
-    inside = F.expr(f"({quoted(time)} >= _opens OR {quoted(time)} <= _closes) IS TRUE")
-    return joined.withColumn("in_window", inside).drop(SLOT, "_opens", "_closes")
+    windows = with_window_end(_without_nulls(stays, ["intime"]).select(*keys, "intime"), hours)
+    if "stay_id" in keys:
+        joined = lookup_join(events, windows.withColumnRenamed("intime", "_opens"), keys, "left")
+        inside = f"{quoted(time)} >= _opens AND {quoted(time)} <= {WINDOW_END}"
+    else:
+        per_slot = with_window_slots(windows, hours).groupBy(*keys, SLOT)
+        covered = per_slot.agg(
+            F.expr(f"min(intime) FILTER (WHERE intime >= {SLOT}) AS _opens"),
+            F.expr(f"max({WINDOW_END}) FILTER (WHERE intime < {SLOT}) AS {WINDOW_END}"),
+        )
+        joined = lookup_join(with_slot(events, time, hours), covered, [*keys, SLOT], "left")
+        inside = f"{quoted(time)} >= _opens OR {quoted(time)} <= {WINDOW_END}"
+    return joined.withColumn("in_window", F.expr(f"({inside}) IS TRUE")).drop(SLOT, "_opens", WINDOW_END)
 
 
 def _without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,8 +6,9 @@ from staycast.audits import events, features, tables
 from staycast.cohort.splits import DEFAULT_PERIODS, SPLIT, Periods, patients_in_several_splits, require_whole_patients
 from staycast.operators.reshape import union_all
 from staycast.plans.inputs import first_day, read_table
+from staycast.session import map_concurrently
 from staycast.sources.raw import RawTables, read_processed
-from staycast.sources.schemas import CHART_EVENTS, EVENT_TABLES, PROCESSED_TABLE, STAY_TABLES, STAYS, Table
+from staycast.sources.schemas import CHART_EVENTS, EVENT_TABLES, PROCESSED_TABLE, STAY_TABLES, STAYS, EventTable, Table
 
 
 def audit_event_window(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -22,7 +23,11 @@ def audit_event_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each source, how many raw events are used for features and how many are lost for which reason."""
     raw = RawTables(spark, data_dir)
     stays = raw.read(STAYS)
-    return union_all(events.account_for_events(raw.read(table), stays, table) for table in EVENT_TABLES)
+
+    def account(table: EventTable) -> DataFrame:
+        return events.account_for_events(raw.read(table), stays, table)
+
+    return union_all(map_concurrently(spark, account, EVENT_TABLES))
 
 
 def source_coverage_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +75,6 @@ def audit_feature_alignment(
 
 
 def _with_processed(spark: SparkSession, data_dir: str, *raw_tables: Table) -> dict[str, DataFrame]:
-    raw = RawTables(spark, data_dir)
-    return {table.name: raw.read(table) for table in raw_tables} | {PROCESSED_TABLE: read_processed(spark, data_dir)}
+    read = map_concurrently(spark, RawTables(spark, data_dir).read, raw_tables)
+    by_name = {table.name: rows for table, rows in zip(raw_tables, read)}
+    return by_name | {PROCESSED_TABLE: read_processed(spark, data_dir)}

@@ -11,6 +11,8 @@ from staycast.operators.reshape import union_all
 from staycast.plans.inputs import first_day, read_table
 from staycast.sources.schemas import INPUT_EVENTS, ITEMS, PRESCRIPTIONS, PROCEDURE_EVENTS, RADIOLOGY_NOTES
 
+_ITEM = ("itemid", "item_label", "item_category")
+
 
 def item_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dictionary entry per event table and item, so that a lookup never multiplies events."""
@@ -67,14 +69,14 @@ def lab_first_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_first_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-day fluids and drugs, labelled and with their volume in millilitres."""
-    labelled = ("stay_id", "starttime", "itemid", "item_label", "item_category")
-    return first_day(spark, data_dir).inputs().select(*labelled, "ordercategoryname", "amount", "amountuom", "volume_ml")
+    inputs = first_day(spark, data_dir).inputs()
+    return inputs.select("stay_id", "starttime", *_ITEM, "ordercategoryname", "amount", "amountuom", "volume_ml")
 
 
 def urine_output_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-day urine measurements, recognised by their dictionary label or category."""
     urine = first_day(spark, data_dir).outputs().where("is_urine")
-    return urine.select("stay_id", "charttime", "itemid", "item_label", "item_category", "value", "valueuom", "volume_ml")
+    return urine.select("stay_id", "charttime", *_ITEM, "value", "valueuom", "volume_ml")
 
 
 def _measurements(events: DataFrame, *ids: str) -> DataFrame:

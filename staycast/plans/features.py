@@ -1,5 +1,7 @@
 """Jobs that build features."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,9 +148,10 @@ def frozen_vocabulary_features(
     return melt(filled, ["stay_id"], {name: quoted(name) for name in filled.columns[1:]}, "BIGINT")
 
 
-def chart_features_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_features_by_window(spark: SparkSession, data_dir: str, cutoffs: Collection[int] = CUTOFF_HOURS) -> DataFrame:
     """Bedside summaries for several cut-offs, to study how early a prediction can be made."""
-    return summaries_by_cutoff(RawTables(spark, data_dir), read_cohort(spark, data_dir), CUTOFF_HOURS)
+    [family] = catalog.CHART.families
+    return summaries_by_cutoff(RawTables(spark, data_dir), read_cohort(spark, data_dir), cutoffs, family.limit)
 
 
 def first_day_fluid_balance(spark: SparkSession, data_dir: str) -> DataFrame:

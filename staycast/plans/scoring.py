@@ -81,7 +81,7 @@ def stream_scoring(
     return job.read()
 
 
-def _fit_and_save(frame: ModelingFrame, model: str, periods: Periods, folder: files.Location) -> tuple[ModelBundle, str]:
+def _fit_and_save(frame: ModelingFrame, model: str, periods: Periods, folder: str) -> tuple[ModelBundle, str]:
     bundle = ModelBundle.fit(frame.rows.where(periods.is_training()), frame.features, model, frame.recipe)
     bundle_dir = files.child(folder, BUNDLE_FOLDER)
     bundle.save(frame.rows.sparkSession, bundle_dir)

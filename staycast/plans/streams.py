@@ -1,4 +1,4 @@
-"""Streaming jobs that work off the Parquet files that have arrived. Given the same ``output_dir`` again, they resume."""
+"""Streaming jobs that work off the Parquet files that have arrived. Given the same ``output_dir``, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
 

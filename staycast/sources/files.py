@@ -49,6 +49,12 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a glob pattern."""
+    file_system, target = resolve(spark, pattern)
+    return len(file_system.globStatus(target) or ())
+
+
 def write_bytes(spark: SparkSession, path: Location, content: bytes) -> None:
     """Write a small file, creating its folders."""
     file_system, target = resolve(spark, path)

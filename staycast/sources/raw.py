@@ -12,6 +12,7 @@ from staycast.columns import require_columns
 from staycast.errors import MissingInputError
 from staycast.functions.parsing import parse_field
 from staycast.functions.sql import quoted
+from staycast.operators.sizing import spread
 from staycast.sources import files
 from staycast.sources.delimited import read_fields
 from staycast.sources.schemas import PROCESSED_TABLE, RAW_TABLES, Table
@@ -48,7 +49,8 @@ def conform(rows: DataFrame, schema: StructType, from_text: bool = False) -> Dat
 class RawTables:
     """The raw tables in ``folder``, each a file or a folder of files named after the table.
 
-    Tables outside ``only`` count as absent. For ``multiline`` see ``read_fields``.
+    Tables outside ``only`` count as absent. For ``multiline`` see ``read_fields``. A large CSV file that cannot be
+    split is only divided into fields by its one task; converting them and all later work is spread over the cluster.
     """
 
     spark: SparkSession
@@ -83,11 +85,12 @@ class RawTables:
     def read(self, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
         """The given ``columns`` of a table, or else all its declared columns that were delivered."""
         path = self.require(table)
-        rows = self.spark.read.parquet(path) if is_parquet(path) else read_fields(self.spark, path, self.multiline)
+        is_text = not is_parquet(path)
+        rows = spread(read_fields(self.spark, path, self.multiline)) if is_text else self.spark.read.parquet(path)
         required = columns or [name for name in table.schema.names if name not in table.optional]
         require_columns(rows.columns, required, path)
         schema = StructType([table.schema[name] for name in columns]) if columns else table.schema
-        return conform(rows, schema, from_text=not is_parquet(path))
+        return conform(rows, schema, from_text=is_text)
 
 
 def processed_path(folder: files.Location) -> str:

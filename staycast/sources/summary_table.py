@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,16 @@ from staycast.sources import files
 # How the stored and the delivered value of a column combine.
 MERGE_RULES = {"sum": "sum({})", "min": "min({})", "max": "max({})", "replace": "max_by({}, _last_version)"}
 
+_DELIVERIES, _COMPACTED = "deliveries", "compacted"
+
 
 @dataclass(frozen=True)
 class SummaryTable:
     """One row per value of ``keys``; ``merge`` names a rule from ``MERGE_RULES`` for every other column.
 
-    An upsert stores only the delivered rows, and rows with equal keys are merged when the table is read. Its cost
-    therefore follows the delivery and not the table. Every ``compact_after`` deliveries the merged rows are stored,
-    which keeps reads short.
+    A delivery has at most one row per key. An upsert stores only those rows, and deliveries are merged when the table
+    is read, so its cost follows the delivery and not the table. Every ``compact_after`` deliveries the merged rows
+    are stored, which keeps reads short.
 
     A folder counts only once its marker file exists, and that is written last. Readers never see a stopped upsert,
     and the next one writes over what it left. There must be one writer at a time.
@@ -33,25 +35,25 @@ class SummaryTable:
     merge: Mapping[str, str]
     compact_after: int = 64
 
-    def deliveries(self) -> list[str]:
-        """The names of the deliveries merged so far, oldest first. Their number is the table's version."""
-        return [unquote(marker.partition("-")[2]) for marker in self._markers("deliveries")]
+    def version(self) -> int:
+        """The number of deliveries merged so far."""
+        return files.count_matches(self.spark, self._marker(_DELIVERIES, "*"))
 
     def upsert(self, rows: DataFrame, delivery: str) -> bool:
         """Merge ``rows`` into the table, unless a delivery of this name was merged before. Returns whether it did."""
-        merged = self.deliveries()
-        if delivery in merged:
+        name = quote(delivery, safe="")
+        if files.count_matches(self.spark, self._marker(_DELIVERIES, f"*={name}")):
             return False
-        version = len(merged) + 1
+        version = self.version() + 1
         stamps = dict.fromkeys(("_first_version", "_last_version"), F.lit(version))
-        self._store(rows.select(*self.keys, *self.merge).withColumns(stamps), "deliveries", version, delivery)
-        if version - self._compacted_version() >= self.compact_after:
-            self._store(self._merged(version), "compacted", version, "done")
+        self._store(rows.select(*self.keys, *self.merge).withColumns(stamps), _DELIVERIES, version, name)
+        if version - max(self._compacted_versions(), default=0) >= self.compact_after:
+            self._store(self._merged(version), _COMPACTED, version, "done")
         return True
 
     def read(self, with_action: bool = False) -> DataFrame:
         """The current rows. ``with_action`` adds what the latest delivery did to each, as ``merge_action``."""
-        version = len(self.deliveries())
+        version = self.version()
         if version == 0:
             raise MissingInputError(f"Nothing has been delivered to {self.folder}")
         rows = self._merged(version)
@@ -67,30 +69,29 @@ class SummaryTable:
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer need. They are left to housekeeping, as older reads may be running."""
         compacted = self._compacted_versions()
-        deliveries = [self._path("deliveries", version + 1) for version in range(max(compacted, default=0))]
-        return deliveries + [self._path("compacted", version) for version in compacted[:-1]]
+        deliveries = [self._path(_DELIVERIES, version + 1) for version in range(max(compacted, default=0))]
+        return deliveries + [self._path(_COMPACTED, version) for version in compacted[:-1]]
 
     def _merged(self, version: int) -> DataFrame:
         base = max((stored for stored in self._compacted_versions() if stored <= version), default=0)
-        paths = [self._path("compacted", base)] if base else []
-        paths += [self._path("deliveries", later + 1) for later in range(base, version)]
+        paths = [self._path(_COMPACTED, base)] if base else []
+        paths += [self._path(_DELIVERIES, later + 1) for later in range(base, version)]
+        stored = self.spark.read.parquet(*paths)
+        if len(paths) == 1:
+            return stored
         rules = {**self.merge, "_first_version": "min", "_last_version": "max"}
         columns = [F.expr(MERGE_RULES[rule].format(quoted(name))).alias(name) for name, rule in rules.items()]
-        return self.spark.read.parquet(*paths).groupBy(*self.keys).agg(*columns)
+        return stored.groupBy(*self.keys).agg(*columns)
 
     def _store(self, rows: DataFrame, kind: str, version: int, name: str) -> None:
         rows.write.parquet(self._path(kind, version), mode="overwrite")
-        marker = f"{version:010d}-{quote(name, safe='')}"
-        files.write_bytes(self.spark, files.child(self.folder, "markers", kind, marker), b"")
+        files.write_bytes(self.spark, self._marker(kind, f"{version:010d}={name}"), b"")
 
     def _path(self, kind: str, version: int) -> str:
         return files.child(self.folder, kind, f"{version:010d}")
 
-    def _markers(self, kind: str) -> list[str]:
-        return files.list_names(self.spark, files.child(self.folder, "markers", kind))
+    def _marker(self, kind: str, name: str) -> str:
+        return files.child(self.folder, "markers", kind, name)
 
     def _compacted_versions(self) -> list[int]:
-        return [int(marker.partition("-")[0]) for marker in self._markers("compacted")]
-
-    def _compacted_version(self) -> int:
-        return max(self._compacted_versions(), default=0)
+        return [int(marker.partition("=")[0]) for marker in files.list_names(self.spark, self._marker(_COMPACTED, ""))]

@@ -11,8 +11,10 @@ import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +27,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
 _lock = threading.RLock()
+_supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,12 +83,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, unless it was already submitted as an archive."""
     with _lock:
-        if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+        context = spark.sparkContext
+        if context in _supplied_contexts:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.write(module, module.relative_to(_PACKAGE.parent))
-        path = files.child(new_folder(spark, "package"), _ARCHIVE)
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(files.qualified(spark, path))
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            path = files.child(new_folder(spark, "package"), _ARCHIVE)
+            files.write_bytes(spark, path, _zipped_package())
+            context.addPyFile(files.qualified(spark, path))
+        _supplied_contexts.add(context)
+
+
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(module, module.relative_to(_PACKAGE.parent))
+    return content.getvalue()

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staycast.features.tagging import tag_medications
-from staycast.functions.clock import as_event_time, time_slot
-from staycast.operators.windows import FIRST_DAY_HOURS, SLOT, window_slots
+from staycast.functions.clock import as_event_time
+from staycast.operators.windows import FIRST_DAY_HOURS, SLOT, with_slot, with_window_slots
 from staycast.sources.schemas import BY_ADMISSION
 from staycast.streaming.job import StreamJob
 
 _ORDER_COLUMNS = ("pharmacy_id", "starttime", "drug")
 
+# The hours of a calendar interval are elapsed time, while an INTERVAL literal would follow daylight saving.
+_ON_FIRST_DAY = f"ordered_at >= began_at AND ordered_at <= began_at + make_interval(0, 0, 0, 0, {FIRST_DAY_HOURS})"
+
 
 class OrderMatches(StreamJob):
     """Appends each first-day order once for every stay it counts for, whichever of the two arrives first."""
@@ -25,24 +28,22 @@ class OrderMatches(StreamJob):
         at the price of matches that come later than that. Hot keys cannot be known in advance, so the orders of
         every admission and day are salted over ``spread`` state partitions; it must not change on a restart.
         """
-        orders = orders.dropna(subset=[*BY_ADMISSION, "starttime"]).select(
-            *BY_ADMISSION,
-            *_ORDER_COLUMNS,
-            as_event_time("starttime").alias("ordered_at"),
-            time_slot("starttime", FIRST_DAY_HOURS).alias(SLOT),
-            F.pmod(F.hash(*_ORDER_COLUMNS), spread).alias("salt"),
+        orders = orders.dropna(subset=[*BY_ADMISSION, "starttime"]).select(*BY_ADMISSION, *_ORDER_COLUMNS)
+        orders = with_slot(orders, "starttime", FIRST_DAY_HOURS).withColumns(
+            {"ordered_at": as_event_time("starttime"), "salt": F.pmod(F.hash(*_ORDER_COLUMNS), spread)}
         )
-        stays = (
-            stays.dropna(subset=[*BY_ADMISSION, "intime"])
-            .select(*BY_ADMISSION, "stay_id", as_event_time("intime").alias("began_at"), window_slots(FIRST_DAY_HOURS).alias(SLOT))
-            .withColumn("salt", F.expr(f"explode(sequence(0, {spread - 1:d}))"))
+        stays = with_window_slots(stays.dropna(subset=[*BY_ADMISSION, "intime"]), FIRST_DAY_HOURS).select(
+            *BY_ADMISSION,
+            SLOT,
+            "stay_id",
+            as_event_time("intime").alias("began_at"),
+            F.expr(f"explode(sequence(0, {spread - 1:d})) AS salt"),
         )
         if max_lateness:
-            orders, stays = orders.withWatermark("ordered_at", max_lateness), stays.withWatermark("began_at", max_lateness)
+            orders = orders.withWatermark("ordered_at", max_lateness)
+            stays = stays.withWatermark("began_at", max_lateness)
         same_keys = [orders[key] == stays[key] for key in (*BY_ADMISSION, SLOT, "salt")]
-        # Seconds of a calendar interval are elapsed time. Hours would follow the session zone's daylight saving.
-        first_day = F.expr(f"ordered_at >= began_at AND ordered_at <= began_at + make_interval(0, 0, 0, 0, {FIRST_DAY_HOURS})")
-        matches = orders.join(stays, [*same_keys, first_day]).select("stay_id", *_ORDER_COLUMNS)
+        matches = orders.join(stays, [*same_keys, F.expr(_ON_FIRST_DAY)]).select("stay_id", *_ORDER_COLUMNS)
         return self._append(tag_medications(matches), "matches")
 
     def read(self) -> DataFrame:

@@ -51,7 +51,8 @@ def test_growing_in_waves_costs_no_accuracy_on_new_rows(training):
     assert [settings.wave_size(training.width) for settings in candidates] == [1, 4]
     models = [BoostedTrees(training.classes, *pair) for pair in zip(candidates, *boost([training], candidates, seed=0))]
     new_rows = planted_signal(2000, n_noise=28, seed=1)
-    single, waves = (macro_auc(ModelBundle(training.preprocessor, each).score(new_rows, [LABEL]).toPandas()) for each in models)
+    bundles = [ModelBundle(training.preprocessor, model) for model in models]
+    single, waves = (macro_auc(bundle.score(new_rows, [LABEL]).toPandas()) for bundle in bundles)
     assert waves > single - 0.01 > 0.8
 
 

@@ -20,7 +20,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def stays_of(spark, patients: int):
-    return spark.range(2 * patients).selectExpr("id AS stay_id", f"id % {patients} AS subject_id", "id % 3 AS los_category")
+    columns = ("id AS stay_id", f"id % {patients} AS subject_id", "id % 3 AS los_category")
+    return spark.range(2 * patients).selectExpr(*columns)
 
 
 def patients_per_split(assignment) -> dict[str, int]:
@@ -137,6 +138,7 @@ def test_lengths_of_stay_come_from_the_first_source_that_exists(spark, tmp_path)
     table("stay_id BIGINT, subject_id BIGINT", [(1, 1)]).write.parquet(str(tmp_path / "modeling_dataset.parquet"))
     with pytest.raises(SchemaError, match="hadm_id, los"):
         load_lengths_of_stay(spark, tmp_path, tmp_path)
-    (tmp_path / "icustays.csv").write_text("subject_id,hadm_id,stay_id,los\n1,,10,2.5\n,2,20,1\n3,3,30,-1\n4,4,40,NaN\n")
+    lines = ["subject_id,hadm_id,stay_id,los", "1,,10,2.5", ",2,20,1", "3,3,30,-1", "4,4,40,NaN"]
+    (tmp_path / "icustays.csv").write_text("\n".join(lines))
     source, stays = load_lengths_of_stay(spark, tmp_path, tmp_path)
     assert (source, rows_of(stays)) == ("csv", [(1, None, 10, 2.5)])

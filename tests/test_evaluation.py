@@ -9,6 +9,7 @@ from staycast.columns import CLASSES, LABEL, PREDICTION, PROBABILITIES
 from staycast.errors import MissingInputError
 from staycast.evaluation import auc, metrics, reports
 from staycast.evaluation.comparison import Evaluation, leaderboard
+from staycast.operators.reshape import union_all
 from staycast.sources.delimited import write_csv
 from tests.support.brute_force import pairwise_auc
 from tests.support.comparison import assert_same_rows, rows_of
@@ -64,6 +65,7 @@ def test_right_predictions_are_shown_only_after_all_wrong_ones():
     assert rows_of(shown.select("position", "stay_id", "correct")) == [(1, 3, False), (2, 4, False), (3, 0, True)]
 
 
+@pytest.mark.usefixtures("without_coalescing")
 @pytest.mark.parametrize("shape", ["smooth", "tied", "constant", "crowded"])
 def test_areas_agree_with_counting_all_pairs(spark, shape):
     draw = np.random.default_rng(0)
@@ -71,11 +73,8 @@ def test_areas_agree_with_counting_all_pairs(spark, shape):
     smooth = (draw.random((900, 3)) + 0.5 * np.eye(3)[actual]) / 1.5
     scores = {"smooth": smooth, "tied": smooth.round(1), "constant": 0 * smooth, "crowded": 0.5 + smooth * 1e-9}[shape]
     expected = [pairwise_auc(scores[:, label], actual == label) for label in CLASSES]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        exact, estimate = (rows_of(area(scored(spark, actual, scores))) for area in (auc.class_auc, auc.approx_class_auc))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    predictions = scored(spark, actual, scores)
+    exact, estimate = rows_of(auc.class_auc(predictions)), rows_of(auc.approx_class_auc(predictions))
     assert [row[-1] for row in exact] == pytest.approx(expected, abs=1e-12)
     assert [row[-1] for row in estimate] == pytest.approx(expected, abs=0.005)
 
@@ -88,7 +87,7 @@ def test_an_area_is_null_for_an_absent_class_and_so_are_the_averages(spark):
 
 @pytest.fixture(scope="module")
 def evaluation(spark) -> Evaluation:
-    return Evaluation.of(predictions_with(POOR, "poor").union(predictions_with(FAIR)).union(predictions_with(FAIR, "equal")))
+    return Evaluation.of(union_all(map(predictions_with, (POOR, FAIR, FAIR), ("poor", "fair", "equal"))))
 
 
 def test_models_rank_by_macro_f1_then_name_and_need_no_probabilities(evaluation):

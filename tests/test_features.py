@@ -45,7 +45,8 @@ def ward(tmp_path: Path) -> Path:
     write_table(tmp_path, schemas.STAYS, stays)
     write_table(tmp_path, schemas.PATIENTS, [{"subject_id": 1, "gender": "F", "anchor_age": 58}])
     write_table(tmp_path, schemas.ADMISSIONS, [BUSY | {"admittime": after(-6), "insurance": "Public"}])
-    write_table(tmp_path, schemas.ITEMS, [{"itemid": 7, "label": "Bag", "category": "URINE", "linksto": "outputevents"}])
+    urine_bag = {"itemid": 7, "label": "Bag", "category": "URINE", "linksto": "outputevents"}
+    write_table(tmp_path, schemas.ITEMS, [urine_bag])
     outputs = [{"itemid": 7, "value": 0.5, "valueuom": "L"}, {"itemid": 8, "value": 40.0, "valueuom": "ml"}]
     write_events(tmp_path, schemas.OUTPUT_EVENTS, *outputs)
     return tmp_path
@@ -55,7 +56,8 @@ def test_every_source_adds_its_features(spark, ward):
     write_events(ward, schemas.CHART_EVENTS, *({"itemid": 4, "valuenum": value} for value in (60.0, 90.0, None)))
     write_events(ward, schemas.LAB_EVENTS, {"itemid": 5, "valuenum": -1.0})
     write_events(ward, schemas.INPUT_EVENTS, {"itemid": 6, "amount": 3.0, "amountuom": "mg"})
-    write_events(ward, schemas.PROCEDURE_EVENTS, *({"itemid": 9, "ordercategoryname": name} for name in ("X-Ray", "x ray")))
+    procedures = [{"itemid": 9, "ordercategoryname": spelling} for spelling in ("X-Ray", "x ray")]
+    write_events(ward, schemas.PROCEDURE_EVENTS, *procedures)
     write_events(ward, schemas.PRESCRIPTIONS, *({"drug": drug, "route": "SC"} for drug in ("Insulin", "INSULIN")))
     # The note is made up for the test.
     write_events(ward, schemas.RADIOLOGY_NOTES, {"note_id": "n", "text": "MRI of the knee. Small effusion."})
@@ -228,7 +230,8 @@ def test_the_vocabulary_preview_agrees_with_the_exact_counts(spark, data_dir):
     for family, estimates in preview.groupby("family"):
         exact = run_sql(data_dir, features_sql.ranked_levels(family)).to_pandas().set_index("level").n_rows
         assert set(estimates.total_rows) == {exact.sum()}
-        assert estimates.approx_rows.tolist() == exact[estimates.level].tolist() == exact.nlargest(len(estimates)).tolist()
+        assert estimates.approx_rows.tolist() == exact[estimates.level].tolist()
+        assert estimates.approx_rows.tolist() == exact.nlargest(len(estimates)).tolist()
 
 
 def test_the_reach_of_items_is_exact_while_it_is_small(spark, any_data_dir):

@@ -33,7 +33,8 @@ def test_a_slug_is_cut_last_and_may_end_in_an_underscore():
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.text(st.characters(max_codepoint=0x24F), max_size=80), min_size=20))
 def test_slugs_agree_with_a_plain_regular_expression(values):
-    check(text.slug("x"), {value: re.sub(r"[\W_]+", "_", value.lower()).strip("_")[:60] or "unknown" for value in values})
+    expected = {value: re.sub(r"[\W_]+", "_", value.lower()).strip("_")[:60] or "unknown" for value in values}
+    check(text.slug("x"), expected)
 
 
 def test_the_order_of_rules_decides_a_tag_and_not_the_place_in_the_text():
@@ -91,7 +92,7 @@ def test_time_arithmetic_ignores_daylight_saving():
     assert later == after(24)
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${env:HOME}", "a\nb", "\\u0041", 0.1, -(2**63), True, None])
+@pytest.mark.parametrize("value", ["it's", "a\\b\\", "${env:HOME}", "a\nb", "\\u0041", 0.1, -(2**63), True, None])
 def test_a_literal_is_read_back_unchanged(spark, value):
     assert spark.range(1).selectExpr(sql.literal(value)).first()[0] == value
 

@@ -50,7 +50,7 @@ def test_window_operators_agree_with_trying_all_pairs(hours):
     assert marked == [(event, event in dict(expected)) for event, _, _ in events]
 
 
-@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.usefixtures("without_broadcast", "without_coalescing")
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how, hot):
@@ -58,12 +58,7 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how, ho
     lookup = spark.range(900).selectExpr("id AS key", "-id AS found")
     assert len(hot_keys(facts, ["key"])) == 1
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
-
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        per_task = lookup_join(facts, lookup, ["key"], how).groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+    per_task = lookup_join(facts, lookup, ["key"], how).groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in per_task) < 30_000
 
 
@@ -85,8 +80,8 @@ def test_medians_are_exact_for_values_of_any_shape():
         np.append(np.zeros(999), draw.exponential(size=1001)),
         1 + 2.0 ** -draw.integers(8, 52, 500),
     ]
-    rows = [(number, float(value)) for number, values in enumerate(series) for value in values]
-    assert exact_medians(table("series INT, value DOUBLE", rows)) == dict(enumerate(map(np.median, series)))
+    rows = table(", ".join(f"x{number} DOUBLE" for number in range(len(series))), itertools.zip_longest(*series))
+    assert exact_medians(rows, [*rows.columns, "NULL"]) == dict(enumerate(map(np.median, series)))
 
 
 def test_positions_follow_the_total_order_across_partitions(spark):
@@ -105,9 +100,11 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark):
 
 
 def test_frequent_values_are_found_among_more_than_the_sketch_can_track(spark):
-    rows = spark.range(120_000).selectExpr("0 AS kind", "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 4 = 0 THEN -2 ELSE id END AS v")
+    rows = spark.range(120_000).selectExpr("0 AS kind", "IF(id % 3 = 0, -1, IF(id % 4 = 0, -2, id)) AS v")
     top = approx_top_values(rows, ["kind"], "v", 2, "rank").select("rank", "v", "approx_rows", "total_rows")
-    assert rows_of(top) == [(1, -1, pytest.approx(40_000, abs=120), 120_000), (2, -2, pytest.approx(20_000, abs=120), 120_000)]
+    first, second = rows_of(top)
+    assert first == (1, -1, pytest.approx(40_000, abs=120), 120_000)
+    assert second == (2, -2, pytest.approx(20_000, abs=120), 120_000)
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 11])

@@ -19,7 +19,7 @@ from tests.support.comparison import rows_of
 from tests.support.tables import table
 
 # Note texts made up for the test, each with something that CSV readers tend to alter.
-TEXTS = ["  padded  ", "one\ntwo\n\n", "one\r\ntwo\r", 'a "quote", a comma', "ends in \\", '\\"', "ü 点", "#", "x" * 70_000]
+TEXTS = [" padded ", "one\ntwo\n\n", "one\r\ntwo\r", 'a "quote", so', "ends in \\", '\\"', "ü 点", "#", "x" * 70_000]
 
 
 def read_patients(spark, folder: Path) -> list[tuple]:
@@ -66,6 +66,14 @@ def test_written_notes_are_read_back_unchanged(spark, tmp_path):
     assert rows_of(RawTables(spark, tmp_path).read(RADIOLOGY_NOTES, ["subject_id", "text"])) == list(enumerate(TEXTS))
 
 
+def test_the_rows_of_one_large_file_are_spread_over_several_tasks(spark, tmp_path):
+    lines = (f"{number},{'x' * 100},1\n" for number in range(30_000))
+    (tmp_path / "patients.csv").write_text("subject_id,gender,anchor_age\n" + "".join(lines))
+    patients = RawTables(spark, tmp_path).read(PATIENTS)
+    assert patients.rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism <= 2
+    assert patients.selectExpr("count(1)", "count(DISTINCT subject_id)").first() == (30_000, 30_000)
+
+
 def test_a_load_replaces_the_one_before_and_skips_absent_optional_tables(spark, tmp_path, caplog):
     for rows in ("1,F,30\n2,M,40\n3,M,50\n", "4,ÄÖ,\n5,,20\n"):
         (tmp_path / "patients.csv").write_text("subject_id,gender,anchor_age\n" + rows)

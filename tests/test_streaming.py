@@ -59,7 +59,8 @@ def test_a_restarted_stream_neither_loses_nor_doubles_rows(spark, awkward_dir, t
 
 
 def test_a_lateness_limit_lets_the_order_join_forget_old_rows(spark, data_dir, tmp_path):
-    orders, stays = (read_arrivals(spark, f"{data_dir}/{each.name}.parquet", each.schema) for each in (PRESCRIPTIONS, STAYS))
+    orders = read_arrivals(spark, f"{data_dir}/prescriptions.parquet", PRESCRIPTIONS.schema)
+    stays = read_arrivals(spark, f"{data_dir}/icustays.parquet", STAYS.schema)
     job = OrderMatches(spark, tmp_path)
     query = job.start(orders, labelled(stays), max_lateness="30 days")
     query.awaitTermination()

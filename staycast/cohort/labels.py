@@ -36,6 +36,7 @@ class Scheme:
         return F.when(has_usable_los(), F.expr(exceeded))
 
 
+# The scheme that the models predict, and the coarser one that it is compared with: limits in days, and class labels.
 CURRENT = Scheme("current", ((2, False), (7, True)), ("Class 0: <2 days", "Class 1: 2-7 days", "Class 2: >7 days"))
 PAPER_STYLE = Scheme("paper_style", ((7, True), (14, True)), ("Short: <=7 days", "Medium: 7-14 days", "Long: >14 days"))
 SCHEMES = (CURRENT, PAPER_STYLE)

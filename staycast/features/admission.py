@@ -9,6 +9,7 @@ from staycast.functions.clock import hours_between
 from staycast.operators.joins import lookup_join
 from staycast.sources.schemas import BY_ADMISSION
 
+# The columns of the patient and of the admission that serve as features unchanged.
 PATIENT_FEATURES = ("gender", "anchor_age")
 ADMISSION_FEATURES = ("admission_type", "admission_location", "insurance", "marital_status", "race", "language")
 

@@ -18,7 +18,8 @@ from functools import reduce
 import numpy as np
 
 from staycast.models.boosting.binning import Binning
-from staycast.models.boosting.histograms import CutSearch, better_cuts
+from staycast.models.boosting.cuts import better_cuts
+from staycast.models.boosting.histograms import FeatureShare
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.boosting.trees import NO_SPLIT, Trees, level_nodes
 
@@ -30,6 +31,14 @@ BINS_PER_SEARCH = 4096
 MANY_BINS = 32
 
 
+@dataclass(frozen=True)
+class CutSearch:
+    """A search among a ``share`` of the features for the best cut of every open node of the ``growing`` trees."""
+
+    growing: Trees
+    share: FeatureShare
+
+
 @dataclass(frozen=True)
 class Request:
     """What a pass has to find out for one fit.
@@ -74,8 +83,9 @@ class Growth:
         n_searches = self._wave * min(math.ceil(wanted / self._wave), len(dealt) // self._wave)
         searches = []
         for index in range(n_searches):
-            features, growing = np.sort(dealt[index::n_searches]), self._growing(index % self._wave)
-            searches.append(CutSearch(self.settings, growing, features, self._sizes[features], self._usual[features]))
+            features = np.sort(dealt[index::n_searches])
+            share = FeatureShare(features, self._sizes[features], self._usual[features])
+            searches.append(CutSearch(self._growing(index % self._wave), share))
         unjudged = self._trees[len(self.finished) : self._first_growing]
         return Request(self.settings, self.finished[applied:], unjudged, searches)
 

@@ -1,29 +1,27 @@
-"""The arithmetic inside a training task: gradients of a block of rows, their histograms, and the best cuts."""
+"""The map side of a boosting pass: the gradients of a block of rows, and their sums by tree node and feature bin."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.boosting.trees import Trees, level_nodes
 from staycast.models.matrices import log_softmax
 
-# Gradients are whole multiples of this, so their sums are exact and the trees do not depend on the order of rows.
+# Gradients are whole multiples of this, so that their sums do not depend on the order of the rows.
 GRADIENT_STEP = 2.0**-20
-# A leaf with less curvature than this would take an unstable step.
-MIN_LEAF_HESSIAN = 1e-3
-
-# A node's best cut, with the leaf values of its two sides and of the node left whole.
-CUT = np.dtype([("gain", "f8"), ("feature", "i4"), ("cut", "u1"), ("left", "f8"), ("right", "f8"), ("whole", "f8")])
+# Trees are counted together while their open nodes combine in at most 2 to this power ways.
+PANEL_BITS = 5
 
 
 @dataclass(frozen=True)
 class Gradients:
-    """The fitted rows of a block: their bins, and the two derivatives of their loss as ``[order, class, row]``."""
+    """The fitted rows of a block: their bins, and the two derivatives of their loss indexed ``[class, row]``."""
 
     codes: np.ndarray
-    derivatives: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -38,7 +36,8 @@ class Block:
     def loss(self, scores: np.ndarray) -> np.ndarray:
         """The weighted log loss and the weight, of the fitted and of the held-back rows."""
         row_loss = -self.weights * log_softmax(scores)[self.targets, np.arange(len(self.targets))]
-        return np.array([part.sum(axis=1) for part in np.hsplit(np.stack([row_loss, self.weights]), [self.n_fitted])])
+        parts = slice(self.n_fitted), slice(self.n_fitted, None)
+        return np.array([(row_loss[part].sum(), self.weights[part].sum()) for part in parts])
 
     def gradients(self, scores: np.ndarray) -> Gradients:
         """The derivatives of the weighted log loss at these scores."""
@@ -46,90 +45,97 @@ class Block:
         p = np.exp(log_softmax(scores[:, fitted]))
         is_target = self.targets[fitted] == np.arange(len(p))[:, None]
         derivatives = self.weights[fitted] * np.stack([p - is_target, p * (1 - p)])
-        return Gradients(self.codes[:, fitted], np.rint(derivatives / GRADIENT_STEP) * GRADIENT_STEP)
+        return Gradients(self.codes[:, fitted], *np.rint(derivatives / GRADIENT_STEP) * GRADIENT_STEP)
 
 
 @dataclass(frozen=True)
-class CutSearch:
-    """A search among some ``features`` for the best cut of every open node of the ``growing`` trees.
+class FeatureShare:
+    """Some ``features``, each with ``sizes`` bins of which ``usual`` holds its median.
 
-    The last step of ``growing`` waits for its roots, the one before it for its second level, and so on. The open
-    nodes of a class thus number like those of a single tree. Each feature has ``sizes`` bins, ``usual`` being that
-    of its median.
+    In a histogram, column 0 is for all rows of a node, and the bins of one feature after another follow it.
     """
 
-    settings: BoostingSettings
-    growing: Trees
     features: np.ndarray
     sizes: np.ndarray
     usual: np.ndarray
 
-    def count(self, blocks: Iterable[Gradients]) -> tuple[np.ndarray, np.ndarray]:
-        """Rows, gradient and hessian of each open node: in total, and in the bins of one feature after another."""
-        n_nodes = self.growing.classes * self._nodes_per_class
-        totals, by_bin = np.zeros((3, n_nodes, 1)), np.zeros((3, n_nodes, self.sizes.sum()))
-        histograms = np.split(by_bin, self.sizes.cumsum()[:-1], axis=2)
-        for block in blocks:
-            nodes = self._open_nodes(block.codes)
-            derivatives = np.tile(block.derivatives, (len(self.growing), 1))
-            _add_rows(totals, nodes, np.uint8(0), derivatives)
-            for histogram, bins, usual in zip(histograms, block.codes[self.features], self.usual):
-                # Indicators and zero-filled features sit mostly in one bin, which follows from the totals.
-                rare = np.flatnonzero(bins != usual)
-                if 2 * len(rare) < len(bins):
-                    _add_rows(histogram, nodes.take(rare, axis=1), bins[rare], derivatives.take(rare, axis=2))
-                else:
-                    _add_rows(histogram, nodes, bins, derivatives)
-        return totals, by_bin
-
-    def best_cuts(self, totals: np.ndarray, by_bin: np.ndarray) -> np.ndarray:
-        """From the counts of all rows, the ``CUT`` that lowers the penalised loss most, indexed ``[class, node]``."""
-        rate, min_rows = self.settings.learning_rate, self.settings.min_leaf_rows
-        best = np.zeros(totals.shape[1], CUT)
-        best["whole"] = rate * self._newton_step(totals[:, :, 0])
-
-        nodes = np.flatnonzero(totals[0] >= 2 * min_rows)
-        starts = self.sizes.cumsum() - self.sizes
-        whole, left = totals.take(nodes, axis=1), by_bin.take(nodes, axis=1)
-        left[:, :, starts + self.usual] += whole - np.add.reduceat(left, starts, axis=2)
-        # Every feature's bins add up to the whole node, so taking that off restarts the running sum.
-        left[:, :, starts[1:]] -= whole
-        right = whole - left.cumsum(axis=2, out=left)
-
-        allowed = (np.minimum(left[0], right[0]) >= min_rows) & (np.minimum(left[2], right[2]) >= MIN_LEAF_HESSIAN)
-        loss = np.where(allowed, left[1] * self._newton_step(left) + right[1] * self._newton_step(right), np.inf)
-        each, chosen = np.arange(len(nodes)), loss.argmin(axis=1)
-        member = np.searchsorted(starts, chosen, side="right") - 1
-        best["gain"][nodes] = (whole[1] * self._newton_step(whole))[:, 0] - loss[each, chosen]
-        best["feature"][nodes], best["cut"][nodes] = self.features[member], chosen - starts[member]
-        best["left"][nodes] = rate * self._newton_step(left[:, each, chosen])
-        best["right"][nodes] = rate * self._newton_step(right[:, each, chosen])
-        return best.reshape(self.growing.classes, -1)
-
     @property
-    def _nodes_per_class(self) -> int:
-        return 2 ** len(self.growing) - 1
+    def starts(self) -> np.ndarray:
+        """The column of each feature's first bin."""
+        return 1 + self.sizes.cumsum() - self.sizes
 
-    def _open_nodes(self, codes: np.ndarray) -> np.ndarray:
-        """The number of each row's open node, indexed ``[growing tree, row]``."""
-        first_of_class = np.arange(self.growing.classes, dtype=np.int32)[:, None] * self._nodes_per_class
-        per_step = [
-            first_of_class + level_nodes(level).start + self.growing.descend(step, codes, level)
-            for step, level in enumerate(reversed(range(len(self.growing))))
-        ]
-        return np.concatenate(per_step)
+    @property
+    def n_columns(self) -> int:
+        """The width of a histogram."""
+        return 1 + int(self.sizes.sum())
 
-    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
-        return sums[1] / np.minimum(-self.settings.l2 - sums[2], -MIN_LEAF_HESSIAN)
 
+def histogram(blocks: Sequence[Gradients], growing: Trees, share: FeatureShare) -> np.ndarray:
+    """Rows, gradient and hessian, indexed ``[statistic, class, open node, column]``.
 
-def better_cuts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each node, the better of two cuts; a tie goes to the earlier feature."""
-    tied = (other["gain"] == one["gain"]) & (other["feature"] < one["feature"])
-    return np.where((other["gain"] > one["gain"]) | tied, other, one)
+    The last step of ``growing`` waits for its roots, the one before it for its second level, and so on. The open
+    nodes of a class thus number like those of a single tree. A feature's usual bin may be left empty.
 
+    Going through the rows is what takes time, so two things do it less often. Trees of a class are counted together
+    in *panels*, by the combination of a row's nodes in them. And each row adds ``one_row`` to its hessian, which is
+    more than all hessians together, so that one sum yields both the rows and the hessian.
+    """
+    n_levels = len(growing)
+    one_row = 2.0 ** math.ceil(math.log2(1 + 4 * sum(block.hessian.sum(axis=1).max() for block in blocks)))
+    panels = {
+        (label, levels): np.zeros((2, 2 ** sum(levels), share.n_columns))
+        for label in range(growing.classes)
+        for levels in _panel_levels(n_levels)
+    }
+    for block in blocks:
+        columns, summands = _Columns(block.codes, share), np.stack([block.gradient, block.hessian + one_row])
+        nodes = [growing.descend(n_levels - 1 - level, block.codes, level) for level in range(n_levels)]
+        for (label, levels), sums in panels.items():
+            combination = sum(nodes[level][label] << sum(levels[place + 1 :]) for place, level in enumerate(levels))
+            columns.add(sums, combination.astype(np.uint16), summands[:, label])
+
+    by_node = np.empty((3, growing.classes, 2**n_levels - 1, share.n_columns))
+    for (label, levels), sums in panels.items():
+        for place, level in enumerate(levels):
+            around_level = sums.reshape(2, 2 ** sum(levels[:place]), 2**level, -1, share.n_columns)
+            by_node[1:, label, level_nodes(level)] = around_level.sum(axis=(1, 3))
+    by_node[0] = np.rint(by_node[2] / one_row)
+    by_node[2] -= by_node[0] * one_row
+    return by_node
+
+
+def _panel_levels(n_levels: int) -> list[tuple[int, ...]]:
+    """The levels in groups that add up to at most ``PANEL_BITS``; a deeper level stands alone."""
+    panels: list[list[int]] = []
+    for level in reversed(range(n_levels)):
+        if with_room := next((panel for panel in panels if sum(panel) + level <= PANEL_BITS), None):
+            with_room.append(level)
+        else:
+            panels.append([level])
+    return [tuple(panel) for panel in panels]
+
+
+class _Columns:
+    """The histogram columns that the rows of a block fall into.
+
+    Indicators and zero-filled features sit mostly in their usual bin. Only their other values are listed.
+    """
 
-def _add_rows(histogram: np.ndarray, nodes: np.ndarray, bins: np.ndarray, derivatives: np.ndarray) -> None:
-    cells = (nodes * histogram.shape[2] + bins).astype(np.intp).ravel()
-    for statistic, summands in zip(histogram, (None, derivatives[0].ravel(), derivatives[1].ravel())):
-        statistic += np.bincount(cells, summands, statistic.size).reshape(statistic.shape)
+    def __init__(self, codes: np.ndarray, share: FeatureShare) -> None:
+        bins, starts = codes[share.features], share.starts
+        unusual = bins != share.usual[:, None]
+        dense = 2 * np.count_nonzero(unusual, axis=1) > bins.shape[1]
+        self._dense = [(0, 1, 0), *zip(starts[dense].tolist(), share.sizes[dense].tolist(), bins[dense])]
+        unusual[dense] = False
+        members, self._sparse_rows = np.divmod(np.flatnonzero(unusual), bins.shape[1])
+        self._sparse_columns = starts[members] + bins[members, self._sparse_rows]
+
+    def add(self, sums: np.ndarray, groups: np.ndarray, summands: np.ndarray) -> None:
+        """Add each row's ``summands`` to ``sums``, which is indexed ``[summand, group, column]``."""
+        for start, size, bins in self._dense:
+            cells = (groups * size + bins).astype(np.intp)
+            for total, values in zip(sums[:, :, start : start + size], summands):
+                total += np.bincount(cells, values, total.size).reshape(total.shape)
+        cells = groups.take(self._sparse_rows) * np.intp(sums.shape[2]) + self._sparse_columns
+        for total, values in zip(sums, summands):
+            np.add.at(total.ravel(), cells, values.take(self._sparse_rows))

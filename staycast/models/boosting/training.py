@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from staycast.functions.numbers import seeded_draw
 from staycast.models.boosting.binning import Binning, feature_quantiles
+from staycast.models.boosting.cuts import best_cuts
 from staycast.models.boosting.growth import Growth, Request
-from staycast.models.boosting.histograms import Block, Gradients
+from staycast.models.boosting.histograms import Block, Gradients, histogram
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.boosting.trees import Trees
 from staycast.models.matrices import to_matrix
@@ -180,11 +181,13 @@ def _run_pass(
         for lane, blocks in held.items():
             for fit, numbers in groupby(by_lane[lane].tolist(), lambda number: searches[number][0]):
                 losses, gradients = _catch_up(blocks, fit, requests[fit])
-                yield from ((number, (losses, *searches[number][1].count(gradients))) for number in numbers)
+                for number in numbers:
+                    _, search = searches[number]
+                    yield number, (losses, histogram(gradients, search.growing, search.share))
 
     def choose(number: int, sums: Arrays) -> Arrays:
-        losses, totals, by_bin = sums
-        return losses, searches[number][1].best_cuts(totals, by_bin)
+        (fit, search), (losses, of_all_rows) = searches[number], sums
+        return losses, best_cuts(of_all_rows, search.share, requests[fit].settings)
 
     answers: dict[_FitId, tuple[np.ndarray, list[np.ndarray]]] = {}
     for number, (losses, cuts) in sorted(sum_arrays(scored, count, choose, layout.shards).items()):

@@ -12,8 +12,6 @@ from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,6 +146,10 @@ def _derivatives(batch: pa.RecordBatch, weights: np.ndarray, contrasts: np.ndarr
 
 def _solve_by_mllib(training: TrainingSet, settings: LogisticSettings) -> np.ndarray:
     """MLlib minimises the mean loss, so the penalty and the tolerance are divided by the total weight."""
+    # Imported here because every worker that fits or scores loads this module, and MLlib takes a second to load.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
     total_weight = training.rows.agg(F.sum(WEIGHT)).first()[0]
     estimator = LogisticRegression(
         featuresCol=VECTOR,

@@ -75,12 +75,15 @@ class Growth:
         """The trees that are complete and whose loss is known."""
         return self._trees[: max(0, len(self.losses) - 1)]
 
-    def request(self, applied: int, min_searches: int) -> Request:
+    def count_searches(self, tasks: int) -> int:
+        """Into how many searches to divide a pass for this many tasks. Each place in a wave gets equally many."""
+        wanted = max(tasks, self._sizes.sum() / BINS_PER_SEARCH)
+        return self._wave * min(math.ceil(wanted / self._wave), len(self._sizes) // self._wave)
+
+    def request(self, applied: int, n_searches: int) -> Request:
         """The next pass, for blocks whose scores hold the first ``applied`` steps."""
         shuffled = self._random.permutation(len(self._sizes))
         dealt = shuffled[np.argsort(self._sizes[shuffled] > MANY_BINS, kind="stable")]
-        wanted = max(min_searches, self._sizes.sum() / BINS_PER_SEARCH)
-        n_searches = self._wave * min(math.ceil(wanted / self._wave), len(dealt) // self._wave)
         searches = []
         for index in range(n_searches):
             features = np.sort(dealt[index::n_searches])
@@ -118,12 +121,12 @@ class Growth:
         self.done = steps == self.settings.max_rounds or steps - self._best_step >= self.settings.patience
 
     def _split(self, trees: Trees, step: int, level: int, cuts: np.ndarray) -> None:
-        """Split the nodes that gain from it, the largest gains first, as far as the leaf limit allows."""
-        spare_leaves = self.settings.max_leaves - 1 - (trees.cut[step] != NO_SPLIT).sum(axis=1, keepdims=True)
-        gain_rank = (-cuts["gain"]).argsort(axis=1, kind="stable").argsort(axis=1)
-        split = (cuts["gain"] > 0) & (gain_rank < spare_leaves)
-        trees.feature[step, :, level_nodes(level)] = np.where(split, cuts["feature"], 0)
-        trees.cut[step, :, level_nodes(level)] = np.where(split, cuts["cut"], NO_SPLIT)
+        """Split the nodes that gain from it. On the last level the leaf limit may allow only the largest gains."""
+        split = cuts["gain"] > 0
         if level == self.settings.depth - 1:
+            spare_leaves = self.settings.max_leaves - 1 - (trees.cut[step] != NO_SPLIT).sum(axis=1, keepdims=True)
+            split &= (-cuts["gain"]).argsort(axis=1, kind="stable").argsort(axis=1) < spare_leaves
             trees.leaf_value[step, :, 0::2] = np.where(split, cuts["left"], cuts["whole"])
             trees.leaf_value[step, :, 1::2] = np.where(split, cuts["right"], 0)
+        trees.feature[step, :, level_nodes(level)] = np.where(split, cuts["feature"], 0)
+        trees.cut[step, :, level_nodes(level)] = np.where(split, cuts["cut"], NO_SPLIT)

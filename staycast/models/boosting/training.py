@@ -10,11 +10,12 @@ lineage never grows, and a lost executor costs one such recomputation of its blo
 
 import math
 import time
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -40,7 +41,8 @@ MIN_SHARD_ROWS = 50_000
 MAX_SHARD_BYTES = 128_000_000
 # Counting fewer binned values than this is not worth a task.
 MIN_TASK_VALUES = 250_000
-PASSES_PER_RESCORING = 16
+MAX_LANES = 64
+PASSES_PER_SHIFT = 10
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ class Layout:
         score_bytes = 8 * n_rows * len(trainings[0].classes) * len(settings)
         n_bytes = values * len({each.max_bins for each in settings}) + score_bytes
         shards = max(min(cores, n_rows // len(trainings) // MIN_SHARD_ROWS), math.ceil(n_bytes / MAX_SHARD_BYTES))
-        tasks = max(shards, min(cores, values * len(settings) // MIN_TASK_VALUES))
+        tasks = max(shards, min(cores, shards * MAX_LANES, values * len(settings) // MIN_TASK_VALUES))
         lanes = tasks // shards
         return cls(tasks // lanes, lanes)
 
@@ -140,14 +142,13 @@ def _grow(blocks: DataFrame, growths: Mapping[_FitId, Growth], layout: Layout) -
     """Run passes until every fit is done, and return each fit's share of the time."""
     seconds: Counter = Counter()
     while active := _unfinished(growths):
-        applied = {fit: (growth.settings.max_bins, growth.finished) for fit, growth in active.items()}
-        scored = blocks.mapInArrow(partial(_rescore, applied), KEYED_ITEMS).persist()
+        shift = _Shift.plan(active, layout)
+        models = {fit: (growth.settings.max_bins, growth.finished) for fit, growth in active.items()}
+        scored = blocks.mapInArrow(partial(shift.score_blocks, models), KEYED_ITEMS).persist()
         try:
-            for _ in range(PASSES_PER_RESCORING):
-                started, searches = time.perf_counter(), math.ceil(layout.lanes / len(active))
-                requests = {fit: growth.request(len(applied[fit][1]), searches) for fit, growth in active.items()}
-                for fit, (losses, cuts) in _run_pass(scored, requests, layout).items():
-                    growths[fit].advance(losses, cuts)
+            for _ in range(PASSES_PER_SHIFT):
+                started = time.perf_counter()
+                shift.run_pass(scored, active)
                 seconds.update(dict.fromkeys(active, (time.perf_counter() - started) / len(active)))
                 if not (active := _unfinished(active)):
                     break
@@ -160,39 +161,60 @@ def _unfinished(growths: Mapping[_FitId, Growth]) -> dict[_FitId, Growth]:
     return {fit: growth for fit, growth in growths.items() if not growth.done}
 
 
-def _rescore(applied: Mapping[_FitId, tuple[int, Trees]], batches: Batches) -> Batches:
-    for task, block in unpack_items(batches):
-        own = {fit: model for fit, model in applied.items() if fit.training == block.training}
-        scores = {fit: trees.scores(block.codes[max_bins]) for fit, (max_bins, trees) in own.items()}
-        yield from pack_items([(task, replace(block, scores=scores))])
+@dataclass(frozen=True)
+class _Shift:
+    """Some passes during which each lane keeps the same searches, and caches only the blocks and scores for them.
+
+    ``owners`` has the fit of every search, and ``applied`` the number of steps in each fit's cached scores.
+    """
 
+    layout: Layout
+    owners: Sequence[_FitId]
+    applied: Mapping[_FitId, int]
 
-def _run_pass(
-    scored: DataFrame, requests: Mapping[_FitId, Request], layout: Layout
-) -> dict[_FitId, tuple[np.ndarray, list[np.ndarray]]]:
-    """One Spark job that answers all requests, each with its losses and the cuts of its searches."""
-    searches = [(fit, search) for fit, request in requests.items() for search in request.searches]
-    by_lane = np.array_split(np.arange(len(searches)), layout.lanes)
+    @classmethod
+    def plan(cls, growths: Mapping[_FitId, Growth], layout: Layout) -> Self:
+        lanes_per_fit = math.ceil(layout.lanes / len(growths))
+        owners = [fit for fit, growth in growths.items() for _ in range(growth.count_searches(lanes_per_fit))]
+        return cls(layout, owners, {fit: len(growth.finished) for fit, growth in growths.items()})
 
-    def count(batches: Batches) -> Iterator[tuple[int, Arrays]]:
-        held = defaultdict(list)
+    def score_blocks(self, models: Mapping[_FitId, tuple[int, Trees]], batches: Batches) -> Batches:
+        """Give each block the scores of its task's fits, from their bin limit and trees."""
         for task, block in unpack_items(batches):
-            held[task // layout.shards].append(block)
-        for lane, blocks in held.items():
-            for fit, numbers in groupby(by_lane[lane].tolist(), lambda number: searches[number][0]):
-                losses, gradients = _catch_up(blocks, fit, requests[fit])
-                for number in numbers:
-                    _, search = searches[number]
-                    yield number, (losses, histogram(gradients, search.growing, search.share))
-
-    def choose(number: int, sums: Arrays) -> Arrays:
-        (fit, search), (losses, of_all_rows) = searches[number], sums
-        return losses, best_cuts(of_all_rows, search.share, requests[fit].settings)
-
-    answers: dict[_FitId, tuple[np.ndarray, list[np.ndarray]]] = {}
-    for number, (losses, cuts) in sorted(sum_arrays(scored, count, choose, layout.shards).items()):
-        answers.setdefault(searches[number][0], (losses, []))[1].append(cuts)
-    return answers
+            own = {fit: models[fit] for fit in self._searches_of(task) if fit.training == block.training}
+            if scores := {fit: trees.scores(block.codes[max_bins]) for fit, (max_bins, trees) in own.items()}:
+                yield from pack_items([(task, replace(block, scores=scores))])
+
+    def run_pass(self, scored: DataFrame, growths: Mapping[_FitId, Growth]) -> None:
+        """Advance all these fits by one Spark job."""
+        requests = {fit: growth.request(self.applied[fit], self.owners.count(fit)) for fit, growth in growths.items()}
+        searches = {
+            number: search
+            for fit, request in requests.items()
+            for number, search in enumerate(request.searches, start=self.owners.index(fit))
+        }
+
+        def count(batches: Batches) -> Iterator[tuple[int, Arrays]]:
+            for task, items in groupby(unpack_items(batches), itemgetter(0)):
+                blocks, numbers = [block for _, block in items], self._searches_of(task)
+                for fit in numbers.keys() & requests.keys():
+                    losses, gradients = _catch_up(blocks, fit, requests[fit])
+                    for number in numbers[fit]:
+                        yield number, (losses, histogram(gradients, searches[number].growing, searches[number].share))
+
+        def choose(number: int, sums: Arrays) -> Arrays:
+            losses, of_all_rows = sums
+            return losses, best_cuts(of_all_rows, searches[number].share, requests[self.owners[number]].settings)
+
+        answers = sum_arrays(scored, count, choose, self.layout.shards)
+        for fit, numbers in groupby(searches, self.owners.__getitem__):
+            losses, cuts = zip(*(answers[number] for number in numbers))
+            growths[fit].advance(losses[0], cuts)
+
+    def _searches_of(self, task: int) -> dict[_FitId, list[int]]:
+        """The numbers of a task's searches, by fit."""
+        numbers = np.array_split(np.arange(len(self.owners)), self.layout.lanes)[task // self.layout.shards]
+        return {fit: list(run) for fit, run in groupby(numbers.tolist(), self.owners.__getitem__)}
 
 
 def _catch_up(blocks: Sequence[_StoredBlock], fit: _FitId, request: Request) -> tuple[np.ndarray, list[Gradients]]:

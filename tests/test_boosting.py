@@ -85,7 +85,7 @@ def test_neither_the_layout_nor_a_lost_cache_changes_the_trees(spark, training,
     [[whole]] = boost([training], [QUICK], 0, Layout(shards=1, lanes=1))
     sum_arrays = boosting.sum_arrays
     monkeypatch.setattr(boosting, "sum_arrays", lose_cache_first)
-    monkeypatch.setattr(boosting, "PASSES_PER_RESCORING", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_SHIFT", 2)
     [[divided]] = boost([training], [QUICK], 0, Layout(shards=3, lanes=2))
     assert divided.trees.to_dict() == whole.trees.to_dict()
 

@@ -12,6 +12,8 @@ from staycast.operators.sizing import fits_broadcast
 # Only the search for hot keys looks at a sample. The join itself sees every row.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
+# A hot key is cut into pieces well below the size of a partition, since several may be hashed to the same one.
+PIECES_PER_PARTITION = 8
 
 _SALT = "_salt"
 
@@ -37,22 +39,22 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Over how many tasks to spread each key that would fill over half a shuffle partition, by hash of the key.
+    """Into how many pieces to cut each key that would fill over half a shuffle partition, by hash of the key.
 
     There are at most twice as many such keys as partitions, whatever the size of the table.
     """
-    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(slices + 1))
+    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
     total = counts.pop(None, 0)
     return {
-        key: math.ceil(slices * count / total)
+        key: math.ceil(PIECES_PER_PARTITION * partitions * count / total)
         for key, count in counts.items()
-        if count >= MIN_SAMPLED_ROWS and slices * count > total
+        if count >= MIN_SAMPLED_ROWS and 2 * partitions * count > total
     }
 
 
 def _fan_out(keys: Sequence[str], hot: dict[int, int]) -> Column:
     key = f"xxhash64({', '.join(map(quoted, keys))})"
-    tasks = f"map_from_arrays(array({literals(hot)}), array({literals(hot.values())}))"
-    return F.expr(f"IF({key} IN ({literals(hot)}), {tasks}[{key}], 1L)")
+    pieces = f"map_from_arrays(array({literals(hot)}), array({literals(hot.values())}))"
+    return F.expr(f"IF({key} IN ({literals(hot)}), {pieces}[{key}], 1L)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staycast.cohort.labels import CURRENT
 from staycast.columns import LABEL, STAY_IDS, require_columns
-from staycast.errors import DataQualityError
+from staycast.errors import DataQualityError, OptionError
 from staycast.functions.numbers import seeded_draw
 from staycast.functions.sql import display_name
 from staycast.operators.order_statistics import order_statistics
@@ -70,7 +70,7 @@ def split_by_patient(
     and the result does not depend on their order or partitioning.
     """
     if not (0 < test_share < 1 and 0 <= validation_share < 1 and test_share + validation_share < 1):
-        raise ValueError(
+        raise OptionError(
             "The test share must lie in (0, 1), the validation share in [0, 1) and their sum below 1, "
             f"but they are {test_share} and {validation_share}"
         )

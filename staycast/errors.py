@@ -5,6 +5,10 @@ class StaycastError(Exception):
     """Base class of every refusal, for callers that want to catch them all."""
 
 
+class OptionError(StaycastError, ValueError):
+    """A setting is out of range, or a job was pointed at a place where it would destroy something."""
+
+
 class MissingInputError(StaycastError, FileNotFoundError):
     """A table, report or model that the job needs does not exist."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.cohort.labels import NEGATIVE_LOS, UNUSABLE_LOS, has_usable_los, labelled, report_los
 from staycast.columns import LABEL, NON_FEATURES
-from staycast.errors import MissingInputError
+from staycast.errors import MissingInputError, OptionError
 from staycast.features.admission import ARRIVAL_FEATURES, arrival_features
 from staycast.features.blocks import FeatureBlock, SourceTallies, assemble
 from staycast.features.catalog import SOURCES
@@ -64,8 +64,14 @@ class ModelingFrame:
         return [name for name in self.features if name not in ARRIVAL_FEATURES]
 
     def write(self, folder: files.Location) -> Self:
-        """Store the frame as the processed table of ``folder``, with its feature list, and return the stored copy."""
+        """Store the frame as the processed table of ``folder``, with its feature list, and return the stored copy.
+
+        It replaces a frame that was stored there before, but never an extract from another system.
+        """
         spark, table = self.rows.sparkSession, processed_path(folder)
+        present = files.list_names(spark, table)
+        if FEATURES_FILE not in present and not all(name.startswith(("_", ".")) for name in present):
+            raise OptionError(f"{table} holds a table that was not built from raw tables; choose another folder")
         self.rows.write.parquet(table, mode="overwrite")
         description = {"features": self.features, "recipe": self.recipe and self.recipe.to_dict()}
         files.write_json(spark, files.child(table, FEATURES_FILE), description)

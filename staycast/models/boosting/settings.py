@@ -3,6 +3,8 @@
 import math
 from dataclasses import dataclass
 
+from staycast.errors import OptionError
+
 # Boosting rounds that share their gradients act like one longer step, which is stable up to this learning rate.
 MAX_JOINT_RATE = 0.4
 # They also divide the features among them, and each should get at least this many.
@@ -40,7 +42,7 @@ class BoostingSettings:
             "rounds_per_pass": self.rounds_per_pass >= 1,
         }
         if wrong := [f"{name}={getattr(self, name)}" for name, ok in allowed.items() if not ok]:
-            raise ValueError(f"Boosting settings out of range: {', '.join(wrong)}")
+            raise OptionError(f"Boosting settings out of range: {', '.join(wrong)}")
 
     @property
     def depth(self) -> int:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staycast.cohort.splits import DEFAULT_SEED
 from staycast.columns import LABEL
+from staycast.errors import OptionError
 from staycast.models.classifier import Classifier, apply_to_vectors
 from staycast.models.matrices import log_softmax, to_matrix
 from staycast.models.training_set import TARGET, VECTOR, WEIGHT, TrainingSet
@@ -43,7 +44,7 @@ class LogisticSettings:
 
     def __post_init__(self) -> None:
         if self.penalty <= 0:
-            raise ValueError(f"Without a positive penalty there is no unique optimum, but it is {self.penalty}")
+            raise OptionError(f"Without a positive penalty there is no unique optimum, but it is {self.penalty}")
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from staycast.features.frame import featurise
 from staycast.features.leakage import require_same_features
 from staycast.functions.parsing import parse_field, parse_number_or_flag
 from staycast.models.bundle import ModelBundle
+from staycast.operators.sizing import spread
 from staycast.sources import files
 from staycast.sources.delimited import read_fields
 from staycast.sources.raw import RawTables, is_parquet
@@ -46,7 +47,7 @@ def read_scoring_input(spark: SparkSession, path: files.Location, bundle: ModelB
     A table that has ``los`` in place of the label is labelled from it, which leaves out stays without a usable one.
     """
     path = files.require(spark, path, "Input to score")
-    rows = spark.read.parquet(path) if is_parquet(path) else read_fields(spark, path)
+    rows = spread(spark.read.parquet(path) if is_parquet(path) else read_fields(spark, path))
     needs_label = LABEL not in rows.columns and "los" in rows.columns
     keys = dict.fromkeys(SCORED_IDS, LONG) | ({"los": DOUBLE} if needs_label else {LABEL: LONG})
     require_columns(rows.columns, [*keys, *bundle.features.names], path)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.errors import OptionError
 from staycast.functions.sql import literals, quoted
 from staycast.operators.sizing import fits_broadcast
 
@@ -25,7 +26,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     it, the rows of each hot key are spread over several tasks, and only that key's lookup rows are copied to them.
     """
     if how not in ("inner", "left"):
-        raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
+        raise OptionError(f"A lookup is an inner or a left join, not {how!r}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     hot = hot_keys(facts, keys)

@@ -19,7 +19,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Rows read from files that cannot be split, shuffled over more tasks if those files would keep most cores idle."""
+    """Rows straight from files, shuffled over more tasks if the files split into too few to keep the cores busy."""
     size, cores = estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, size // MIN_TASK_BYTES)
     if busy <= 2 or busy <= 2 * scan.rdd.getNumPartitions():

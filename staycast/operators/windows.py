@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.columns import require_columns
+from staycast.errors import OptionError
 from staycast.functions.clock import hours_after, time_slot
 from staycast.functions.sql import quoted
 from staycast.operators.joins import lookup_join
@@ -19,7 +20,7 @@ WINDOW_END = "_window_end"
 def with_window_end(stays: DataFrame, hours: int) -> DataFrame:
     """Stays with the last moment of their window, so that it is worked out once per stay and not once per event."""
     if hours < 1:
-        raise ValueError(f"A window lasts at least one hour, not {hours}")
+        raise OptionError(f"A window lasts at least one hour, not {hours}")
     return stays.withColumn(WINDOW_END, hours_after("intime", hours))
 
 

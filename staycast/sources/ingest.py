@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampNTZType
 
+from staycast.errors import OptionError
 from staycast.functions.sql import as_rows, literal, quoted
 from staycast.operators.reshape import union_all
 from staycast.session import map_concurrently
@@ -29,7 +30,7 @@ def ingest(
     targets = {table.name: files.child(folder, table.name + FORMATS["parquet"]) for table in delivered}
     for table in delivered:
         if files.qualified(spark, exports.require(table)) == files.qualified(spark, targets[table.name]):
-            raise ValueError(f"Cannot load {table.name} onto itself: {targets[table.name]}")
+            raise OptionError(f"Cannot load {table.name} onto itself: {targets[table.name]}")
     typed = map_concurrently(spark, exports.read, delivered)
 
     def load(job: tuple[str, DataFrame]) -> DataFrame:

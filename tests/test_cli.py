@@ -49,6 +49,7 @@ def test_a_ready_made_job_can_store_its_result(data_dir, tmp_path):
         ("job label_stays --data-dir ~", "icustays not found"),
         ("job item_dictionary --data-dir ~ --strict", "takes no strict"),
         ("train --processed-dir ~ --models-dir ~ --reports-dir ~", "no processed table"),
+        ("train --raw-dir ~ --models-dir ~ --reports-dir ~ --tune --candidates 0", "at least one setting"),
     ],
 )
 def test_a_refusal_is_logged_and_sets_the_exit_status(tmp_path, caplog, command, reason):

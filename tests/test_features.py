@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from staycast.cohort.labels import labelled
-from staycast.errors import DataQualityError, LeakageError, MissingInputError, SchemaError
+from staycast.errors import DataQualityError, LeakageError, MissingInputError, OptionError, SchemaError
 from staycast.features import catalog
 from staycast.features.blocks import SourceTallies, assemble
 from staycast.features.declarations import MAX, Family
 from staycast.features.dictionary import with_item_labels
 from staycast.features.events import EarlyEvents
-from staycast.features.frame import featurise, frame_from_extract, frame_from_raw, load_frame
+from staycast.features.frame import ModelingFrame, featurise, frame_from_extract, frame_from_raw, load_frame
 from staycast.features.leakage import DROPPED, REFUSED, require_same_features, select_features
 from staycast.features.vocabulary import Vocabulary
 from staycast.plans import features, features_sql
@@ -182,6 +182,15 @@ def test_a_written_frame_is_loaded_with_its_recipe_and_an_absent_one_is_built(sp
     assert_same_rows(loaded.rows, built.rows)
 
 
+def test_a_frame_replaces_an_earlier_frame_but_not_an_extract(tmp_path):
+    frame = ModelingFrame(table("stay_id BIGINT, age BIGINT", [(1, 50)]), ["age"])
+    frame.write(tmp_path / "own")
+    assert frame.write(tmp_path / "own").rows.count() == 1
+    frame.rows.toPandas().to_parquet(tmp_path / "modeling_dataset.parquet")
+    with pytest.raises(OptionError, match="another folder"):
+        frame.write(tmp_path)
+
+
 def test_a_dictionary_of_only_ids_and_labels_serves_every_table():
     items = table("itemid BIGINT, label STRING", [(1, "b"), (1, "a"), (1, None)])
     labelled_events = with_item_labels(table("itemid BIGINT", [(1,), (2,)]), items, schemas.INPUT_EVENTS)

@@ -1,7 +1,6 @@
 """What is known about a stay at the moment it begins."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staycast.columns import NON_FEATURES
 from staycast.features.leakage import require_no_leaks

@@ -15,6 +15,7 @@ MAX_CONCURRENT_JOBS = 8
 # No result depends on these settings, so the library also runs on a session that was started elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -9,7 +9,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from staycast.errors import SchemaError
 from staycast.sources import files
 
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left at its default, a NUL character inside quotes would act as an escape and be lost.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -61,9 +62,12 @@ def test_notes_from_another_writer_keep_every_character(spark, tmp_path, line_en
     assert rows_of(RawTables(spark, tmp_path).read(RADIOLOGY_NOTES, ["subject_id", "text"])) == list(enumerate(TEXTS))
 
 
-def test_written_notes_are_read_back_unchanged(spark, tmp_path):
-    write_csv(table("subject_id BIGINT, text STRING", enumerate(TEXTS)), tmp_path, "radiology.csv")
-    assert rows_of(RawTables(spark, tmp_path).read(RADIOLOGY_NOTES, ["subject_id", "text"])) == list(enumerate(TEXTS))
+def test_every_short_run_of_special_characters_is_read_back_unchanged_in_the_first_and_last_column(spark, tmp_path):
+    special = ' \t\n\r",\\#\'\0a\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
+    texts = TEXTS + ["".join(run) for length in (1, 2, 3) for run in itertools.product(special, repeat=length)]
+    notes = table("note_type STRING, subject_id BIGINT, text STRING", zip(texts, itertools.count(), texts))
+    write_csv(notes, tmp_path, "radiology.csv")
+    assert rows_of(RawTables(spark, tmp_path).read(RADIOLOGY_NOTES, notes.columns)) == rows_of(notes)
 
 
 def test_the_rows_of_one_large_file_are_spread_over_several_tasks(spark, tmp_path):

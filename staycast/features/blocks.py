@@ -148,10 +148,8 @@ def describe_blocks(blocks: Sequence[FeatureBlock]) -> DataFrame:
 
     def describe(block: FeatureBlock) -> DataFrame:
         values = block.source.name
-        cells = block.rows.selectExpr(
-            f"array_min({values}) < 0 OR array_max({values}) > 0 AS non_zero",
-            f"posexplode({values}) AS (position, value)",
-        )
+        marked = block.rows.withColumn("non_zero", (F.array_min(values) < 0) | (F.array_max(values) > 0))
+        cells = marked.select("non_zero", F.posexplode(values).alias("position", "value"))
         per_feature = cells.groupBy("position").agg(F.count_if("non_zero").alias("stays"), F.sum("value").alias("sum"))
         return per_feature.selectExpr(
             f"{literal(block.source.name)} AS source",

@@ -1,12 +1,15 @@
 """The events of each source that fall into a stay's opening hours, cleaned and labelled."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staycast.features.dictionary import with_item_labels
 from staycast.features.tagging import is_urine, tag_medications, tag_notes
+from staycast.functions.clock import hours_after
 from staycast.functions.numbers import has_number, nan_to_null, volume_ml
 from staycast.operators.windows import FIRST_DAY_HOURS, window_join
 from staycast.sources import schemas
@@ -27,15 +30,25 @@ def link_notes(notes: DataFrame, stays: DataFrame, hours: int = FIRST_DAY_HOURS)
 
 @dataclass(frozen=True)
 class EarlyEvents:
-    """The raw events of the first ``hours`` of ``stays``. Every row carries its ``stay_id`` and ``intime``."""
+    """The raw events of the first ``hours`` of ``stays``. Every row carries its ``stay_id`` and ``intime``.
+
+    ``span``, if known, is the first and the last moment that lies in any stay's window.
+    """
 
     raw: RawTables
     stays: DataFrame
     hours: int = FIRST_DAY_HOURS
+    span: tuple[str, str] | None = None
+
+    def with_span(self) -> Self:
+        """The same events, with those of other times dropped before the join. It pays for the stays of one period."""
+        bounds = F.min("intime"), F.max(hours_after("intime", self.hours))
+        first, last = self.stays.agg(*(bound.cast("string") for bound in bounds)).first()
+        return replace(self, span=(first, last)) if first else self
 
     def linked(self, table: schemas.EventTable) -> DataFrame:
         """The rows of any event table, with their values as delivered."""
-        return link_events(self.raw.read(table), self.stays, table, self.hours)
+        return link_events(self._read(table), self.stays, table, self.hours)
 
     def chart(self) -> DataFrame:
         """Bedside observations."""
@@ -47,7 +60,7 @@ class EarlyEvents:
 
     def numbers(self, table: schemas.EventTable) -> DataFrame:
         """The chart or lab events that have a number. The others are left out at the scan, before any join."""
-        return link_events(self.raw.read(table).where(has_number("valuenum")), self.stays, table, self.hours)
+        return link_events(self._read(table).where(has_number("valuenum")), self.stays, table, self.hours)
 
     def inputs(self) -> DataFrame:
         """Fluids and drugs given, with item labels and ``volume_ml``."""
@@ -69,11 +82,17 @@ class EarlyEvents:
 
     def notes(self) -> DataFrame:
         """Imaging notes, with their tags and flags in place of their text."""
-        return link_notes(self.raw.read(schemas.RADIOLOGY_NOTES), self.stays, self.hours)
+        return link_notes(self._read(schemas.RADIOLOGY_NOTES), self.stays, self.hours)
 
     @cached_property
     def _items(self) -> DataFrame | None:
         return self.raw.read(schemas.ITEMS) if self.raw.offers(schemas.ITEMS) else None
 
+    def _read(self, table: schemas.EventTable) -> DataFrame:
+        events = self.raw.read(table)
+        if self.span is None:
+            return events
+        return events.where(F.col(table.time).between(*(F.lit(bound).cast(schemas.TIME) for bound in self.span)))
+
     def _labelled(self, table: schemas.EventTable) -> DataFrame:
         return with_item_labels(self.linked(table), self._items, table)

@@ -94,11 +94,12 @@ def _solve_by_newton(training: TrainingSet, settings: LogisticSettings) -> np.nd
     """Take full Newton steps, going back halfway whenever one overshoots."""
     accepted = weights = np.zeros((len(training.classes), training.width + 1))
     lowest = math.inf
-    for _ in range(settings.max_iterations):
+    for passes in range(1, settings.max_iterations + 1):
         loss, step, expected_gain = _newton_pass(training, weights, settings.penalty)
         if loss > lowest and not math.isclose(loss, lowest, rel_tol=1e-12):
             weights = (accepted + weights) / 2
         elif expected_gain < LOSS_TOLERANCE:
+            log.info("The logistic model converged after %d passes", passes)
             return weights + step
         else:
             accepted, lowest, weights = weights, loss, weights + step

@@ -59,7 +59,7 @@ def score_from_raw(raw: RawTables, stays: DataFrame, bundle: ModelBundle) -> Dat
     """Score stays with features built by the bundle's own recipe. Stays that have not ended get a null label."""
     if bundle.recipe is None:
         raise SchemaError("The model was not trained on features from raw tables, so it cannot rebuild them")
-    early = EarlyEvents(raw, stays.withColumn(LABEL, CURRENT.category()), bundle.recipe.hours)
+    early = EarlyEvents(raw, stays.withColumn(LABEL, CURRENT.category()), bundle.recipe.hours).with_span()
     sources = [source for source in SOURCES if source.name in bundle.recipe.sources]
     frame = featurise(early, sources, bundle.recipe.vocabulary)
     require_same_features(bundle.features.names, frame.features)

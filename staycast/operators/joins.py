@@ -22,13 +22,17 @@ _SALT = "_salt"
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``facts.join(lookup, keys, how)`` for an inner or left join, safe when few keys hold most of ``facts``.
 
-    A lookup below the session's broadcast threshold is broadcast, and the facts are not shuffled at all. Beyond
-    it, the rows of each hot key are spread over several tasks, and only that key's lookup rows are copied to them.
+    A lookup below the session's broadcast threshold is broadcast, and the facts are not shuffled at all. If only
+    the facts are that few, as in a batch of a stream, their keys pick out the lookup rows worth shuffling. Otherwise
+    the rows of each hot key are spread over several tasks, and only that key's lookup rows are copied to them.
     """
     if how not in ("inner", "left"):
         raise OptionError(f"A lookup is an inner or a left join, not {how!r}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if fits_broadcast(facts):
+        wanted = lookup.join(F.broadcast(facts.select(*keys)), list(keys), "semi")
+        return facts.join(wanted, list(keys), how)
     hot = hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)

@@ -60,7 +60,7 @@ def score_new_stays_from_raw(
     """The stays after the training period, ended or not, scored straight from the raw tables."""
     raw, folder = RawTables(spark, data_dir), output_dir or new_folder(spark, "backtest")
     stays = raw.read(STAYS)
-    earlier = featurise(EarlyEvents(raw, labelled(stays).where(periods.is_training())))
+    earlier = featurise(EarlyEvents(raw, labelled(stays).where(periods.is_training())).with_span())
     _, bundle_dir = _fit_and_save(earlier.write(files.child(folder, "training")), model, periods, folder)
     predictions = score_from_raw(raw, stays.where(periods.is_later()), ModelBundle.load(spark, bundle_dir))
     return store_predictions(predictions, folder)

@@ -1,6 +1,7 @@
 """The properties of Spark's plans on which speed at a large scale depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,8 +10,10 @@ from staycast.features import catalog
 from staycast.features.frame import featurise
 from staycast.features.tallies import tally
 from staycast.features.vocabulary import Vocabulary
+from staycast.operators.joins import lookup_join
 from staycast.plans import audits, events, features, preprocessing
 from staycast.plans.inputs import first_day
+from tests.support.comparison import rows_of
 
 
 @pytest.fixture
@@ -46,6 +49,21 @@ def test_nothing_is_broadcast_beyond_the_limit_and_no_note_text_is_shuffled(spar
         assert sum(f"/{source.table.name}.parquet" in scan for scan in steps(plan, "Scan")) == 1
 
 
+def test_few_rows_are_looked_up_in_a_large_table_without_shuffling_all_of_it(spark, plan_of):
+    few = spark.range(-1, 2).withColumnRenamed("id", "key")
+    joined = lookup_join(few, spark.range(5_000_000).selectExpr("id AS key", "id + 1 AS found"), ["key"], "left")
+    assert any("LeftSemi" in join for join in steps(plan_of(joined), "BroadcastHashJoin"))
+    assert rows_of(joined) == [(-1, None), (0, 1), (1, 2)]
+
+
+def test_events_before_the_earliest_stay_never_reach_the_join(spark, data_dir, plan_of):
+    everything = first_day(spark, data_dir)
+    recent = replace(everything, stays=everything.stays.where("year(intime) = 2168"))
+    [scan] = [step for step in steps(plan_of(recent.with_span().labs()), "Scan") if "labevents" in step]
+    assert "GreaterThanOrEqual(charttime,2168-" in scan
+    assert rows_of(recent.with_span().labs()) == rows_of(recent.labs())
+
+
 def test_a_note_is_lower_cased_once_for_all_keywords(spark, data_dir, plan_of):
     assert plan_of(events.radiology_note_tags(spark, data_dir)).count("lower(") == 1
 

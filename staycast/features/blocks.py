@@ -87,8 +87,8 @@ class SourceTallies:
     def block(self) -> FeatureBlock:
         """The features by stay.
 
-        The narrow tallies are shuffled and then widened. A stay has few in any one file, so widening them first would
-        only make each larger.
+        Where a stay has no more tallies than there are kept levels, they are shuffled while they are still narrow.
+        Otherwise it can have any number, and they are combined before the shuffle.
         """
         features = [f"coalesce({summary.combine}({summary.name}), 0)" for summary in self.source.summaries]
         for family in self.source.families:
@@ -96,14 +96,16 @@ class SourceTallies:
                 for place in range(len(self.vocabulary.levels(family))):
                     features.append(statistic.sql(partial(_combined, family, place)))
         packed = F.expr(array_of(features, "DOUBLE")).alias(self.source.name)
-        rows = self._placed().repartition("stay_id").groupBy("stay_id").agg(packed)
-        return FeatureBlock(self.source, self.vocabulary, self.hours, rows)
+        tallies = self._placed()
+        if self.source.has_one_tally_per_level:
+            tallies = tallies.repartition("stay_id")
+        return FeatureBlock(self.source, self.vocabulary, self.hours, tallies.groupBy("stay_id").agg(packed))
 
     def long(self) -> DataFrame:
         """``block().long()``, without its shuffle where every tally already holds the features of its level."""
-        if self.source.summaries or any(family.free_text for family in self.source.families):
-            return self.block().long()
-        return union_all(map(self._family_rows, self.source.families))
+        if self.source.has_one_tally_per_level:
+            return union_all(map(self._family_rows, self.source.families))
+        return self.block().long()
 
     def _placed(self) -> DataFrame:
         """The tallies that add to a feature, with each level replaced by its place among the kept ones or by -1."""

@@ -134,6 +134,11 @@ class Source:
         """The summaries, then the families."""
         return self.summaries + self.families
 
+    @property
+    def has_one_tally_per_level(self) -> bool:
+        """Whether no feature combines several tallies, as summaries do and as the spellings of a slug do."""
+        return not self.summaries and not any(family.free_text for family in self.families)
+
     def only_summaries(self) -> "Source":
         """The part of this source whose columns do not depend on the data."""
         return replace(self, families=())

@@ -206,7 +206,7 @@ class _Shift:
             losses, of_all_rows = sums
             return losses, best_cuts(of_all_rows, searches[number].share, requests[self.owners[number]].settings)
 
-        answers = sum_arrays(scored, count, choose, self.layout.shards)
+        answers = sum_arrays(scored, count, choose, len(searches), self.layout.shards)
         for fit, numbers in groupby(searches, self.owners.__getitem__):
             losses, cuts = zip(*(answers[number] for number in numbers))
             growths[fit].advance(losses[0], cuts)

@@ -127,7 +127,7 @@ def _newton_pass(training: TrainingSet, weights: np.ndarray, penalty: float) ->
         by_class = contrasts.T @ step.reshape(len(contrasts), len(ridge))
         return loss + (ridge * weights**2).sum() / 2, by_class, -gradient @ step / 2
 
-    return sum_arrays(training.rows, summarise, solve, training.partitions)[0]
+    return sum_arrays(training.rows, summarise, solve, n_keys=1, partitions_per_key=training.partitions)[0]
 
 
 def _derivatives(batch: pa.RecordBatch, weights: np.ndarray, contrasts: np.ndarray) -> Arrays:

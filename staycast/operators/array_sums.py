@@ -32,12 +32,14 @@ def sum_arrays(
     rows: DataFrame,
     summarise: Callable[[Batches], Iterable[tuple[int, Arrays]]],
     finish: Callable[[int, Arrays], Result],
+    n_keys: int,
     partitions_per_key: int,
 ) -> dict[int, Result]:
     """For each key, ``finish`` of the element-wise sums of the arrays that ``summarise`` yields for it.
 
-    ``summarise`` reads one partition and yields a key at most once. A key comes from at most ``partitions_per_key``
-    neighbouring partitions. ``finish`` runs where the sum is complete, and only its result is collected.
+    ``summarise`` reads one partition and yields each of ``n_keys`` keys at most once. A key comes from at most
+    ``partitions_per_key`` neighbouring partitions. ``finish`` runs where the sum is complete, and only its result is
+    collected.
     """
 
     def finished(totals: Iterable[tuple[int, Arrays]]) -> Batches:
@@ -50,8 +52,9 @@ def sum_arrays(
         partial = rows.mapInArrow(lambda batches: pack_items(summarise(batches)), KEYED_ITEMS)
         groups = partitions_per_key
         while (groups := math.ceil(groups / MAX_FAN_IN)) > 1:
-            partial = _gather(partial, groups).mapInArrow(lambda batches: pack_items(_totals(batches)), KEYED_ITEMS)
-        results = _gather(partial, 1).mapInArrow(lambda batches: finished(_totals(batches)), KEYED_ITEMS)
+            gathered = _gather(partial, n_keys, groups)
+            partial = gathered.mapInArrow(lambda batches: pack_items(_totals(batches)), KEYED_ITEMS)
+        results = _gather(partial, n_keys, 1).mapInArrow(lambda batches: finished(_totals(batches)), KEYED_ITEMS)
     return {key: pickle.loads(item) for key, item in results.collect()}
 
 
@@ -73,11 +76,11 @@ def unpack_items(batches: Batches) -> Iterator[tuple[int, Any]]:
             yield key.as_py(), pickle.loads(item.as_buffer())
 
 
-def _gather(partial: DataFrame, groups: int) -> DataFrame:
-    """Bring each key's arrays together in ``groups`` places."""
-    tasks = partial.sparkSession.sparkContext.defaultParallelism
-    grouped = partial.withColumn("group", F.expr(f"spark_partition_id() % {groups}"))
-    return grouped.repartition(tasks, "key", "group").sortWithinPartitions("key")
+def _gather(partial: DataFrame, n_keys: int, groups: int) -> DataFrame:
+    """Bring each key's arrays together in ``groups`` neighbouring partitions."""
+    tasks = groups * min(n_keys, math.ceil(partial.sparkSession.sparkContext.defaultParallelism / groups))
+    addressed = partial.withColumn("task", F.expr(f"int((key * {groups} + spark_partition_id() % {groups}) % {tasks})"))
+    return addressed.repartitionById(tasks, "task").sortWithinPartitions("key")
 
 
 def _totals(batches: Batches) -> Iterator[tuple[int, Arrays]]:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from staycast.errors import OptionError
 from staycast.functions.sql import literals, quoted
@@ -36,7 +37,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     hot = hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    fan_out = _fan_out(keys, hot)
+    fan_out = _fan_out([facts.schema[key] for key in keys], hot)
     # Salting by input partition also separates identical rows, and a retried task draws the same salt.
     salted = facts.withColumn(_SALT, F.spark_partition_id() % fan_out)
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), fan_out - 1)))
@@ -59,7 +60,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def _fan_out(keys: Sequence[str], hot: dict[int, int]) -> Column:
-    key = f"xxhash64({', '.join(map(quoted, keys))})"
+def _fan_out(keys: Sequence[StructField], hot: dict[int, int]) -> Column:
+    """The pieces of a row's key. A hash depends on the type, so both sides take the types of ``keys``."""
+    typed = (f"try_cast({quoted(key.name)} AS {key.dataType.simpleString()})" for key in keys)
+    key = f"xxhash64({', '.join(typed)})"
     pieces = f"map_from_arrays(array({literals(hot)}), array({literals(hot.values())}))"
     return F.expr(f"IF({key} IN ({literals(hot)}), {pieces}[{key}], 1L)")

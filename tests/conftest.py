@@ -48,14 +48,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd", "awkward"])
+@pytest.fixture(scope="session", params=["sample", "awkward"])
 def any_data_dir(request: pytest.FixtureRequest, data_root: Path) -> str:
-    """The sample tables, their copy with more nulls and repeats, and the awkward tables."""
+    """The awkward tables and the sample tables, the latter in their copy with more nulls and repeats if it exists."""
     if request.param == "awkward":
         return request.getfixturevalue("awkward_dir")
-    if request.param == "odd" and not (data_root / "odd").is_dir():
-        pytest.skip("There is no copy of the tables with odd rows")
-    return str(data_root / request.param)
+    return str(data_root / "odd") if (data_root / "odd").is_dir() else request.getfixturevalue("data_dir")
 
 
 @pytest.fixture

@@ -155,6 +155,15 @@ def test_wide_and_long_blocks_hold_the_same_values(spark, awkward_dir, job):
     assert_same_rows(cells, job(spark, awkward_dir))
 
 
+def test_a_stay_with_countless_distinct_drugs_is_combined_before_its_block_is_shuffled(spark, ward, capsys):
+    write_events(ward, schemas.PRESCRIPTIONS, *({"drug": f"mixture {number}"} for number in range(5000)))
+    block = features.prescription_features(spark, str(ward), wide=True)
+    block.explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "partial_sum" in before_shuffle
+    assert block.first().prescription_unique_drug_count_24h == 5000
+
+
 def test_a_restarted_build_reuses_only_finished_blocks_of_the_same_stays(spark, ward):
     def stop(_: EarlyEvents):
         raise KeyboardInterrupt

@@ -55,7 +55,7 @@ def test_window_operators_agree_with_trying_all_pairs(hours):
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how, hot):
     facts = spark.range(0, 90_000, 1, 12).selectExpr("id", f"IF(id % 2 = 0, {hot}, id % 1001) AS key")
-    lookup = spark.range(900).selectExpr("id AS key", "-id AS found")
+    lookup = spark.range(900).selectExpr("int(id) AS key", "-id AS found")
     assert len(hot_keys(facts, ["key"])) == 1
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
     per_task = lookup_join(facts, lookup, ["key"], how).groupBy(F.spark_partition_id()).count().collect()
@@ -118,5 +118,5 @@ def test_arrays_are_summed_through_any_number_of_levels_despite_failing_tasks(sp
 
     monkeypatch.setattr(array_sums, "MAX_FAN_IN", 3)
     rows = spark.range(0, 99, 1, partitions)
-    totals = array_sums.sum_arrays(rows, summarise, lambda _, sums: (*sums[0], sums[1]), partitions)
+    totals = array_sums.sum_arrays(rows, summarise, lambda _, sums: (*sums[0], sums[1]), 2, partitions)
     assert totals == {0: (33, 33, 33, sum(range(99))), 1: (partitions, partitions, 0)}

@@ -1,27 +1,43 @@
 """Replacing each feature value by the one-byte number of its quantile bin."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from staycast.models.matrices import to_lists, to_matrix
 from staycast.models.training_set import VECTOR, TrainingSet
+from staycast.operators.array_sums import Batches
 
 QUANTILES = 1024
+# A batch of 10,000 rows is still summarised by more values than a feature can have bins.
+MAX_STRIDE = 32
 
 
 def feature_quantiles(training: TrainingSet) -> np.ndarray:
     """For every position of the feature array, evenly spaced quantiles from its minimum to its maximum.
 
-    The positions after the numeric ones are known to hold 0 or 1, and are not read.
+    Each batch of rows is first summarised by evenly spaced values of its own order, since sorting a batch costs far
+    less than feeding it to Spark's sketch. The positions after the numeric ones are known to hold 0 or 1.
     """
+    n_numeric = len(training.preprocessor.scalings)
+    stride = min(1 + training.n_rows // QUANTILES, MAX_STRIDE)
+
+    def summarise(batches: Batches) -> Batches:
+        for batch in batches:
+            ordered = np.sort(to_matrix(batch[VECTOR])[:, :n_numeric], axis=0)
+            spaced = np.linspace(0, len(batch) - 1, math.ceil(len(batch) / stride) + 1).round().astype(int)
+            yield pa.record_batch({VECTOR: to_lists(ordered[spaced])})
+
     quantiles = np.zeros((training.width, QUANTILES + 1))
     quantiles[:, -1] = 1
     shares = ", ".join(f"{step / QUANTILES}D" for step in range(QUANTILES + 1))
-    numeric = f"slice({VECTOR}, 1, {len(training.preprocessor.scalings)})"
-    values = training.rows.selectExpr(f"posexplode({numeric}) AS (position, value)")
+    summaries = training.rows.select(VECTOR).mapInArrow(summarise, f"{VECTOR} ARRAY<DOUBLE>")
+    values = summaries.select(F.posexplode(VECTOR).alias("position", "value"))
     sketched = values.groupBy("position").agg(F.expr(f"percentile_approx(value, array({shares}), {2 * QUANTILES})"))
     for position, of_feature in sketched.collect():
         quantiles[position] = of_feature

@@ -26,7 +26,7 @@ from staycast.models.boosting.trees import NO_SPLIT, Trees, level_nodes
 # A smaller fall of the held-back loss does not count as an improvement.
 MIN_IMPROVEMENT = 1e-7
 # The bins that one search should cover, which keeps its histogram near 10 MB.
-BINS_PER_SEARCH = 4096
+BINS_PER_SEARCH = 5120
 # Features with more bins than this cost the most to count, and are dealt out evenly.
 MANY_BINS = 32
 

@@ -2,12 +2,17 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # In bytes as stored, so mostly compressed.
 MIN_TASK_BYTES, MAX_TASK_BYTES = 500_000, 64_000_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimiser expects, which it derives from the files that are read."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

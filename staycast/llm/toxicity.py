@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import GOLDEN, as_lists, offsets_of, scramble
@@ -24,8 +24,9 @@ STEM_LENGTHS = (4, 5, 6)
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 # Counts are divided by sqrt(1 + words / this): a long text dilutes an insult, but does not hide it.
 _DILUTING_WORDS = 100
-# A term must lift the mean grade of its texts by this many standard errors, and by this many standard deviations.
-_MIN_SIGNIFICANCE, _MIN_LIFT = 3.0, 1.0
+# Among the texts with a term, the share that reach some grade must exceed the usual one by this many standard errors,
+# and by this part of the way to all of them.
+_MIN_SIGNIFICANCE, _MIN_LIFT = 3.0, 1 / 3
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def _inputs(texts: Texts, terms: np.ndarray) -> SparseRows:
 
 
 def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """The terms whose texts have most surely a higher mean grade than all."""
+    """The terms whose texts most surely reach one of the grades more often than usual."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,18 +116,21 @@ def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
                 hashes, text, _ = _terms(texts)
                 found = pa.table({"term": hashes, "text": text, "grade": batch["grade"][rows].take(text)})
                 present = found.group_by(found.column_names, use_threads=False).aggregate([])
-                tallies = present.group_by("term", use_threads=False).aggregate([("grade", "count"), ("grade", "sum")])
-                yield from tallies.select(["term", "grade_count", "grade_sum"]).to_batches()
+                tallies = present.group_by(["term", "grade"], use_threads=False).aggregate([("text", "count")])
+                yield from tallies.select(["term", "grade", "text_count"]).to_batches()
 
-    n, total, squares = sample.agg(F.count("*"), F.sum("grade"), F.sum(F.pow("grade", 2))).first()
-    if not n or squares * n <= total**2:
+    def significance(grade: int) -> Column:
+        usual = sum(n for other, n in sizes.items() if other >= grade) / sum(sizes.values())
+        excess = F.expr(f"sum(IF(grade >= {grade}, text_count, 0)) / sum(text_count)") - usual
+        return F.when(excess >= _MIN_LIFT * (1 - usual), excess * F.sqrt(F.sum("text_count") / (usual * (1 - usual))))
+
+    sizes = dict(sample.groupBy("grade").count().collect())
+    if len(sizes) < 2:
         return np.empty(0, np.int64)
-    mean, deviation = total / n, float(np.sqrt(squares * n - total**2)) / n
-    partial = sample.withColumn("text", utf8("text")).mapInArrow(tally, "term LONG, grade_count LONG, grade_sum LONG")
-    lift = (F.sum("grade_sum") / F.sum("grade_count") - mean) / deviation
-    rated = partial.groupBy("term").agg(lift.alias("lift"), (lift * F.sqrt(F.sum("grade_count"))).alias("significance"))
-    telling = rated.where((F.col("lift") >= _MIN_LIFT) & (F.col("significance") >= _MIN_SIGNIFICANCE))
-    return np.array([row.term for row in telling.orderBy(F.desc("significance"), "term").take(limit)], np.int64)
+    partial = sample.withColumn("text", utf8("text")).mapInArrow(tally, "term BIGINT, grade INT, text_count BIGINT")
+    rated = partial.groupBy("term").agg(F.array_max(F.array(*map(significance, sorted(sizes)[1:]))).alias("surest"))
+    telling = rated.where(F.col("surest") >= _MIN_SIGNIFICANCE).orderBy(F.desc("surest"), "term")
+    return np.array([row.term for row in telling.take(limit)], np.int64)
 
 
 def _design(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:

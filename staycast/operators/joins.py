@@ -1,68 +1,35 @@
 """An equi-join of a large table to a smaller one, in which no key can overload a task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from staycast.errors import OptionError
-from staycast.functions.sql import literals, quoted
 from staycast.operators.sizing import fits_broadcast
+from staycast.session import SPLIT_SKEW_SETTING
 
-# Only the search for hot keys looks at a sample. The join itself sees every row.
-SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 20
-# A hot key is cut into pieces well below the size of a partition, since several may be hashed to the same one.
-PIECES_PER_PARTITION = 8
-
-_SALT = "_salt"
+MAX_BROADCAST_KEYS = 100_000
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``facts.join(lookup, keys, how)`` for an inner or left join, safe when few keys hold most of ``facts``.
 
-    A lookup below the session's broadcast threshold is broadcast, and the facts are not shuffled at all. If only
-    the facts are that few, as in a batch of a stream, their keys pick out the lookup rows worth shuffling. Otherwise
-    the rows of each hot key are spread over several tasks, and only that key's lookup rows are copied to them.
+    A lookup below the session's broadcast threshold is broadcast, and the facts are not shuffled at all. Otherwise
+    both are shuffled, and adaptive execution cuts a partition that a hot key has swollen into several tasks. The facts
+    are never broadcast: a monitor feed compresses so well that their size on disk says nothing about their rows.
     """
     if how not in ("inner", "left"):
         raise OptionError(f"A lookup is an inner or a left join, not {how!r}")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    if fits_broadcast(facts):
-        wanted = lookup.join(F.broadcast(facts.select(*keys)), list(keys), "semi")
-        return facts.join(wanted, list(keys), how)
-    hot = hot_keys(facts, keys)
-    if not hot:
-        return facts.join(lookup, list(keys), how)
-    fan_out = _fan_out([facts.schema[key] for key in keys], hot)
-    # Salting by input partition also separates identical rows, and a retried task draws the same salt.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % fan_out)
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), fan_out - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many pieces to cut each key that would fill over half a shuffle partition, by hash of the key.
-
-    There are at most twice as many such keys as partitions, whatever the size of the table.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
-    total = counts.pop(None, 0)
-    return {
-        key: math.ceil(PIECES_PER_PARTITION * partitions * count / total)
-        for key, count in counts.items()
-        if count >= MIN_SAMPLED_ROWS and 2 * partitions * count > total
-    }
+    settings = facts.sparkSession.conf
+    settings.set(SPLIT_SKEW_SETTING, settings.get(SPLIT_SKEW_SETTING, "true"))
+    wanted = _only_wanted(lookup, facts, keys) if fits_broadcast(facts) else lookup
+    return facts.join(wanted.hint("merge"), list(keys), how)
 
 
-def _fan_out(keys: Sequence[StructField], hot: dict[int, int]) -> Column:
-    """The pieces of a row's key. A hash depends on the type, so both sides take the types of ``keys``."""
-    typed = (f"try_cast({quoted(key.name)} AS {key.dataType.simpleString()})" for key in keys)
-    key = f"xxhash64({', '.join(typed)})"
-    pieces = f"map_from_arrays(array({literals(hot)}), array({literals(hot.values())}))"
-    return F.expr(f"IF({key} IN ({literals(hot)}), {pieces}[{key}], 1L)")
+def _only_wanted(lookup: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lookup rows worth shuffling for a small batch of facts, if a count confirms that it has few keys."""
+    wanted = facts.select(*keys).distinct()
+    return lookup.join(F.broadcast(wanted), list(keys), "semi") if wanted.count() <= MAX_BROADCAST_KEYS else lookup

@@ -12,11 +12,14 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Without it, Spark leaves a skewed join alone if cutting it up would cost the next step a shuffle.
+SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 # No result depends on these settings, so the library also runs on a session that was started elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEW_SETTING: "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

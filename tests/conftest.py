@@ -70,3 +70,19 @@ def without_coalescing(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def with_small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Shuffle into many partitions, of which kilobytes make a large one, as hundreds of megabytes do on a cluster."""
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

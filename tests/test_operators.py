@@ -5,15 +5,16 @@ import random
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from staycast.operators import array_sums
 from staycast.operators.guards import expect_unique
-from staycast.operators.joins import hot_keys, lookup_join
+from staycast.operators.joins import lookup_join
 from staycast.operators.order_statistics import exact_medians
 from staycast.operators.ranking import with_position
+from staycast.operators.running_totals import quantile_ranges, with_total_before
+from staycast.operators.sampling import bounded_sample
 from staycast.operators.sketches import approx_distinct_counts, approx_top_values
 from staycast.operators.windows import mark_in_window, window_join
 from tests.support.comparison import assert_same_rows, rows_of
@@ -50,16 +51,15 @@ def test_window_operators_agree_with_trying_all_pairs(hours):
     assert marked == [(event, event in dict(expected)) for event, _, _ in events]
 
 
-@pytest.mark.usefixtures("without_broadcast", "without_coalescing")
+@pytest.mark.usefixtures("without_broadcast", "without_coalescing", "with_small_partitions")
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how, hot):
     facts = spark.range(0, 90_000, 1, 12).selectExpr("id", f"IF(id % 2 = 0, {hot}, id % 1001) AS key")
     lookup = spark.range(900).selectExpr("int(id) AS key", "-id AS found")
-    assert len(hot_keys(facts, ["key"])) == 1
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
-    per_task = lookup_join(facts, lookup, ["key"], how).groupBy(F.spark_partition_id()).count().collect()
-    assert max(count for _, count in per_task) < 30_000
+    tasks = lookup_join(facts, lookup, ["key"], how).withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts().max() < 30_000
 
 
 def test_the_uniqueness_guard_fires_even_if_no_column_is_read():
@@ -107,16 +107,19 @@ def test_frequent_values_are_found_among_more_than_the_sketch_can_track(spark):
     assert second == (2, -2, pytest.approx(20_000, abs=120), 120_000)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 11])
-def test_arrays_are_summed_through_any_number_of_levels_despite_failing_tasks(spark, monkeypatch, partitions):
-    def summarise(batches):
-        ids = np.concatenate([batch["id"].to_numpy() for batch in batches])
-        yield 0, (np.bincount(ids % 3, minlength=3), ids.sum())
-        if (TaskContext.get().partitionId(), TaskContext.get().attemptNumber()) == (0, 0):
-            raise RuntimeError("A failure made up for the test")
-        yield 1, (np.ones(2), 0)
+def test_running_totals_equal_those_of_one_window_over_everything(spark):
+    rows = spark.range(5000).selectExpr("id", "IF(id % 50 = 0, NULL, pmod(hash(id), 900)) AS at", "id % 7 AS n")
+    ranges = quantile_ranges(rows, "at")
+    expected = rows.withColumn("before", F.sum("n").over(Window.orderBy("at", "id")) - F.col("n"))
+    assert_same_rows(with_total_before(rows, F.col("n"), ["at", "id"], ranges, "before"), expected)
+    assert rows.groupBy(ranges).count().agg(F.max("count")).first()[0] < 300
 
-    monkeypatch.setattr(array_sums, "MAX_FAN_IN", 3)
-    rows = spark.range(0, 99, 1, partitions)
-    totals = array_sums.sum_arrays(rows, summarise, lambda _, sums: (*sums[0], sums[1]), 2, partitions)
-    assert totals == {0: (33, 33, 33, sum(range(99))), 1: (partitions, partitions, 0)}
+
+def test_a_sample_nearly_fills_its_limit_in_each_group_whatever_the_partitions(spark):
+    rows = spark.range(30_000).selectExpr("id", "IF(id < 40, 'rare', 'common') AS kind")
+    one, other = (bounded_sample(each, 2000, ["id"], 1, F.lit(2), "kind") for each in (rows, rows.repartition(3)))
+    sizes = dict(one.groupBy("kind").count().collect())
+    assert sizes["rare"] == 40
+    assert 970 <= sizes["common"] <= 1000
+    assert_same_rows(one, other)
+    assert bounded_sample(rows.where("id < 0"), 5, ["id"], 1).isEmpty()

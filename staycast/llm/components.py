@@ -1,54 +1,84 @@
 """Connected components of a graph of any size.
 
-Each task first reduces the links that it sees to a forest of stars, which keeps a dense cluster from being spelt out
-pair by pair. The stars are then merged as in Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+Tasks reduce the links that they see, a bounded number at a time, to a forest of stars, which keeps a dense cluster from
+being spelt out pair by pair. Stars that different tasks made are merged as in Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014).
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.operators.joins import lookup_join
 from staycast.sources.workspace import Store, ship_package
 
 
-def connected_components(adjacency: DataFrame, store: Store) -> DataFrame:
-    """For rows of a BIGINT ``node`` and its ``neighbours``, each ``node`` with the least of its component as ``root``.
+def connected_components(adjacency: DataFrame, store: Store, links_per_task: int = 500_000) -> DataFrame:
+    """For rows of a ``node`` and its ``neighbours``, each ``node`` with the least of its component as ``root``.
 
-    The roots themselves are not listed. Every step is stored, so a lost executor repeats only its part of one.
+    Nodes are structs of BIGINTs without nulls. The roots themselves are not listed. Every step is stored, so a lost
+    executor repeats only its part of one.
     """
     ship_package(adjacency.sparkSession)
-    stars = adjacency.select("node", "neighbours").mapInArrow(_local_stars, "node BIGINT, root BIGINT")
-    edges = store(stars.distinct())
-    while not _is_forest_of_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
-    return edges
+    contract = partial(_contract, limit=links_per_task)
+    schema = adjacency.selectExpr("node", "node AS root").schema
 
+    def in_full_tasks(edges: DataFrame) -> DataFrame:
+        return edges.coalesce(max(math.ceil(edges.count() / links_per_task), 1))
 
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = store(adjacency.select("node", "neighbours").mapInArrow(contract, schema))
+    while True:
+        listed = in_full_tasks(edges).selectExpr("node", "array(root) AS neighbours")
+        edges = store(listed.mapInArrow(contract, schema))
+        if _is_forest_of_stars(in_full_tasks(edges)):
+            return edges
+        edges = store(_small_star(_large_star(edges, store)))
+
+
+def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    nodes, neighbours = [], []
     for batch in batches:
-        ends = [batch["node"].take(batch["neighbours"].value_parent_indices()), batch["neighbours"].flatten()]
-        nodes, links = np.unique(pa.concat_arrays(ends).to_numpy(), return_inverse=True)
-        links, root = links.reshape(2, -1), np.arange(len(nodes))
-        while links.size:
-            np.minimum.at(root, links.max(axis=0), links.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            links = root[links]
-            links = links[:, links[0] != links[1]]
-        below_root = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[below_root], "root": nodes[root[below_root]]})
+        nodes.append(batch["node"].take(batch["neighbours"].value_parent_indices()))
+        neighbours.append(batch["neighbours"].flatten().cast(batch["node"].type))
+        if sum(map(len, nodes)) >= limit:
+            yield _stars(pa.concat_arrays(nodes + neighbours))
+            nodes, neighbours = [], []
+    if nodes:
+        yield _stars(pa.concat_arrays(nodes + neighbours))
+
+
+def _stars(ends: pa.StructArray) -> pa.RecordBatch:
+    """The components of the links from the first half of ``ends`` to the second."""
+    fields = np.array(ends.flatten())
+    order = np.lexsort(fields[::-1])
+    is_new, ranks = np.ones(len(ends), bool), np.empty(len(ends), np.int64)
+    is_new[1:] = np.diff(fields[:, order]).any(axis=0)
+    ranks[order] = np.cumsum(is_new) - 1
+
+    nodes, links = ends.take(order[is_new]), ranks.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while links.size:
+        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        links = root[links]
+        links = links[:, links[0] != links[1]]
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Hand each node's larger neighbours on to its least one."""
-    joined = edges.join(_least_roots(edges).withColumnRenamed("node", "root"), "root", "left")
+    joined = lookup_join(edges, store(_least_roots(edges)).withColumnRenamed("node", "root"), ["root"], "left")
     return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 

@@ -28,19 +28,20 @@ _BUCKET = ["open_from", "fixed"]
 def neighbours(fingerprints: DataFrame, max_distance: int, max_bucket: int, store: Store) -> DataFrame:
     """Rows of a ``node`` and some of its ``neighbours``, which between them name every near pair at least once.
 
-    ``fingerprints`` has distinct values in its BIGINT column ``fingerprint``.
+    ``fingerprints`` has distinct BIGINTs in ``fingerprint``, each with a ``label``. A node is the struct of both.
     """
     if not 0 <= max_distance <= MAX_DISTANCE or max_bucket < 2:
         raise OptionError(f"The distance must lie between 0 and {MAX_DISTANCE}, and a bucket must hold two or more")
-    probes = fingerprints.selectExpr("fingerprint", "0L AS flips", "0 AS open_from")
+    probes = fingerprints.selectExpr("label", "fingerprint", "0L AS flips", "0 AS open_from")
     found, open_bits = [], BITS
     while True:
         open_bits //= 2
         probes = _refined(probes, open_bits, max_distance)
         sizes = probes.where("flips = 0").groupBy(*_BUCKET).count()
-        crowded = store(sizes.where(F.col("count") > max_bucket).select(*_BUCKET))
+        crowded = sizes.where(F.col("count") > max_bucket).select(*_BUCKET)
         if crowded.isEmpty():
             return reduce(DataFrame.union, found, _verified(probes, max_distance))
+        crowded = store(crowded)
         found.append(_verified(probes.join(crowded, _BUCKET, "anti"), max_distance))
         probes = store(probes.join(crowded, _BUCKET, "semi").repartition("fingerprint"))
 
@@ -57,18 +58,19 @@ def _refined(probes: DataFrame, half: int, max_distance: int) -> DataFrame:
         for radius in range((max_distance - side) // 2 + 1)
         for bits in combinations(range(half), radius)
     )
-    moved = probes.selectExpr("fingerprint", "flips", "open_from", f"inline({moves})")
+    moved = probes.selectExpr("label", "fingerprint", "flips", "open_from", f"inline({moves})")
     moved = moved.withColumn("flip", F.expr(f"shiftleft(flip, open_from + side * {half})"))
     lowest_flip = "flip & ~IF(bit_count(flip) > 1, flip - 1, 0)"
     useful = f"needs <= {max_distance} - bit_count(flips) AND (flips != 0 OR ({lowest_flip} & ~fingerprint) = 0)"
     narrowed = moved.where(useful).selectExpr(
-        "fingerprint", "flips | flip AS flips", f"open_from + (1 - side) * {half} AS open_from"
+        "label", "fingerprint", "flips | flip AS flips", f"open_from + (1 - side) * {half} AS open_from"
     )
     return narrowed.withColumn("fixed", F.expr(f"(fingerprint ^ flips) & ~shiftleft({2**half - 1}L, open_from)"))
 
 
 def _verified(probes: DataFrame, max_distance: int) -> DataFrame:
-    table = probes.where("flips = 0").groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members"))
-    near = f"filter(members, member -> bit_count(member ^ fingerprint) BETWEEN 1 AND {max_distance})"
+    node = F.struct("label", "fingerprint").alias("node")
+    table = probes.where("flips = 0").groupBy(*_BUCKET).agg(F.collect_list(node).alias("members"))
+    near = f"filter(members, member -> bit_count(member.fingerprint ^ fingerprint) BETWEEN 1 AND {max_distance})"
     fetched = probes.join(table.hint("shuffle_hash"), _BUCKET)
-    return fetched.selectExpr("fingerprint AS node", f"{near} AS neighbours").where("size(neighbours) > 0")
+    return fetched.select(node, F.expr(near).alias("neighbours")).where("size(neighbours) > 0")

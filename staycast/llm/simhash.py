@@ -13,7 +13,8 @@ from staycast.errors import OptionError
 from staycast.functions.sql import quoted
 from staycast.llm.components import connected_components
 from staycast.llm.hamming import BITS, neighbours
-from staycast.llm.texts import Texts, map_texts
+from staycast.llm.texts import LAST_ID, Texts, map_texts
+from staycast.operators.joins import lookup_join
 from staycast.sources.workspace import materialise, scratch_tables
 
 HASH_SEED = 42
@@ -45,13 +46,16 @@ def near_duplicate_groups(
     columns = "doc_id", F.xxhash64("text").alias("text_hash"), simhash("text", shingle_words).alias("fingerprint")
     with scratch_tables(docs.sparkSession, "simhash") as store:
         rows = store(docs.select(*columns))
-        distinct = store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+        distinct = store(rows.groupBy("fingerprint").agg(F.expr(f"coalesce(min(doc_id), {LAST_ID}) AS label")))
         roots = connected_components(neighbours(distinct, max_distance, max_bucket, store), store)
-        rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        grouped = rooted.selectExpr("fingerprint", "first_id", "coalesce(root, fingerprint) AS group_key")
-        ids = store(grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id")))
-        groups = store(grouped.drop("first_id").join(ids, "group_key"))
-        return materialise(rows.join(groups, "fingerprint").select(*rows.columns, *ids.columns), "near-duplicates")
+        with_copies = lookup_join(rows, distinct, ["fingerprint"])
+        linked = lookup_join(with_copies, roots.select("node.fingerprint", "root"), ["fingerprint"], "left")
+        groups = linked.selectExpr(
+            *rows.columns,
+            "coalesce(root.fingerprint, fingerprint) AS group_key",
+            f"nullif(coalesce(root.label, label), IF(doc_id IS NULL, {LAST_ID}, NULL)) AS component_id",
+        )
+        return materialise(groups, "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

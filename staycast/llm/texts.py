@@ -16,6 +16,9 @@ from staycast.sources.workspace import ship_package
 # Kernels need some tens of bytes per byte of text, so they get this much at a time, or one longer text.
 SLICE_BYTES = 1 << 20
 
+# Where a null ``doc_id`` is sorted.
+LAST_ID = 2**63 - 1
+
 SPACE = 0x20
 _CODE_POINTS = 0x110000
 

@@ -1,6 +1,5 @@
 """Multiclass gradient-boosted trees, fitted from histograms that Spark adds up.
 
-MLlib's boosted trees are binary, have neither a leaf limit nor an L2 penalty, and take a pass over the data for
-every level of every tree. ``model`` is the entry point, ``training`` holds the Spark jobs, and ``growth`` explains
-how one pass yields several boosting rounds.
+MLlib's boosted trees are binary and have neither a leaf limit nor an L2 penalty. ``model`` is the entry point, and
+``training`` holds the Spark jobs.
 """

@@ -1,47 +1,43 @@
 """Replacing each feature value by the one-byte number of its quantile bin."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
-from staycast.models.matrices import to_lists, to_matrix
+from staycast.functions.sql import array_of, literal
 from staycast.models.training_set import VECTOR, TrainingSet
-from staycast.operators.array_sums import Batches
 
 QUANTILES = 1024
-# A batch of 10,000 rows is still summarised by more values than a feature can have bins.
-MAX_STRIDE = 32
+# Around the median, this makes cells of at most 0.15% of the rows of a bell-shaped feature.
+CELLS_PER_DOUBLING = 128
 
 
 def feature_quantiles(training: TrainingSet) -> np.ndarray:
-    """For every position of the feature array, evenly spaced quantiles from its minimum to its maximum.
+    """For every position of the feature array, evenly spaced quantiles up to its maximum.
 
-    Each batch of rows is first summarised by evenly spaced values of its own order, since sorting a batch costs far
-    less than feeding it to Spark's sketch. The positions after the numeric ones are known to hold 0 or 1.
+    All values are counted in fixed cells that narrow towards the feature's median, and a quantile is the largest value
+    of its cell. Unlike a sketch, that does not depend on the order or the partitions of the rows. The positions after
+    the numeric ones are known to hold 0 or 1.
     """
-    n_numeric = len(training.preprocessor.scalings)
-    stride = min(1 + training.n_rows // QUANTILES, MAX_STRIDE)
-
-    def summarise(batches: Batches) -> Batches:
-        for batch in batches:
-            ordered = np.sort(to_matrix(batch[VECTOR])[:, :n_numeric], axis=0)
-            spaced = np.linspace(0, len(batch) - 1, math.ceil(len(batch) / stride) + 1).round().astype(int)
-            yield pa.record_batch({VECTOR: to_lists(ordered[spaced])})
+    scalings = training.preprocessor.scalings.values()
+    medians = array_of((literal((each.fill - each.mean) / each.scale) for each in scalings), "DOUBLE")
+    values = training.rows.selectExpr(f"posexplode(slice({VECTOR}, 1, {len(scalings)})) AS (position, value)")
+    offsets = values.selectExpr("*", f"value - {medians}[position] AS offset")
+    cell = F.expr("sign(offset)"), F.expr(f"rint(log2(abs(offset)) * {CELLS_PER_DOUBLING})")
+    cells = offsets.groupBy("position", *cell).agg(F.count("*").alias("n"), F.max("value").alias("value"))
+    so_far, in_all = "sum(n) OVER (PARTITION BY position ORDER BY value)", "sum(n) OVER (PARTITION BY position)"
+    reached = cells.selectExpr("position", "value", f"{so_far} * {QUANTILES} DIV {in_all} AS step")
+    firsts = reached.groupBy("position", "step").min("value").toArrow()
+    positions, steps, found = (column.to_numpy() for column in firsts.columns)
 
     quantiles = np.zeros((training.width, QUANTILES + 1))
     quantiles[:, -1] = 1
-    shares = ", ".join(f"{step / QUANTILES}D" for step in range(QUANTILES + 1))
-    summaries = training.rows.select(VECTOR).mapInArrow(summarise, f"{VECTOR} ARRAY<DOUBLE>")
-    values = summaries.select(F.posexplode(VECTOR).alias("position", "value"))
-    sketched = values.groupBy("position").agg(F.expr(f"percentile_approx(value, array({shares}), {2 * QUANTILES})"))
-    for position, of_feature in sketched.collect():
-        quantiles[position] = of_feature
-    return quantiles
+    quantiles[: len(scalings)] = np.inf
+    quantiles[positions, steps] = found
+    return np.minimum.accumulate(quantiles[:, ::-1], axis=1)[:, ::-1]
 
 
 @dataclass(frozen=True)

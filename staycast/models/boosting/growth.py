@@ -1,73 +1,25 @@
-"""The state of one fit between passes: its trees so far, its losses, and whether it is done.
-
-Plain boosting needs a pass over the data for every level of every tree, and on a cluster each pass waits for its
-slowest task. Two things cut the passes by a factor of about twenty.
-
-* Boosting rounds are grown in *waves*. The trees of a wave share their gradients, and differ because the features
-  are dealt out among them anew for every level.
-* Several waves grow at once, each a level behind the one before. Every pass finishes the oldest, deepens the others
-  and starts a new one. Upper splits are thus chosen from somewhat older gradients, while the last splits and all
-  leaf values come from current ones.
-"""
+"""The state of one fit between passes: its trees so far, its losses, and whether it is done."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 
-from staycast.models.boosting.binning import Binning
-from staycast.models.boosting.cuts import better_cuts
-from staycast.models.boosting.histograms import FeatureShare
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.boosting.trees import NO_SPLIT, Trees, level_nodes
 
 # A smaller fall of the held-back loss does not count as an improvement.
 MIN_IMPROVEMENT = 1e-7
-# The bins that one search should cover, which keeps its histogram near 10 MB.
-BINS_PER_SEARCH = 5120
-# Features with more bins than this cost the most to count, and are dealt out evenly.
-MANY_BINS = 32
-
-
-@dataclass(frozen=True)
-class CutSearch:
-    """A search among a ``share`` of the features for the best cut of every open node of the ``growing`` trees."""
-
-    growing: Trees
-    share: FeatureShare
-
-
-@dataclass(frozen=True)
-class Request:
-    """What a pass has to find out for one fit.
-
-    The blocks' stored scores lack the ``unapplied`` trees and the ``unjudged`` ones after them. The loss is wanted
-    before the latter and after each of their steps. The searches use the gradients that then remain.
-    """
-
-    settings: BoostingSettings
-    unapplied: Trees
-    unjudged: Trees
-    searches: Sequence[CutSearch]
 
 
 class Growth:
-    """Asks for a pass with ``request`` and takes in its answers with ``advance``, until it is ``done``."""
+    """Each boosting round begins with ``record`` and then, unless that ends the fit, calls ``split`` level by level."""
 
-    def __init__(
-        self, settings: BoostingSettings, binning: Binning, medians: np.ndarray, classes: int, seed: int
-    ) -> None:
+    def __init__(self, settings: BoostingSettings, classes: int) -> None:
         self.settings = settings
-        self.binning = binning
         self.losses: list[tuple[float | None, float | None]] = []
+        self.seconds = 0.0
         self.done = False
-        self._sizes, self._usual = binning.sizes, binning.encode(medians[None])[:, 0]
-        self._wave = settings.wave_size(len(medians))
-        self._trees = Trees.blank(settings.max_rounds + (settings.depth + 1) * self._wave, classes, settings.depth)
-        self._random = np.random.default_rng(abs(seed))
-        self._passes = 0
+        self._trees = Trees.blank(settings.max_rounds + 1, classes, settings.depth)
         self._best_loss, self._best_step = math.inf, 0
 
     @property
@@ -75,44 +27,12 @@ class Growth:
         """The trees that are complete and whose loss is known."""
         return self._trees[: max(0, len(self.losses) - 1)]
 
-    def count_searches(self, tasks: int) -> int:
-        """Into how many searches to divide a pass for this many tasks. Each place in a wave gets equally many."""
-        wanted = max(tasks, self._sizes.sum() / BINS_PER_SEARCH)
-        return self._wave * min(math.ceil(wanted / self._wave), len(self._sizes) // self._wave)
-
-    def request(self, applied: int, n_searches: int) -> Request:
-        """The next pass, for blocks whose scores hold the first ``applied`` steps."""
-        shuffled = self._random.permutation(len(self._sizes))
-        dealt = shuffled[np.argsort(self._sizes[shuffled] > MANY_BINS, kind="stable")]
-        searches = []
-        for index in range(n_searches):
-            features = np.sort(dealt[index::n_searches])
-            share = FeatureShare(features, self._sizes[features], self._usual[features])
-            searches.append(CutSearch(self._growing(index % self._wave), share))
-        unjudged = self._trees[len(self.finished) : self._first_growing]
-        return Request(self.settings, self.finished[applied:], unjudged, searches)
-
-    def advance(self, losses: np.ndarray, cuts: Sequence[np.ndarray]) -> None:
-        """Take in the losses and each search's cuts for the latest request."""
-        for loss in losses[1:] if self.losses else losses:
-            self._record(loss)
-            if self.done:
-                return
-        for place in range(self._wave):
-            growing, best = self._growing(place), reduce(better_cuts, cuts[place :: self._wave])
-            for step, level in enumerate(reversed(range(len(growing)))):
-                self._split(growing, step, level, best[:, level_nodes(level)])
-        self._passes += 1
-
-    @property
-    def _first_growing(self) -> int:
-        return max(0, self._passes - self.settings.depth + 1) * self._wave
-
-    def _growing(self, place: int) -> Trees:
-        """A view of the step at this place in each unfinished wave, oldest first."""
-        return self._trees[self._first_growing + place : (self._passes + 1) * self._wave : self._wave]
+    def at(self, step: int) -> Trees:
+        """A view of the trees of one boosting round, as far as they have grown."""
+        return self._trees[step : step + 1]
 
-    def _record(self, loss: np.ndarray) -> None:
+    def record(self, loss: np.ndarray) -> None:
+        """Take in the summed loss and weight, of the fitted and the held-back rows, that the trees so far leave."""
         steps = len(self.losses)
         fitted, held_back = (float(total / weight) if weight else None for total, weight in loss)
         self.losses.append((fitted, held_back))
@@ -120,9 +40,9 @@ class Growth:
             self._best_loss, self._best_step = held_back, steps
         self.done = steps == self.settings.max_rounds or steps - self._best_step >= self.settings.patience
 
-    def _split(self, trees: Trees, step: int, level: int, cuts: np.ndarray) -> None:
+    def split(self, level: int, cuts: np.ndarray) -> None:
         """Split the nodes that gain from it. On the last level the leaf limit may allow only the largest gains."""
-        split = cuts["gain"] > 0
+        trees, step, split = self._trees, len(self.finished), cuts["gain"] > 0
         if level == self.settings.depth - 1:
             spare_leaves = self.settings.max_leaves - 1 - (trees.cut[step] != NO_SPLIT).sum(axis=1, keepdims=True)
             split &= (-cuts["gain"]).argsort(axis=1, kind="stable").argsort(axis=1) < spare_leaves

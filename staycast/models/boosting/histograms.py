@@ -1,51 +1,17 @@
 """The map side of a boosting pass: the gradients of a block of rows, and their sums by tree node and feature bin."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from staycast.models.boosting.trees import Trees, level_nodes
+from staycast.models.boosting.trees import Trees
 from staycast.models.matrices import log_softmax
 
 # Gradients are whole multiples of this, so that their sums do not depend on the order of the rows.
 GRADIENT_STEP = 2.0**-20
-# Trees are counted together while their open nodes combine in at most 2 to this power ways.
-PANEL_BITS = 5
-
-
-@dataclass(frozen=True)
-class Gradients:
-    """The fitted rows of a block: their bins, and the two derivatives of their loss indexed ``[class, row]``."""
-
-    codes: np.ndarray
-    gradient: np.ndarray
-    hessian: np.ndarray
-
-
-@dataclass(frozen=True)
-class Block:
-    """Some training rows as one fit sees them. The first ``n_fitted`` shape the trees; the others are held back."""
-
-    codes: np.ndarray
-    targets: np.ndarray
-    weights: np.ndarray
-    n_fitted: int
-
-    def loss(self, scores: np.ndarray) -> np.ndarray:
-        """The weighted log loss and the weight, of the fitted and of the held-back rows."""
-        row_loss = -self.weights * log_softmax(scores)[self.targets, np.arange(len(self.targets))]
-        parts = slice(self.n_fitted), slice(self.n_fitted, None)
-        return np.array([(row_loss[part].sum(), self.weights[part].sum()) for part in parts])
-
-    def gradients(self, scores: np.ndarray) -> Gradients:
-        """The derivatives of the weighted log loss at these scores."""
-        fitted = slice(self.n_fitted)
-        p = np.exp(log_softmax(scores[:, fitted]))
-        is_target = self.targets[fitted] == np.arange(len(p))[:, None]
-        derivatives = self.weights[fitted] * np.stack([p - is_target, p * (1 - p)])
-        return Gradients(self.codes[:, fitted], *np.rint(derivatives / GRADIENT_STEP) * GRADIENT_STEP)
+# A feature is counted from a list of its unusual values if they are rarer than this.
+SPARSE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -70,72 +36,58 @@ class FeatureShare:
         return 1 + int(self.sizes.sum())
 
 
-def histogram(blocks: Sequence[Gradients], growing: Trees, share: FeatureShare) -> np.ndarray:
-    """Rows, gradient and hessian, indexed ``[statistic, class, open node, column]``.
+@dataclass(frozen=True)
+class Block:
+    """Some training rows as one fit sees them. The first ``n_fitted`` shape the trees; the others are held back."""
 
-    The last step of ``growing`` waits for its roots, the one before it for its second level, and so on. The open
-    nodes of a class thus number like those of a single tree. A feature's usual bin may be left empty.
+    codes: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+    scores: np.ndarray
+    n_fitted: int
 
-    Going through the rows is what takes time, so two things do it less often. Trees of a class are counted together
-    in *panels*, by the combination of a row's nodes in them. And each row adds ``one_row`` to its hessian, which is
-    more than all hessians together, so that one sum yields both the rows and the hessian.
-    """
-    n_levels = len(growing)
-    one_row = 2.0 ** math.ceil(math.log2(1 + 4 * sum(block.hessian.sum(axis=1).max() for block in blocks)))
-    panels = {
-        (label, levels): np.zeros((2, 2 ** sum(levels), share.n_columns))
-        for label in range(growing.classes)
-        for levels in _panel_levels(n_levels)
-    }
-    for block in blocks:
-        columns, summands = _Columns(block.codes, share), np.stack([block.gradient, block.hessian + one_row])
-        nodes = [growing.descend(n_levels - 1 - level, block.codes, level) for level in range(n_levels)]
-        for (label, levels), sums in panels.items():
-            combination = sum(nodes[level][label] << sum(levels[place + 1 :]) for place, level in enumerate(levels))
-            columns.add(sums, combination.astype(np.uint16), summands[:, label])
-
-    by_node = np.empty((3, growing.classes, 2**n_levels - 1, share.n_columns))
-    for (label, levels), sums in panels.items():
-        for place, level in enumerate(levels):
-            around_level = sums.reshape(2, 2 ** sum(levels[:place]), 2**level, -1, share.n_columns)
-            by_node[1:, label, level_nodes(level)] = around_level.sum(axis=(1, 3))
-    by_node[0] = np.rint(by_node[2] / one_row)
-    by_node[2] -= by_node[0] * one_row
-    return by_node
-
-
-def _panel_levels(n_levels: int) -> list[tuple[int, ...]]:
-    """The levels in groups that add up to at most ``PANEL_BITS``; a deeper level stands alone."""
-    panels: list[list[int]] = []
-    for level in reversed(range(n_levels)):
-        if with_room := next((panel for panel in panels if sum(panel) + level <= PANEL_BITS), None):
-            with_room.append(level)
-        else:
-            panels.append([level])
-    return [tuple(panel) for panel in panels]
-
-
-class _Columns:
-    """The histogram columns that the rows of a block fall into.
-
-    Indicators and zero-filled features sit mostly in their usual bin. Only their other values are listed.
+    def loss(self) -> np.ndarray:
+        """The weighted log loss and the weight, of the fitted and of the held-back rows."""
+        row_loss = -self.weights * log_softmax(self.scores)[self.targets, np.arange(len(self.targets))]
+        parts = slice(self.n_fitted), slice(self.n_fitted, None)
+        return np.array([(row_loss[part].sum(), self.weights[part].sum()) for part in parts])
+
+    def derivatives(self) -> np.ndarray:
+        """The gradient and the hessian of the weighted log loss, each indexed ``[class, fitted row]``."""
+        fitted = slice(self.n_fitted)
+        p = np.exp(log_softmax(self.scores[:, fitted]))
+        is_target = self.targets[fitted] == np.arange(len(p))[:, None]
+        return np.rint(self.weights[fitted] * np.stack([p - is_target, p * (1 - p)]) / GRADIENT_STEP) * GRADIENT_STEP
+
+
+class OpenNodes:
+    """The fitted rows of a block, sorted into the nodes at one ``level`` of the ``growing`` trees.
+
+    Going through the rows is what takes time, so one complex sum yields all three statistics. Its real part is the
+    gradient, and to the hessian in its imaginary part each row adds more than all hessians together.
     """
 
-    def __init__(self, codes: np.ndarray, share: FeatureShare) -> None:
-        bins, starts = codes[share.features], share.starts
+    def __init__(self, block: Block, growing: Trees, level: int) -> None:
+        gradient, hessian = block.derivatives()
+        self._codes, self._shape = block.codes[:, : block.n_fitted], (growing.classes, 2**level)
+        self._one_row = 2.0 ** math.ceil(math.log2(1 + 4 * hessian.sum(axis=1).max()))
+        self._summands = gradient + 1j * (hessian + self._one_row)
+        self._nodes = growing.descend(0, self._codes, level) + (np.arange(growing.classes) << level)[:, None]
+
+    def histogram(self, share: FeatureShare) -> np.ndarray:
+        """Rows, gradient and hessian, indexed ``[statistic, class, node, column]``; usual bins may be left empty."""
+        sums = np.zeros(math.prod(self._shape) * share.n_columns, complex)
+        node_cells, summands = self._nodes * share.n_columns, self._summands.ravel()
+        bins, starts = self._codes[share.features], share.starts
         unusual = bins != share.usual[:, None]
-        dense = 2 * np.count_nonzero(unusual, axis=1) > bins.shape[1]
-        self._dense = [(0, 1, 0), *zip(starts[dense].tolist(), share.sizes[dense].tolist(), bins[dense])]
-        unusual[dense] = False
-        members, self._sparse_rows = np.divmod(np.flatnonzero(unusual), bins.shape[1])
-        self._sparse_columns = starts[members] + bins[members, self._sparse_rows]
-
-    def add(self, sums: np.ndarray, groups: np.ndarray, summands: np.ndarray) -> None:
-        """Add each row's ``summands`` to ``sums``, which is indexed ``[summand, group, column]``."""
-        for start, size, bins in self._dense:
-            cells = (groups * size + bins).astype(np.intp)
-            for total, values in zip(sums[:, :, start : start + size], summands):
-                total += np.bincount(cells, values, total.size).reshape(total.shape)
-        cells = groups.take(self._sparse_rows) * np.intp(sums.shape[2]) + self._sparse_columns
-        for total, values in zip(sums, summands):
-            np.add.at(total.ravel(), cells, values.take(self._sparse_rows))
+        dense = np.array([np.count_nonzero(of_feature) for of_feature in unusual]) > SPARSE_SHARE * bins.shape[1]
+
+        for start, of_feature in [(0, 0), *zip(starts[dense], bins[dense])]:
+            np.add.at(sums[start:], (node_cells + of_feature).ravel(), summands)
+        sparse = np.flatnonzero(~dense)
+        members, rows = np.divmod(np.flatnonzero(unusual[sparse]), bins.shape[1])
+        cells = node_cells.take(rows, axis=1) + (starts[sparse[members]] + bins[sparse[members], rows])
+        np.add.at(sums, cells.ravel(), self._summands.take(rows, axis=1).ravel())
+
+        n_rows = np.rint(sums.imag / self._one_row)
+        return np.stack([n_rows, sums.real, sums.imag - n_rows * self._one_row]).reshape(3, *self._shape, -1)

@@ -13,7 +13,7 @@ from staycast.models.boosting.binning import Binning
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.boosting.training import Fit, boost
 from staycast.models.boosting.trees import Trees
-from staycast.models.classifier import Classifier, apply_to_vectors
+from staycast.models.classifier import SHARES, Classifier, apply_to_vectors
 from staycast.models.matrices import log_softmax
 from staycast.models.training_set import TrainingSet
 from staycast.sources import files
@@ -33,7 +33,7 @@ class BoostedTrees(Classifier):
     def fit(
         cls, training: TrainingSet, seed: int = DEFAULT_SEED, settings: BoostingSettings = BoostingSettings()
     ) -> Self:
-        """Fit one model. The seed decides which rows are held back and how the features are dealt out."""
+        """Fit one model. The seed decides which rows are held back."""
         [[result]] = boost([training], [settings], seed)
         return cls(training.classes, settings, result)
 
@@ -58,8 +58,8 @@ class BoostedTrees(Classifier):
         }
         files.write_json(spark, files.child(folder, f"{self.name}.json"), content, indent=None)
 
-    def probabilities(self, spark: SparkSession) -> Column:
-        return apply_to_vectors(spark, self._predict)
+    def with_probabilities(self, encoded: DataFrame) -> DataFrame:
+        return encoded.withColumn(SHARES, apply_to_vectors(encoded.sparkSession, self._predict))
 
     def loss_curve(self, spark: SparkSession) -> DataFrame:
         """The weighted mean log loss before the first boosting round and after each, and where the fit ended."""

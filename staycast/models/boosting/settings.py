@@ -5,18 +5,12 @@ from dataclasses import dataclass
 
 from staycast.errors import OptionError
 
-# Boosting rounds that share their gradients act like one longer step, which is stable up to this learning rate.
-MAX_JOINT_RATE = 0.4
-# They also divide the features among them, and each should get at least this many.
-MIN_FEATURES_PER_SHARE = 8
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """Fitting stops early once the loss on a ``held_back_share`` of the rows has not fallen ``patience`` times running.
 
-    Up to ``rounds_per_pass`` boosting rounds are grown from one pass over the data. At 1, every tree is offered
-    every feature and sees the effect of the tree before it, for that many times the passes and the work.
+    Trees grow level by level, and on the last level the nodes with the largest gains use up the leaf limit.
     """
 
     learning_rate: float = 0.05
@@ -27,7 +21,6 @@ class BoostingSettings:
     max_bins: int = 255
     held_back_share: float = 0.1
     patience: int = 10
-    rounds_per_pass: int = 4
 
     def __post_init__(self) -> None:
         allowed = {
@@ -39,7 +32,6 @@ class BoostingSettings:
             "max_bins": 2 <= self.max_bins <= 255,
             "held_back_share": 0 <= self.held_back_share < 1,
             "patience": self.patience >= 1,
-            "rounds_per_pass": self.rounds_per_pass >= 1,
         }
         if wrong := [f"{name}={getattr(self, name)}" for name, ok in allowed.items() if not ok]:
             raise OptionError(f"Boosting settings out of range: {', '.join(wrong)}")
@@ -48,8 +40,3 @@ class BoostingSettings:
     def depth(self) -> int:
         """The fewest levels that can hold ``max_leaves`` leaves."""
         return math.ceil(math.log2(self.max_leaves))
-
-    def wave_size(self, n_features: int) -> int:
-        """How many boosting rounds are in fact grown together."""
-        stable = int(MAX_JOINT_RATE / self.learning_rate)
-        return max(1, min(self.rounds_per_pass, stable, n_features // MIN_FEATURES_PER_SHARE))

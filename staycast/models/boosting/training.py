@@ -1,48 +1,41 @@
-"""Fitting boosted trees as a series of Spark jobs.
+"""Fitting boosted trees as a series of Spark jobs, one for each level of each boosting round.
 
-The rows are hashed into shards, binned, packed into blocks and checkpointed. In a pass, tasks turn their blocks into
-gradient histograms, a shuffle adds those up, the reducing tasks choose the best cuts, and only the cuts come back.
-Any number of fits share the blocks and the passes, so a whole search takes as many jobs as its longest fit.
+In a pass, tasks turn their tile into gradient histograms, ``reduceByKey`` adds those of all shards, and only the best
+cuts come back. Any number of fits share the passes, so a whole search takes as many jobs as its longest fit. The tiles
+are an RDD, as in MLlib's own trees: they carry state through thousands of short jobs, which should not each be planned.
 
-Blocks are cached with their scores, which are recomputed from the checkpoint and the trees from time to time. The
-lineage never grows, and a lost executor costs one such recomputation of its blocks.
+Scores are updated once per boosting round and cached. A checkpoint every few rounds keeps the lineage short, so a lost
+executor costs the replay of those few trees on its tiles.
 """
 
+import itertools
 import math
+import operator
 import time
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from typing import NamedTuple, Self
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD, StorageLevel
 
-from staycast.functions.numbers import seeded_draw
 from staycast.models.boosting.binning import Binning, feature_quantiles
-from staycast.models.boosting.cuts import best_cuts
-from staycast.models.boosting.growth import Growth, Request
-from staycast.models.boosting.histograms import Block, Gradients, histogram
+from staycast.models.boosting.cuts import best_cuts, better_cuts
+from staycast.models.boosting.growth import Growth
 from staycast.models.boosting.settings import BoostingSettings
+from staycast.models.boosting.tiles import FitId, Sums, Tile, cut_into_tiles, divide_features
 from staycast.models.boosting.trees import Trees
-from staycast.models.matrices import to_matrix
-from staycast.models.training_set import TARGET, VECTOR, WEIGHT, TrainingSet
-from staycast.operators.array_sums import KEYED_ITEMS, Arrays, Batches, pack_items, sum_arrays, unpack_items
-from staycast.operators.reshape import union_all
+from staycast.models.training_set import TrainingSet
 from staycast.session import map_concurrently
-from staycast.sources.workspace import checkpoint, ship_package
+from staycast.sources.workspace import shared_folder, ship_package
 
-# Shuffling a shard's histograms costs about as much as counting this many rows.
-MIN_SHARD_ROWS = 50_000
+# With far fewer rows than this, a shard's histograms would be larger than the shard.
+SHARD_ROWS = 250_000
 MAX_SHARD_BYTES = 128_000_000
 # Counting fewer binned values than this is not worth a task.
-MIN_TASK_VALUES = 250_000
-MAX_LANES = 64
-PASSES_PER_SHIFT = 10
+MIN_TASK_VALUES = 100_000
+ROUNDS_PER_CHECKPOINT = 20
 
 
 @dataclass(frozen=True)
@@ -58,174 +51,93 @@ class Fit:
     seconds: float
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The rows are divided into ``shards``. Each is copied to ``lanes`` tasks, which divide a pass's searches."""
-
-    shards: int
-    lanes: int
-
-    @classmethod
-    def choose(cls, trainings: Sequence[TrainingSet], settings: Sequence[BoostingSettings], cores: int) -> Self:
-        """Divide by rows, and add lanes only where too few shards would leave cores idle."""
-        n_rows = sum(training.n_rows for training in trainings)
-        values = sum(training.n_rows * training.width for training in trainings)
-        score_bytes = 8 * n_rows * len(trainings[0].classes) * len(settings)
-        n_bytes = values * len({each.max_bins for each in settings}) + score_bytes
-        shards = max(min(cores, n_rows // len(trainings) // MIN_SHARD_ROWS), math.ceil(n_bytes / MAX_SHARD_BYTES))
-        tasks = max(shards, min(cores, shards * MAX_LANES, values * len(settings) // MIN_TASK_VALUES))
-        lanes = tasks // shards
-        return cls(tasks // lanes, lanes)
-
-
-class _FitId(NamedTuple):
-    training: int
-    candidate: int
-
-
-@dataclass(frozen=True)
-class _StoredBlock:
-    """Rows of one training set by falling ``draws``, with their bins by bin limit and their scores by fit."""
-
-    training: int
-    codes: Mapping[int, np.ndarray]
-    targets: np.ndarray
-    weights: np.ndarray
-    draws: np.ndarray
-    scores: Mapping[_FitId, np.ndarray] = field(default_factory=dict)
-
-    def seen_with(self, settings: BoostingSettings) -> Block:
-        n_fitted = np.count_nonzero(self.draws >= settings.held_back_share)
-        return Block(self.codes[settings.max_bins], self.targets, self.weights, n_fitted)
-
-
 def boost(
-    trainings: Sequence[TrainingSet], settings: Sequence[BoostingSettings], seed: int, layout: Layout | None = None
+    trainings: Sequence[TrainingSet], settings: Sequence[BoostingSettings], seed: int, shard_rows: int = SHARD_ROWS
 ) -> list[list[Fit]]:
-    """For each training set, its fit with each of the settings. The layout does not affect the trees."""
+    """For each training set, its fit with each of the settings. All rows and features are used in every pass."""
     spark = trainings[0].rows.sparkSession
     ship_package(spark)
-    layout = layout or Layout.choose(trainings, settings, spark.sparkContext.defaultParallelism)
-    growths, blocks = {}, []
-    for number, quantiles in enumerate(map_concurrently(spark, feature_quantiles, trainings)):
-        binnings = {limit: Binning.from_quantiles(quantiles, limit) for limit in {each.max_bins for each in settings}}
-        medians, classes = np.median(quantiles, axis=1), len(trainings[number].classes)
-        for candidate, each in enumerate(settings):
-            growths[_FitId(number, candidate)] = Growth(each, binnings[each.max_bins], medians, classes, seed)
-        blocks.append(_pack(trainings[number], number, binnings, layout, seed))
-    by_task = union_all(blocks).repartitionById(layout.shards * layout.lanes, F.col("key").cast("int"))
-    seconds = _grow(checkpoint(by_task), growths, layout)
-    fits = [Fit(each.binning, each.finished, each.losses, seconds[fit]) for fit, each in growths.items()]
-    return [fits[start : start + len(settings)] for start in range(0, len(fits), len(settings))]
-
-
-def _pack(training: TrainingSet, number: int, binnings: Mapping[int, Binning], layout: Layout, seed: int) -> DataFrame:
-    """The blocks of one training set, keyed by the task that will hold them."""
-
-    def blocks(batches: Batches) -> Iterator[tuple[int, _StoredBlock]]:
-        for unordered in batches:
-            batch = unordered.sort_by([("draw", "descending")])
-            vectors = to_matrix(batch[VECTOR])
-            codes = {limit: binning.encode(vectors) for limit, binning in binnings.items()}
-            block = _StoredBlock(number, codes, *(batch[name].to_numpy() for name in (TARGET, WEIGHT, "draw")))
-            yield from ((lane * layout.shards + batch["shard"][0].as_py(), block) for lane in range(layout.lanes))
-
-    columns = {
-        "shard": F.pmod(seeded_draw("stay_id", seed, "shard"), layout.shards).cast("int"),
-        "draw": seeded_draw("stay_id", seed, "held back") / 2.0**64 + 0.5,
-    }
-    sharded = training.rows.withColumns(columns).repartitionById(layout.shards, "shard")
-    return sharded.mapInArrow(lambda batches: pack_items(blocks(batches)), KEYED_ITEMS)
-
-
-def _grow(blocks: DataFrame, growths: Mapping[_FitId, Growth], layout: Layout) -> Mapping[_FitId, float]:
-    """Run passes until every fit is done, and return each fit's share of the time."""
-    seconds: Counter = Counter()
-    while active := _unfinished(growths):
-        shift = _Shift.plan(active, layout)
-        models = {fit: (growth.settings.max_bins, growth.finished) for fit, growth in active.items()}
-        scored = blocks.mapInArrow(partial(shift.score_blocks, models), KEYED_ITEMS).persist()
-        try:
-            for _ in range(PASSES_PER_SHIFT):
-                started = time.perf_counter()
-                shift.run_pass(scored, active)
-                seconds.update(dict.fromkeys(active, (time.perf_counter() - started) / len(active)))
-                if not (active := _unfinished(active)):
-                    break
-        finally:
-            scored.unpersist()
-    return seconds
-
-
-def _unfinished(growths: Mapping[_FitId, Growth]) -> dict[_FitId, Growth]:
-    return {fit: growth for fit, growth in growths.items() if not growth.done}
+    shared_folder(spark)
+    limits = sorted({each.max_bins for each in settings})
+    shards = [count_shards(training, len(settings), shard_rows) for training in trainings]
+    cores_per_shard = spark.sparkContext.defaultParallelism // (sum(shards) * len(limits))
 
-
-@dataclass(frozen=True)
-class _Shift:
-    """Some passes during which each lane keeps the same searches, and caches only the blocks and scores for them.
-
-    ``owners`` has the fit of every search, and ``applied`` the number of steps in each fit's cached scores.
-    """
-
-    layout: Layout
-    owners: Sequence[_FitId]
-    applied: Mapping[_FitId, int]
-
-    @classmethod
-    def plan(cls, growths: Mapping[_FitId, Growth], layout: Layout) -> Self:
-        lanes_per_fit = math.ceil(layout.lanes / len(growths))
-        owners = [fit for fit, growth in growths.items() for _ in range(growth.count_searches(lanes_per_fit))]
-        return cls(layout, owners, {fit: len(growth.finished) for fit, growth in growths.items()})
-
-    def score_blocks(self, models: Mapping[_FitId, tuple[int, Trees]], batches: Batches) -> Batches:
-        """Give each block the scores of its task's fits, from their bin limit and trees."""
-        for task, block in unpack_items(batches):
-            own = {fit: models[fit] for fit in self._searches_of(task) if fit.training == block.training}
-            if scores := {fit: trees.scores(block.codes[max_bins]) for fit, (max_bins, trees) in own.items()}:
-                yield from pack_items([(task, replace(block, scores=scores))])
-
-    def run_pass(self, scored: DataFrame, growths: Mapping[_FitId, Growth]) -> None:
-        """Advance all these fits by one Spark job."""
-        requests = {fit: growth.request(self.applied[fit], self.owners.count(fit)) for fit, growth in growths.items()}
-        searches = {
-            number: search
-            for fit, request in requests.items()
-            for number, search in enumerate(request.searches, start=self.owners.index(fit))
-        }
-
-        def count(batches: Batches) -> Iterator[tuple[int, Arrays]]:
-            for task, items in groupby(unpack_items(batches), itemgetter(0)):
-                blocks, numbers = [block for _, block in items], self._searches_of(task)
-                for fit in numbers.keys() & requests.keys():
-                    losses, gradients = _catch_up(blocks, fit, requests[fit])
-                    for number in numbers[fit]:
-                        yield number, (losses, histogram(gradients, searches[number].growing, searches[number].share))
-
-        def choose(number: int, sums: Arrays) -> Arrays:
-            losses, of_all_rows = sums
-            return losses, best_cuts(of_all_rows, searches[number].share, requests[self.owners[number]].settings)
-
-        answers = sum_arrays(scored, count, choose, len(searches), self.layout.shards)
-        for fit, numbers in groupby(searches, self.owners.__getitem__):
-            losses, cuts = zip(*(answers[number] for number in numbers))
-            growths[fit].advance(losses[0], cuts)
-
-    def _searches_of(self, task: int) -> dict[_FitId, list[int]]:
-        """The numbers of a task's searches, by fit."""
-        numbers = np.array_split(np.arange(len(self.owners)), self.layout.lanes)[task // self.layout.shards]
-        return {fit: list(run) for fit, run in groupby(numbers.tolist(), self.owners.__getitem__)}
-
-
-def _catch_up(blocks: Sequence[_StoredBlock], fit: _FitId, request: Request) -> tuple[np.ndarray, list[Gradients]]:
-    """Apply a fit's newest trees to its blocks. Returns the losses on the way, and the gradients at the end."""
-    losses, gradients = np.zeros((len(request.unjudged) + 1, 2, 2)), []
-    for stored in (each for each in blocks if each.training == fit.training):
-        block = stored.seen_with(request.settings)
-        scores = request.unapplied.scores(block.codes, stored.scores[fit])
-        losses[0] += block.loss(scores)
-        for step in range(len(request.unjudged)):
-            scores = request.unjudged[step : step + 1].scores(block.codes, scores)
-            losses[step + 1] += block.loss(scores)
-        gradients.append(block.gradients(scores))
-    return losses, gradients
+    growths, binnings, tiles = {}, {}, []
+    for number, quantiles in enumerate(map_concurrently(spark, feature_quantiles, trainings)):
+        training = trainings[number]
+        for limit in limits:
+            binning = Binning.from_quantiles(quantiles, limit)
+            fits = [FitId(number, candidate) for candidate, each in enumerate(settings) if each.max_bins == limit]
+            worthwhile = training.n_rows * training.width * len(fits) // shards[number] // MIN_TASK_VALUES
+            parts = divide_features(binning, np.median(quantiles, axis=1), max(min(cores_per_shard, worthwhile), 1))
+            tiles.append(cut_into_tiles(training, binning, shards[number], parts, fits, seed))
+            growths |= {fit: Growth(settings[fit.candidate], len(training.classes)) for fit in fits}
+            binnings |= dict.fromkeys(fits, binning)
+
+    _grow(spark.sparkContext.union(tiles), growths, settings, sharded=max(shards) > 1)
+    done = [Fit(binnings[fit], each.finished, each.losses, each.seconds) for fit, each in sorted(growths.items())]
+    return [done[start : start + len(settings)] for start in range(0, len(done), len(settings))]
+
+
+def count_shards(training: TrainingSet, n_fits: int, shard_rows: int = SHARD_ROWS) -> int:
+    """Enough shards to bound both the rows of each and the bytes of its bins and scores."""
+    n_bytes = training.n_rows * (training.width + 8 * len(training.classes) * n_fits)
+    return max(math.ceil(training.n_rows / shard_rows), math.ceil(n_bytes / MAX_SHARD_BYTES))
+
+
+def _grow(tiles: RDD[Tile], active: dict[FitId, Growth], settings: Sequence[BoostingSettings], sharded: bool) -> None:
+    """Run boosting rounds until every fit is done."""
+    cached = []
+    try:
+        for step in itertools.count():
+            cached.append(tiles.persist(StorageLevel.MEMORY_AND_DISK))
+            if step % ROUNDS_PER_CHECKPOINT == 0:
+                tiles.checkpoint()
+            for level in range(max(each.settings.depth for each in active.values())):
+                if due := {fit: each for fit, each in active.items() if level < each.settings.depth and not each.done}:
+                    _run_pass(tiles, due, settings, step, level, sharded)
+            if not (active := {fit: each for fit, each in active.items() if not each.done}):
+                return
+            while len(cached) > 1:
+                cached.pop(0).unpersist()
+            trees = {fit: each.at(step) for fit, each in active.items()}
+            tiles = _detached(tiles).map(operator.methodcaller("after", trees))
+    finally:
+        for each in cached:
+            each.unpersist()
+
+
+def _run_pass(
+    tiles: RDD[Tile],
+    growths: Mapping[FitId, Growth],
+    settings: Sequence[BoostingSettings],
+    step: int,
+    level: int,
+    sharded: bool,
+) -> None:
+    """Grow one level in all these fits. With a single shard each key occurs once, and there is nothing to add up."""
+
+    def choose(keyed: tuple[tuple[FitId, int], Sums]) -> tuple[FitId, np.ndarray, np.ndarray]:
+        (fit, _), sums = keyed
+        return fit, sums.loss, best_cuts(sums.histogram, sums.share, settings[fit.candidate])
+
+    started = time.perf_counter()
+    growing = {fit: growth.at(step) for fit, growth in growths.items()}
+    sums = tiles.flatMap(operator.methodcaller("count", growing, settings, level))
+    losses, cuts = {}, defaultdict(list)
+    for fit, loss, of_share in (sums.reduceByKey(operator.add) if sharded else sums).map(choose).collect():
+        losses[fit] = loss
+        cuts[fit].append(of_share)
+
+    seconds = (time.perf_counter() - started) / len(growths)
+    for fit, growth in growths.items():
+        growth.seconds += seconds
+        if level == 0:
+            growth.record(losses[fit])
+        if not growth.done:
+            growth.split(level, reduce(better_cuts, cuts[fit]))
+
+
+def _detached(tiles: RDD[Tile]) -> RDD[Tile]:
+    """The same RDD without Python's references to its ancestors, so that Spark can clean up their checkpoints."""
+    return RDD(tiles._jrdd, tiles.context, tiles._jrdd_deserializer)

@@ -17,7 +17,7 @@ from staycast.models.matrices import to_lists, to_matrix
 from staycast.models.training_set import VECTOR, TrainingSet
 from staycast.sources.workspace import ship_package
 
-_SHARES = "_probabilities"
+SHARES = "_probabilities"
 
 
 @dataclass(frozen=True)
@@ -43,18 +43,17 @@ class Classifier(ABC):
         """Write what was learned into ``folder``."""
 
     @abstractmethod
-    def probabilities(self, spark: SparkSession) -> Column:
-        """An encoded row's probabilities, as an array in the order of ``classes``."""
+    def with_probabilities(self, encoded: DataFrame) -> DataFrame:
+        """Encoded rows with the column ``SHARES``: an array of probabilities in the order of ``classes``."""
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Encoded rows with a probability for every class and the most probable one, ties going to the lower."""
-        known = {label: f"{_SHARES}[{position}]" for position, label in enumerate(self.classes)}
+        known = {label: f"{SHARES}[{position}]" for position, label in enumerate(self.classes)}
         scores = [
-            f"array({literals(self.classes)})[array_position({_SHARES}, array_max({_SHARES})) - 1] AS {PREDICTION}",
+            f"array({literals(self.classes)})[array_position({SHARES}, array_max({SHARES})) - 1] AS {PREDICTION}",
             *(f"{known.get(label, '0D')} AS {name}" for label, name in zip(CLASSES, PROBABILITIES)),
         ]
-        with_shares = encoded.withColumn(_SHARES, self.probabilities(encoded.sparkSession))
-        return with_shares.selectExpr("*", *scores).drop(_SHARES)
+        return self.with_probabilities(encoded).selectExpr("*", *scores).drop(SHARES)
 
 
 def apply_to_vectors(

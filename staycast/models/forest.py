@@ -1,63 +1,51 @@
-"""A random forest, grown by MLlib and kept as a table of nodes.
+"""A random forest that MLlib grows, saves and scores."""
 
-An MLlib model travels inside every scoring task as a graph of objects, and for deep trees unpacking it takes longer
-than the scoring. The table is several times smaller and reaches each worker once.
-"""
-
-import logging
-import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.cohort.splits import DEFAULT_SEED
-from staycast.models.classifier import Classifier, apply_to_vectors
-from staycast.models.training_set import TARGET, VECTOR, WEIGHT, TrainingSet, count_partitions
-from staycast.session import MAX_CONCURRENT_JOBS, map_concurrently
+from staycast.models.classifier import SHARES, Classifier
+from staycast.models.training_set import TARGET, VECTOR, WEIGHT, TrainingSet
+from staycast.operators.sampling import bounded_sample
+from staycast.session import map_concurrently
 from staycast.sources import files
-from staycast.sources.workspace import scratch_folder
-
-log = logging.getLogger(__name__)
 
+GROVES = 8
 # Every partition sends statistics for every open node, so small partitions cost more than they save.
-MIN_PARTITION_ROWS = 25_000
+PARTITION_ROWS = 25_000
+
+_INPUTS, _VOTES = "_inputs", "_votes"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest.
+    """The trees of a forest, which are the same for a training set of any size.
 
-    Fully grown trees get larger with the data, yet every scoring task holds the whole forest. So leaves hold more
-    than ``min_leaf_rows`` once that is needed to keep the forest within ``max_nodes``. All rows are still used.
+    Fully grown trees get larger with their rows, and every scoring task holds all of them. So the forest is fitted on
+    at most ``max_rows`` training rows, drawn by a seeded hash of the stay. Allow a task about 15 kB for each.
     """
 
     trees: int = 300
     min_leaf_rows: int = 5
     max_depth: int = 30
-    max_nodes: int = 8_000_000
-
-    def leaf_rows(self, n_rows: int) -> int:
-        """The fewest rows a leaf may hold when there are ``n_rows`` to train on."""
-        return max(self.min_leaf_rows, math.ceil(2 * self.trees * n_rows / self.max_nodes))
+    max_rows: int = 100_000
 
 
 @dataclass(frozen=True)
 class RandomForest(Classifier):
-    """Trees on bootstrap samples, each node choosing among the square root of the number of inputs.
-
-    ``nodes`` is ordered by ``tree`` and ``node``, with node 0 as the root. A row goes on to ``right`` if its
-    ``feature`` exceeds ``threshold``, else to ``left``. A leaf has a negative feature. ``share_0`` and the following
-    columns hold each class's share of the node's weight.
-    """
+    """Trees on bootstrap samples of ``n_rows`` rows, each node choosing among the square root of the inputs."""
 
     name: ClassVar[str] = "random_forest"
 
-    nodes: pa.Table
+    groves: tuple[RandomForestClassificationModel, ...]
+    n_rows: int
 
     @classmethod
     def fit(cls, training: TrainingSet, seed: int = DEFAULT_SEED, settings: ForestSettings = ForestSettings()) -> Self:
@@ -66,77 +54,60 @@ class RandomForest(Classifier):
         MLlib does the bookkeeping for a level's nodes in one thread while the cluster waits. The trees are
         independent, so another grove can use that time.
         """
-        spark, leaf_rows = training.rows.sparkSession, settings.leaf_rows(training.n_rows)
-        if leaf_rows > settings.min_leaf_rows:
-            log.warning("Leaves hold at least %d rows, to stay within %d nodes", leaf_rows, settings.max_nodes)
-        partitions = count_partitions(spark, training.n_rows, training.width, MIN_PARTITION_ROWS)
-        # With a layout that follows from the ids, the bootstrap draws the same rows again after a lost task.
-        rows = training.rows.repartition(partitions, "stay_id").sortWithinPartitions("stay_id")
-        rows = rows.withColumn(VECTOR, array_to_vector(VECTOR))
-
-        def grow(trees: np.ndarray) -> pa.Table:
+        sample = bounded_sample(training.rows, settings.max_rows, ["stay_id"], seed)
+        n_rows = sample.count()
+        # With a layout that follows from the ids alone, the bootstrap is the same on any cluster and after a lost task.
+        rows = sample.repartition(max(n_rows // PARTITION_ROWS, 1), "stay_id").sortWithinPartitions("stay_id")
+        rows = rows.withColumn(_INPUTS, array_to_vector(VECTOR))
+
+        def grow(trees: np.ndarray) -> RandomForestClassificationModel:
             estimator = RandomForestClassifier(
-                featuresCol=VECTOR,
+                featuresCol=_INPUTS,
                 labelCol=TARGET,
                 weightCol=WEIGHT,
+                rawPredictionCol=f"{_VOTES}_{trees[0]}",
                 numTrees=len(trees),
-                minInstancesPerNode=leaf_rows,
+                minInstancesPerNode=settings.min_leaf_rows,
                 maxDepth=settings.max_depth,
                 featureSubsetStrategy="sqrt",
                 cacheNodeIds=True,
                 seed=int(np.random.default_rng([abs(seed), trees[0]]).integers(2**31)),
             )
-            with scratch_folder(spark, "grove") as folder:
-                estimator.fit(rows).write().session(spark).save(folder)
-                saved = spark.read.parquet(files.child(folder, "data"))
-                return _node_table(saved, trees[0], len(training.classes)).toArrow()
+            return estimator.fit(rows).setPredictionCol("").setProbabilityCol("")
 
-        groves = np.array_split(np.arange(settings.trees), min(settings.trees, MAX_CONCURRENT_JOBS))
-        return cls(training.classes, _in_order(pa.concat_tables(map_concurrently(spark, grow, groves))))
+        groves = np.array_split(np.arange(settings.trees), min(settings.trees, GROVES))
+        return cls(training.classes, tuple(map_concurrently(rows.sparkSession, grow, groves)), n_rows)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, classes: tuple[int, ...]) -> Self:
-        path = files.require(spark, files.child(folder, f"{cls.name}.parquet"), "Fitted model")
-        return cls(classes, _in_order(spark.read.parquet(path).toArrow()))
+        def read(number: int) -> RandomForestClassificationModel:
+            return RandomForestClassificationModel.read().session(spark).load(cls._grove_path(folder, number))
+
+        listing = files.read_json(spark, files.child(folder, f"{cls.name}.json"))
+        return cls(classes, tuple(map_concurrently(spark, read, range(listing["groves"]))), listing["n_rows"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        spark.createDataFrame(self.nodes).write.parquet(files.child(folder, f"{self.name}.parquet"), mode="overwrite")
-
-    def probabilities(self, spark: SparkSession) -> Column:
-        return apply_to_vectors(spark, self._predict)
-
-    def _predict(self, vectors: np.ndarray) -> np.ndarray:
-        node, feature, threshold, left, right = (
-            self.nodes[name].to_numpy() for name in ("node", "feature", "threshold", "left", "right")
-        )
-        shares = [self.nodes[f"share_{position}"].to_numpy() for position in range(len(self.classes))]
-        n_rows, by_feature = len(vectors), vectors.T.ravel()
-        roots, totals = np.flatnonzero(node == 0), np.zeros((len(shares), n_rows))
-        for root in roots:
-            rows, at = np.arange(n_rows), np.full(n_rows, root)
-            reached = at.copy()
-            while (inner := feature[at] >= 0).any():
-                rows, at = rows[inner], at[inner]
-                at = root + np.where(by_feature[feature[at] * n_rows + rows] > threshold[at], right[at], left[at])
-                reached[rows] = at
-            totals += [share[reached] for share in shares]
-        return totals.T / len(roots)
-
-
-def _node_table(saved: DataFrame, first_tree: int, n_classes: int) -> DataFrame:
-    """The nodes of a forest from the table in which MLlib saves it."""
-    weights = [f"nodeData.impurityStats[{position}]" for position in range(n_classes)]
-    shares = (f"coalesce(try_divide({weight}, {' + '.join(weights)}), 1D / {n_classes})" for weight in weights)
-    return saved.selectExpr(
-        f"treeID + {first_tree} AS tree",
-        "nodeData.id AS node",
-        "nodeData.split.featureIndex AS feature",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        *(f"{share} AS share_{position}" for position, share in enumerate(shares)),
-    )
-
-
-def _in_order(nodes: pa.Table) -> pa.Table:
-    return nodes.sort_by([("tree", "ascending"), ("node", "ascending")]).combine_chunks()
+        def write(number: int) -> None:
+            self.groves[number].write().session(spark).overwrite().save(self._grove_path(folder, number))
+
+        map_concurrently(spark, write, range(len(self.groves)))
+        listing = {"groves": len(self.groves), "n_rows": self.n_rows}
+        files.write_json(spark, files.child(folder, f"{self.name}.json"), listing)
+
+    def with_probabilities(self, encoded: DataFrame) -> DataFrame:
+        voted = encoded.withColumn(_INPUTS, array_to_vector(VECTOR))
+        for grove in self.groves:
+            voted = grove.transform(voted)
+        names = [grove.getRawPredictionCol() for grove in self.groves]
+        votes = reduce(_add_votes, map(vector_to_array, names), F.array_repeat(F.lit(0.0), len(self.classes)))
+        n_trees = sum(grove.getNumTrees for grove in self.groves)
+        return voted.withColumn(SHARES, F.transform(votes, lambda total: total / n_trees)).drop(_INPUTS, *names)
+
+    @classmethod
+    def _grove_path(cls, folder: str, number: int) -> str:
+        return files.child(folder, cls.name, f"grove-{number}")
+
+
+def _add_votes(totals: Column, votes: Column) -> Column:
+    """MLlib leaves out the last classes if none of its rows had them."""
+    return F.zip_with(totals, votes, lambda total, more: total + F.coalesce(more, F.lit(0.0)))

@@ -2,49 +2,57 @@
 
 The count, mean and extremes of one measurement are nearly collinear, and on such features MLlib's solver needs many
 hundreds of passes over the data. Newton's method needs about ten: in each, Spark adds up the gradient and the Hessian
-of all rows. MLlib takes over where the feature vector is too long for a Hessian.
+of all rows.
 """
 
 import logging
 import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.cohort.splits import DEFAULT_SEED
 from staycast.columns import LABEL
 from staycast.errors import OptionError
-from staycast.models.classifier import Classifier, apply_to_vectors
-from staycast.models.matrices import log_softmax, to_matrix
+from staycast.functions.sql import array_of, literal
+from staycast.models.classifier import SHARES, Classifier
+from staycast.models.matrices import Batches, log_softmax, to_matrix
 from staycast.models.training_set import TARGET, VECTOR, WEIGHT, TrainingSet
-from staycast.operators.array_sums import Arrays, Batches, add_arrays, sum_arrays
 from staycast.sources import files
-from staycast.sources.workspace import small_table
+from staycast.sources.workspace import ship_package, small_table
 
 log = logging.getLogger(__name__)
 
 # The fit has converged when a full Newton step would lower the summed loss by less than this.
 LOSS_TOLERANCE = 1e-6
+# The sums of at most about this many partitions meet in one place.
+MAX_FAN_IN = 16
+
+SOLVERS = ("newton", "lbfgs")
 
 
 @dataclass(frozen=True)
 class LogisticSettings:
     """The fit minimises the weighted sum of log losses plus ``penalty`` times half the squared coefficients.
 
-    ``max_newton_width`` is the longest feature vector for Newton's method; its Hessian then takes 32 MB.
+    Both ``SOLVERS`` seek the same optimum. Newton's Hessian grows with the square of the inputs, to 32 MB at 1,000;
+    for many thousands choose ``lbfgs``, which is MLlib's.
     """
 
     penalty: float = 1.0
     max_iterations: int = 1000
-    max_newton_width: int = 1000
+    solver: str = "newton"
 
     def __post_init__(self) -> None:
         if self.penalty <= 0:
             raise OptionError(f"Without a positive penalty there is no unique optimum, but it is {self.penalty}")
+        if self.solver not in SOLVERS:
+            raise OptionError(f"The solver must be one of {', '.join(SOLVERS)}, not {self.solver}")
 
 
 @dataclass(frozen=True)
@@ -62,7 +70,7 @@ class Logistic(Classifier):
         """Fit to convergence. Nothing is random."""
         if len(training.classes) == 1:
             return cls(training.classes, np.zeros((1, training.width + 1)))
-        solve = _solve_by_newton if training.width <= settings.max_newton_width else _solve_by_mllib
+        solve = _solve_by_newton if settings.solver == "newton" else _solve_by_mllib
         return cls(training.classes, solve(training, settings))
 
     @classmethod
@@ -72,8 +80,17 @@ class Logistic(Classifier):
     def save(self, spark: SparkSession, folder: str) -> None:
         files.write_json(spark, files.child(folder, f"{self.name}.json"), self.weights.tolist(), indent=None)
 
-    def probabilities(self, spark: SparkSession) -> Column:
-        return apply_to_vectors(spark, self._predict)
+    def with_probabilities(self, encoded: DataFrame) -> DataFrame:
+        def score(weights: list[float]) -> str:
+            terms = f"zip_with({VECTOR}, {array_of(map(literal, weights[:-1]), 'DOUBLE')}, (_x, _w) -> _x * _w)"
+            return f"aggregate({terms}, {literal(weights[-1])}, (_sum, _term) -> _sum + _term)"
+
+        softmax = (
+            array_of(map(score, self.weights.tolist()), "DOUBLE"),
+            f"transform({SHARES}, _score -> exp(_score - array_max({SHARES})))",
+            f"transform({SHARES}, _odds -> _odds / aggregate({SHARES}, 0D, (_sum, _term) -> _sum + _term))",
+        )
+        return reduce(lambda rows, stage: rows.withColumn(SHARES, F.expr(stage)), softmax, encoded)
 
     def coefficients(self, spark: SparkSession, terms: list[str]) -> DataFrame:
         """How far each term of the feature vector moves each class's score."""
@@ -84,14 +101,10 @@ class Logistic(Classifier):
         ]
         return small_table(spark, rows, f"{LABEL} BIGINT, term STRING, coefficient DOUBLE")
 
-    def _predict(self, vectors: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, these sums round alike wherever a row stands in its batch.
-        scores = [(vectors * weights[:-1]).sum(axis=1) + weights[-1] for weights in self.weights]
-        return np.exp(log_softmax(np.array(scores))).T
-
 
 def _solve_by_newton(training: TrainingSet, settings: LogisticSettings) -> np.ndarray:
     """Take full Newton steps, going back halfway whenever one overshoots."""
+    ship_package(training.rows.sparkSession)
     accepted = weights = np.zeros((len(training.classes), training.width + 1))
     lowest = math.inf
     for passes in range(1, settings.max_iterations + 1):
@@ -116,22 +129,23 @@ def _newton_pass(training: TrainingSet, weights: np.ndarray, penalty: float) ->
     contrasts = np.linalg.eigh(np.eye(len(weights)) - 1 / len(weights)).eigenvectors[:, 1:].T
     ridge = np.append(np.full(training.width, penalty), 0.0)
 
-    def summarise(batches: Batches) -> list[tuple[int, Arrays]]:
-        totals = add_arrays(_derivatives(batch, weights, contrasts) for batch in batches)
-        return [(0, totals)] if totals else []
+    def summarise(batches: Batches) -> Batches:
+        totals = sum(_derivatives(batch, weights, contrasts) for batch in batches)
+        if isinstance(totals, np.ndarray):
+            yield pa.record_batch({"sums": [totals.tobytes()]})
 
-    def solve(_: int, totals: Arrays) -> tuple[float, np.ndarray, float]:
-        loss, gradient, hessian = totals
-        gradient = (gradient + contrasts @ weights * ridge).ravel()
-        step = np.linalg.solve(hessian + np.diag(np.tile(ridge, len(contrasts))), -gradient)
-        by_class = contrasts.T @ step.reshape(len(contrasts), len(ridge))
-        return loss + (ridge * weights**2).sum() / 2, by_class, -gradient @ step / 2
+    by_partition = training.rows.mapInArrow(summarise, "sums BINARY").rdd.map(lambda row: np.frombuffer(row.sums))
+    totals = by_partition.treeReduce(np.add, depth=max(math.ceil(math.log(training.partitions, MAX_FAN_IN)), 1))
+    [loss], gradient, hessian = np.split(totals, [1, 1 + len(contrasts) * len(ridge)])
 
-    return sum_arrays(training.rows, summarise, solve, n_keys=1, partitions_per_key=training.partitions)[0]
+    gradient = gradient + (contrasts @ weights * ridge).ravel()
+    step = np.linalg.solve(hessian.reshape(len(gradient), -1) + np.diag(np.tile(ridge, len(contrasts))), -gradient)
+    by_class = contrasts.T @ step.reshape(len(contrasts), len(ridge))
+    return loss + (ridge * weights**2).sum() / 2, by_class, -gradient @ step / 2
 
 
-def _derivatives(batch: pa.RecordBatch, weights: np.ndarray, contrasts: np.ndarray) -> Arrays:
-    """The weighted log loss of a batch, with its gradient and its Hessian along the contrasts."""
+def _derivatives(batch: pa.RecordBatch, weights: np.ndarray, contrasts: np.ndarray) -> np.ndarray:
+    """The weighted log loss of a batch, then its gradient and its Hessian along the contrasts, in one flat array."""
     terms = np.column_stack([to_matrix(batch[VECTOR]), np.ones(len(batch))])
     row_weights = batch[WEIGHT].to_numpy()
     is_target = batch[TARGET].to_numpy() == np.arange(len(weights))[:, None]
@@ -143,12 +157,12 @@ def _derivatives(batch: pa.RecordBatch, weights: np.ndarray, contrasts: np.ndarr
     for one, other in zip(*np.triu_indices(len(contrasts))):
         curvature = row_weights * ((contrasts[one] * contrasts[other]) @ p - means[one] * means[other])
         hessian[one, :, other] = hessian[other, :, one] = (terms.T * curvature) @ terms
-    return -(row_weights * is_target * log_p).sum(), gradient, hessian.reshape(gradient.size, gradient.size)
+    return np.concatenate([[-(row_weights * is_target * log_p).sum()], gradient.ravel(), hessian.ravel()])
 
 
 def _solve_by_mllib(training: TrainingSet, settings: LogisticSettings) -> np.ndarray:
     """MLlib minimises the mean loss, so the penalty and the tolerance are divided by the total weight."""
-    # Imported here because every worker that fits or scores loads this module, and MLlib takes a second to load.
+    # Imported here because every worker that fits loads this module, and MLlib takes a second to load.
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
 

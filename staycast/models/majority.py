@@ -4,12 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.cohort.splits import DEFAULT_SEED
 from staycast.errors import DataQualityError
-from staycast.models.classifier import Classifier
+from staycast.models.classifier import SHARES, Classifier
 from staycast.models.training_set import TrainingSet
 
 
@@ -37,5 +37,5 @@ class MajorityClass(Classifier):
     def save(self, spark: SparkSession, folder: str) -> None:
         """Its one class is all there is to it."""
 
-    def probabilities(self, spark: SparkSession) -> Column:
-        return F.array(F.lit(1.0))
+    def with_probabilities(self, encoded: DataFrame) -> DataFrame:
+        return encoded.withColumn(SHARES, F.array(F.lit(1.0)))

@@ -13,15 +13,11 @@ from staycast.columns import MISSING_LEVEL, require_columns
 from staycast.errors import DataQualityError
 from staycast.functions.sql import array_of, literal, quoted
 from staycast.operators.order_statistics import exact_medians
-from staycast.operators.ranking import top_rows
 from staycast.operators.reshape import stack_values
 from staycast.session import run_concurrently
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
 
-# A text feature with more levels than this is an id or free text, and is refused.
-MAX_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class FeatureKinds:
@@ -113,20 +109,28 @@ def fit_scalings(training: DataFrame, names: Sequence[str]) -> dict[str, Scaling
     return scalings
 
 
-def fit_levels(training: DataFrame, names: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """All training levels of each categorical feature, in code-point order."""
+def fit_levels(training: DataFrame, names: Sequence[str], max_levels: int | None = None) -> dict[str, list[str]]:
+    """All training levels of each categorical feature, in code-point order.
+
+    Each level becomes a position of the feature vector. To refuse ids and free text instead, give ``max_levels``.
+    """
     distinct = stack_values(training, map(level_sql, names), "STRING").distinct()
+    if max_levels and (crowded := distinct.groupBy("series").count().where(F.col("count") > max_levels).first()):
+        raise DataQualityError(f"Feature {names[crowded.series]} has over {max_levels} levels, too many to encode")
     levels: dict[str, list[str]] = {name: [] for name in names}
-    for series, level, rank in sorted(top_rows(distinct, ["series"], ["value"], max_levels + 1, "rank").collect()):
-        if rank > max_levels:
-            raise DataQualityError(f"Feature {names[series]} has over {max_levels} levels, too many to encode")
+    for series, level in sorted(distinct.collect()):
         levels[names[series]].append(level)
     return levels
 
 
 def one_hot_sql(name: str, levels: Sequence[str]) -> str:
-    """An array with 1 at the row's level and 0 elsewhere; all zeros for a level outside ``levels``."""
-    return f"transform({array_of(map(literal, levels), 'STRING')}, _known -> IF(_known = {level_sql(name)}, 1D, 0D))"
+    """An array with 1 at the row's level and 0 elsewhere; all zeros for a level outside ``levels``.
+
+    The level is looked up once, and its position says which part to take of a constant with a single 1 in the middle.
+    """
+    position = f"array_position({array_of(map(literal, levels), 'STRING')}, {level_sql(name)})"
+    zeros = f"array_repeat(0D, {len(levels)})"
+    return f"slice(concat({zeros}, array(1D), {zeros}), int({len(levels) + 2} - {position}), {len(levels)})"
 
 
 @dataclass(frozen=True)
@@ -138,13 +142,13 @@ class Preprocessor:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, training: DataFrame, features: Sequence[str]) -> Self:
+    def fit(cls, training: DataFrame, features: Sequence[str], max_levels: int | None = None) -> Self:
         """Learn fills, scales and levels. A numeric feature without any training value is left out of the vector."""
         kinds = FeatureKinds.of(training.schema, features)
         scalings, levels = run_concurrently(
             training.sparkSession,
             lambda: fit_scalings(training, kinds.numeric),
-            lambda: fit_levels(training, kinds.categorical),
+            lambda: fit_levels(training, kinds.categorical, max_levels),
         )
         return cls(kinds, scalings, levels)
 

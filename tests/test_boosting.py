@@ -8,10 +8,10 @@ import pytest
 from staycast.columns import LABEL
 from staycast.models import tuning
 from staycast.models.boosting import training as boosting
-from staycast.models.boosting.binning import Binning
+from staycast.models.boosting.binning import Binning, feature_quantiles
 from staycast.models.boosting.model import BoostedTrees
 from staycast.models.boosting.settings import BoostingSettings
-from staycast.models.boosting.training import Layout, boost
+from staycast.models.boosting.training import boost
 from staycast.models.boosting.trees import NO_SPLIT
 from staycast.models.bundle import ModelBundle
 from staycast.models.training_set import TARGET, VECTOR, WEIGHT, TrainingSet
@@ -34,10 +34,10 @@ def matrices(training) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(rows[VECTOR]), rows[TARGET].to_numpy(), rows[WEIGHT].to_numpy()
 
 
-def test_trees_from_fresh_gradients_equal_those_of_plain_boosting(training, matrices):
+def test_the_trees_equal_those_of_plain_boosting(training, matrices):
     vectors, targets, weights = matrices
-    one_by_one = replace(QUICK, held_back_share=0, rounds_per_pass=1, l2=3.0)
-    candidates = [replace(one_by_one, max_leaves=2, max_rounds=5), replace(one_by_one, max_leaves=8, max_rounds=1)]
+    on_all_rows = replace(QUICK, held_back_share=0, l2=3.0, max_rounds=12)
+    candidates = [replace(on_all_rows, max_leaves=leaves) for leaves in (2, 8, 16)]
     for settings, fit in zip(candidates, *boost([training], candidates, seed=0)):
         codes = fit.binning.encode(vectors)
         expected = boost_plainly(codes, targets, weights, settings)
@@ -46,14 +46,9 @@ def test_trees_from_fresh_gradients_equal_those_of_plain_boosting(training, matr
         assert fit.losses[-1] == (pytest.approx(loss, abs=1e-5), None)
 
 
-def test_growing_in_waves_costs_no_accuracy_on_new_rows(training):
-    candidates = [replace(QUICK, max_rounds=32, rounds_per_pass=size) for size in (1, 4)]
-    assert [settings.wave_size(training.width) for settings in candidates] == [1, 4]
-    models = [BoostedTrees(training.classes, *pair) for pair in zip(candidates, *boost([training], candidates, seed=0))]
-    new_rows = planted_signal(2000, n_noise=28, seed=1)
-    bundles = [ModelBundle(training.preprocessor, model) for model in models]
-    single, waves = (macro_auc(bundle.score(new_rows, [LABEL]).toPandas()) for bundle in bundles)
-    assert waves > single - 0.01 > 0.8
+def test_the_signal_is_found_among_many_useless_features(training):
+    bundle = ModelBundle(training.preprocessor, BoostedTrees.fit(training, settings=replace(QUICK, max_rounds=32)))
+    assert macro_auc(bundle.score(planted_signal(2000, n_noise=28, seed=1), [LABEL]).toPandas()) > 0.81
 
 
 def test_trees_keep_within_their_limits(training, matrices):
@@ -77,25 +72,33 @@ def test_fitting_stops_once_the_held_back_loss_no_longer_falls(spark, training):
     assert curve.train_loss.is_monotonic_decreasing
 
 
-def test_neither_the_layout_nor_a_lost_cache_changes_the_trees(spark, training, monkeypatch):
-    def lose_cache_first(*arguments):
-        spark.catalog.clearCache()
-        return sum_arrays(*arguments)
+def test_neither_partitions_nor_shards_nor_a_lost_cache_change_the_trees(training, monkeypatch):
+    def lose_cache_first(tiles, *arguments):
+        return run_pass(tiles.unpersist(blocking=True).cache(), *arguments)
 
-    [[whole]] = boost([training], [QUICK], 0, Layout(shards=1, lanes=1))
-    sum_arrays = boosting.sum_arrays
-    monkeypatch.setattr(boosting, "sum_arrays", lose_cache_first)
-    monkeypatch.setattr(boosting, "PASSES_PER_SHIFT", 2)
-    [[divided]] = boost([training], [QUICK], 0, Layout(shards=3, lanes=2))
+    settings = replace(QUICK, max_rounds=5)
+    [[whole]] = boost([training], [settings], 0)
+    run_pass = boosting._run_pass
+    monkeypatch.setattr(boosting, "_run_pass", lose_cache_first)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "MIN_TASK_VALUES", 1)
+    [[divided]] = boost([replace(training, rows=training.rows.repartition(5))], [settings], 0, shard_rows=300)
     assert divided.trees.to_dict() == whole.trees.to_dict()
 
 
-@pytest.mark.parametrize("n_rows", [10**5, 10**7, 10**10])
-def test_shards_stay_small_and_fill_the_cluster_however_many_rows_there_are(training, n_rows):
-    layout = Layout.choose([replace(training, class_counts={0: n_rows})], [QUICK], cores=8)
-    assert n_rows * training.width / layout.shards <= boosting.MAX_SHARD_BYTES
-    assert layout.shards > 1
-    assert layout.shards * layout.lanes >= 8
+def test_quantiles_are_close_and_do_not_depend_on_the_partitions(spark):
+    many = TrainingSet.prepare(planted_signal(30_000), ["severity", "swing", "noise_0"])
+    quantiles = feature_quantiles(many)
+    assert (feature_quantiles(replace(many, rows=many.rows.repartition(7))) == quantiles).all()
+    swings = np.sort(np.stack(many.rows.toPandas()[VECTOR])[:, 1])
+    np.testing.assert_allclose(swings.searchsorted(quantiles[1]) / 30_000, np.linspace(0, 1, 1025), atol=0.003)
+
+
+@pytest.mark.parametrize("n_rows", [10**6, 10**10])
+def test_shards_stay_small_however_many_rows_there_are(training, n_rows):
+    shards = boosting.count_shards(replace(training, class_counts={0: n_rows}), n_fits=100)
+    assert n_rows / shards <= boosting.SHARD_ROWS
+    assert n_rows * (training.width + 800) / shards <= boosting.MAX_SHARD_BYTES
 
 
 def test_few_values_get_a_bin_each():

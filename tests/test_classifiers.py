@@ -1,14 +1,15 @@
 """The four classifiers, and saving them in bundles."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 
 from staycast.columns import LABEL, PREDICTION, PROBABILITIES
 from staycast.errors import DataQualityError, LeakageError, MissingInputError, SchemaError
+from staycast.models import logistic
 from staycast.models.boosting.model import BoostedTrees
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.bundle import MANIFEST_ENTRIES, MANIFEST_FILE, ModelBundle
@@ -119,25 +120,40 @@ def test_the_logistic_fit_converges_on_classes_that_can_be_told_apart_exactly(sp
 
 
 def test_both_logistic_solvers_agree(training):
-    by_mllib = Logistic.fit(training, settings=LogisticSettings(max_newton_width=0))
+    by_mllib = Logistic.fit(training, settings=LogisticSettings(solver="lbfgs"))
     np.testing.assert_allclose(by_mllib.weights, Logistic.fit(training).weights, atol=5e-3)
 
 
-def test_the_node_table_scores_like_the_mllib_forest_it_came_from(training, monkeypatch):
-    def fit_and_keep(estimator, rows):
-        groves.append(grove := fit(estimator, rows))
-        return grove
+def test_the_number_of_inputs_does_not_pick_the_solver(spark, monkeypatch):
+    wide = TrainingSet.prepare(planted_signal(1200).selectExpr("*", "string(stay_id % 1000) AS bed"), ["swing", "bed"])
+    monkeypatch.delattr(logistic, "_solve_by_mllib")
+    assert wide.width == 1001
+    np.testing.assert_allclose(logistic_gradient(wide, Logistic.fit(wide)), 0, atol=1e-3)
 
-    groves, fit = [], RandomForestClassifier.fit
-    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_keep)
-    forest = RandomForest.fit(training, settings=ForestSettings(trees=10))
-    rows = training.rows.withColumn(VECTOR, array_to_vector(VECTOR))
-    votes = [np.squeeze(grove.transform(rows).select(vector_to_array("rawPrediction")).collect()) for grove in groves]
-    assert len({each.tobytes() for each in votes}) == len(groves) > 1
-    np.testing.assert_allclose(forest.score(training.rows).select(*PROBABILITIES).collect(), sum(votes) / 10)
+
+def test_the_logistic_model_scores_without_python(training, capsys):
+    model = Logistic.fit(training)
+    model.score(training.rows).explain()
+    assert "Python" not in capsys.readouterr().out
+    rows = model.score(training.rows).toPandas()
+    expected = softmax(np.stack(rows[VECTOR]) @ model.weights[:, :-1].T + model.weights[:, -1])
+    np.testing.assert_allclose(rows[list(PROBABILITIES)], expected)
 
 
-def test_leaves_grow_only_once_the_forest_would_outgrow_its_limit():
-    settings = ForestSettings()
-    assert settings.leaf_rows(66_000) == 5
-    assert 2 * settings.trees * 10**9 / settings.leaf_rows(10**9) <= settings.max_nodes
+def test_the_forest_averages_all_trees_of_its_groves(training):
+    forest = RandomForest.fit(training, settings=ForestSettings(trees=10))
+    rows = forest.score(training.rows.limit(20)).toPandas()
+    votes = np.array([[grove.predictRaw(Vectors.dense(row)) for row in rows[VECTOR]] for grove in forest.groves])
+    assert len({each.tobytes() for each in votes}) == len(forest.groves) > 1
+    np.testing.assert_allclose(rows[list(PROBABILITIES)], votes.sum(axis=0) / 10)
+
+
+def test_many_rows_bound_the_forests_sample_but_change_neither_its_settings_nor_the_rows_scored(training):
+    settings = ForestSettings(trees=2, max_rows=200)
+    reordered = replace(training, rows=training.rows.repartition(3), class_counts=dict.fromkeys(range(3), 10**9))
+    one, other = (RandomForest.fit(each, settings=settings) for each in (training, reordered))
+    assert 190 <= one.n_rows == other.n_rows <= 200
+    assert {(grove.getMinInstancesPerNode(), grove.getMaxDepth()) for grove in one.groves + other.groves} == {(5, 30)}
+    scores = [rows_of(forest.score(training.rows).select("stay_id", *PROBABILITIES)) for forest in (one, other)]
+    assert scores[0] == scores[1]
+    assert len(scores[0]) == 600

@@ -47,7 +47,13 @@ def test_new_rows_are_encoded_with_what_training_taught(fitted):
     assert vector == pytest.approx([0, 2, 2, 0, 0, 0])
 
 
-def test_an_id_is_not_encoded_as_a_category(spark):
+def test_any_number_of_levels_is_encoded(spark):
+    codes = spark.range(10_001).selectExpr("format_string('%05d', id) AS code")
+    vector = codes.where("code = '09999'").select(Preprocessor.fit(codes, ["code"]).vector()).first()[0]
+    assert (len(vector), sum(vector), vector.index(1)) == (10_001, 1, 9999)
+
+
+def test_an_id_is_refused_as_a_category_on_request(spark):
     with pytest.raises(DataQualityError, match="over 10 levels"):
         fit_levels(spark.range(11).selectExpr("string(id) AS code"), ["code"], max_levels=10)
 

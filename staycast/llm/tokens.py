@@ -26,8 +26,11 @@ from staycast.sources.workspace import ship_package
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MAX_REMEMBERED_BYTES, _SLOT_BITS = 48 << 20, 22
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 512
+# The letters of Latin-1, none of which combines with its neighbour, and a word of them in UTF-8.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = rb"^ ?([A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+\z"
 # Marks that are cut off a letter before them. The apostrophe and the brackets of special tokens are not.
 _MARKS = b".,;:!?#$%&*"
 # Every kind of cut that is made. A tokenizer for which they change the ids is given whole texts.
@@ -76,9 +79,10 @@ class _Encoder:
         # A slot names the word that was last remembered under its hash; at first the empty one, which nobody asks for.
         self._words = pa.array([b""])
         self._ids, self._slots = self._ids_of(self._words), np.zeros(1 << _SLOT_BITS, np.int32)
+        self._spelling = {ord(each): self._prepared(f"{each}a").removesuffix("a") for each in f" {_PLAIN_LETTERS}"}
         added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = Texts.of(pa.array([_PROBE + added]))
-        self._by_word = self._ids_of(_cut(probe)[0].to_arrow()).values == self._ids_of(probe.to_arrow()).values
+        probe = Texts.of(pa.array([f"{_PROBE}{added} camelCase {_PLAIN_LETTERS}"]))
+        self._by_word = self._word_ids(_cut(probe)[0].to_arrow()).values == self._ids_of(probe.to_arrow()).values
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between them."""
@@ -101,9 +105,25 @@ class _Encoder:
         places[unknown] = self._slots[slots[unknown]] = len(self._words) + np.arange(len(unknown))
         new = words.take(unknown)
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._ids_of(new)])
+        self._ids = pa.concat_arrays([self._ids, self._word_ids(new)])
         return self._ids.take(places)
 
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """``_ids_of``, three times as fast for a word of plain letters: it goes straight to the tokenizer's model."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        plain = words.filter(is_plain).to_numpy(zero_copy_only=False)
+        ids = [[token.id for token in tokenize(word.decode().translate(spelling))] for word in plain]
+        others = self._ids_of(words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([pa.array(ids, others.type), others]).take(places)
+
+    def _prepared(self, text: str) -> str:
+        """A text as the tokenizer would hand it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
     def _ids_of(self, strings: pa.Array) -> pa.ListArray:
         """Encode each string on its own. Passing them as the parts of one input saves the overhead per result."""
         ids, lengths = [np.empty(0, self._id_type)], [np.empty(0, np.int64)]

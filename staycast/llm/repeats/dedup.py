@@ -22,11 +22,12 @@ from staycast.functions.sql import quoted
 from staycast.llm.repeats.anchors import MIN_ANCHOR_BYTES, split_by_anchor
 from staycast.llm.repeats.shards import FIRST_RUNS, first_occurrences
 from staycast.llm.repeats.spans import excerpts, merged
-from staycast.llm.texts import utf8
+from staycast.llm.texts import LAST_ID, utf8
+from staycast.operators.sizing import shuffle_partitions
 from staycast.sources.workspace import Store, materialise, releasing_shuffles, scratch_tables, ship_package
 
 _DOCUMENT = ["doc", "variant"]
-_MIN_SHARD_BYTES = 1 << 18
+_MIN_SHARD_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, sharding: Sharding = Sha
         raise OptionError(f"Repeats must be at least {MIN_ANCHOR_BYTES} bytes long, not {min_bytes}")
     spark = docs.sparkSession
     ship_package(spark)
-    doc, variant = F.coalesce(docs["doc_id"].cast("long"), F.lit(2**63 - 1)), F.hash(docs["text"])
+    doc, variant = F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST_ID)), F.hash(docs["text"])
     texts = docs.select(doc.alias("doc"), variant.alias("variant"), utf8("text").alias("content"))
 
     with releasing_shuffles(spark), scratch_tables(spark, "repeats") as store:
@@ -74,7 +75,8 @@ def _suspect_runs(texts: DataFrame, window: int, store: Store) -> DataFrame:
     anchors = store(split_by_anchor(texts.withColumn("start", F.lit(0)), window, anchor_bytes, with_content=False))
     shared = anchors.groupBy("key").agg(F.min("doc").alias("first_doc"), F.count("*").alias("n")).where("n > 1")
     run = F.struct("start", "stop", F.col("first_doc").alias("key"))
-    suspects = anchors.join(shared.hint("shuffle_hash"), "key")
+    # With both sides read from tables, Spark can split the partition of an anchor that a third of all documents have.
+    suspects = anchors.join(store(shared).hint("shuffle_hash"), "key")
     runs = suspects.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(run)).alias("runs"))
     return runs.withColumn("runs", merged(F.col("runs"), only_equal="key"))
 
@@ -93,14 +95,15 @@ def _folded(passages: DataFrame) -> DataFrame:
 
 
 def _balanced(passages: DataFrame, window: int, sharding: Sharding, store: Store) -> DataFrame:
-    """The same windows under keys that each hold a bounded amount of text."""
-    settled = []
+    """The same windows under keys that each hold a bounded amount of text, and no more than a partition's share."""
+    settled, limit = [], None
     for anchor_bytes in sorted({max(window * tenths // 10, MIN_ANCHOR_BYTES) for tenths in (6, 9, 10)}):
         loads = passages.groupBy("key").agg(F.sum("size").alias("load"))
-        crowded = loads.where(F.col("load") > sharding.key_bytes).select("key")
-        if crowded.isEmpty():
+        total, largest = loads.selectExpr("coalesce(sum(load), 0)", "coalesce(max(load), 0)").first()
+        limit = limit or min(max(total // shuffle_partitions(loads.sparkSession), _MIN_SHARD_BYTES), sharding.key_bytes)
+        if largest <= limit:
             break
-        crowded = store(crowded)
+        crowded = store(loads.where(F.col("load") > limit).select("key"))
         settled.append(passages.join(crowded, "key", "anti"))
         finer = split_by_anchor(passages.join(crowded, "key", "semi"), window, anchor_bytes, with_content=True)
         passages = store(_folded(finer))

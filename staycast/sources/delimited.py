@@ -20,20 +20,30 @@ DIALECT = {
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def read_fields(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_fields(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A plain or compressed CSV file, or a folder of such files, as text columns named by the header.
 
     The record separator is taken from the header line. Left to guess it, Spark would rewrite CRLF inside quoted
-    fields. With ``multiline`` each file is read by one task; turn it off for large plain files that hold one
-    record per line, and Spark splits them.
+    fields. A record with more or fewer fields than the header fails the job.
+
+    Large plain files are split among tasks unless a field holds a line end. ``multiline`` says that some do, which
+    saves looking for one.
     """
-    header = spark.read.text(path, lineSep="\n").first()
+    lines = spark.read.text(path, lineSep="\n")
+    header = lines.first()
     if header is None:
         raise SchemaError(f"{path} has no header line")
     separator = "\r\n" if header.value.endswith("\r") else "\n"
     names = next(csv.reader([header.value.removeprefix("\N{BYTE ORDER MARK}")]))
+    reader = spark.read.options(**DIALECT, lineSep=separator, enforceSchema=False, mode="FAILFAST", columnPruning=False)
     schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.options(**DIALECT, multiLine=multiline, lineSep=separator, enforceSchema=False).csv(path, schema)
+    return reader.csv(path, schema, multiLine=multiline or not _can_be_split(lines))
+
+
+def _can_be_split(lines: DataFrame) -> bool:
+    """Whether Spark would divide a file, and no line ends inside quotes. Quotes come in pairs on any other line."""
+    quotes = """(octet_length(value) - octet_length(replace(value, '"')))"""
+    return lines.rdd.getNumPartitions() > len(lines.inputFiles()) and lines.where(f"{quotes} % 2 = 1").isEmpty()
 
 
 def write_csv(rows: DataFrame, folder: files.Location, name: str, partition_by: Sequence[str] = ()) -> str:

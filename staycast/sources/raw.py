@@ -49,14 +49,13 @@ def conform(rows: DataFrame, schema: StructType, from_text: bool = False) -> Dat
 class RawTables:
     """The raw tables in ``folder``, each a file or a folder of files named after the table.
 
-    Tables outside ``only`` count as absent. For ``multiline`` see ``read_fields``. A large CSV file that cannot be
-    split is only divided into fields by its one task; converting them and all later work is spread over the cluster.
+    Tables outside ``only`` count as absent. A large CSV file that cannot be split is only divided into fields by its
+    one task; converting them and all later work is spread over the cluster.
     """
 
     spark: SparkSession
     folder: files.Location
     only: Collection[Table] = RAW_TABLES
-    multiline: bool = True
 
     def candidates(self, table: Table) -> dict[str, str]:
         """The paths at which ``table`` is looked for, by format."""
@@ -86,7 +85,7 @@ class RawTables:
         """The given ``columns`` of a table, or else all its declared columns that were delivered."""
         path = self.require(table)
         is_text = not is_parquet(path)
-        rows = spread(read_fields(self.spark, path, self.multiline)) if is_text else self.spark.read.parquet(path)
+        rows = spread(read_fields(self.spark, path, table.multiline)) if is_text else self.spark.read.parquet(path)
         required = columns or [name for name in table.schema.names if name not in table.optional]
         require_columns(rows.columns, required, path)
         schema = StructType([table.schema[name] for name in columns]) if columns else table.schema

@@ -30,11 +30,15 @@ def declare(**columns: DataType) -> StructType:
 
 @dataclass(frozen=True, kw_only=True)
 class Table:
-    """A raw table. A delivery may leave out the ``optional`` columns, which no feature depends on."""
+    """A raw table. A delivery may leave out the ``optional`` columns, which no feature depends on.
+
+    ``multiline`` marks a table whose text is known to hold line ends.
+    """
 
     name: str
     schema: StructType
     optional: tuple[str, ...] = ()
+    multiline: bool = False
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -214,6 +218,7 @@ RADIOLOGY_NOTES = EventTable(
         text=TEXT,
     ),
     optional=("storetime",),
+    multiline=True,
 )
 
 STAY_TABLES = (STAYS, PATIENTS, ADMISSIONS)

@@ -29,6 +29,8 @@ from staycast.sources.schemas import ADMISSIONS, PATIENTS, STAYS
 log = logging.getLogger(__name__)
 
 FEATURES_FILE = "_features.json"
+# It lies beside the table, which is emptied when a write begins.
+WRITING_MARKER = "_writing_frame"
 
 
 @dataclass(frozen=True)
@@ -66,15 +68,17 @@ class ModelingFrame:
     def write(self, folder: files.Location) -> Self:
         """Store the frame as the processed table of ``folder``, with its feature list, and return the stored copy.
 
-        It replaces a frame that was stored there before, but never an extract from another system.
+        It replaces an earlier frame or the remains of a stopped write, but never an extract from another system.
         """
         spark, table = self.rows.sparkSession, processed_path(folder)
         present = files.list_names(spark, table)
-        if FEATURES_FILE not in present and not all(name.startswith(("_", ".")) for name in present):
+        is_ours = FEATURES_FILE in present or files.exists(spark, files.child(folder, WRITING_MARKER))
+        if not is_ours and not all(name.startswith(("_", ".")) for name in present):
             raise OptionError(f"{table} holds a table that was not built from raw tables; choose another folder")
-        self.rows.write.parquet(table, mode="overwrite")
         description = {"features": self.features, "recipe": self.recipe and self.recipe.to_dict()}
-        files.write_json(spark, files.child(table, FEATURES_FILE), description)
+        with files.marked(spark, files.child(folder, WRITING_MARKER)):
+            self.rows.write.parquet(table, mode="overwrite")
+            files.write_json(spark, files.child(table, FEATURES_FILE), description)
         return replace(self, rows=spark.read.schema(self.rows.schema).parquet(table))
 
 
@@ -150,6 +154,8 @@ def load_frame(
             raise MissingInputError("There is no processed table, and no folder of raw tables to build one from")
         log.info("Building features from the raw tables in %s", raw_dir)
         return frame_from_raw(RawTables(spark, raw_dir), strict=strict)
+    if files.exists(spark, files.child(processed_dir, WRITING_MARKER)):
+        raise MissingInputError(f"The frame in {processed_dir} was not written to the end; build it again")
     table = read_processed(spark, processed_dir)
     description_path = files.child(processed_path(processed_dir), FEATURES_FILE)
     if not files.exists(spark, description_path):

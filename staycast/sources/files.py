@@ -1,7 +1,10 @@
 """Small files such as manifests and markers, through the Hadoop file system of their path."""
 
+import hashlib
 import json
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -49,10 +52,28 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob pattern."""
-    file_system, target = resolve(spark, pattern)
-    return len(file_system.globStatus(target) or ())
+def listing_digest(spark: SparkSession, path: Location) -> str:
+    """A digest of the names, sizes and times of the data files at or below ``path``. No file is opened."""
+    file_system, target = resolve(spark, path)
+    pending, entries = [target], []
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            if (name := status.getPath().getName()).startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                entries.append((name, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
+
+
+@contextmanager
+def marked(spark: SparkSession, marker: Location) -> Iterator[None]:
+    """Keep an empty file at ``marker`` while a block runs. It stays behind if the block does not finish."""
+    write_bytes(spark, marker, b"")
+    yield
+    file_system, target = resolve(spark, marker)
+    file_system.delete(target, False)
 
 
 def write_bytes(spark: SparkSession, path: Location, content: bytes) -> None:

@@ -1,5 +1,6 @@
 """A Parquet table of per-key summaries that takes upserts."""
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -14,7 +15,8 @@ from staycast.sources import files
 # How the stored and the delivered value of a column combine.
 MERGE_RULES = {"sum": "sum({})", "min": "min({})", "max": "max({})", "replace": "max_by({}, _last_version)"}
 
-_DELIVERIES, _COMPACTED = "deliveries", "compacted"
+_DELIVERIES, _COMPACTED, _ATTEMPTS = "deliveries", "compacted", "attempts"
+_BUCKET, _BUCKETS_FILE = "key_bucket", "_buckets.json"
 
 
 @dataclass(frozen=True)
@@ -22,8 +24,8 @@ class SummaryTable:
     """One row per value of ``keys``; ``merge`` names a rule from ``MERGE_RULES`` for every other column.
 
     A delivery has at most one row per key. An upsert stores only those rows, and deliveries are merged when the table
-    is read, so its cost follows the delivery and not the table. Every ``compact_after`` deliveries the merged rows
-    are stored, which keeps reads short.
+    is read, so its cost follows the delivery and not the table. Every ``compact_after`` deliveries, those of the
+    ``buckets`` of keys that they touched are stored merged, which keeps reads short. ``buckets`` must never change.
 
     A folder counts only once its marker file exists, and that is written last. Readers never see a stopped upsert,
     and the next one writes over what it left. There must be one writer at a time.
@@ -34,29 +36,40 @@ class SummaryTable:
     keys: Sequence[str]
     merge: Mapping[str, str]
     compact_after: int = 64
+    buckets: int = 256
 
     def version(self) -> int:
-        """The number of deliveries merged so far."""
-        return files.count_matches(self.spark, self._marker(_DELIVERIES, "*"))
+        """The number of deliveries merged so far. Their markers have no gaps, so a binary search finds the last."""
+        beyond = 1
+        while self._delivered_as(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._delivered_as(number)) - 1
 
     def upsert(self, rows: DataFrame, delivery: str) -> bool:
         """Merge ``rows`` into the table, unless a delivery of this name was merged before. Returns whether it did."""
-        name = quote(delivery, safe="")
-        if files.count_matches(self.spark, self._marker(_DELIVERIES, f"*={name}")):
+        name = f"name={quote(delivery, safe='')}"
+        attempts = files.list_names(self.spark, self._marker(_ATTEMPTS, name))
+        if any(name in self._delivered_as(int(attempt)) for attempt in attempts):
             return False
         version = self.version() + 1
         stamps = dict.fromkeys(("_first_version", "_last_version"), F.lit(version))
-        self._store(rows.select(*self.keys, *self.merge).withColumns(stamps), _DELIVERIES, version, name)
-        if version - max(self._compacted_versions(), default=0) >= self.compact_after:
-            self._store(self._merged(version), _COMPACTED, version, "done")
+        stamped = rows.select(*self.keys, *self.merge).withColumns(stamps)
+        stamped.write.parquet(self._path(_DELIVERIES, version), mode="overwrite")
+        files.write_bytes(self.spark, self._marker(_ATTEMPTS, name, version), b"")
+        files.write_bytes(self.spark, self._marker(_DELIVERIES, version, name), b"")
+        if version - max(self._compactions(), default=0) >= self.compact_after:
+            self._compact(version)
         return True
 
     def read(self, with_action: bool = False) -> DataFrame:
         """The current rows. ``with_action`` adds what the latest delivery did to each, as ``merge_action``."""
+        base, homes = self._last_compaction()
         version = self.version()
         if version == 0:
             raise MissingInputError(f"Nothing has been delivered to {self.folder}")
-        rows = self._merged(version)
+        # If nothing else is left, all deliveries were empty, and the last one gives the columns.
+        paths = self._bucket_paths(homes) + self._deliveries(base, version) or self._deliveries(version - 1, version)
+        rows = self._merged(paths)
         if with_action:
             action = (
                 F.when(F.col("_first_version") == version, "inserted")
@@ -68,14 +81,22 @@ class SummaryTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer need. They are left to housekeeping, as older reads may be running."""
-        compacted = self._compacted_versions()
-        deliveries = [self._path(_DELIVERIES, version + 1) for version in range(max(compacted, default=0))]
-        return deliveries + [self._path(_COMPACTED, version) for version in compacted[:-1]]
-
-    def _merged(self, version: int) -> DataFrame:
-        base = max((stored for stored in self._compacted_versions() if stored <= version), default=0)
-        paths = [self._path(_COMPACTED, base)] if base else []
-        paths += [self._path(_DELIVERIES, later + 1) for later in range(base, version)]
+        base, homes = self._last_compaction()
+        ever_used = {path for version in self._compactions() for path in self._bucket_paths(self._homes(version))}
+        return self._deliveries(0, base if homes else 0) + sorted(ever_used.difference(self._bucket_paths(homes)))
+
+    def _compact(self, version: int) -> None:
+        base, homes = self._last_compaction()
+        pending, target = self._deliveries(base, version), self._path(_COMPACTED, version)
+        bucket = F.pmod(F.xxhash64(*self.keys), self.buckets).cast("string")
+        touched = {number for [number] in self.spark.read.parquet(*pending).select(bucket).distinct().collect()}
+        merged = self._merged(self._bucket_paths({number: homes[number] for number in touched & set(homes)}) + pending)
+        bucketed = merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        bucketed.write.parquet(target, mode="overwrite", partitionBy=_BUCKET)
+        files.write_json(self.spark, files.child(target, _BUCKETS_FILE), homes | dict.fromkeys(touched, version))
+        files.write_bytes(self.spark, self._marker(_COMPACTED, version), b"")
+
+    def _merged(self, paths: Sequence[str]) -> DataFrame:
         stored = self.spark.read.parquet(*paths)
         if len(paths) == 1:
             return stored
@@ -83,15 +104,28 @@ class SummaryTable:
         columns = [F.expr(MERGE_RULES[rule].format(quoted(name))).alias(name) for name, rule in rules.items()]
         return stored.groupBy(*self.keys).agg(*columns)
 
-    def _store(self, rows: DataFrame, kind: str, version: int, name: str) -> None:
-        rows.write.parquet(self._path(kind, version), mode="overwrite")
-        files.write_bytes(self.spark, self._marker(kind, f"{version:010d}={name}"), b"")
+    def _compactions(self) -> list[int]:
+        return sorted(map(int, files.list_names(self.spark, self._marker(_COMPACTED))))
+
+    def _last_compaction(self) -> tuple[int, dict[str, int]]:
+        version = max(self._compactions(), default=0)
+        return version, self._homes(version) if version else {}
+
+    def _homes(self, compaction: int) -> dict[str, int]:
+        """For each bucket with rows, the compaction up to this one that last wrote it."""
+        return files.read_json(self.spark, files.child(self._path(_COMPACTED, compaction), _BUCKETS_FILE))
+
+    def _bucket_paths(self, homes: Mapping[str, int]) -> list[str]:
+        return [files.child(self._path(_COMPACTED, home), f"{_BUCKET}={bucket}") for bucket, home in homes.items()]
+
+    def _deliveries(self, after: int, through: int) -> list[str]:
+        return [self._path(_DELIVERIES, version) for version in range(after + 1, through + 1)]
+
+    def _delivered_as(self, version: int) -> list[str]:
+        return files.list_names(self.spark, self._marker(_DELIVERIES, version))
 
     def _path(self, kind: str, version: int) -> str:
         return files.child(self.folder, kind, f"{version:010d}")
 
-    def _marker(self, kind: str, name: str) -> str:
-        return files.child(self.folder, "markers", kind, name)
-
-    def _compacted_versions(self) -> list[int]:
-        return [int(marker.partition("=")[0]) for marker in files.list_names(self.spark, self._marker(_COMPACTED, ""))]
+    def _marker(self, *names: str | int) -> str:
+        return files.child(self.folder, "markers", *map(str, names))

@@ -29,8 +29,10 @@ class OrderMatches(StreamJob):
         every admission and day are salted over ``spread`` state partitions; it must not change on a restart.
         """
         orders = orders.dropna(subset=[*BY_ADMISSION, "starttime"]).select(*BY_ADMISSION, *_ORDER_COLUMNS)
+        # The input partition also parts identical orders, and is the same when a task is run again.
+        salt = F.pmod(F.hash(*_ORDER_COLUMNS, F.spark_partition_id()), spread)
         orders = with_slot(orders, "starttime", FIRST_DAY_HOURS).withColumns(
-            {"ordered_at": as_event_time("starttime"), "salt": F.pmod(F.hash(*_ORDER_COLUMNS), spread)}
+            {"ordered_at": as_event_time("starttime"), "salt": salt}
         )
         stays = with_window_slots(stays.dropna(subset=[*BY_ADMISSION, "intime"]), FIRST_DAY_HOURS).select(
             *BY_ADMISSION,

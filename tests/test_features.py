@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from staycast.cohort.labels import labelled
 from staycast.errors import DataQualityError, LeakageError, MissingInputError, OptionError, SchemaError
 from staycast.features import catalog
-from staycast.features.blocks import SourceTallies, assemble
+from staycast.features.blocks import SourceTallies, assemble, describe_blocks
 from staycast.features.declarations import MAX, Family
 from staycast.features.dictionary import with_item_labels
 from staycast.features.events import EarlyEvents
@@ -17,7 +17,7 @@ from staycast.features.frame import ModelingFrame, featurise, frame_from_extract
 from staycast.features.leakage import DROPPED, REFUSED, require_same_features, select_features
 from staycast.features.vocabulary import Vocabulary
 from staycast.plans import features, features_sql
-from staycast.sources import schemas
+from staycast.sources import files, schemas
 from staycast.sources.raw import RawTables
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.tables import START, after, table, write_table
@@ -258,3 +258,29 @@ def test_the_reach_of_items_is_exact_while_it_is_small(spark, any_data_dir):
                count(DISTINCT subject_id) AS approx_patients
         FROM chartevents GROUP BY itemid"""
     assert_same_rows(features.approx_item_reach(spark, any_data_dir), run_sql(any_data_dir, exact))
+
+
+def test_a_block_is_rebuilt_once_its_events_or_the_dictionary_change(spark, ward):
+    def build() -> list[tuple]:
+        frame = frame_from_raw(RawTables(spark, ward), blocks_dir=ward / "blocks")
+        return rows_of(describe_blocks(frame.blocks))
+
+    assert build() == [("output", False, 6, 1, 2 + 2 + 540 + 0.5 + 500 + 40)]
+    assert build()[0][1] is True
+    write_events(ward, schemas.OUTPUT_EVENTS, *[{"itemid": 8, "value": 10.0, "valueuom": "ml"}] * 3)
+    assert build() == [("output", False, 5, 1, 3 + 1 + 30 + 30)]
+    write_table(ward, schemas.ITEMS, [{"itemid": 8, "label": "Foley", "linksto": "outputevents"}])
+    assert build() == [("output", False, 5, 1, 3 + 1 + 30 + 30 + 30)]
+
+
+def test_a_frame_whose_write_was_stopped_is_not_used_and_can_be_written_again(spark, ward, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(files, "write_json", stop)
+        features.build_modeling_frame(spark, str(ward), str(ward / "processed"))
+    with pytest.raises(MissingInputError, match="not written to the end"):
+        load_frame(spark, None, ward / "processed")
+    features.build_modeling_frame(spark, str(ward), str(ward / "processed"))
+    assert load_frame(spark, None, ward / "processed").recipe.sources == ("output",)

@@ -11,7 +11,7 @@ import pytest
 
 from staycast.errors import MissingInputError, SchemaError, StaycastError
 from staycast.sources import files, workspace
-from staycast.sources.delimited import write_csv
+from staycast.sources.delimited import read_fields, write_csv
 from staycast.sources.ingest import ingest, load_profile
 from staycast.sources.raw import RawTables
 from staycast.sources.schemas import ITEMS, PATIENTS, RADIOLOGY_NOTES
@@ -78,6 +78,38 @@ def test_the_rows_of_one_large_file_are_spread_over_several_tasks(spark, tmp_pat
     assert patients.selectExpr("count(1)", "count(DISTINCT subject_id)").first() == (30_000, 30_000)
 
 
+@pytest.fixture
+def with_small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.usefixtures("with_small_splits")
+@pytest.mark.parametrize(("last_text", "is_split"), [('"say ""no"""', True), ('"two\nlines"', False)])
+def test_a_file_is_split_among_tasks_unless_a_field_holds_a_line_end(spark, tmp_path, last_text, is_split):
+    (tmp_path / "rows.csv").write_text("id,text\n" + "1,some text\n" * 20_000 + f"2,{last_text}\n")
+    rows = read_fields(spark, str(tmp_path / "rows.csv"))
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert rows_of(rows.groupBy("id").count()) == [("1", 20_000), ("2", 1)]
+
+
+@pytest.mark.usefixtures("with_small_splits")
+def test_a_large_plain_export_of_notes_is_loaded_without_gaining_rows(spark, data_dir, tmp_path):
+    notes = RawTables(spark, data_dir).read(RADIOLOGY_NOTES)
+    write_csv(notes, tmp_path, "radiology.csv")
+    [loaded] = ingest(RawTables(spark, tmp_path), tmp_path / "typed", [RADIOLOGY_NOTES], [RADIOLOGY_NOTES]).values()
+    assert rows_of(loaded.select("note_id")) == rows_of(notes.select("note_id"))
+
+
+@pytest.mark.parametrize("record", ["2,M", "2,M,40,surplus", '2,"M,40'])
+def test_a_broken_record_fails_the_job_whichever_columns_it_reads(spark, tmp_path, record):
+    # The records are damaged on purpose for the test.
+    (tmp_path / "patients.csv").write_text(f"subject_id,gender,anchor_age\n1,F,30\n{record}\n3,F,50\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        RawTables(spark, tmp_path).read(PATIENTS, ["subject_id"]).collect()
+
+
 def test_a_load_replaces_the_one_before_and_skips_absent_optional_tables(spark, tmp_path, caplog):
     for rows in ("1,F,30\n2,M,40\n3,M,50\n", "4,ÄÖ,\n5,,20\n"):
         (tmp_path / "patients.csv").write_text("subject_id,gender,anchor_age\n" + rows)
@@ -116,6 +148,15 @@ def test_compaction_keeps_the_rows_and_the_memory_of_deliveries(summaries):
     assert not any(folder in path for folder in superseded for path in summaries.read().inputFiles())
 
 
+def test_compaction_rewrites_only_the_buckets_that_were_touched(summaries):
+    summaries.upsert(delivery(("a", 1), ("b", 1)), "both")
+    for number in range(5):
+        summaries.upsert(delivery(("a", 1)), f"batch {number}")
+    assert rows_of(summaries.read()) == [("a", 6, 1, 1), ("b", 1, 1, 1)]
+    assert sorted(int(Path(path).parents[1].name) for path in summaries.read().inputFiles()) == [3, 6]
+    assert (summaries.version(), len(summaries.superseded_folders())) == (6, 7)
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(summaries, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt

@@ -10,7 +10,8 @@ NON_FEATURES = (*STAY_IDS, "intime", LABEL)
 
 CLASSES = (0, 1, 2)
 PREDICTION = "predicted_los_category"
-PROBABILITIES = tuple(f"prob_class_{label}" for label in CLASSES)
+PROBABILITY = "prob_class_{}"
+PROBABILITIES = tuple(map(PROBABILITY.format, CLASSES))
 SCORES = (PREDICTION, *PROBABILITIES)
 
 MISSING_LEVEL = "Missing"

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycast.columns import CLASSES, LABEL, PROBABILITIES, require_columns
-from staycast.functions.sql import as_rows, literal
+from staycast.columns import CLASSES, LABEL, PROBABILITY, require_columns
+from staycast.functions.sql import as_rows, literal, quoted
+from staycast.operators.running_totals import quantile_ranges
 from staycast.sources.workspace import checkpoint
 
 AUC_METRICS = ("roc_auc_ovr_macro", "roc_auc_ovr_weighted")
@@ -22,15 +23,17 @@ MAX_LOG_ODDS = 40
 _COUNTS = ("count_if(positive) AS n_positive", "count_if(NOT positive) AS n_negative")
 
 
-def class_auc(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def class_auc(predictions: DataFrame, by: Sequence[str] = (), classes: Sequence[int] = CLASSES) -> DataFrame:
     """``n_positive``, ``n_negative`` and the exact ``auc`` per group and class; null if either count is 0.
 
-    Equal scores are merged first. The distinct ones are cut into ranges of about equal size, so no task sorts a
-    whole class, and the ranges are then combined in the same way as the scores within each.
+    Equal scores are merged first. The distinct ones are cut into ranges at fixed quantiles, so no task sorts a
+    whole class, and the ranges are then combined in the same way as the scores within each. Finding the quantiles
+    reads the predictions once more, so store them first if they are costly.
     """
     keys = [*by, LABEL]
-    scores = _one_against_rest(predictions, by).groupBy(*keys, "score").agg(*map(F.expr, _COUNTS))
-    ranged = scores.repartitionByRange(*keys, "score").withColumn("score_range", F.spark_partition_id())
+    judged = _one_against_rest(predictions, by, classes)
+    scores = judged.groupBy(*keys, "score").agg(*map(F.expr, _COUNTS))
+    ranged = scores.withColumn("score_range", quantile_ranges(judged, "score"))
     within_ranges = _combine(ranged.withColumn("wins", _half_the_pairs()), [*keys, "score_range"])
     return _with_auc(_combine(within_ranges, keys), keys)
 
@@ -44,7 +47,7 @@ def approx_class_auc(predictions: DataFrame, by: Sequence[str] = (), tolerance:
     keys = [*by, LABEL]
     log_odds = f"coalesce(ln(score) - ln(1 - score), sign(score - 0.5) * {MAX_LOG_ODDS})"
     bin_number = F.expr(f"rint(greatest({log_odds}, -{MAX_LOG_ODDS}) * {BINS_PER_LOG_ODDS})")
-    bins = _one_against_rest(predictions, by).groupBy(*keys, bin_number).agg(
+    bins = _one_against_rest(predictions, by, CLASSES).groupBy(*keys, bin_number).agg(
         *map(F.expr, (*_COUNTS, "min(score) AS score", "min(score) < max(score) AS mixed"))
     )
     guessed = F.sum(F.when(F.col("mixed"), _half_the_pairs())).alias("guessed")
@@ -56,7 +59,7 @@ def approx_class_auc(predictions: DataFrame, by: Sequence[str] = (), tolerance:
 
 def average_auc(per_class: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` and the plain and the support-weighted mean of the class AUCs; null unless every class has one."""
-    defined = f"count(auc) = {len(CLASSES)}"
+    defined = "count(auc) = count(1)"
     means = ("avg(auc)", "sum(auc * n_positive) / sum(n_positive)")
     return per_class.groupBy(*by).agg(
         F.sum("n_positive").alias("n_rows"),
@@ -64,14 +67,15 @@ def average_auc(per_class: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _one_against_rest(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    require_columns(predictions.columns, [*by, LABEL, *PROBABILITIES], "The prediction table")
+def _one_against_rest(predictions: DataFrame, by: Sequence[str], classes: Sequence[int]) -> DataFrame:
+    probabilities = list(map(PROBABILITY.format, classes))
+    require_columns(predictions.columns, [*by, LABEL, *probabilities], "The prediction table")
     per_class = as_rows(
-        {"judged": literal(label), "score": probability, "positive": f"{LABEL} = {label}"}
-        for label, probability in zip(CLASSES, PROBABILITIES)
+        {"judged": literal(label), "score": f"nanvl(double({quoted(name)}), NULL)", "positive": f"{LABEL} = {label}"}
+        for label, name in zip(classes, probabilities)
     )
     judged = predictions.select(*by, per_class).withColumnRenamed("judged", LABEL)
-    return judged.withColumn("positive", F.expr("IF(score IS NULL OR isnan(score), NULL, positive)"))
+    return judged.withColumn("positive", F.expr("IF(score IS NULL, NULL, positive)"))
 
 
 def _half_the_pairs() -> Column:

@@ -1,5 +1,6 @@
 """Evaluating several models on the held-out splits, and ranking them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -7,16 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.cohort.splits import SPLIT, TEST, VALIDATION
-from staycast.columns import PROBABILITIES
+from staycast.columns import CLASSES, PROBABILITY
 from staycast.evaluation.auc import AUC_METRICS, average_auc, class_auc
 from staycast.evaluation.metrics import (
+    CELL,
     CLASS_MEASURES,
+    LIST_POSITION,
     SUMMARY_METRICS,
     classification_report,
     confusion_table,
     summary_metrics,
 )
-from staycast.functions.sql import display_name
+from staycast.functions.sql import display_name, quoted
 from staycast.session import run_concurrently
 from staycast.sources.workspace import checkpoint
 
@@ -38,21 +41,35 @@ METRIC_LABELS = {
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The confusion table and the class AUCs of every model and split: three stored rows each, for all reports."""
+    """The confusion table and the class AUCs of every model and split: a stored row per class, for all reports."""
 
     confusion: DataFrame
     auc: DataFrame
+    classes: Sequence[int] = CLASSES
 
     @classmethod
-    def of(cls, predictions: DataFrame) -> Self:
-        """Evaluate predictions that name their model and split. A model without probabilities gets null AUCs."""
-        absent = {name: F.expr("double(NULL)") for name in PROBABILITIES if name not in predictions.columns}
+    def of(cls, predictions: DataFrame, classes: Sequence[int] = CLASSES) -> Self:
+        """Evaluate predictions that name their model and split. A model without probabilities gets null AUCs.
+
+        Reports show the ``classes`` in this order. The overall metrics count every labelled row, listed or not.
+        """
+        absent = set(map(PROBABILITY.format, classes)).difference(predictions.columns)
+        scored = predictions.withColumns(dict.fromkeys(absent, F.expr("double(NULL)")))
         confusion, areas = run_concurrently(
             predictions.sparkSession,
-            lambda: checkpoint(confusion_table(predictions, MODEL_AND_SPLIT)),
-            lambda: checkpoint(class_auc(predictions.withColumns(absent), MODEL_AND_SPLIT)),
+            lambda: checkpoint(confusion_table(predictions, MODEL_AND_SPLIT, classes)),
+            lambda: checkpoint(class_auc(scored, MODEL_AND_SPLIT, classes)),
         )
-        return cls(confusion.coalesce(1), areas.coalesce(1))
+        return cls(confusion.coalesce(1), areas.coalesce(1), classes)
+
+    def listed_classes(self) -> DataFrame:
+        """The rows of the confusion table for the listed classes, in their order."""
+        return self.confusion.where(F.isnotnull(LIST_POSITION)).sortWithinPartitions(*MODEL_AND_SPLIT, LIST_POSITION)
+
+    def class_details(self) -> DataFrame:
+        """``listed_classes`` with the cells as the array ``confusion``, beside the ``metrics`` of their model."""
+        cells = F.array(*(quoted(CELL.format(label)) for label in self.classes))
+        return self.listed_classes().withColumn("confusion", cells).join(self.metrics(), list(MODEL_AND_SPLIT))
 
     def metrics(self) -> DataFrame:
         """``n_rows`` and ``METRICS`` of each model and split."""
@@ -68,7 +85,7 @@ class Evaluation:
     def documents(self) -> DataFrame:
         """``metrics`` with the whole ``classification_report`` nested into each row, keyed by entry."""
         entry = F.struct("entry", F.struct(*CLASS_MEASURES, "support"))
-        nested = classification_report(self.confusion, MODEL_AND_SPLIT).groupBy(*MODEL_AND_SPLIT).agg(
+        nested = classification_report(self.confusion, MODEL_AND_SPLIT, self.classes).groupBy(*MODEL_AND_SPLIT).agg(
             F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("classification_report")
         )
         return self.metrics().join(nested, list(MODEL_AND_SPLIT))

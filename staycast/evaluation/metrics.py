@@ -1,7 +1,7 @@
 """Metrics that follow from the confusion table.
 
-``confusion_table`` is the only function here that reads predictions. It reduces each group to nine counters before
-the shuffle, and the others take its result.
+``confusion_table`` is the only function here that reads predictions. It reduces each group to a counter per pair of
+classes before the shuffle, and the others take its result.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from staycast.cohort.labels import CURRENT
 from staycast.columns import CLASSES, LABEL, PREDICTION, require_columns
-from staycast.functions.sql import as_rows, display_name, literal
+from staycast.errors import OptionError
+from staycast.functions.sql import as_rows, display_name, literal, literals, quoted
 from staycast.operators.ranking import top_rows
 
-CELLS = tuple(f"predicted_{label}" for label in CLASSES)
+CELL = "predicted_{}"
+CELLS = tuple(map(CELL.format, CLASSES))
+LIST_POSITION = "list_position"
 CLASS_MEASURES = ("precision", "recall", "f1")
 SUMMARY_METRICS = ("macro_f1", "weighted_f1", "balanced_accuracy")
 
@@ -27,28 +30,28 @@ def including(predictions: DataFrame, groups: DataFrame) -> DataFrame:
     return predictions.unionByName(groups, allowMissingColumns=True)
 
 
-def confusion_table(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """A row for every group and actual class, also an absent one, with its rows by predicted class as ``CELLS``.
+def confusion_table(predictions: DataFrame, by: Sequence[str] = (), classes: Sequence[int] = CLASSES) -> DataFrame:
+    """A row for every group and class that is listed or occurs, with a ``CELL`` of its rows for each listed prediction.
 
-    It also holds the class's ``support`` (actual rows), ``n_predicted`` and ``hits``, and its ``CLASS_MEASURES``,
-    which are 0 on a zero denominator. Rows without a label count nowhere.
+    It also holds the class's ``LIST_POSITION``, ``support`` (actual rows), ``n_predicted`` and ``hits``, and its
+    ``CLASS_MEASURES``, which are 0 on a zero denominator. A prediction that is null or not listed is in no cell, but
+    its row still counts. Rows without a label count nowhere.
     """
+    if not classes or len(set(classes)) < len(classes):
+        raise OptionError(f"A class list needs one or more different classes: {list(classes)}")
     require_columns(predictions.columns, [*by, LABEL, PREDICTION], "The prediction table")
-
-    def cell(actual: int, predicted: int) -> str:
-        return f"count_if({LABEL} = {actual} AND {PREDICTION} = {predicted})"
-
-    per_class = as_rows(
-        {
-            LABEL: literal(label),
-            **{name: cell(label, other) for name, other in zip(CELLS, CLASSES)},
-            "support": " + ".join(cell(label, other) for other in CLASSES),
-            "n_predicted": " + ".join(cell(other, label) for other in CLASSES),
-            "hits": cell(label, label),
-        }
-        for label in CLASSES
+    ends = (F.col(name).cast("long").alias(end) for name, end in ((LABEL, "_actual"), (PREDICTION, "_predicted")))
+    pairs = predictions.groupBy(*by, *ends).agg(F.count("*").alias("_n"))
+    concerned = f"array_distinct(array({literals(classes)}, _actual, IF(_actual IS NULL, NULL, _predicted)))"
+    by_class = pairs.selectExpr("*", f"explode({concerned}) AS {LABEL}").where(f"{LABEL} IS NOT NULL")
+
+    is_actual, is_predicted = f"_actual = {LABEL}", f"_predicted = {LABEL} AND _actual IS NOT NULL"
+    conditions = {CELL.format(other): f"{is_actual} AND _predicted = {other}" for other in classes}
+    conditions |= {"support": is_actual, "n_predicted": is_predicted, "hits": f"{is_actual} AND {is_predicted}"}
+    counted = by_class.groupBy(*by, LABEL).agg(
+        F.expr(f"map_from_arrays(array({literals(classes)}), sequence(1, {len(classes)}))[{LABEL}] AS {LIST_POSITION}"),
+        *(F.expr(f"sum(IF({condition}, _n, 0)) AS {quoted(name)}") for name, condition in conditions.items()),
     )
-    counted = predictions.groupBy(*by).agg(per_class)
     return counted.selectExpr(
         "*",
         "coalesce(try_divide(hits, n_predicted), 0D) AS precision",
@@ -72,8 +75,10 @@ def summary_metrics(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return confusion.groupBy(*by).agg(*map(F.expr, metrics)).where("n_rows > 0")
 
 
-def classification_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each group that has rows, an ``entry`` per class, the accuracy, and two averages over all classes."""
+def classification_report(confusion: DataFrame, by: Sequence[str] = (), classes: Sequence[int] = CLASSES) -> DataFrame:
+    """For each group that has rows, an ``entry`` per listed class, two averages over them, and the accuracy."""
+    is_listed = f"FILTER (WHERE {LIST_POSITION} IS NOT NULL)"
+    listed_rows = f"{_ROWS} {is_listed}"
 
     def entry(name: str, aggregate: str, support: str = _ROWS) -> dict[str, str]:
         measures = {measure: aggregate.format(measure) for measure in CLASS_MEASURES}
@@ -84,10 +89,10 @@ def classification_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataF
         return entry(str(label), own_value, own_value.format("support"))
 
     entries = [
-        *map(class_entry, CLASSES),
+        *map(class_entry, classes),
         entry("accuracy", _ACCURACY),
-        entry("macro avg", "avg({})"),
-        entry("weighted avg", f"try_divide(sum({{}} * support), {_ROWS})"),
+        entry("macro avg", f"avg({{}}) {is_listed}", listed_rows),
+        entry("weighted avg", f"try_divide(sum({{}} * support) {is_listed}, {listed_rows})", listed_rows),
     ]
     listed = confusion.groupBy(*by).agg(as_rows(each | {"n_rows": _ROWS} for each in entries))
     return listed.where("n_rows > 0").drop("n_rows")

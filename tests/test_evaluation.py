@@ -55,6 +55,29 @@ def test_each_average_treats_absent_classes_in_its_own_way():
     assert (summary.balanced_accuracy, summary.macro_f1, over_all_classes) == pytest.approx((3 / 4, 3 / 7, 2 / 7))
 
 
+def test_missing_and_unknown_predictions_are_misses():
+    rows = table(f"{LABEL} BIGINT, {PREDICTION} BIGINT", [(0, 0), (1, 1), (1, 3), (2, None), (None, 1)])
+    summary = metrics.summary_metrics(metrics.confusion_table(rows)).first()
+    assert summary == pytest.approx((4, 0.5, (1 + 2 / 3) / 4, (1 + 4 / 3) / 4, 0.5))
+
+
+def test_reports_follow_the_callers_classes_while_metrics_count_all_rows(tmp_path):
+    evaluation = Evaluation.of(predictions_with(FAIR), classes=(2, 7, 0))
+    reports.write_reports(evaluation, tmp_path)
+    [confusion] = map(pd.read_csv, (tmp_path / reports.CONFUSION_TABLE).rglob("*.csv"))
+    assert confusion.columns.tolist() == [LABEL, "predicted_2", "predicted_7", "predicted_0"]
+    assert confusion.to_numpy().tolist() == [[2, 4, 0, 1], [7, 0, 0, 0], [0, 0, 0, 6]]
+    document = evaluation.document("fair", "test")
+    assert (document["n_rows"], document["balanced_accuracy"]) == pytest.approx((20, 23 / 36))
+    assert document["classification_report"]["macro avg"]["support"] == 14
+
+
+def test_class_scores_are_long_rows_with_display_labels():
+    scores = metrics.class_scores(metrics.confusion_table(predictions_with(FAIR))).where(f"{LABEL} = 2")
+    expected = {"f1": 0.8, "precision": 1.0, "recall": 2 / 3}
+    assert rows_of(scores) == [(2, "Class 2: >7 days", 6, *entry) for entry in expected.items()]
+
+
 def test_class_distribution_lists_classes_that_are_never_predicted():
     distribution = metrics.class_distribution(metrics.confusion_table(predictions_with(POOR))).drop("label")
     assert rows_of(distribution) == [(0, 8, 20, 0.4, 1.0), (1, 6, 0, 0.3, 0.0), (2, 6, 0, 0.3, 0.0)]

@@ -6,13 +6,18 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import DataFrame
 
+from staycast.columns import LABEL, PROBABILITIES
+from staycast.evaluation.auc import class_auc
 from staycast.features import catalog
 from staycast.features.frame import featurise
 from staycast.features.tallies import tally
 from staycast.features.vocabulary import Vocabulary
 from staycast.operators.joins import lookup_join
+from staycast.operators.sizing import fits_broadcast
 from staycast.plans import audits, events, features, preprocessing
 from staycast.plans.inputs import first_day
+from staycast.sources.raw import RawTables
+from staycast.sources.schemas import EVENT_TABLES
 from tests.support.comparison import rows_of
 
 
@@ -56,6 +61,45 @@ def test_few_rows_are_looked_up_in_a_large_table_without_shuffling_all_of_it(spa
     assert rows_of(joined) == [(-1, None), (0, 1), (1, 2)]
 
 
+def test_a_feed_that_is_tiny_on_disk_is_not_broadcast(spark, tmp_path, plan_of):
+    spark.range(0, 20_000_000, 1, 2).selectExpr("7L AS key").write.parquet(str(tmp_path / "feed"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    plan = plan_of(lookup_join(feed, spark.range(5_000_000).selectExpr("id AS key", "id + 1 AS found"), ["key"]))
+    [by_distinct_keys] = steps(plan, "BroadcastHashJoin")
+    assert fits_broadcast(feed)
+    assert "LeftSemi" in by_distinct_keys
+    assert re.search(r"BroadcastExchange \(\d+\)\n.*HashAggregate", plan)
+    assert len(steps(plan, "SortMergeJoin")) == 1
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_building_the_frame_reads_every_event_once(spark, data_dir, monkeypatch):
+    def count_rows_read(raw, table, columns=None):
+        def counted(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        rows, counter = read(raw, table, columns), counters.get(table.name)
+        return rows.mapInArrow(counted, rows.schema) if counter else rows
+
+    read, counters = RawTables.read, {table.name: spark.sparkContext.accumulator(0) for table in EVENT_TABLES}
+    expected = {table.name: RawTables(spark, data_dir).read(table).count() for table in EVENT_TABLES}
+    monkeypatch.setattr(RawTables, "read", count_rows_read)
+    features.build_modeling_frame(spark, data_dir).collect()
+    assert {name: counter.value for name, counter in counters.items()} == expected
+
+
+def test_the_exact_area_shuffles_the_scores_twice_and_then_only_their_ranges(spark, plan_of):
+    scores = (f"rand({number}) AS {name}" for number, name in enumerate(PROBABILITIES))
+    assert len(steps(plan_of(class_auc(spark.range(99).selectExpr(f"id % 3 AS {LABEL}", *scores))), "Exchange")) == 3
+
+
+def test_encoding_looks_each_level_up_once(spark, data_dir, plan_of):
+    plan = plan_of(preprocessing.preprocess_matrix(spark, data_dir))
+    assert (plan.count("array_position"), plan.count("lambdafunction")) == (8, 0)
+
+
 def test_events_before_the_earliest_stay_never_reach_the_join(spark, data_dir, plan_of):
     everything = first_day(spark, data_dir)
     recent = replace(everything, stays=everything.stays.where("year(intime) = 2168"))

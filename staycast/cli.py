@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.audits.saved_run import review_run
 from staycast.cohort.splits import DEFAULT_SEED, began_since
+from staycast.columns import CLASSES
 from staycast.errors import StaycastError
 from staycast.evaluation.comparison import Evaluation
+from staycast.evaluation.intervals import metric_intervals
 from staycast.evaluation.overview import run_overview
 from staycast.evaluation.reports import write_reports
 from staycast.features.frame import frame_from_raw
 from staycast.models.bundle import ModelBundle
+from staycast.models.importance import permutation_importance
 from staycast.models.run import RunOptions, run_training
 from staycast.models.scoring import read_scoring_input, score_file, score_from_raw, store_predictions
 from staycast.models.tuning import SCORINGS, Search
@@ -58,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
     """Convert CSV exports into typed Parquet tables."""
-    exports = RawTables(spark, arguments.exports_dir, multiline=not arguments.single_line)
+    exports = RawTables(spark, arguments.exports_dir)
     return {"Control totals": load_profile(ingest(exports, arguments.raw_dir))}
 
 
@@ -98,11 +101,30 @@ def _score_raw(spark: SparkSession, arguments: argparse.Namespace) -> dict[str,
 
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
     """Write the reports for a Parquet table of predictions that name their model and split."""
-    evaluation = Evaluation.of(spark.read.parquet(arguments.input))
+    evaluation = Evaluation.of(spark.read.parquet(arguments.input), arguments.classes)
     write_reports(evaluation, arguments.reports_dir)
     return {"Model comparison": evaluation.comparison()}
 
 
+def _intervals(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+    """Put 95 percent intervals on the metrics of a Parquet table of predictions, by resampling its patients."""
+    predictions = spark.read.parquet(arguments.input)
+    return {"Intervals": metric_intervals(predictions, arguments.resamples, seed=arguments.seed)}
+
+
+def _importance(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+    """Show which features a saved model relies on, by shuffling each in a table of labelled feature rows."""
+    bundle = ModelBundle.load(spark, arguments.model_dir)
+    rows = read_scoring_input(spark, arguments.input, bundle)
+    return {"Importance": permutation_importance(bundle, rows, arguments.shuffles, arguments.seed)}
+
+
+def _study_windows(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+    """Rebuild the features and retrain for several cut-offs, to see how early a prediction can be made."""
+    given = (arguments.raw_dir, arguments.output_dir, arguments.hours, arguments.seed)
+    return {"Cut-offs": training.prediction_window_study(spark, *given)}
+
+
 def _review(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
     """Check a saved training run, trying its model on a table of feature rows, and show its results."""
     rows = read_scoring_input(spark, arguments.input, ModelBundle.load(spark, arguments.model_dir))
@@ -138,8 +160,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(path, required=True)
         return options
 
-    options = add("ingest", _ingest, "--exports-dir", "--raw-dir")
-    options.add_argument("--single-line", action="store_true", help="no field holds a line end, so files can be split")
+    add("ingest", _ingest, "--exports-dir", "--raw-dir")
 
     options = add("build-features", _build_features, "--raw-dir", "--processed-dir")
     options.add_argument("--hours", type=int, default=FIRST_DAY_HOURS, help="how much of each stay to look at")
@@ -165,7 +186,20 @@ def _parser() -> argparse.ArgumentParser:
     options = add("score-raw", _score_raw, "--model-dir", "--raw-dir", "--output-dir")
     options.add_argument("--since", type=date.fromisoformat, help="only stays that began on this day or later")
 
-    add("evaluate", _evaluate, "--input", "--reports-dir")
+    options = add("evaluate", _evaluate, "--input", "--reports-dir")
+    options.add_argument("--classes", type=int, nargs="+", default=CLASSES, help="the classes to report, in order")
+
+    options = add("intervals", _intervals, "--input")
+    options.add_argument("--resamples", type=int, default=1000)
+    options.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+    options = add("importance", _importance, "--model-dir", "--input")
+    options.add_argument("--shuffles", type=int, default=5, help="how often to shuffle each feature")
+    options.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+    options = add("study-windows", _study_windows, "--raw-dir", "--output-dir")
+    options.add_argument("--hours", type=int, nargs="+", required=True, help="the cut-offs to compare")
+    options.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     options = add("review", _review, "--model-dir", "--reports-dir", "--input")
     options.add_argument("--strict", action="store_true", help="fail if any check does")

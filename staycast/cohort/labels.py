@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from staycast.columns import CLASSES, LABEL, require_columns
 from staycast.errors import DataQualityError
 from staycast.functions.numbers import has_number
+from staycast.functions.sql import quoted
 
 log = logging.getLogger(__name__)
 
+LENGTH = "los"
 OK, MISSING_LOS, NEGATIVE_LOS = "ok", "missing_los", "negative_los"
 UNUSABLE_LOS = (MISSING_LOS, NEGATIVE_LOS)
 
@@ -30,10 +32,10 @@ class Scheme:
         """The display label of each class."""
         return dict(zip(CLASSES, self.labels, strict=True))
 
-    def category(self) -> Column:
-        """The class of ``los``, or null where it is missing or negative."""
-        exceeded = " + ".join(f"bigint(los {'>' if included else '>='} {days})" for days, included in self.limits)
-        return F.when(has_usable_los(), F.expr(exceeded))
+    def category(self, length: str = LENGTH) -> Column:
+        """The class of the days in the column ``length``, or null where they are missing or negative."""
+        tests = (f"bigint({quoted(length)} {'>' if included else '>='} {days})" for days, included in self.limits)
+        return F.when(has_usable_los(length), F.expr(" + ".join(tests)))
 
 
 # The scheme that the models predict, and the coarser one that it is compared with: limits in days, and class labels.
@@ -42,26 +44,26 @@ PAPER_STYLE = Scheme("paper_style", ((7, True), (14, True)), ("Short: <=7 days",
 SCHEMES = (CURRENT, PAPER_STYLE)
 
 
-def has_usable_los() -> Column:
+def has_usable_los(length: str = LENGTH) -> Column:
     """Whether the stay has ended with a length that can be true."""
-    return F.expr("los >= 0 AND NOT isnan(los)")
+    return F.expr(f"{quoted(length)} >= 0 AND NOT isnan({quoted(length)})")
 
 
-def los_status() -> Column:
+def los_status(length: str = LENGTH) -> Column:
     """``ok``, or the reason why the stay cannot be labelled."""
-    return F.when(has_usable_los(), OK).when(has_number("los"), NEGATIVE_LOS).otherwise(MISSING_LOS)
+    return F.when(has_usable_los(length), OK).when(has_number(length), NEGATIVE_LOS).otherwise(MISSING_LOS)
 
 
-def labelled(stays: DataFrame, scheme: Scheme = CURRENT) -> DataFrame:
-    """The cohort: the stays that can be labelled, with their label."""
-    require_columns(stays.columns, ["los"], "The stay table")
-    return stays.where(has_usable_los()).withColumn(LABEL, scheme.category())
+def labelled(stays: DataFrame, scheme: Scheme = CURRENT, length: str = LENGTH, label: str = LABEL) -> DataFrame:
+    """The cohort: the stays whose column ``length`` is usable, with its class in the column ``label``."""
+    require_columns(stays.columns, [length], "The stay table")
+    return stays.where(has_usable_los(length)).withColumn(label, scheme.category(length))
 
 
-def report_los(stays: DataFrame, refuse: Collection[str] = ()) -> dict[str, int]:
+def report_los(stays: DataFrame, refuse: Collection[str] = (), length: str = LENGTH) -> dict[str, int]:
     """Count and log the stays of each status, and fail if any has a status listed in ``refuse``."""
-    require_columns(stays.columns, ["los"], "The stay table")
-    counts = dict.fromkeys((OK, *UNUSABLE_LOS), 0) | dict(stays.groupBy(los_status()).count().collect())
+    require_columns(stays.columns, [length], "The stay table")
+    counts = dict.fromkeys((OK, *UNUSABLE_LOS), 0) | dict(stays.groupBy(los_status(length)).count().collect())
     log.info("Stays by length-of-stay status: %s", counts)
     refused = [f"{counts[status]} with {status}" for status in refuse if counts[status]]
     if refused:

@@ -11,11 +11,12 @@ from staycast.cohort.labels import CURRENT
 from staycast.columns import LABEL, STAY_IDS, require_columns
 from staycast.errors import DataQualityError, OptionError
 from staycast.functions.numbers import seeded_draw
-from staycast.functions.sql import display_name
+from staycast.functions.sql import display_name, quoted
 from staycast.operators.order_statistics import order_statistics
 from staycast.session import run_concurrently
+from staycast.sources.workspace import checkpoint
 
-SPLIT = "split"
+PATIENT, SPLIT = "subject_id", "split"
 TRAIN, VALIDATION, TEST = "train", "val", "test"
 SPLITS = (TRAIN, VALIDATION, TEST)
 ASSIGNMENT_COLUMNS = (*STAY_IDS, SPLIT, LABEL)
@@ -61,9 +62,13 @@ def identified(rows: DataFrame) -> DataFrame:
 
 
 def split_by_patient(
-    stays: DataFrame, test_share: float = 0.15, validation_share: float = 0.15, seed: int = DEFAULT_SEED
+    stays: DataFrame,
+    test_share: float = 0.15,
+    validation_share: float = 0.15,
+    seed: int = DEFAULT_SEED,
+    patient: str = PATIENT,
 ) -> DataFrame:
-    """``stays`` with a ``split`` that is drawn per patient, so that no patient is on both sides of an evaluation.
+    """``stays`` with a ``split`` that is drawn per ``patient``, so that none is on both sides of an evaluation.
 
     Shares are of patients, rounded up. Patients are ordered by a seeded hash, and only the two hashes at which a
     split ends are looked up. The split is then a comparison on each row: the stays are neither joined nor shuffled,
@@ -74,18 +79,18 @@ def split_by_patient(
             "The test share must lie in (0, 1), the validation share in [0, 1) and their sum below 1, "
             f"but they are {test_share} and {validation_share}"
         )
-    require_columns(stays.columns, ["subject_id"], "The stay table")
+    require_columns(stays.columns, [patient], "The stay table")
 
     def last_ranks(patients: Column) -> list[Column]:
         in_test = F.ceil(patients * test_share)
         return [in_test, in_test + F.ceil((patients - in_test) * (validation_share / (1 - test_share)))]
 
-    draw = seeded_draw("subject_id", seed, "split")
+    draw = seeded_draw(patient, seed, "split")
     draws = stays.select(draw.alias("draw")).distinct()
     _, ends = run_concurrently(
         stays.sparkSession,
-        lambda: require_patient_ids(stays),
-        lambda: order_statistics(draws, ["draw"], "BIGINT", last_ranks),
+        lambda: require_patient_ids(stays, patient),
+        lambda: order_statistics(checkpoint(draws), ["draw"], "BIGINT", last_ranks),
     )
     if not ends:
         raise DataQualityError("There are no stays to split")
@@ -94,11 +99,11 @@ def split_by_patient(
     return stays.withColumn(SPLIT, split)
 
 
-def require_patient_ids(stays: DataFrame) -> None:
+def require_patient_ids(stays: DataFrame, patient: str = PATIENT) -> None:
     """Refuse stays that cannot be grouped by patient."""
-    require_columns(stays.columns, ["subject_id"], "The stay table")
-    if not stays.where("subject_id IS NULL").isEmpty():
-        raise DataQualityError("Stays without a subject_id cannot be divided by patient")
+    require_columns(stays.columns, [patient], "The stay table")
+    if not stays.where(f"{quoted(patient)} IS NULL").isEmpty():
+        raise DataQualityError(f"Stays without a {patient} cannot be divided by patient")
 
 
 def summarise_splits(assignment: DataFrame) -> DataFrame:
@@ -117,11 +122,11 @@ def class_shares_by_split(assignment: DataFrame) -> DataFrame:
     return counts.select(SPLIT, LABEL, label.alias("label"), "n_stays", share.alias("share"))
 
 
-def patients_in_several_splits(assignment: DataFrame) -> DataFrame:
+def patients_in_several_splits(assignment: DataFrame, patient: str = PATIENT) -> DataFrame:
     """The patients whose stays are in more than one split. All stays without a patient count as one."""
-    require_columns(assignment.columns, ["subject_id", SPLIT], "The split assignment")
-    per_split = assignment.groupBy("subject_id", SPLIT).count()
-    per_patient = per_split.groupBy("subject_id").agg(
+    require_columns(assignment.columns, [patient, SPLIT], "The split assignment")
+    per_split = assignment.groupBy(quoted(patient), SPLIT).count()
+    per_patient = per_split.groupBy(quoted(patient)).agg(
         F.sum("count").alias("n_stays"),
         F.count(SPLIT).alias("n_splits"),
         F.array_join(F.sort_array(F.collect_list(SPLIT)), ",").alias("splits"),
@@ -129,20 +134,20 @@ def patients_in_several_splits(assignment: DataFrame) -> DataFrame:
     return per_patient.where("n_splits > 1")
 
 
-def require_whole_patients(assignment: DataFrame) -> None:
+def require_whole_patients(assignment: DataFrame, patient: str = PATIENT) -> None:
     """Refuse an assignment that puts a patient into two splits."""
-    overlap = patients_in_several_splits(assignment).select("subject_id")
+    overlap = patients_in_several_splits(assignment, patient).select(quoted(patient))
     if n_patients := overlap.count():
-        examples = [row.subject_id for row in overlap.orderBy("subject_id").take(EXAMPLES_SHOWN)]
+        examples = [row[0] for row in overlap.orderBy(quoted(patient)).take(EXAMPLES_SHOWN)]
         raise DataQualityError(f"{n_patients} patients are in more than one split, for example {examples}")
 
 
-def check_split(assignment: DataFrame, expected: Collection[str] = SPLITS) -> dict[str, int]:
+def check_split(assignment: DataFrame, expected: Collection[str] = SPLITS, patient: str = PATIENT) -> dict[str, int]:
     """Refuse an assignment that divides a patient or leaves an expected split empty. Returns the stays per split."""
     sizes, _ = run_concurrently(
         assignment.sparkSession,
         lambda: dict(assignment.groupBy(SPLIT).count().collect()),
-        lambda: require_whole_patients(assignment),
+        lambda: require_whole_patients(assignment, patient),
     )
     if empty := [name for name in expected if name not in sizes]:
         raise DataQualityError(f"Splits without any stay: {', '.join(empty)}")

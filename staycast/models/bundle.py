@@ -1,5 +1,6 @@
 """A fitted model together with everything that is needed to apply it elsewhere."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.cohort.labels import CURRENT
 from staycast.cohort.splits import DEFAULT_SEED
 from staycast.columns import LABEL, SCORES, require_columns
-from staycast.errors import SchemaError
+from staycast.errors import MissingInputError, SchemaError
 from staycast.features.frame import FeatureRecipe
 from staycast.functions.sql import quoted
 from staycast.models.boosting.model import BoostedTrees
@@ -67,6 +68,14 @@ class ModelBundle:
             {int(label): name for label, name in manifest["class_names"].items()},
         )
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: files.Location) -> bool:
+        """Whether a ``save`` into ``folder`` has finished."""
+        try:
+            return bool(files.read_json(spark, files.child(folder, MANIFEST_FILE)))
+        except (MissingInputError, json.JSONDecodeError):
+            return False
+
     def save(self, spark: SparkSession, folder: files.Location) -> None:
         """Save into ``folder``. Its manifest is empty until the model is written, so a half-saved bundle is refused."""
         manifest = {

@@ -17,11 +17,11 @@ SLOT = "_slot"
 WINDOW_END = "_window_end"
 
 
-def with_window_end(stays: DataFrame, hours: int) -> DataFrame:
+def with_window_end(stays: DataFrame, hours: int, start: str = "intime") -> DataFrame:
     """Stays with the last moment of their window, so that it is worked out once per stay and not once per event."""
     if hours < 1:
         raise OptionError(f"A window lasts at least one hour, not {hours}")
-    return stays.withColumn(WINDOW_END, hours_after("intime", hours))
+    return stays.withColumn(WINDOW_END, hours_after(start, hours))
 
 
 def with_slot(events: DataFrame, time: str, hours: int) -> DataFrame:
@@ -29,30 +29,36 @@ def with_slot(events: DataFrame, time: str, hours: int) -> DataFrame:
     return events.withColumn(SLOT, time_slot(time, hours)["start"])
 
 
-def with_window_slots(stays: DataFrame, hours: int) -> DataFrame:
+def with_window_slots(stays: DataFrame, hours: int, start: str = "intime") -> DataFrame:
     """Each stay once for each of the two time slots that its window touches."""
-    slotted = stays.withColumn(SLOT, time_slot("intime", hours))
+    slotted = stays.withColumn(SLOT, time_slot(start, hours))
     return slotted.withColumn(SLOT, F.expr(f"explode(array({SLOT}.start, {SLOT}.end))"))
 
 
 def window_join(
-    events: DataFrame, stays: DataFrame, keys: Sequence[str], time: str, hours: int = FIRST_DAY_HOURS
+    events: DataFrame,
+    stays: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    hours: int = FIRST_DAY_HOURS,
+    stay_id: str = "stay_id",
+    start: str = "intime",
 ) -> DataFrame:
-    """Each event, once for every stay with equal ``keys`` whose window holds it, with its ``stay_id`` and ``intime``.
+    """Each event, once for every stay with equal ``keys`` whose window holds it, with its ``stay_id`` and ``start``.
 
-    A window runs from 0 to ``hours`` hours after ``intime``, both ends included. Null keys and times never match.
+    A window runs from 0 to ``hours`` hours after ``start``, both ends included. Null keys and times never match.
     Where the keys do not single out a stay, the join also matches on the time slot, so an event meets only the stays
     that began around its time and not all those of its admission.
     """
-    stay_columns = list(dict.fromkeys([*keys, "stay_id", "intime"]))
+    stay_columns = list(dict.fromkeys([*keys, stay_id, start]))
     require_columns(events.columns, [*keys, time], "The event table")
     require_columns(stays.columns, stay_columns, "The stay table")
     events = _without_nulls(events, [*keys, time])
-    stays = with_window_end(_without_nulls(stays.selectExpr(stay_columns), [*keys, "intime"]), hours)
-    if "stay_id" not in keys:
-        events, stays = with_slot(events.drop("stay_id"), time, hours), with_window_slots(stays, hours)
+    stays = with_window_end(_without_nulls(stays.selectExpr(*map(quoted, stay_columns)), [*keys, start]), hours, start)
+    if stay_id not in keys:
+        events, stays = with_slot(events.drop(stay_id), time, hours), with_window_slots(stays, hours, start)
         keys = [*keys, SLOT]
-    inside = f"{quoted(time)} >= intime AND {quoted(time)} <= {WINDOW_END}"
+    inside = f"{quoted(time)} >= {quoted(start)} AND {quoted(time)} <= {WINDOW_END}"
     return lookup_join(events, stays, keys).where(inside).drop(SLOT, WINDOW_END)
 
 

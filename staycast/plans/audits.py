@@ -1,9 +1,12 @@
 """Jobs that check the data. With ``strict`` a job fails on its findings instead of only returning them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.audits import events, features, tables
+from staycast.audits import availability, events, features, tables
 from staycast.cohort.splits import DEFAULT_PERIODS, SPLIT, Periods, patients_in_several_splits, require_whole_patients
+from staycast.features.catalog import SOURCES
 from staycast.operators.reshape import union_all
 from staycast.plans.inputs import first_day, read_table
 from staycast.session import map_concurrently
@@ -35,6 +38,14 @@ def source_coverage_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.coverage_by_unit(first_day(spark, data_dir))
 
 
+def audit_feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature would change without the events that were recorded only after the first day."""
+    early = first_day(spark, data_dir)
+    timed = [source for source in SOURCES if availability.STORED_AT in source.table.schema.names]
+    compare = partial(availability.late_recording_effect, early=early, n_stays=early.stays.count())
+    return union_all(map_concurrently(spark, compare, timed))
+
+
 def audit_split_overlap(
     spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS, strict: bool = False
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the data audits return, in DuckDB's SQL."""
 
-from staycast.plans.features_sql import FAMILIES, ranked_levels
+from staycast.plans.features_sql import FAMILIES, features_from, ranked_levels
 from staycast.plans.inputs_sql import COHORT, DATE_SPLIT, IS_TRAINING, linked, same_keys, union
 from staycast.sources.schemas import EVENT_TABLES, EventTable
 
@@ -98,3 +98,15 @@ FROM (FROM ({union(ranked_levels(family, IS_TRAINING) for family in FAMILIES)})
 FULL JOIN (FROM ({union(ranked_levels(family, f"NOT {IS_TRAINING}") for family in FAMILIES)}) WHERE kept) later
 USING (family, level)
 """
+
+_ON_TIME = "coalesce(storetime <= intime + INTERVAL 24 HOUR, true)"
+
+AUDIT_FEATURE_AVAILABILITY = union(
+    f"""SELECT '{source}' AS source, feature, (SELECT count(*) FROM {COHORT}) AS n_stays,
+           count(*) FILTER (abs(whole.value - coalesce(timely.value, 0)) > 1e-6) AS n_changed,
+           sum(whole.value) / (SELECT count(*) FROM {COHORT}) AS full_mean,
+           coalesce(sum(timely.value), 0) / (SELECT count(*) FROM {COHORT}) AS known_mean
+    FROM ({features_from(source, "true")}) whole
+    LEFT JOIN ({features_from(source, _ON_TIME)}) timely USING (stay_id, feature) GROUP BY feature"""
+    for source in ("chart", "lab", "input", "output", "radiology")
+)

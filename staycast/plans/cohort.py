@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.cohort import study
+from staycast.cohort.admissions import admission_cohort
 from staycast.cohort.folds import FOLD, deal_folds
 from staycast.cohort.labels import CURRENT, PAPER_STYLE, UNUSABLE_LOS, los_status, report_los
 from staycast.cohort.los_source import load_lengths_of_stay
@@ -27,7 +28,7 @@ from staycast.evaluation.comparison import METRICS, MODEL
 from staycast.evaluation.reports import METRICS_TABLE, SavedReports, write_assignment
 from staycast.functions.numbers import nan_to_null
 from staycast.plans.inputs import read_cohort, read_table
-from staycast.sources.schemas import STAYS
+from staycast.sources.schemas import ADMISSIONS, LAB_EVENTS, STAYS
 from staycast.sources.workspace import new_folder
 
 
@@ -101,6 +102,11 @@ def split_class_shares(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return class_shares_by_split(split_by_patient(read_cohort(spark, data_dir), seed=seed))
 
 
+def prepare_admission_cohort(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whole hospital admissions, labelled by their length, with first-day lab counts and a split by patient."""
+    return admission_cohort(read_table(spark, data_dir, ADMISSIONS), read_table(spark, data_dir, LAB_EVENTS), seed)
+
+
 def patient_group_folds(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """The cohort dealt into cross-validation folds that keep patients whole and classes balanced."""
     dealt, _ = deal_folds(read_cohort(spark, data_dir), folds, seed)

@@ -61,3 +61,12 @@ SELECT stay_id, los_category,
        count(*) OVER () / (count(DISTINCT los_category) OVER () * count(*) OVER (PARTITION BY los_category)) AS weight
 FROM {COHORT} WHERE {IS_TRAINING}
 """
+
+# The admission cohort without its split, which SQL cannot state.
+ADMISSIONS_WITH_LAB_COUNTS = f"""
+SELECT a.hadm_id, a.subject_id AS patient_id, los AS hospital_days, {CLASS} AS hospital_class,
+       count(e.hadm_id) AS n_lab_results, count(DISTINCT itemid) AS n_lab_tests
+FROM (SELECT *, (epoch_us(dischtime) - epoch_us(admittime)) / 86400e6 AS los FROM admissions) a
+LEFT JOIN labevents e ON e.hadm_id = a.hadm_id AND charttime BETWEEN admittime AND admittime + INTERVAL 24 HOUR
+WHERE los >= 0 GROUP BY ALL
+"""

@@ -78,13 +78,13 @@ def ranked_levels(family: str, condition: str = "true") -> str:
         FROM (SELECT {level} AS own, count(*) AS n_rows FROM {rows} WHERE {condition} GROUP BY own)"""
 
 
-def _level_features(family: str, *words: str, level: str | None = None) -> str:
+def _level_features(family: str, *words: str, level: str | None = None, only: str = "true") -> str:
     rows, usual_level, limit = FAMILIES[family]
     names = ", ".join(f"'{family}_' || own || '_{word}_24h'" for word in words)
     values = ", ".join(f"({_STATISTICS[word]})::DOUBLE" for word in words)
     return f"""WITH counted AS (SELECT *, {level or usual_level} AS own FROM {rows})
         SELECT stay_id, unnest([{names}]) AS feature, unnest([{values}]) AS value FROM counted
-        WHERE own IN (SELECT own FROM counted GROUP BY own ORDER BY count(*) DESC, own LIMIT {limit})
+        WHERE own IN (SELECT own FROM counted GROUP BY own ORDER BY count(*) DESC, own LIMIT {limit}) AND {only}
         GROUP BY stay_id, own"""
 
 
@@ -99,6 +99,16 @@ def _summary_features(source: str, rows: str | None = None) -> str:
     return f"SELECT * FROM (UNPIVOT {doubles} ON COLUMNS('_24h$') INTO NAME feature VALUE value)"
 
 
+def features_from(source: str, only: str) -> str:
+    """A source's features from the events that meet a condition, for the levels that all its events keep."""
+    words = dict.fromkeys(("chart", "lab"), _DESCRIBED) | {name: ("total",) for name in FAMILIES if "volume" in name}
+    families = [name for name in FAMILIES if name.startswith(source)]
+    selects = [_level_features(name, *words.get(name, ("count",)), only=only) for name in families]
+    if source in _SUMMARIES:
+        selects.append(_summary_features(source, f"(FROM {_SUMMARIES[source][0]} WHERE {only})"))
+    return union(selects)
+
+
 def _zero_filled(features: str) -> str:
     return f"""WITH found AS MATERIALIZED ({features})
         SELECT stay_id, feature, coalesce(value, 0) AS value

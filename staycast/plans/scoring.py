@@ -7,8 +7,11 @@ from staycast.audits.predictions import count_changed
 from staycast.cohort.labels import labelled
 from staycast.cohort.splits import DEFAULT_PERIODS, Periods
 from staycast.features.events import EarlyEvents
-from staycast.features.frame import ModelingFrame, featurise
+from staycast.features.frame import ModelingFrame, extract_features, featurise
+from staycast.models.boosting.model import BoostedTrees
 from staycast.models.bundle import ModelBundle
+from staycast.models.drift import feature_drift
+from staycast.models.importance import permutation_importance
 from staycast.models.logistic import Logistic
 from staycast.models.scoring import score_file, score_from_raw, store_predictions
 from staycast.plans.inputs import processed_frame
@@ -66,6 +69,25 @@ def score_new_stays_from_raw(
     return store_predictions(predictions, folder)
 
 
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = BoostedTrees.name,
+    periods: Periods = DEFAULT_PERIODS,
+) -> DataFrame:
+    """Which features the model relies on: how much its AUC on later stays falls when each is shuffled."""
+    frame = processed_frame(spark, data_dir)
+    _, bundle_dir = _fit_and_save(frame, model, periods, output_dir or new_folder(spark, "backtest"))
+    return permutation_importance(ModelBundle.load(spark, bundle_dir), frame.rows.where(periods.is_later()))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """How far each feature has moved from the training period in each later year, to tell when to retrain."""
+    extract = read_processed(spark, data_dir)
+    return feature_drift(extract, extract_features(extract), periods)
+
+
 def stream_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -73,9 +95,11 @@ def stream_scoring(
     model: str = Logistic.name,
     periods: Periods = DEFAULT_PERIODS,
 ) -> DataFrame:
-    """Every row of the processed extract, labelled or not, scored as a stream."""
+    """Every row of the processed extract, labelled or not, scored as a stream. A resumed one keeps its model."""
     job = LiveScores(spark, output_dir or new_folder(spark, "backtest"))
-    _, bundle_dir = _fit_and_save(processed_frame(spark, data_dir), model, periods, job.folder)
+    bundle_dir = files.child(job.folder, BUNDLE_FOLDER)
+    if not ModelBundle.is_saved(spark, bundle_dir):
+        _fit_and_save(processed_frame(spark, data_dir), model, periods, job.folder)
     rows = read_arrivals(spark, processed_path(data_dir), read_processed(spark, data_dir).schema)
     job.start(rows, bundle_dir).awaitTermination()
     return job.read()

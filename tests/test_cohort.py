@@ -12,8 +12,8 @@ from staycast.cohort.los_source import load_lengths_of_stay
 from staycast.cohort.weights import balanced_weight, count_classes
 from staycast.errors import DataQualityError, MissingInputError, SchemaError
 from staycast.evaluation.reports import ASSIGNMENT_TABLE, SavedReports
-from staycast.plans import cohort
-from tests.support.comparison import assert_same_rows, rows_of
+from staycast.plans import cohort, cohort_sql
+from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.tables import table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -142,3 +142,18 @@ def test_lengths_of_stay_come_from_the_first_source_that_exists(spark, tmp_path)
     (tmp_path / "icustays.csv").write_text("\n".join(lines))
     source, stays = load_lengths_of_stay(spark, tmp_path, tmp_path)
     assert (source, rows_of(stays)) == ("csv", [(1, None, 10, 2.5)])
+
+
+def test_admissions_are_labelled_counted_and_split_under_their_own_column_names(spark, data_dir):
+    found = cohort.prepare_admission_cohort(spark, data_dir)
+    assert_same_rows(found.drop("split"), run_sql(data_dir, cohort_sql.ADMISSIONS_WITH_LAB_COUNTS))
+    patients = found.select("patient_id", "split").distinct().toPandas()
+    assert patients.patient_id.is_unique
+    assert (patients.split == "test").sum() == math.ceil(0.15 * len(patients))
+
+
+def test_a_named_column_that_is_absent_is_refused_by_name(spark):
+    with pytest.raises(SchemaError, match="person"):
+        splits.split_by_patient(stays_of(spark, 5), patient="person")
+    with pytest.raises(SchemaError, match="nights"):
+        report_los(stays_of(spark, 5), length="nights")

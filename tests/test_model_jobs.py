@@ -9,7 +9,7 @@ from staycast.columns import LABEL
 from staycast.models.bundle import ModelBundle
 from staycast.models.scoring import SCORED_IDS, score_from_raw
 from staycast.plans import models, scoring
-from staycast.sources.raw import RawTables, read_processed
+from staycast.sources.raw import RawTables, processed_path, read_processed
 from staycast.sources.schemas import STAYS
 from tests.support.brute_force import has_sound_scores, macro_auc
 from tests.support.comparison import assert_same_rows
@@ -60,6 +60,14 @@ def test_the_stream_scores_every_row_as_the_batch_does(spark, data_dir, tmp_path
     assert_same_rows(streamed, bundle.score(read_processed(spark, data_dir), SCORED_IDS))
 
 
+def test_a_resumed_stream_keeps_its_model(spark, data_dir, tmp_path):
+    rows, output_dir = read_processed(spark, data_dir), tmp_path / "scores"
+    for delivery in range(2):
+        rows.where(f"stay_id % 2 = {delivery}").write.parquet(processed_path(tmp_path), mode="append")
+        streamed = scoring.stream_scoring(spark, str(tmp_path), str(output_dir))
+    assert_same_rows(streamed, ModelBundle.load(spark, output_dir / scoring.BUNDLE_FOLDER).score(rows, SCORED_IDS))
+
+
 def test_new_stays_are_scored_from_raw_tables_without_regard_to_their_outcome(spark, data_dir, tmp_path):
     predictions = scoring.score_new_stays_from_raw(spark, data_dir, str(tmp_path))
     assert has_sound_scores(predictions.toPandas())

@@ -16,9 +16,11 @@ exceed the budget, so those lookups, unlike the queues, are not sequential.
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow.compute as pc
 
-from staycast.llm.arrays import owners, ranges
+from staycast.llm.arrays import offsets_of, owners, ranges
 from staycast.llm.repeats.spill import Scratch, SpillingQueue
+from staycast.llm.texts import Texts
 
 _BATCH_BITS = 15
 
@@ -63,25 +65,16 @@ class _Level:
 
         first_bucket, longest_fall = self._lay_out_buckets(runs, alphabet)
         self.n_buckets = int(first_bucket[-1])
-        self.bucket = self._assign_buckets(runs, first_bucket)
+        # The sweeps look these two up at random, which is the faster the smaller they are.
+        self.run_before = self._narrowed(self.run_before, -1 - max(int(runs.max()), -int(runs.min())))
+        self.bucket = self._narrowed(self._assign_buckets(runs, first_bucket), -self.n_buckets)
         falls, self.repetitions, self.seam, self.edge = self._describe_buckets(first_bucket, longest_fall)
         self.suffixes_before, self.falling_before, self.valleys_before = self._count_buckets(falls)
 
     def name_stretches(self) -> tuple[np.ndarray, int]:
         """The rank of each stretch from one valley to the next among the distinct ones, and their number."""
-        order, same = self.induce(self._valleys_by_bucket(), 1, counting=False)
-        name_at = self._zeros(self.size // 2 + 1)
-        n_names, n_classes, last_class = 0, 0, 0
-        for low, high in self.scratch.chunks(self.size):
-            classes = n_classes + np.cumsum(same[low:high] == 0)
-            chosen = np.flatnonzero(self.is_valley.take(order[low:high]))
-            n_classes = classes[-1]
-            if len(chosen):
-                counts = n_names + np.cumsum(np.diff(classes[chosen], prepend=last_class) > 0)
-                name_at[order[low:high][chosen] >> 1] = counts - 1
-                n_names, last_class = int(counts[-1]), classes[chosen[-1]]
-        names = (name_at[self.valleys[low:high] >> 1] for low, high in self.scratch.chunks(len(self.valleys) - 1))
-        return self.scratch.concatenate(names, self.index), n_names
+        fits = 2 * self.bucket.nbytes <= self.scratch.array_bytes
+        return self._name_by_sorting() if fits else self._name_by_inducing()
 
     def sorted_valleys(self, order: np.ndarray, common_names: np.ndarray, cap: int) -> Seeds:
         """The valleys in the ``order`` of their names' suffixes, with common prefixes restated in symbols."""
@@ -119,9 +112,39 @@ class _Level:
         order, common = downward.run()
         return order[::-1], common[:0:-1]
 
+    def _name_by_sorting(self) -> tuple[np.ndarray, int]:
+        """Stretches are short and often equal, so in memory it is quickest to sort the distinct ones as strings."""
+        times = self.is_valley.astype(np.uint8) + 1
+        times[: self.valleys[0] + 1], times[-1] = self.is_valley[: self.valleys[0] + 1], 1
+        symbols = self.bucket.repeat(times).astype(self.bucket.dtype.newbyteorder(">"))
+        stretches = Texts(symbols.view(np.uint8), offsets_of(np.diff(self.valleys) + 1) * symbols.itemsize)
+        distinct = stretches.to_arrow().dictionary_encode()
+        ranks = pc.rank(distinct.dictionary).to_numpy().astype(self.index) - 1
+        return ranks[distinct.indices.to_numpy()], len(ranks)
+
+    def _name_by_inducing(self) -> tuple[np.ndarray, int]:
+        order, same = self.induce(self._valleys_by_bucket(), 1, counting=False)
+        name_at = self._zeros(self.size // 2 + 1)
+        n_names, n_classes, last_class = 0, 0, 0
+        for low, high in self.scratch.chunks(self.size):
+            classes = n_classes + np.cumsum(same[low:high] == 0)
+            chosen = np.flatnonzero(self.is_valley.take(order[low:high]))
+            n_classes = classes[-1]
+            if len(chosen):
+                counts = n_names + np.cumsum(np.diff(classes[chosen], prepend=last_class) > 0)
+                name_at[order[low:high][chosen] >> 1] = counts - 1
+                n_names, last_class = int(counts[-1]), classes[chosen[-1]]
+        names = (name_at[self.valleys[low:high] >> 1] for low, high in self.scratch.chunks(len(self.valleys) - 1))
+        return self.scratch.concatenate(names, self.index), n_names
+
     def _zeros(self, size: int) -> np.ndarray:
         return self.scratch.zeros(size, self.index)
 
+    def _narrowed(self, values: np.ndarray, extreme: int) -> np.ndarray:
+        narrow = self.scratch.zeros(len(values), np.min_scalar_type(extreme))
+        narrow[:] = values
+        return narrow
+
     def _measure_runs(self) -> tuple[np.ndarray, np.ndarray]:
         """How often each position's symbol repeats from there on, and the length of the run that ends before it.
 
@@ -257,7 +280,7 @@ class _Sweep:
         """The suffixes to enqueue, in bounded portions: by which member of the batch, and how far before it."""
         lengths = self._level.run_before.take(suffixes)
         sources = (lengths > 0 if self._upward else lengths < 0).nonzero()[0]
-        lengths, done = np.abs(lengths[sources]), 0
+        lengths, done = np.abs(lengths[sources], dtype=self._level.index), 0
         while len(sources):
             if lengths.max() == done + 1:
                 yield sources, done + 1

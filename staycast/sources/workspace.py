@@ -114,7 +114,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

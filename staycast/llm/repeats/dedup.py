@@ -55,7 +55,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, sharding: Sharding = Sha
         raise OptionError(f"Repeats must be at least {MIN_ANCHOR_BYTES} bytes long, not {min_bytes}")
     spark = docs.sparkSession
     ship_package(spark)
-    doc, variant = F.coalesce(docs["doc_id"].cast("long"), F.lit(LAST_ID)), F.hash(docs["text"])
+    stand_in = LAST_ID - F.shiftrightunsigned(F.xxhash64(docs["text"]), 32)
+    doc, variant = F.coalesce(docs["doc_id"].cast("long"), stand_in), F.hash(docs["text"])
     texts = docs.select(doc.alias("doc"), variant.alias("variant"), utf8("text").alias("content"))
 
     with releasing_shuffles(spark), scratch_tables(spark, "repeats") as store:

@@ -8,12 +8,14 @@ from staycast.models.boosting.settings import BoostingSettings
 # A leaf with less curvature than this would take an unstable step.
 MIN_LEAF_HESSIAN = 1e-3
 
-# A node's best cut, with the leaf values of its two sides and of the node left whole.
-CUT = np.dtype([("gain", "f8"), ("feature", "i4"), ("cut", "u1"), ("left", "f8"), ("right", "f8"), ("whole", "f8")])
+# A node's best cut, with the leaf values and the rows of its two sides, and the value of the node left whole.
+CUT = np.dtype(
+    [("gain", "f8"), ("feature", "i4"), ("cut", "u1"), ("sides", "f8", 2), ("side_rows", "f8", 2), ("whole", "f8")]
+)
 
 
 def best_cuts(histogram: np.ndarray, share: FeatureShare, settings: BoostingSettings) -> np.ndarray:
-    """The ``CUT`` that lowers the penalised second-order loss most, indexed ``[class, open node]``."""
+    """The ``CUT`` that lowers the penalised second-order loss most, for each open node."""
 
     def newton_step(sums: np.ndarray) -> np.ndarray:
         return sums[1] / np.minimum(-settings.l2 - sums[2], -MIN_LEAF_HESSIAN)
@@ -21,13 +23,7 @@ def best_cuts(histogram: np.ndarray, share: FeatureShare, settings: BoostingSett
     def can_be_leaf(sums: np.ndarray) -> np.ndarray:
         return (sums[0] >= settings.min_leaf_rows) & (sums[2] >= MIN_LEAF_HESSIAN)
 
-    by_node, starts = histogram.reshape(3, -1, share.n_columns), share.starts
-    best = np.zeros(by_node.shape[1], CUT)
-    best["whole"] = settings.learning_rate * newton_step(by_node[:, :, 0])
-
-    nodes = np.flatnonzero(by_node[0, :, 0] >= 2 * settings.min_leaf_rows)
-    left = by_node.take(nodes, axis=1)
-    whole = left[:, :, :1].copy()
+    left, whole, starts = histogram.copy(), histogram[:, :, :1], share.starts
     left[:, :, starts + share.usual] += whole - np.add.reduceat(left, starts, axis=2)
     # Every feature's bins add up to the whole node, so taking that off restarts the running sum.
     left[:, :, starts] -= whole
@@ -35,13 +31,16 @@ def best_cuts(histogram: np.ndarray, share: FeatureShare, settings: BoostingSett
 
     loss = left[1] * newton_step(left) + right[1] * newton_step(right)
     loss[~(can_be_leaf(left) & can_be_leaf(right))] = np.inf
-    each, column = np.arange(len(nodes)), loss.argmin(axis=1)
+    nodes, column = np.arange(len(loss)), loss.argmin(axis=1)
     member = np.searchsorted(starts, column, side="right") - 1
-    best["gain"][nodes] = (whole[1] * newton_step(whole))[:, 0] - loss[each, column]
-    best["feature"][nodes], best["cut"][nodes] = share.features[member], column - starts[member]
-    best["left"][nodes] = settings.learning_rate * newton_step(left[:, each, column])
-    best["right"][nodes] = settings.learning_rate * newton_step(right[:, each, column])
-    return best.reshape(histogram.shape[1:3])
+    sides = np.stack([left[:, nodes, column], right[:, nodes, column]], axis=2)
+
+    best = np.zeros(len(nodes), CUT)
+    best["gain"] = (whole[1] * newton_step(whole))[:, 0] - loss[nodes, column]
+    best["feature"], best["cut"] = share.features[member], column - starts[member]
+    best["sides"], best["side_rows"] = settings.learning_rate * newton_step(sides), sides[0]
+    best["whole"] = settings.learning_rate * newton_step(whole)[:, 0]
+    return best
 
 
 def better_cuts(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from staycast.models.boosting.cuts import CUT
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.boosting.trees import NO_SPLIT, Trees, level_nodes
 
@@ -12,13 +13,14 @@ MIN_IMPROVEMENT = 1e-7
 
 
 class Growth:
-    """Each boosting round begins with ``record`` and then, unless that ends the fit, calls ``split`` level by level."""
+    """A boosting round calls ``plant`` and ``record``, and then ``split`` level by level while any node ``is_open``."""
 
     def __init__(self, settings: BoostingSettings, classes: int) -> None:
         self.settings = settings
         self.losses: list[tuple[float | None, float | None]] = []
         self.seconds = 0.0
         self.done = False
+        self.is_open = np.zeros((classes, 0), bool)
         self._trees = Trees.blank(settings.max_rounds + 1, classes, settings.depth)
         self._best_loss, self._best_step = math.inf, 0
 
@@ -31,6 +33,10 @@ class Growth:
         """A view of the trees of one boosting round, as far as they have grown."""
         return self._trees[step : step + 1]
 
+    def plant(self) -> None:
+        """Open the roots of the next trees."""
+        self.is_open = np.ones((self._trees.classes, 1), bool)
+
     def record(self, loss: np.ndarray) -> None:
         """Take in the summed loss and weight, of the fitted and the held-back rows, that the trees so far leave."""
         steps = len(self.losses)
@@ -41,12 +47,20 @@ class Growth:
         self.done = steps == self.settings.max_rounds or steps - self._best_step >= self.settings.patience
 
     def split(self, level: int, cuts: np.ndarray) -> None:
-        """Split the nodes that gain from it. On the last level the leaf limit may allow only the largest gains."""
-        trees, step, split = self._trees, len(self.finished), cuts["gain"] > 0
-        if level == self.settings.depth - 1:
+        """Split the open nodes that gain from it. On the last level the leaf limit may allow only the largest gains."""
+        trees, step, levels_left = self._trees, len(self.finished), self.settings.depth - level - 1
+        found = np.zeros(self.is_open.shape, CUT)
+        found[self.is_open] = cuts
+        split = found["gain"] > 0
+        if not levels_left:
             spare_leaves = self.settings.max_leaves - 1 - (trees.cut[step] != NO_SPLIT).sum(axis=1, keepdims=True)
-            split &= (-cuts["gain"]).argsort(axis=1, kind="stable").argsort(axis=1) < spare_leaves
-            trees.leaf_value[step, :, 0::2] = np.where(split, cuts["left"], cuts["whole"])
-            trees.leaf_value[step, :, 1::2] = np.where(split, cuts["right"], 0)
-        trees.feature[step, :, level_nodes(level)] = np.where(split, cuts["feature"], 0)
-        trees.cut[step, :, level_nodes(level)] = np.where(split, cuts["cut"], NO_SPLIT)
+            split &= (-found["gain"]).argsort(axis=1, kind="stable").argsort(axis=1) < spare_leaves
+        trees.feature[step, :, level_nodes(level)] = np.where(split, found["feature"], 0)
+        trees.cut[step, :, level_nodes(level)] = np.where(split, found["cut"], NO_SPLIT)
+
+        # Until a node is split, its rows end in its leftmost leaf.
+        children = trees.leaf_value[step].reshape(*split.shape, 2, -1)[..., 0]
+        children[self.is_open, 0] = cuts["whole"]
+        children[split] = found["sides"][split]
+        large_enough = found["side_rows"] >= 2 * self.settings.min_leaf_rows
+        self.is_open = (split[..., None] & large_enough & (levels_left > 0)).reshape(trees.classes, -1)

@@ -61,22 +61,25 @@ class Block:
 
 
 class OpenNodes:
-    """The fitted rows of a block, sorted into the nodes at one ``level`` of the ``growing`` trees.
+    """The fitted rows of a block, sorted into those nodes of one level of the ``growing`` trees that are open.
 
     Going through the rows is what takes time, so one complex sum yields all three statistics. Its real part is the
     gradient, and to the hessian in its imaginary part each row adds more than all hessians together.
     """
 
-    def __init__(self, block: Block, growing: Trees, level: int) -> None:
+    def __init__(self, block: Block, growing: Trees, is_open: np.ndarray) -> None:
         gradient, hessian = block.derivatives()
-        self._codes, self._shape = block.codes[:, : block.n_fitted], (growing.classes, 2**level)
+        self._codes, self._n_open = block.codes[:, : block.n_fitted], np.count_nonzero(is_open)
         self._one_row = 2.0 ** math.ceil(math.log2(1 + 4 * hessian.sum(axis=1).max()))
         self._summands = gradient + 1j * (hessian + self._one_row)
-        self._nodes = growing.descend(0, self._codes, level) + (np.arange(growing.classes) << level)[:, None]
+        # Rows of all other nodes are counted in one more, which is thrown away.
+        numbers = np.where(is_open, is_open.cumsum().reshape(is_open.shape) - 1, self._n_open)
+        reached = growing.descend(0, self._codes, is_open.shape[1].bit_length() - 1)
+        self._nodes = np.array([of_class.take(positions) for of_class, positions in zip(numbers, reached)])
 
     def histogram(self, share: FeatureShare) -> np.ndarray:
-        """Rows, gradient and hessian, indexed ``[statistic, class, node, column]``; usual bins may be left empty."""
-        sums = np.zeros(math.prod(self._shape) * share.n_columns, complex)
+        """Rows, gradient and hessian, indexed ``[statistic, open node, column]``; usual bins may be left empty."""
+        sums = np.zeros((self._n_open + 1) * share.n_columns, complex)
         node_cells, summands = self._nodes * share.n_columns, self._summands.ravel()
         bins, starts = self._codes[share.features], share.starts
         unusual = bins != share.usual[:, None]
@@ -89,5 +92,6 @@ class OpenNodes:
         cells = node_cells.take(rows, axis=1) + (starts[sparse[members]] + bins[sparse[members], rows])
         np.add.at(sums, cells.ravel(), self._summands.take(rows, axis=1).ravel())
 
+        sums = sums.reshape(-1, share.n_columns)[:-1]
         n_rows = np.rint(sums.imag / self._one_row)
-        return np.stack([n_rows, sums.real, sums.imag - n_rows * self._one_row]).reshape(3, *self._shape, -1)
+        return np.stack([n_rows, sums.real, sums.imag - n_rows * self._one_row])

@@ -58,13 +58,13 @@ class Tile:
     scores: Mapping[FitId, np.ndarray]
 
     def count(
-        self, growing: Mapping[FitId, Trees], settings: Sequence[BoostingSettings], level: int
+        self, growing: Mapping[FitId, tuple[Trees, np.ndarray]], settings: Sequence[BoostingSettings], with_loss: bool
     ) -> Iterator[tuple[tuple[FitId, int], Sums]]:
-        """The sums for one level of these trees, keyed by fit and share. The loss is worked out at the root only."""
+        """The sums for each fit's growing trees and their open nodes, keyed by fit and share."""
         for fit in self.scores.keys() & growing.keys():
             n_fitted = np.count_nonzero(self.draws >= settings[fit.candidate].held_back_share)
             block = Block(self.codes, self.targets, self.weights, self.scores[fit], n_fitted)
-            nodes, loss = OpenNodes(block, growing[fit], level), np.zeros(0) if level else block.loss()
+            nodes, loss = OpenNodes(block, *growing[fit]), block.loss() if with_loss else np.zeros(0)
             for number, share in self.shares.items():
                 yield (fit, number), Sums(share, loss, nodes.histogram(share))
 

@@ -93,8 +93,10 @@ def _grow(tiles: RDD[Tile], active: dict[FitId, Growth], settings: Sequence[Boos
             cached.append(tiles.persist(StorageLevel.MEMORY_AND_DISK))
             if step % ROUNDS_PER_CHECKPOINT == 0:
                 tiles.checkpoint()
+            for each in active.values():
+                each.plant()
             for level in range(max(each.settings.depth for each in active.values())):
-                if due := {fit: each for fit, each in active.items() if level < each.settings.depth and not each.done}:
+                if due := {fit: each for fit, each in active.items() if each.is_open.any() and not each.done}:
                     _run_pass(tiles, due, settings, step, level, sharded)
             if not (active := {fit: each for fit, each in active.items() if not each.done}):
                 return
@@ -122,8 +124,8 @@ def _run_pass(
         return fit, sums.loss, best_cuts(sums.histogram, sums.share, settings[fit.candidate])
 
     started = time.perf_counter()
-    growing = {fit: growth.at(step) for fit, growth in growths.items()}
-    sums = tiles.flatMap(operator.methodcaller("count", growing, settings, level))
+    growing = {fit: (growth.at(step), growth.is_open) for fit, growth in growths.items()}
+    sums = tiles.flatMap(operator.methodcaller("count", growing, settings, with_loss=level == 0))
     losses, cuts = {}, defaultdict(list)
     for fit, loss, of_share in (sums.reduceByKey(operator.add) if sharded else sums).map(choose).collect():
         losses[fit] = loss

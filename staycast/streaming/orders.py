@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staycast.features.tagging import tag_medications
 from staycast.functions.clock import as_event_time
-from staycast.operators.windows import FIRST_DAY_HOURS, SLOT, with_slot, with_window_slots
+from staycast.operators.windows import FIRST_DAY_HOURS
 from staycast.sources.schemas import BY_ADMISSION
 from staycast.streaming.job import StreamJob
 
 _ORDER_COLUMNS = ("pharmacy_id", "starttime", "drug")
 
 # The hours of a calendar interval are elapsed time, while an INTERVAL literal would follow daylight saving.
-_ON_FIRST_DAY = f"ordered_at >= began_at AND ordered_at <= began_at + make_interval(0, 0, 0, 0, {FIRST_DAY_HOURS})"
+_END_OF_FIRST_DAY = f"began_at + make_interval(0, 0, 0, 0, {FIRST_DAY_HOURS})"
+_ON_FIRST_DAY = f"ordered_at >= began_at AND ordered_at <= {_END_OF_FIRST_DAY}"
+# An order meets only the stays of its week. Just one first day in seven touches two, and is held twice.
+_WEEK = "floor(unix_seconds({}) / (7 * 24 * 3600))"
 
 
 class OrderMatches(StreamJob):
@@ -26,25 +29,23 @@ class OrderMatches(StreamJob):
 
         By default rows wait for their partner for ever. A ``max_lateness`` such as ``"30 days"`` bounds the state,
         at the price of matches that come later than that. Hot keys cannot be known in advance, so the orders of
-        every admission and day are salted over ``spread`` state partitions; it must not change on a restart.
+        every admission and week are salted over ``spread`` state partitions; it must not change on a restart.
         """
         orders = orders.dropna(subset=[*BY_ADMISSION, "starttime"]).select(*BY_ADMISSION, *_ORDER_COLUMNS)
         # The input partition also parts identical orders, and is the same when a task is run again.
         salt = F.pmod(F.hash(*_ORDER_COLUMNS, F.spark_partition_id()), spread)
-        orders = with_slot(orders, "starttime", FIRST_DAY_HOURS).withColumns(
-            {"ordered_at": as_event_time("starttime"), "salt": salt}
-        )
-        stays = with_window_slots(stays.dropna(subset=[*BY_ADMISSION, "intime"]), FIRST_DAY_HOURS).select(
-            *BY_ADMISSION,
-            SLOT,
-            "stay_id",
-            as_event_time("intime").alias("began_at"),
-            F.expr(f"explode(sequence(0, {spread - 1:d})) AS salt"),
+        orders = orders.withColumns({"ordered_at": as_event_time("starttime"), "salt": salt})
+        orders = orders.withColumn("week", F.expr(_WEEK.format("ordered_at")))
+        stays = stays.dropna(subset=[*BY_ADMISSION, "intime"]).withColumn("began_at", as_event_time("intime"))
+        stays = stays.selectExpr(
+            *(*BY_ADMISSION, "stay_id", "began_at"),
+            f"explode(sequence({_WEEK.format('began_at')}, {_WEEK.format(_END_OF_FIRST_DAY)})) AS week",
+            f"explode(sequence(0, {spread - 1:d})) AS salt",
         )
         if max_lateness:
             orders = orders.withWatermark("ordered_at", max_lateness)
             stays = stays.withWatermark("began_at", max_lateness)
-        same_keys = [orders[key] == stays[key] for key in (*BY_ADMISSION, SLOT, "salt")]
+        same_keys = [orders[key] == stays[key] for key in (*BY_ADMISSION, "week", "salt")]
         matches = orders.join(stays, [*same_keys, F.expr(_ON_FIRST_DAY)]).select("stay_id", *_ORDER_COLUMNS)
         return self._append(tag_medications(matches), "matches")
 

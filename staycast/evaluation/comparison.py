@@ -68,8 +68,9 @@ class Evaluation:
 
     def class_details(self) -> DataFrame:
         """``listed_classes`` with the cells as the array ``confusion``, beside the ``metrics`` of their model."""
-        cells = F.array(*(quoted(CELL.format(label)) for label in self.classes))
-        return self.listed_classes().withColumn("confusion", cells).join(self.metrics(), list(MODEL_AND_SPLIT))
+        cells = list(map(CELL.format, self.classes))
+        packed = self.listed_classes().withColumn("confusion", F.array(*map(quoted, cells))).drop(*cells)
+        return packed.join(self.metrics(), list(MODEL_AND_SPLIT))
 
     def metrics(self) -> DataFrame:
         """``n_rows`` and ``METRICS`` of each model and split."""

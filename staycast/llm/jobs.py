@@ -7,6 +7,7 @@ it; call the operator itself, or ``corpus_pipeline.py``, for the content.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.llm.chunking import fingerprint
 from staycast.llm.language import LanguageIdentifier
 from staycast.llm.mixing import cyclic_weights, mix_sources
 from staycast.llm.packing import pack_documents
@@ -82,6 +83,11 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's set of content-defined chunks, ready to be compared by ``chunking.containment``."""
+    return spread(read_table(spark, data_dir, "documents")).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def mix_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with sources weighted 1, 2, 3, 1, ..."""
     docs = read_table(spark, data_dir, "documents")

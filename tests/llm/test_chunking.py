@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh3_64_intdigest
 
+from staycast.llm.__main__ import main
 from staycast.llm.chunking import ChunkSizes, as_text, containment, fingerprint, split_texts
 from staycast.llm.texts import Texts
 from tests.llm.corpus import documents, odd_documents, prose
@@ -46,3 +47,10 @@ def test_fingerprints_of_odd_rows_are_equal_exactly_where_the_texts_are():
     assert found.text.nunique() == found.digits.nunique() == len(found.drop_duplicates())
     assert (found.digits == "").equals(found.text == "")
     assert documents([]).select(fingerprint("text")).collect() == []
+
+
+def test_the_command_line_stores_fingerprints_whose_lengths_add_up(spark, tmp_path):
+    documents([prose(100, 0)]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["fingerprint_documents", str(tmp_path), str(tmp_path / "result")])
+    [row] = spark.read.parquet(str(tmp_path / "result")).collect()
+    assert sum(chunk % 2**16 for chunk in row.fingerprint) == len(prose(100, 0))

@@ -23,6 +23,7 @@ BITS = 64
 MAX_DISTANCE = 5
 
 _BUCKET = ["open_from", "fixed"]
+_NODE = "struct(label, fingerprint)"
 
 
 def neighbours(fingerprints: DataFrame, max_distance: int, max_bucket: int, store: Store) -> DataFrame:
@@ -40,9 +41,11 @@ def neighbours(fingerprints: DataFrame, max_distance: int, max_bucket: int, stor
         sizes = probes.where("flips = 0").groupBy(*_BUCKET).count()
         crowded = sizes.where(F.col("count") > max_bucket).select(*_BUCKET)
         if crowded.isEmpty():
-            return reduce(DataFrame.union, found, _verified(probes, max_distance))
+            return reduce(DataFrame.union, found, _verified(probes, _table(probes), max_distance))
         crowded = store(crowded)
-        found.append(_verified(probes.join(crowded, _BUCKET, "anti"), max_distance))
+        calm = probes.join(crowded, _BUCKET, "anti")
+        # A crowded bucket floods those around it with probes. Spark can split that join only if the table is stored.
+        found.append(_verified(calm, store(_table(calm)), max_distance))
         probes = store(probes.join(crowded, _BUCKET, "semi").repartition("fingerprint"))
 
 
@@ -68,9 +71,11 @@ def _refined(probes: DataFrame, half: int, max_distance: int) -> DataFrame:
     return narrowed.withColumn("fixed", F.expr(f"(fingerprint ^ flips) & ~shiftleft({2**half - 1}L, open_from)"))
 
 
-def _verified(probes: DataFrame, max_distance: int) -> DataFrame:
-    node = F.struct("label", "fingerprint").alias("node")
-    table = probes.where("flips = 0").groupBy(*_BUCKET).agg(F.collect_list(node).alias("members"))
+def _table(probes: DataFrame) -> DataFrame:
+    return probes.where("flips = 0").groupBy(*_BUCKET).agg(F.expr(f"collect_list({_NODE}) AS members"))
+
+
+def _verified(probes: DataFrame, table: DataFrame, max_distance: int) -> DataFrame:
     near = f"filter(members, member -> bit_count(member.fingerprint ^ fingerprint) BETWEEN 1 AND {max_distance})"
     fetched = probes.join(table.hint("shuffle_hash"), _BUCKET)
-    return fetched.select(node, F.expr(near).alias("neighbours")).where("size(neighbours) > 0")
+    return fetched.selectExpr(f"{_NODE} AS node", f"{near} AS neighbours").where("size(neighbours) > 0")

@@ -83,8 +83,12 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 
 
 def _key() -> Column:
-    """What identifies a document. Structs are equal also where their fields are null."""
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    """What identifies a document. Structs are equal also where their fields are null.
+
+    The type is the one that a stored table gives back, since a cast in a join would cost another shuffle.
+    """
+    fields = F.struct("doc_id", "source", F.xxhash64("text"))
+    return fields.cast("STRUCT<doc_id: BIGINT, source: STRING, text_hash: BIGINT>")
 
 
 def _entries(docs: DataFrame, seed: int) -> DataFrame:

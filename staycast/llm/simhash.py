@@ -64,12 +64,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Among rows that share this id, the hashes of the text and then of the whole row decide.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))
-    keepers = groups.groupBy("group_key").agg(first.alias("first")).select("first.doc_id", "first.text_hash")
-    whole_row = F.struct(*map(quoted, docs.columns))
-    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), whole_row.alias("row"))
+    first = F.min(F.struct(F.isnull("doc_id"), _row_key(F.col("text_hash"))))
+    keepers = groups.groupBy("group_key").agg(first.alias("first")).select("first.key")
+    rows = docs.select(_row_key(F.xxhash64("text")), F.struct(*map(quoted, docs.columns)).alias("row"))
     unique = rows.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-    return unique.join(keepers.select(F.struct("doc_id", "text_hash").alias("key")), "key", "semi").select("row.*")
+    return unique.join(keepers, "key", "semi").select("row.*")
+
+
+def _row_key(text_hash: Column) -> Column:
+    """Structs are equal also where the id is null. With one declared type, a join needs no cast and no new shuffle."""
+    return F.struct("doc_id", text_hash).cast("STRUCT<doc_id: BIGINT, text_hash: BIGINT>").alias("key")
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> pa.Array:

@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 
 _CALIBRATION_ONE_IN = 5
 # A text of this many letters counts its excess bits half, since a few odd words say little.
-_HALF_EVIDENCE_LETTERS = 20
+_HALF_EVIDENCE_LETTERS = 50
 _MAX_EXCESS_BITS, _EXCESS_BINS = 32.0, 2048
 _SLICE_BYTES = 2 << 20
 
@@ -113,7 +113,10 @@ class LanguageIdentifier:
         return Rejection(np.array(usual_bits), slope, intercept) if slope < 0 else None
 
     def _trials(self, labelled: DataFrame) -> DataFrame:
-        """Two rows per text: its bits under its own language, and under the best other one or, failing that, none."""
+        """Two rows per text: its bits under its own language, and under the best other one or, failing that, none.
+
+        A text that another language explains better than its own is mixed or mislabelled, and is left out.
+        """
         shared = labelled.sparkSession.sparkContext.broadcast(self)
 
         def measure(texts: Texts) -> pa.Array:
@@ -131,7 +134,7 @@ class LanguageIdentifier:
         rival = F.array_min(F.filter(entries, lambda entry: ~entry["known"]))
         guess = own.withField("bits", F.log2(F.lit(self.alphabet))).withField("known", F.lit(False))
         both = F.array(own, F.coalesce(rival, guess))
-        return measured.select("letters", F.inline(F.when(F.col("letters") > 0, both)))
+        return measured.select("letters", F.inline(F.when((F.col("letters") > 0) & F.array_min(both)["known"], both)))
 
     def _decide(self, texts: Texts, min_confidence: float) -> pa.Array:
         bits, letters = self.cross_entropies(texts)

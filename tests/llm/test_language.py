@@ -80,3 +80,10 @@ def test_held_out_sample_documents_get_their_language(spark, data_dir):
     assert 0.25 < found.held_out.mean() < 0.4
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.98
     assert found.rejected.mean() < 0.01
+
+
+def test_a_sample_language_that_was_not_taught_is_rejected(spark, data_dir):
+    docs = jobs.read_table(spark, data_dir, "documents")
+    found = LanguageIdentifier.fit(docs.where("lang != 'es'")).identify(docs).select("lang", "rejected").toPandas()
+    rejected = found.groupby("lang").rejected.mean()
+    assert rejected.drop("es").max() < 0.02 < 0.9 < rejected["es"]

@@ -28,7 +28,6 @@ _CALIBRATION_ONE_IN = 5
 # A text of this many letters counts its excess bits half, since a few odd words say little.
 _HALF_EVIDENCE_LETTERS = 50
 _MAX_EXCESS_BITS, _EXCESS_BINS = 32.0, 2048
-_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ class LanguageIdentifier:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         fields = "lang_pred STRING, score DOUBLE, bits DOUBLE, rejected BOOLEAN"
-        decided = map_texts(lambda texts: shared.value._decide(texts, min_confidence), "text", fields, _SLICE_BYTES)
+        decided = map_texts(lambda texts: shared.value._decide(texts, min_confidence), "text", fields)
         return with_fields(docs, decided)
 
     def cross_entropies(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +180,7 @@ def _count_grams(sample: DataFrame, order: int) -> pa.Table:
         for batch in batches:
             groups = pa.table(batch).group_by(["lang", "held_back"], use_threads=False).aggregate([("text", "list")])
             for lang, held_back, members in zip(groups["lang"], groups["held_back"], groups["text_list"]):
-                for _, texts in Texts.of(members.values).slices(_SLICE_BYTES):
+                for _, texts in Texts.of(members.values).slices():
                     counted = count(texts)
                     counts = as_lists(counted, np.array([0, len(counted)]))
                     yield pa.record_batch({"lang": [lang], "held_back": [held_back], "counts": counts})

@@ -160,7 +160,7 @@ def _pack_all(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, tiers:
 def _pools(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, pool_tokens: int) -> Iterator[list[Piece]]:
     pool, tokens = [], 0
     for batch in batches:
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), vocabulary.encode(Texts.of(batch["text"]))):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), vocabulary.encode(Texts.of(batch["text"])), strict=True):
             pool.append(Piece(doc_id, len(ids), 0, ids))
             tokens += len(ids)
             if tokens >= pool_tokens or len(pool) >= _MAX_POOL_DOCUMENTS:

@@ -38,7 +38,7 @@ class Sharding:
     or so arrays per level of the sort, and keeps those over ``array_bytes`` on disk.
     """
 
-    shard_bytes: int = 6 << 20
+    shard_bytes: int = 4 << 20
     key_bytes: int = 2 << 20
     array_bytes: int = 32 << 20
 

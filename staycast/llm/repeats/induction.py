@@ -114,9 +114,8 @@ class _Level:
 
     def _name_by_sorting(self) -> tuple[np.ndarray, int]:
         """Stretches are short and often equal, so in memory it is quickest to sort the distinct ones as strings."""
-        times = self.is_valley.astype(np.uint8) + 1
-        times[: self.valleys[0] + 1], times[-1] = self.is_valley[: self.valleys[0] + 1], 1
-        symbols = self.bucket.repeat(times).astype(self.bucket.dtype.newbyteorder(">"))
+        inner, sortable = self.valleys[1:-1], self.bucket.dtype.newbyteorder(">")
+        symbols = np.insert(self.bucket, inner, self.bucket[inner])[self.valleys[0] :].astype(sortable)
         stretches = Texts(symbols.view(np.uint8), offsets_of(np.diff(self.valleys) + 1) * symbols.itemsize)
         distinct = stretches.to_arrow().dictionary_encode()
         ranks = pc.rank(distinct.dictionary).to_numpy().astype(self.index) - 1

@@ -93,14 +93,12 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def map_texts(
-    kernel: Callable[[Texts], pa.Array], text: Column | str, result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Column:
+def map_texts(kernel: Callable[[Texts], pa.Array], text: Column | str, result_type: str) -> Column:
     """A column of one value per text, which ``kernel`` computes for a slice of texts at a time."""
 
     @F.arrow_udf(result_type)
     def apply(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts) for _, texts in Texts.of(column).slices(slice_bytes)])
+        return pa.concat_arrays([kernel(texts) for _, texts in Texts.of(column).slices()])
 
     ship_package(SparkSession.active())
     return apply(utf8(text))

@@ -110,7 +110,7 @@ def _raw_blocks(
 
     for batch in batches:
         shard = batch["shard"].take([0])
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), vocabulary.encode(Texts.of(batch["text"]))):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), vocabulary.encode(Texts.of(batch["text"])), strict=True):
             documents.append((doc_id, ids))
             end += len(ids)
             if end - first_token >= block_tokens:

@@ -68,6 +68,8 @@ class Vocabulary:
         for _, part in texts.slices(_SLICE_BYTES):
             ids, offsets = encoder.encode(part)
             yield from np.split(np.insert(ids, offsets[1:], self.end_id), offsets[1:-1] + np.arange(1, len(part)))
+        # The worker outlives this task, and its next one may need the memory.
+        pa.default_memory_pool().release_unused()
 
 
 class _Encoder:

@@ -69,7 +69,7 @@ class LanguageIdentifier:
             final = cls._estimate(counts, order)
             return replace(final, rejection=trial._calibrate(sample.where("held_back"), final.languages, store))
 
-    def identify(self, docs: DataFrame, min_confidence: float = 0.5) -> DataFrame:
+    def identify(self, docs: DataFrame, min_confidence: float = 0.2) -> DataFrame:
         """``docs`` with ``lang_pred``, its probability ``score``, its ``bits`` per character, and ``rejected``.
 
         A text is rejected if it is in a known language with less than ``min_confidence``. One that is null or has no

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.errors import OptionError
+from staycast.functions.sql import quoted
 
 # A band of lots holds about 1% of all rows with smaller lots, which is how far a sample may stay below its limit.
 BANDS_PER_DOUBLING = 64
@@ -18,11 +19,15 @@ def bounded_sample(
     seed: int,
     size: Column | None = None,
     by: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """The rows with the smallest seeded hashes of ``key``, as many as fit within ``limit``; all of them if they fit.
 
     A row counts as its ``size``, or as 1. With ``by``, a column without nulls and with few values, the limit holds
     for each value. The sample is a filter that depends on the rows alone, not on their order or partitions.
+
+    Rows with one key are drawn together, so a large group of them can fill the sample or end it early. With
+    ``distinct``, equal rows count once and are returned once; only the hashes of the others are shuffled.
     """
     if limit < 1:
         raise OptionError(f"A sample needs a limit of at least 1, not {limit}")
@@ -32,9 +37,12 @@ def bounded_sample(
     band = F.floor(F.log2(lot) * BANDS_PER_DOUBLING)
 
     eligible = rows.where(size <= limit)
-    bands = eligible.groupBy(group.alias("group"), band.alias("band")).agg(F.sum(size).alias("size"))
+    identity = F.xxhash64(*map(quoted, rows.columns)).alias("identity")
+    lots = eligible.select(group.alias("group"), band.alias("band"), size.alias("size"), identity)
+    bands = (lots.distinct() if distinct else lots).groupBy("group", "band").agg(F.sum("size").alias("size"))
     fitting = bands.withColumn("so_far", F.sum("size").over(Window.partitionBy("group").orderBy("band")))
     last_bands = fitting.where(F.col("so_far") <= limit).groupBy("group").agg(F.max("band")).collect()
     if not last_bands:
         return rows.limit(0)
-    return eligible.where(band <= F.create_map(*(F.lit(value) for pair in last_bands for value in pair))[group])
+    drawn = eligible.where(band <= F.create_map(*(F.lit(value) for pair in last_bands for value in pair))[group])
+    return drawn.distinct() if distinct else drawn

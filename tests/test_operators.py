@@ -123,3 +123,10 @@ def test_a_sample_nearly_fills_its_limit_in_each_group_whatever_the_partitions(s
     assert 970 <= sizes["common"] <= 1000
     assert_same_rows(one, other)
     assert bounded_sample(rows.where("id < 0"), 5, ["id"], 1).isEmpty()
+
+
+def test_copies_of_one_row_neither_fill_a_distinct_sample_nor_cut_it_short(spark):
+    rows = spark.range(2000)
+    expected = rows_of(bounded_sample(rows, 200, ["id"], 1))
+    copies = spark.range(1000).select(F.lit(expected[0][0]).cast("long"))
+    assert rows_of(bounded_sample(rows.union(copies), 200, ["id"], 1, distinct=True)) == expected

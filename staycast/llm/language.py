@@ -56,12 +56,14 @@ class LanguageIdentifier:
         """Learn from the ``text`` of rows with a ``lang``.
 
         Each language is taught by a seeded sample of whole texts, ``max_bytes_per_language`` at most, which also
-        bounds the size of its model. Rows with a null or empty text or a null language teach nothing.
+        bounds the size of its model. Rows with a null or empty text or a null language teach nothing, and copies of a
+        text teach once.
         """
         if order < 2:
             raise OptionError(f"Character models need an order of at least 2, not {order}")
         usable = labelled.select("lang", "text").where("lang IS NOT NULL AND text != ''")
-        sample = bounded_sample(usable, max_bytes_per_language, ["text"], seed, F.octet_length("text"), by="lang")
+        size = F.octet_length("text")
+        sample = bounded_sample(usable, max_bytes_per_language, ["text"], seed, size, by="lang", distinct=True)
         with scratch_tables(labelled.sparkSession, "language") as store:
             sample = store(sample.withColumn("held_back", F.crc32("text") % _CALIBRATION_ONE_IN == 0))
             counts = _count_grams(sample, order)

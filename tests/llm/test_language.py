@@ -61,6 +61,12 @@ def test_the_fit_is_bounded_and_does_not_depend_on_the_partitions(labelled, iden
     assert_same_rows(one.identify(labelled), other.identify(labelled))
 
 
+def test_a_large_group_of_copies_changes_neither_the_models_nor_the_rejection(labelled, identifier):
+    copies = documents([prose(40, 0)] * 1000)
+    crowded = LanguageIdentifier.fit(labelled.union(copies), max_bytes_per_language=50_000)
+    assert_same_rows(crowded.identify(labelled), identifier.identify(labelled))
+
+
 def test_odd_rows_can_teach_and_only_texts_without_a_letter_are_undetermined():
     found = LanguageIdentifier.fit(odd_documents()).identify(odd_documents()).toPandas()
     without_letter = found.text.map(lambda text: not any(map(str.isalpha, text or "")))

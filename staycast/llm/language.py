@@ -84,11 +84,17 @@ class LanguageIdentifier:
         return with_fields(docs, decided)
 
     def cross_entropies(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character by text and language, and each text's number of characters."""
-        grams, occurrences, offsets = _grams(texts, self.order)
-        costs = -np.log2(probabilities(self.models, grams, self.alphabet))
-        totals = np.array([segment_sums(cost[occurrences], offsets) for cost in costs]).reshape(-1, len(texts))
-        return (totals / np.maximum(np.diff(offsets), 1)).T, np.diff(offsets)
+        """Bits per character by text and language, and each text's number of characters.
+
+        A very long text is read to its end in ``parts``, each of which begins without context.
+        """
+        totals, letters = np.zeros((len(self.models), len(texts))), np.zeros(len(texts), np.int64)
+        for rows, part in texts.parts():
+            grams, occurrences, offsets = _grams(part, self.order)
+            letters[rows] += np.diff(offsets)
+            for total, costs in zip(totals, -np.log2(probabilities(self.models, grams, self.alphabet))):
+                total[rows] += segment_sums(costs[occurrences], offsets)
+        return (totals / np.maximum(letters, 1)).T, letters
 
     @classmethod
     def _estimate(cls, counts: pa.Table, order: int) -> "LanguageIdentifier":
@@ -182,7 +188,7 @@ def _count_grams(sample: DataFrame, order: int) -> pa.Table:
         for batch in batches:
             groups = pa.table(batch).group_by(["lang", "held_back"], use_threads=False).aggregate([("text", "list")])
             for lang, held_back, members in zip(groups["lang"], groups["held_back"], groups["text_list"]):
-                for _, texts in Texts.of(members.values).slices():
+                for _, texts in Texts.of(members.values).parts():
                     counted = count(texts)
                     counts = as_lists(counted, np.array([0, len(counted)]))
                     yield pa.record_batch({"lang": [lang], "held_back": [held_back], "counts": counts})

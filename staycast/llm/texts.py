@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staycast.llm.arrays import bounded_groups, offsets_of, ranges, segment_sums
 from staycast.sources.workspace import ship_package
 
-# Kernels need some tens of bytes per byte of text, so they get this much at a time, or one longer text.
+# Kernels need up to some tens of bytes per byte of text, so they work on this much at a time.
 SLICE_BYTES = 1 << 20
 
 # Where a null ``doc_id`` is sorted.
@@ -50,11 +50,30 @@ class Texts:
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
     def slices(self, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, "Texts"]]:
-        """Runs of whole texts of bounded size, each with the rows that it covers."""
+        """Runs of whole texts of bounded size, each with the rows that it covers. A longer text stands alone."""
         for rows in bounded_groups(self.offsets, max_bytes):
             offsets = self.offsets[rows.start : rows.stop + 1]
             yield rows, Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def parts(self, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, "Texts"]]:
+        """``slices`` for sums over words: a longer text comes in several parts, which all name its row.
+
+        A part ends before white space, or between two characters if it has none. ``max_bytes`` is at least 4.
+        """
+        for rows, rest in self.slices(max_bytes):
+            while len(rest.data) > max_bytes:
+                ahead = _one_text(rest.data[1 : max_bytes + 1])
+                is_space = ahead.white_space()
+                may_begin = is_space if is_space.any() else ahead.data & 0xC0 != 0x80
+                cut = max_bytes - int(may_begin[::-1].argmax())
+                yield rows, _one_text(rest.data[:cut])
+                rest = _one_text(rest.data[cut:])
+            yield rows, rest
+
+    def white_space(self) -> np.ndarray:
+        """Which bytes are ASCII white space."""
+        return (self.data == SPACE) | self.between("\t", "\r")
+
     def between(self, low: str, high: str) -> np.ndarray:
         """Which bytes lie in a range of ASCII characters, ends included."""
         return self.data - np.uint8(ord(low)) <= ord(high) - ord(low)
@@ -65,7 +84,7 @@ class Texts:
 
     def words(self) -> tuple["Texts", np.ndarray]:
         """All runs of bytes other than ASCII white space, and the offsets between the words of different texts."""
-        inside = ~((self.data == SPACE) | self.between("\t", "\r"))
+        inside = ~self.white_space()
         opens = inside.copy()
         opens[1:] &= ~inside[:-1]
         text_starts = self.offsets[self.offsets < len(inside)]
@@ -114,6 +133,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: struct[name] for name in rows.select(struct).schema[0].dataType.names})
 
 
+def _one_text(data: np.ndarray) -> Texts:
+    return Texts(data, np.array([0, len(data)]))
+
+
 @cache
 def _letter_table() -> np.ndarray:
     return np.char.isalpha(np.arange(_CODE_POINTS, dtype=np.uint32).view("U1"))

@@ -6,6 +6,7 @@ in: Spark counts every term of the labelled texts, and those that go with higher
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -100,23 +101,36 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _inputs(texts: Texts, terms: np.ndarray) -> SparseRows:
-    hashes, text, n_words = _terms(texts)
-    columns = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-    cells, counts = np.unique(text[columns >= 0] * len(terms) + columns[columns >= 0], return_counts=True)
+    n_words, hits = np.zeros(len(texts), np.int64), []
+    for rows, part in texts.parts():
+        hashes, text, of_part = _terms(part)
+        n_words[rows] += of_part
+        columns = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
+        hits.append((rows.start + text[columns >= 0]) * len(terms) + columns[columns >= 0])
+    cells, counts = np.unique(np.concatenate(hits), return_counts=True)
     rows, columns = np.divmod(cells, max(len(terms), 1))
     return SparseRows(rows, columns, counts / np.sqrt(1 + n_words[rows] / _DILUTING_WORDS), (len(texts), len(terms)))
 
 
+def _present_terms(texts: Texts) -> pa.Table:
+    """Each ``term`` once for each ``text`` that has it."""
+
+    def distinct(pairs: pa.Table) -> pa.Table:
+        return pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+
+    by_part = (distinct(pa.table(_terms(part)[:2], ["term", "text"])) for _, part in texts.parts())
+    return reduce(lambda so_far, more: distinct(pa.concat_tables([so_far, more])), by_part)
+
+
 def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
     """The terms whose texts most surely reach one of the grades more often than usual."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).slices():
-                hashes, text, _ = _terms(texts)
-                found = pa.table({"term": hashes, "text": text, "grade": batch["grade"][rows].take(text)})
-                present = found.group_by(found.column_names, use_threads=False).aggregate([])
-                tallies = present.group_by(["term", "grade"], use_threads=False).aggregate([("text", "count")])
+                present = _present_terms(texts)
+                graded = present.append_column("grade", batch["grade"][rows].take(present["text"]))
+                tallies = graded.group_by(["term", "grade"], use_threads=False).aggregate([("text", "count")])
                 yield from tallies.select(["term", "grade", "text_count"]).to_batches()
 
     def significance(grade: int) -> Column:

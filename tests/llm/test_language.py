@@ -1,14 +1,17 @@
 """Language identification and its character models."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from staycast.llm import jobs
 from staycast.llm.kneser_ney import CharacterModel, probabilities
 from staycast.llm.language import UNDETERMINED, LanguageIdentifier
+from staycast.llm.texts import SLICE_BYTES, Texts
 from tests.llm.corpus import ODD_ROWS, documents, from_rows, odd_documents, prose
 from tests.support.comparison import assert_same_rows, rows_of
 
@@ -67,6 +70,18 @@ def test_a_large_group_of_copies_changes_neither_the_models_nor_the_rejection(la
     assert_same_rows(crowded.identify(labelled), identifier.identify(labelled))
 
 
+def test_a_very_long_text_is_read_to_its_end_in_bounded_memory(identifier):
+    text = f"{prose(200, 0)} " * 1000 + f"{prose(200, 0, 'bb')} " * 5000
+    texts = Texts.of(pa.array([text]))
+    tracemalloc.start()
+    [bits], [letters] = identifier.cross_entropies(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert letters == len(text) > 8 * SLICE_BYTES
+    assert identifier.languages[bits.argmin()] == "bb"
+    assert peak < 64 * SLICE_BYTES
+
+
 def test_odd_rows_can_teach_and_only_texts_without_a_letter_are_undetermined():
     found = LanguageIdentifier.fit(odd_documents()).identify(odd_documents()).toPandas()
     without_letter = found.text.map(lambda text: not any(map(str.isalpha, text or "")))

@@ -38,6 +38,17 @@ def test_expected_severity_rises_with_the_grade_also_for_new_word_forms():
     assert found.toxic.tolist() == [False, True, True, True] * 2
 
 
+def test_insults_count_alike_in_every_part_of_a_very_long_text():
+    filler, insults = f"{prose(200, 0)} " * 1000, f"{INSULTS[1]} " * 200
+    long_texts = [insults + filler + filler, filler + insults + filler, filler + filler + insults, filler + filler]
+    grades = [0, 1] * 40
+    taught = [f"{prose(30, number)} {INSULTS[grade]}" for number, grade in enumerate(grades)]
+    model = SeverityModel.fit(documents([*taught, long_texts[2]]), table(LABELS, enumerate([*grades, 1])))
+    found = model.score(documents(long_texts)).drop("text").orderBy("doc_id").toPandas()
+    assert found.toxic.tolist() == [True, True, True, False]
+    assert found.expected_severity[:3].nunique() == 1
+
+
 def test_odd_rows_and_odd_labels_are_all_graded():
     labels = table(LABELS, [(0, 1), (3, 0), (3, 1), (4, None), (None, 1), (7, 0), (7, 0), (99, 1)])
     found = SeverityModel.fit(odd_documents(), labels).score(odd_documents()).toPandas()

@@ -85,8 +85,10 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, tiers: Tiers = Tiers
     # Every partition ends in a short sequence, so tiny ones are merged.
     merged = docs.coalesce(min(max(estimated_bytes(docs) // MIN_TASK_BYTES, 1), 2**31 - 1))
     texts = merged.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    ordered = texts.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
-    return ordered.mapInArrow(partial(_pack_all, vocabulary=vocabulary, tiers=tiers), from_arrow_schema(_PIECES))
+    # Ids often run source by source. In the order of their hashes, every pool keeps the partition's mix of sources.
+    shuffled = texts.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "text")
+    numbered = shuffled.withColumn("partition", F.spark_partition_id())
+    return numbered.mapInArrow(partial(_pack_all, vocabulary=vocabulary, tiers=tiers), from_arrow_schema(_PIECES))
 
 
 def pack_pool(pieces: Iterable[Piece], contexts: tuple[int, ...]) -> tuple[list[Sequence], Sequence]:

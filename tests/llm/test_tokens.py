@@ -93,6 +93,14 @@ def test_steps_hold_equal_tokens_of_one_context_and_load_their_replicas_alike(sp
     assert rows_of(pack_documents(docs.orderBy("text"), vocabulary, tiers)) == rows_of(packed)
 
 
+def test_steps_mix_sources_whose_ids_follow_one_another(spark):
+    tiers = Tiers((128,), step_tokens=2048, replicas=2, pool_tokens=4096)
+    docs = documents(prose(8, number) for number in range(2000))
+    pieces = pack_documents(docs, load(spark, PACKING_TOKENIZER), tiers).toPandas().eval("early = doc_id < 1000")
+    steps = pieces.groupby("step_id").agg(tokens=("length", "sum"), share=("early", "mean")).query("tokens == 2048")
+    assert len(steps) > 10 and steps.share.between(0.25, 0.75).all()
+
+
 def test_the_pieces_of_odd_rows_hold_all_their_ids(spark):
     vocabulary = load(spark, PACKING_TOKENIZER)
     pieces = [(row.doc_id, row.ids) for row in pack_documents(odd_documents(), vocabulary).collect()]

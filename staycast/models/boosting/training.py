@@ -8,14 +8,15 @@ Scores are updated once per boosting round and cached. A checkpoint every few ro
 executor costs the replay of those few trees on its tiles.
 """
 
+import gc
 import itertools
 import math
 import operator
 import time
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -58,7 +59,8 @@ def boost(
     spark = trainings[0].rows.sparkSession
     ship_package(spark)
     shared_folder(spark)
-    limits = sorted({each.max_bins for each in settings})
+    # Tiles with more bins take longer, so their tasks should start first.
+    limits = sorted({each.max_bins for each in settings}, reverse=True)
     shards = [count_shards(training, len(settings), shard_rows) for training in trainings]
     cores_per_shard = spark.sparkContext.defaultParallelism // (sum(shards) * len(limits))
 
@@ -90,7 +92,8 @@ def _grow(tiles: RDD[Tile], active: dict[FitId, Growth], settings: Sequence[Boos
     cached = []
     try:
         for step in itertools.count():
-            cached.append(tiles.persist(StorageLevel.MEMORY_AND_DISK))
+            # At a serialised level, Spark would decompress every tile in every pass.
+            cached.append(tiles.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if step % ROUNDS_PER_CHECKPOINT == 0:
                 tiles.checkpoint()
             for each in active.values():
@@ -103,7 +106,7 @@ def _grow(tiles: RDD[Tile], active: dict[FitId, Growth], settings: Sequence[Boos
             while len(cached) > 1:
                 cached.pop(0).unpersist()
             trees = {fit: each.at(step) for fit, each in active.items()}
-            tiles = _detached(tiles).map(operator.methodcaller("after", trees))
+            tiles = _detached(tiles).map(operator.methodcaller("after", trees)).filter(operator.attrgetter("scores"))
     finally:
         for each in cached:
             each.unpersist()
@@ -119,13 +122,17 @@ def _run_pass(
 ) -> None:
     """Grow one level in all these fits. With a single shard each key occurs once, and there is nothing to add up."""
 
+    def count(tile: Tile) -> Iterator[tuple[tuple[FitId, int], Sums]]:
+        _freeze_imports()
+        return tile.count(growing, settings, with_loss=level == 0)
+
     def choose(keyed: tuple[tuple[FitId, int], Sums]) -> tuple[FitId, np.ndarray, np.ndarray]:
         (fit, _), sums = keyed
         return fit, sums.loss, best_cuts(sums.histogram, sums.share, settings[fit.candidate])
 
     started = time.perf_counter()
     growing = {fit: (growth.at(step), growth.is_open) for fit, growth in growths.items()}
-    sums = tiles.flatMap(operator.methodcaller("count", growing, settings, with_loss=level == 0))
+    sums = tiles.flatMap(count)
     losses, cuts = {}, defaultdict(list)
     for fit, loss, of_share in (sums.reduceByKey(operator.add) if sharded else sums).map(choose).collect():
         losses[fit] = loss
@@ -140,6 +147,13 @@ def _run_pass(
             growth.split(level, reduce(better_cuts, cuts[fit]))
 
 
+@cache
+def _freeze_imports() -> None:
+    """A Python worker collects garbage after every task. Walking all loaded modules takes longer than a short task."""
+    gc.collect()
+    gc.freeze()
+
+
 def _detached(tiles: RDD[Tile]) -> RDD[Tile]:
     """The same RDD without Python's references to its ancestors, so that Spark can clean up their checkpoints."""
     return RDD(tiles._jrdd, tiles.context, tiles._jrdd_deserializer)

@@ -35,6 +35,11 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return sigmoid(scores[:, None] - thresholds)
 
 
+def loss_slopes(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """The derivative of each row's loss by its score."""
+    return _derivatives(np.concatenate([[-np.inf], thresholds, [np.inf]]), scores, grades)[0]
+
+
 def fit_cumulative_link(inputs: SparseRows, grades: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest likelihood under an elastic-net penalty, by coordinate descent.
 

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.arrays import GOLDEN, as_lists, offsets_of, scramble
-from staycast.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
+from staycast.llm.arrays import GOLDEN, as_lists, bounded_groups, offsets_of, scramble
+from staycast.llm.ordinal import SparseRows, exceedance, fit_cumulative_link, loss_slopes
 from staycast.llm.texts import SPACE, Texts, as_struct, map_texts, utf8, with_fields
 from staycast.operators.sampling import bounded_sample
 from staycast.sources.workspace import scratch_tables, ship_package
@@ -28,6 +28,8 @@ _DILUTING_WORDS = 100
 # Among the texts with a term, the share that reach some grade must exceed the usual one by this many standard errors,
 # and by this part of the way to all of them.
 _MIN_SIGNIFICANCE, _MIN_LIFT = 3.0, 1 / 3
+# The solver fetches about this many cells of the design at a time, and comes back for as long as it needs more.
+_CELLS_PER_FETCH = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -45,15 +47,15 @@ class SeverityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_rows: int = 50_000,
-        max_terms: int = 2000,
         l1: float = 1.0,
         l2: float = 0.05,
         seed: int = 0,
     ) -> "SeverityModel":
         """Learn from ``labels`` of ``doc_id`` and an integer ``grade``, where 0 is harmless and more is worse.
 
-        The fit sees a seeded sample of at most ``max_rows`` labelled texts and their ``max_terms`` most telling terms.
-        Equal texts count once, with their worst grade. Labels with a null are ignored; without any, all is harmless.
+        The fit sees a seeded sample of at most ``max_rows`` labelled texts, and the ``l1`` penalty chooses among all
+        of their telling terms. Equal texts count once, with their worst grade. Labels with a null are ignored; without
+        any, all is harmless.
         """
         ship_package(docs.sparkSession)
         graded = labels.select("doc_id", F.col("grade").cast("int")).dropna().distinct()
@@ -62,10 +64,8 @@ class SeverityModel:
         with scratch_tables(docs.sparkSession, "toxicity") as store:
             # An id may stand for any number of texts, so the bound is applied to them once more.
             sample = bounded_sample(store(texts), max_rows, ["text"], seed)
-            terms = _telling_terms(sample, max_terms)
-            inputs, found = _design(sample, terms)
-        grades, ranks = np.unique(found, return_inverse=True)
-        weights, thresholds = fit_cumulative_link(inputs, ranks, l1, l2)
+            terms, n_texts = _telling_terms(sample)
+            weights, grades, thresholds = _solve(store(_design(sample, terms)), n_texts, l1, l2)
         return cls(terms[weights != 0], weights[weights != 0], grades if len(grades) else np.zeros(1), thresholds)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -122,8 +122,8 @@ def _present_terms(texts: Texts) -> pa.Table:
     return reduce(lambda so_far, more: distinct(pa.concat_tables([so_far, more])), by_part)
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
-    """The terms whose texts most surely reach one of the grades more often than usual."""
+def _telling_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All terms whose texts reach one of the grades more often than usual, surest first, and their numbers of texts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,15 +140,17 @@ def _telling_terms(sample: DataFrame, limit: int) -> np.ndarray:
 
     sizes = dict(sample.groupBy("grade").count().collect())
     if len(sizes) < 2:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     partial = sample.withColumn("text", utf8("text")).mapInArrow(tally, "term BIGINT, grade INT, text_count BIGINT")
-    rated = partial.groupBy("term").agg(F.array_max(F.array(*map(significance, sorted(sizes)[1:]))).alias("surest"))
-    telling = rated.where(F.col("surest") >= _MIN_SIGNIFICANCE).orderBy(F.desc("surest"), "term")
-    return np.array([row.term for row in telling.take(limit)], np.int64)
+    surest = F.array_max(F.array(*map(significance, sorted(sizes)[1:])))
+    rated = partial.groupBy("term").agg(surest.alias("surest"), F.sum("text_count").alias("n_texts"))
+    telling = rated.where(F.col("surest") >= _MIN_SIGNIFICANCE).toArrow()
+    telling = telling.sort_by([("surest", "descending"), ("term", "ascending")])
+    return telling["term"].to_numpy(), telling["n_texts"].to_numpy()
 
 
-def _design(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The inputs and grades of the sample, in an order that depends on the texts alone."""
+def _design(sample: DataFrame, terms: np.ndarray) -> DataFrame:
+    """For each text of the sample, its hash as a ``key``, its ``grade``, and the non-zero ``cells`` of its inputs."""
 
     def cells(texts: Texts) -> pa.Array:
         inputs = _inputs(texts, terms)
@@ -156,8 +158,46 @@ def _design(sample: DataFrame, terms: np.ndarray) -> tuple[SparseRows, np.ndarra
         return as_lists(listed, offsets_of(np.bincount(inputs.rows, minlength=len(texts))))
 
     listed = map_texts(cells, "text", "ARRAY<STRUCT<column: INT, value: FLOAT>>")
-    found = sample.select(F.xxhash64("text").alias("key"), "grade", listed.alias("cells")).toArrow().sort_by("key")
-    by_text = found["cells"].combine_chunks()
-    columns, values = (part.to_numpy() for part in by_text.flatten().flatten())
-    inputs = SparseRows(by_text.value_parent_indices().to_numpy(), columns, values, (len(found), len(terms)))
-    return inputs, found["grade"].to_numpy()
+    return sample.select(F.xxhash64("text").alias("key"), "grade", listed.alias("cells"))
+
+
+def _solve(design: DataFrame, n_texts: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best weights for all columns of the ``design``, which have ``n_texts`` cells; its grades and thresholds.
+
+    A column's best weight is 0 unless the loss is steeper along it than ``l1``. So the design stays in Spark, which
+    sums these slopes after each fit, and the solver fetches the steepest columns until none is left that would move.
+    """
+    graded = design.select("key", "grade").toArrow().sort_by("key")
+    keys = graded["key"].to_numpy()
+    grades, ranks = np.unique(graded["grade"].to_numpy(), return_inverse=True)
+    cells = design.select("key", F.inline("cells"))
+    fetched, wanted = np.zeros(len(n_texts), bool), np.arange(len(n_texts))
+    while True:
+        fetched[wanted[next(bounded_groups(offsets_of(n_texts[wanted]), _CELLS_PER_FETCH), slice(0))]] = True
+        inputs = _fetch(cells, keys, fetched)
+        weights, thresholds = fit_cumulative_link(inputs, ranks, l1, l2)
+        if fetched.all():
+            break
+        steep = _steep_columns(cells, keys, loss_slopes(inputs.times(weights), thresholds, ranks), l1)
+        if not len(wanted := steep[~fetched[steep]]):
+            break
+    return weights, grades, thresholds
+
+
+def _fetch(cells: DataFrame, keys: np.ndarray, chosen: np.ndarray) -> SparseRows:
+    """The cells of the ``chosen`` columns, with a row for each of the ascending ``keys``."""
+    columns = cells.sparkSession.createDataFrame(pa.table({"column": np.flatnonzero(chosen).astype(np.int32)}))
+    found = cells.join(F.broadcast(columns), "column").toArrow()
+    found = found.sort_by([("key", "ascending"), ("column", "ascending")])
+    key, column, value = (found[name].to_numpy() for name in ("key", "column", "value"))
+    return SparseRows(np.searchsorted(keys, key), column, value, (len(keys), len(chosen)))
+
+
+def _steep_columns(cells: DataFrame, keys: np.ndarray, slopes: np.ndarray, l1: float) -> np.ndarray:
+    """The columns along which the loss is steeper than ``l1``, steepest first, from the ``slopes`` of the rows."""
+    by_row = cells.sparkSession.createDataFrame(pa.table({"key": keys, "slope": slopes}))
+    # A sum of decimals does not depend on the order of the rows.
+    steepness = F.expr("abs(sum(CAST(value * slope AS DECIMAL(18, 9)))) AS steepness")
+    summed = cells.join(F.broadcast(by_row), "key").groupBy("column").agg(steepness)
+    steep = summed.where(F.col("steepness") > l1).toArrow()
+    return steep.sort_by([("steepness", "descending"), ("column", "ascending")])["column"].to_numpy()

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staycast.llm import jobs
+from staycast.llm import jobs, toxicity
 from staycast.llm.ordinal import SparseRows, fit_cumulative_link
 from staycast.llm.toxicity import SeverityModel
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
@@ -49,6 +49,31 @@ def test_insults_count_alike_in_every_part_of_a_very_long_text():
     assert found.expected_severity[:3].nunique() == 1
 
 
+@pytest.fixture(scope="module")
+def crowded(spark):
+    """Short texts in two languages, and 100 near copies of a long toxic text in a third."""
+    grades = [0, 0, 0, 0, 1] * 60
+    insults = {"aa": INSULTS[1], "bb": INSULTS[2]}
+    texts = [f"{prose(30, n, lang)} {insults[lang] * grade}" for lang in insults for n, grade in enumerate(grades)]
+    copies = [f"{prose(4000, 0, 'cc')} {INSULTS[5]} {prose(3, n, 'cc')}" for n in range(100)]
+    return documents(texts + copies), table(LABELS, enumerate(grades * 2 + [1] * len(copies)))
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults_of_other_languages(crowded):
+    clean = [prose(30, 999), prose(30, 999, "bb")]
+    texts = documents([*clean, f"{clean[0]} {INSULTS[1]}", f"{clean[1]} {INSULTS[2]}"])
+    found = SeverityModel.fit(*crowded).score(texts).orderBy("doc_id").toPandas()
+    assert found.toxic.tolist() == [False, False, True, True]
+
+
+def test_a_design_that_is_fetched_in_pieces_gives_the_same_severities(crowded, monkeypatch):
+    whole = SeverityModel.fit(*crowded)
+    monkeypatch.setattr(toxicity, "_CELLS_PER_FETCH", 5000)
+    pieced = SeverityModel.fit(*crowded)
+    one, other = (model.score(crowded[0]).drop("text").orderBy("doc_id").toPandas() for model in (whole, pieced))
+    np.testing.assert_allclose(one.expected_severity, other.expected_severity, atol=1e-3)
+
+
 def test_odd_rows_and_odd_labels_are_all_graded():
     labels = table(LABELS, [(0, 1), (3, 0), (3, 1), (4, None), (None, 1), (7, 0), (7, 0), (99, 1)])
     found = SeverityModel.fit(odd_documents(), labels).score(odd_documents()).toPandas()

@@ -25,6 +25,8 @@ from staycast.sources.workspace import Store, scratch_tables, ship_package
 UNDETERMINED = "und"
 
 _CALIBRATION_ONE_IN = 5
+# A labelled text is drawn in parts of at most this size, about a thousandth of a usual sample.
+_PART_BYTES = 4096
 # A text of this many letters counts its excess bits half, since a few odd words say little.
 _HALF_EVIDENCE_LETTERS = 50
 _MAX_EXCESS_BITS, _EXCESS_BINS = 32.0, 2048
@@ -55,15 +57,15 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from the ``text`` of rows with a ``lang``.
 
-        Each language is taught by a seeded sample of whole texts, ``max_bytes_per_language`` at most, which also
-        bounds the size of its model. Rows with a null or empty text or a null language teach nothing, and copies of a
-        text teach once.
+        Each language is taught by a seeded sample of ``max_bytes_per_language`` at most, which also bounds the size
+        of its model. A long text is drawn in parts that share the chance of one text, so it can neither crowd out the
+        others nor end the sample early. Rows with a null or empty text or a null language teach nothing, and copies
+        of a text teach once.
         """
         if order < 2:
             raise OptionError(f"Character models need an order of at least 2, not {order}")
         usable = labelled.select("lang", "text").where("lang IS NOT NULL AND text != ''")
-        size = F.octet_length("text")
-        sample = bounded_sample(usable, max_bytes_per_language, ["text"], seed, size, by="lang", distinct=True)
+        sample = _draw_parts(usable, max_bytes_per_language, seed)
         with scratch_tables(labelled.sparkSession, "language") as store:
             sample = store(sample.withColumn("held_back", F.crc32("text") % _CALIBRATION_ONE_IN == 0))
             counts = _count_grams(sample, order)
@@ -163,6 +165,19 @@ class LanguageIdentifier:
         )
 
 
+def _draw_parts(labelled: DataFrame, limit: int, seed: int) -> DataFrame:
+    """For each ``lang``, at most ``limit`` bytes of ``text``: short texts whole, and long ones cut between words."""
+    size, part_bytes = F.octet_length("text"), min(_PART_BYTES, max(limit, 4))
+    # A character has at most 4 bytes. A part ends before white space, or between two characters if it has none.
+    stretch = f".{{1,{part_bytes // 4}}}"
+    cut = F.regexp_extract_all("text", F.lit(rf"(?s){stretch}(?=\s|\z)|{stretch}"), 0)
+    listed = F.when(size <= part_bytes, F.array("text")).otherwise(cut)
+    texts = labelled.select("lang", listed.alias("parts"), F.ceil(size / part_bytes).alias("rarity"))
+    parts = texts.select("lang", F.explode_outer("parts").alias("text"), "rarity")
+    drawn = bounded_sample(parts, limit, ["text"], seed, size, by="lang", distinct=True, rarity=F.col("rarity"))
+    return drawn.drop("rarity")
+
+
 def _excess(bits: Column | np.ndarray, usual: Column | np.ndarray, letters: Column | np.ndarray) -> Column | np.ndarray:
     return (bits - usual) * letters / (letters + _HALF_EVIDENCE_LETTERS)
 

@@ -20,6 +20,7 @@ def bounded_sample(
     size: Column | None = None,
     by: str | None = None,
     distinct: bool = False,
+    rarity: Column | None = None,
 ) -> DataFrame:
     """The rows with the smallest seeded hashes of ``key``, as many as fit within ``limit``; all of them if they fit.
 
@@ -28,13 +29,16 @@ def bounded_sample(
 
     Rows with one key are drawn together, so a large group of them can fill the sample or end it early. With
     ``distinct``, equal rows count once and are returned once; only the hashes of the others are shuffled.
+
+    A row that is large for the limit does the same, and one beyond it is never drawn, so cut such rows into parts.
+    A row's chance is divided by its positive ``rarity``, which keeps the many parts of one from crowding out others.
     """
     if limit < 1:
         raise OptionError(f"A sample needs a limit of at least 1, not {limit}")
     size = F.lit(1) if size is None else size
     group = F.col(by) if by else F.lit("")
     lot = F.shiftrightunsigned(F.xxhash64(*key, F.lit(seed)), 11) + 1
-    band = F.floor(F.log2(lot) * BANDS_PER_DOUBLING)
+    band = F.floor(F.log2(lot if rarity is None else lot * rarity.cast("double")) * BANDS_PER_DOUBLING)
 
     eligible = rows.where(size <= limit)
     identity = F.xxhash64(*map(quoted, rows.columns)).alias("identity")

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from staycast.llm import jobs
+from staycast.llm import jobs, language
 from staycast.llm.kneser_ney import CharacterModel, probabilities
 from staycast.llm.language import UNDETERMINED, LanguageIdentifier
 from staycast.llm.texts import SLICE_BYTES, Texts
@@ -70,6 +70,26 @@ def test_a_large_group_of_copies_changes_neither_the_models_nor_the_rejection(la
     assert_same_rows(crowded.identify(labelled), identifier.identify(labelled))
 
 
+def test_long_texts_neither_fill_a_sample_nor_end_it_early(monkeypatch):
+    def record(sample, order):
+        drawn.extend(row.text.encode() for row in sample.collect())
+        return count_grams(sample, order)
+
+    drawn, count_grams = [], language._count_grams
+    monkeypatch.setattr(language, "_count_grams", record)
+    short = [prose(25, number) for number in range(3000)]
+    long = [prose(n_words, n_words) for n_words in (*range(45_000, 45_006), 400_000)]
+    LanguageIdentifier.fit(documents(short + long), max_bytes_per_language=400_000)
+    assert 380_000 < sum(map(len, drawn)) <= 400_000
+    assert sum(len(text) for text in drawn if text.decode() in short) > 360_000
+
+
+def test_a_text_that_is_longer_than_the_whole_sample_teaches_its_language(labelled):
+    taught = LanguageIdentifier.fit(labelled.union(documents([prose(20_000, 0, "cc")], "cc")), 4, 50_000)
+    found = taught.identify(documents([prose(30, 1, "cc")]))
+    assert rows_of(found.select("lang_pred", "rejected")) == [("cc", False)]
+
+
 def test_a_very_long_text_is_read_to_its_end_in_bounded_memory(identifier):
     text = f"{prose(200, 0)} " * 1000 + f"{prose(200, 0, 'bb')} " * 5000
     texts = Texts.of(pa.array([text]))

@@ -8,7 +8,7 @@ import numpy as np
 from staycast.models.boosting.trees import Trees
 from staycast.models.matrices import log_softmax
 
-# Gradients are whole multiples of this, so that their sums do not depend on the order of the rows.
+# Gradients and a block's loss are whole multiples of this, so that their sums do not depend on the order of adding.
 GRADIENT_STEP = 2.0**-20
 # A feature is counted from a list of its unusual values if they are rarer than this.
 SPARSE_SHARE = 0.25
@@ -50,7 +50,8 @@ class Block:
         """The weighted log loss and the weight, of the fitted and of the held-back rows."""
         row_loss = -self.weights * log_softmax(self.scores)[self.targets, np.arange(len(self.targets))]
         parts = slice(self.n_fitted), slice(self.n_fitted, None)
-        return np.array([(row_loss[part].sum(), self.weights[part].sum()) for part in parts])
+        sums = np.array([(row_loss[part].sum(), self.weights[part].sum()) for part in parts])
+        return np.rint(sums / GRADIENT_STEP) * GRADIENT_STEP
 
     def derivatives(self) -> np.ndarray:
         """The gradient and the hessian of the weighted log loss, each indexed ``[class, fitted row]``."""

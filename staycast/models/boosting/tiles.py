@@ -1,11 +1,11 @@
 """The training rows as boosting tasks hold them: binned, and cut into one tile per partition.
 
-A tile has one shard of the rows and is responsible for some of the features. Rows are sharded by size alone. Features
-are divided only so that a cluster with more cores than shards is kept busy, which does not affect any tree.
+A tile has one shard of the rows, chosen by a hash of the stay, with all of their features. Its histograms come in shares
+of the features, so that several tasks can add them up. Neither division affects any tree.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -45,16 +45,31 @@ class Sums:
     def __add__(self, other: Self) -> Self:
         return replace(self, loss=self.loss + other.loss, histogram=self.histogram + other.histogram)
 
+    def __reduce__(self) -> tuple[Callable, tuple]:
+        """Most bins of a deep node hold no row, so only the others are shuffled."""
+        cells = self.histogram.reshape(len(self.histogram), -1)
+        filled = np.flatnonzero(cells[0] > 0).astype(np.int32)
+        return self._from_filled, (self.share, self.loss, self.histogram.shape, filled, cells.take(filled, axis=1))
+
+    @classmethod
+    def _from_filled(
+        cls, share: FeatureShare, loss: np.ndarray, shape: tuple[int, ...], filled: np.ndarray, values: np.ndarray
+    ) -> Self:
+        histogram = np.zeros(shape)
+        for statistic, of_statistic in zip(histogram, values):
+            statistic.put(filled, of_statistic)
+        return cls(share, loss, histogram)
+
 
 @dataclass(frozen=True)
 class Tile:
-    """A shard's rows by falling ``draws``, its numbered ``shares`` of the features, and its ``scores`` in each fit."""
+    """A shard's rows by falling ``draws``, the ``shares`` of the features, and its ``scores`` in each fit."""
 
     codes: np.ndarray
     targets: np.ndarray
     weights: np.ndarray
     draws: np.ndarray
-    shares: Mapping[int, FeatureShare]
+    shares: Sequence[FeatureShare]
     scores: Mapping[FitId, np.ndarray]
 
     def count(
@@ -65,7 +80,7 @@ class Tile:
             n_fitted = np.count_nonzero(self.draws >= settings[fit.candidate].held_back_share)
             block = Block(self.codes, self.targets, self.weights, self.scores[fit], n_fitted)
             nodes, loss = OpenNodes(block, *growing[fit]), block.loss() if with_loss else np.zeros(0)
-            for number, share in self.shares.items():
+            for number, share in enumerate(self.shares):
                 yield (fit, number), Sums(share, loss, nodes.histogram(share))
 
     def after(self, trees: Mapping[FitId, Trees]) -> Self:
@@ -74,24 +89,23 @@ class Tile:
         return replace(self, scores={fit: trees[fit].scores(self.codes, self.scores[fit]) for fit in going_on})
 
 
-def divide_features(binning: Binning, medians: np.ndarray, parts: int) -> list[dict[int, FeatureShare]]:
-    """For each of at most ``parts`` tiles of a shard, its numbered shares. Every feature is in exactly one."""
+def divide_features(binning: Binning, medians: np.ndarray) -> list[FeatureShare]:
+    """Shares of about ``BINS_PER_SHARE`` bins at most. Every feature is in exactly one."""
     sizes, usual = binning.sizes, binning.encode(medians[None])[:, 0]
-    n_shares = min(parts * math.ceil(sizes.sum() / BINS_PER_SHARE / parts), len(sizes))
+    n_shares = min(math.ceil(sizes.sum() / BINS_PER_SHARE), len(sizes))
     dealt = [np.sort(np.argsort(sizes, kind="stable")[number::n_shares]) for number in range(n_shares)]
-    shares = list(enumerate(FeatureShare(features, sizes[features], usual[features]) for features in dealt))
-    return [dict(shares[part::parts]) for part in range(min(parts, n_shares))]
+    return [FeatureShare(features, sizes[features], usual[features]) for features in dealt]
 
 
 def cut_into_tiles(
     training: TrainingSet,
     binning: Binning,
     n_shards: int,
-    parts: Sequence[Mapping[int, FeatureShare]],
+    shares: Sequence[FeatureShare],
     fits: Sequence[FitId],
     seed: int,
 ) -> RDD[Tile]:
-    """A tile for each shard and each of the ``parts``, shared by the ``fits`` that use this binning."""
+    """A tile for each shard that has rows, shared by the ``fits`` that use this binning."""
     width, classes = training.width, len(training.classes)
 
     @F.arrow_udf("BINARY")
@@ -103,12 +117,12 @@ def cut_into_tiles(
             rows = pa.Table.from_batches(found).sort_by([("draw", "descending")])
             by_row = np.frombuffer(b"".join(rows["codes"].to_numpy()), np.uint8).reshape(-1, width)
             columns = {name: [rows[name].to_numpy().tobytes()] for name in ("target", "weight", "draw")}
-            yield pa.record_batch({"part": found[0]["part"][:1], "codes": [by_row.T.tobytes()], **columns})
+            yield pa.record_batch({"codes": [by_row.T.tobytes()], **columns})
 
     def unpack(row: Row) -> Tile:
         codes = np.frombuffer(row.codes, np.uint8).reshape(width, -1)
         columns = np.frombuffer(row.target, np.int64), np.frombuffer(row.weight), np.frombuffer(row.draw)
-        return Tile(codes, *columns, parts[row.part], {fit: np.zeros((classes, codes.shape[1])) for fit in fits})
+        return Tile(codes, *columns, shares, {fit: np.zeros((classes, codes.shape[1])) for fit in fits})
 
     rows = training.rows.select(
         F.pmod(seeded_draw("stay_id", seed, "shard"), n_shards).cast("int").alias("shard"),
@@ -116,6 +130,6 @@ def cut_into_tiles(
         F.col(TARGET).alias("target"),
         F.col(WEIGHT).cast("double").alias("weight"),
         (seeded_draw("stay_id", seed, "held back") / 2.0**64 + 0.5).alias("draw"),
-    ).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(len(parts) - 1))))
-    tiled = rows.repartitionById(n_shards * len(parts), F.col("shard") * len(parts) + F.col("part"))
-    return tiled.mapInArrow(pack, "part INT, codes BINARY, target BINARY, weight BINARY, draw BINARY").rdd.map(unpack)
+    )
+    tiled = rows.repartitionById(n_shards, F.col("shard"))
+    return tiled.mapInArrow(pack, "codes BINARY, target BINARY, weight BINARY, draw BINARY").rdd.map(unpack)

@@ -15,11 +15,13 @@ import operator
 import time
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cache, reduce
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.sql import SparkSession
 
 from staycast.models.boosting.binning import Binning, feature_quantiles
 from staycast.models.boosting.cuts import best_cuts, better_cuts
@@ -29,9 +31,9 @@ from staycast.models.boosting.tiles import FitId, Sums, Tile, cut_into_tiles, di
 from staycast.models.boosting.trees import Trees
 from staycast.models.training_set import TrainingSet
 from staycast.session import map_concurrently
-from staycast.sources.workspace import shared_folder, ship_package
+from staycast.sources.workspace import scratch_folder, ship_package
 
-# With far fewer rows than this, a shard's histograms would be larger than the shard.
+MIN_SHARDS = 2
 SHARD_ROWS = 250_000
 MAX_SHARD_BYTES = 128_000_000
 # Counting fewer binned values than this is not worth a task.
@@ -58,11 +60,9 @@ def boost(
     """For each training set, its fit with each of the settings. All rows and features are used in every pass."""
     spark = trainings[0].rows.sparkSession
     ship_package(spark)
-    shared_folder(spark)
     # Tiles with more bins take longer, so their tasks should start first.
     limits = sorted({each.max_bins for each in settings}, reverse=True)
-    shards = [count_shards(training, len(settings), shard_rows) for training in trainings]
-    cores_per_shard = spark.sparkContext.defaultParallelism // (sum(shards) * len(limits))
+    cores_per_binning = spark.sparkContext.defaultParallelism // (len(trainings) * len(limits))
 
     growths, binnings, tiles = {}, {}, []
     for number, quantiles in enumerate(map_concurrently(spark, feature_quantiles, trainings)):
@@ -70,46 +70,50 @@ def boost(
         for limit in limits:
             binning = Binning.from_quantiles(quantiles, limit)
             fits = [FitId(number, candidate) for candidate, each in enumerate(settings) if each.max_bins == limit]
-            worthwhile = training.n_rows * training.width * len(fits) // shards[number] // MIN_TASK_VALUES
-            parts = divide_features(binning, np.median(quantiles, axis=1), max(min(cores_per_shard, worthwhile), 1))
-            tiles.append(cut_into_tiles(training, binning, shards[number], parts, fits, seed))
+            worthwhile = training.n_rows * training.width * len(fits) // MIN_TASK_VALUES
+            n_shards = max(count_shards(training, len(settings), shard_rows), min(cores_per_binning, worthwhile))
+            shares = divide_features(binning, np.median(quantiles, axis=1))
+            tiles.append(cut_into_tiles(training, binning, n_shards, shares, fits, seed))
             growths |= {fit: Growth(settings[fit.candidate], len(training.classes)) for fit in fits}
             binnings |= dict.fromkeys(fits, binning)
 
-    _grow(spark.sparkContext.union(tiles), growths, settings, sharded=max(shards) > 1)
+    _grow(spark, spark.sparkContext.union(tiles), growths, settings)
     done = [Fit(binnings[fit], each.finished, each.losses, each.seconds) for fit, each in sorted(growths.items())]
     return [done[start : start + len(settings)] for start in range(0, len(done), len(settings))]
 
 
 def count_shards(training: TrainingSet, n_fits: int, shard_rows: int = SHARD_ROWS) -> int:
-    """Enough shards to bound both the rows of each and the bytes of its bins and scores."""
+    """Several shards, and enough to bound both the rows of each and the bytes of its bins and scores."""
     n_bytes = training.n_rows * (training.width + 8 * len(training.classes) * n_fits)
-    return max(math.ceil(training.n_rows / shard_rows), math.ceil(n_bytes / MAX_SHARD_BYTES))
+    return max(MIN_SHARDS, math.ceil(training.n_rows / shard_rows), math.ceil(n_bytes / MAX_SHARD_BYTES))
 
 
-def _grow(tiles: RDD[Tile], active: dict[FitId, Growth], settings: Sequence[BoostingSettings], sharded: bool) -> None:
+def _grow(
+    spark: SparkSession, tiles: RDD[Tile], active: dict[FitId, Growth], settings: Sequence[BoostingSettings]
+) -> None:
     """Run boosting rounds until every fit is done."""
-    cached = []
+    cached, stored = [], ExitStack()
     try:
         for step in itertools.count():
+            if step % ROUNDS_PER_CHECKPOINT == 0:
+                tiles = _checkpoint(spark, tiles, stored)
             # At a serialised level, Spark would decompress every tile in every pass.
             cached.append(tiles.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-            if step % ROUNDS_PER_CHECKPOINT == 0:
-                tiles.checkpoint()
             for each in active.values():
                 each.plant()
             for level in range(max(each.settings.depth for each in active.values())):
                 if due := {fit: each for fit, each in active.items() if each.is_open.any() and not each.done}:
-                    _run_pass(tiles, due, settings, step, level, sharded)
+                    _run_pass(tiles, due, settings, step, level)
             if not (active := {fit: each for fit, each in active.items() if not each.done}):
                 return
             while len(cached) > 1:
                 cached.pop(0).unpersist()
             trees = {fit: each.at(step) for fit, each in active.items()}
-            tiles = _detached(tiles).map(operator.methodcaller("after", trees)).filter(operator.attrgetter("scores"))
+            tiles = tiles.map(operator.methodcaller("after", trees)).filter(operator.attrgetter("scores"))
     finally:
         for each in cached:
             each.unpersist()
+        stored.close()
 
 
 def _run_pass(
@@ -118,23 +122,23 @@ def _run_pass(
     settings: Sequence[BoostingSettings],
     step: int,
     level: int,
-    sharded: bool,
 ) -> None:
-    """Grow one level in all these fits. With a single shard each key occurs once, and there is nothing to add up."""
+    """Grow one level in all these fits."""
 
     def count(tile: Tile) -> Iterator[tuple[tuple[FitId, int], Sums]]:
         _freeze_imports()
         return tile.count(growing, settings, with_loss=level == 0)
 
     def choose(keyed: tuple[tuple[FitId, int], Sums]) -> tuple[FitId, np.ndarray, np.ndarray]:
+        _freeze_imports()
         (fit, _), sums = keyed
         return fit, sums.loss, best_cuts(sums.histogram, sums.share, settings[fit.candidate])
 
     started = time.perf_counter()
     growing = {fit: (growth.at(step), growth.is_open) for fit, growth in growths.items()}
-    sums = tiles.flatMap(count)
+    sums = tiles.flatMap(count).reduceByKey(operator.add, tiles.getNumPartitions())
     losses, cuts = {}, defaultdict(list)
-    for fit, loss, of_share in (sums.reduceByKey(operator.add) if sharded else sums).map(choose).collect():
+    for fit, loss, of_share in sums.map(choose).collect():
         losses[fit] = loss
         cuts[fit].append(of_share)
 
@@ -154,6 +158,12 @@ def _freeze_imports() -> None:
     gc.freeze()
 
 
-def _detached(tiles: RDD[Tile]) -> RDD[Tile]:
-    """The same RDD without Python's references to its ancestors, so that Spark can clean up their checkpoints."""
-    return RDD(tiles._jrdd, tiles.context, tiles._jrdd_deserializer)
+def _checkpoint(spark: SparkSession, tiles: RDD[Tile], stored: ExitStack) -> RDD[Tile]:
+    """The tiles as read from a new scratch folder, which takes the place of the one in ``stored``.
+
+    With ``RDD.checkpoint``, Python's references to an RDD's ancestors would keep every earlier copy on disk.
+    """
+    with stored.pop_all():
+        folder = stored.enter_context(scratch_folder(spark, "boosting"))
+        tiles.saveAsPickleFile(folder, batchSize=1)
+    return spark.sparkContext.pickleFile(folder, minPartitions=1)

@@ -86,6 +86,17 @@ def test_neither_partitions_nor_shards_nor_a_lost_cache_change_the_trees(trainin
     assert divided.trees.to_dict() == whole.trees.to_dict()
 
 
+def test_even_a_small_training_set_is_divided_among_tasks_without_copies(training, monkeypatch):
+    def record(tiles, *arguments):
+        sizes.append(tiles.glom().map(lambda own: sum(len(tile.targets) for tile in own)).collect())
+        return run_pass(tiles, *arguments)
+
+    sizes, run_pass = [], boosting._run_pass
+    monkeypatch.setattr(boosting, "_run_pass", record)
+    boost([training], [replace(QUICK, max_rounds=1)], 0)
+    assert sizes and all(max(of_pass) < sum(of_pass) == training.n_rows for of_pass in sizes)
+
+
 def test_quantiles_are_close_and_do_not_depend_on_the_partitions(spark):
     many = TrainingSet.prepare(planted_signal(30_000), ["severity", "swing", "noise_0"])
     quantiles = feature_quantiles(many)

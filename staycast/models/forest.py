@@ -18,8 +18,8 @@ from staycast.session import map_concurrently
 from staycast.sources import files
 
 GROVES = 8
-# Every partition sends statistics for every open node, so small partitions cost more than they save.
-PARTITION_ROWS = 25_000
+# MLlib seeds the bootstrap by partition, so their number must not follow the size of the cluster.
+PARTITIONS = 8
 
 _INPUTS, _VOTES = "_inputs", "_votes"
 
@@ -57,7 +57,7 @@ class RandomForest(Classifier):
         sample = bounded_sample(training.rows, settings.max_rows, ["stay_id"], seed)
         n_rows = sample.count()
         # With a layout that follows from the ids alone, the bootstrap is the same on any cluster and after a lost task.
-        rows = sample.repartition(max(n_rows // PARTITION_ROWS, 1), "stay_id").sortWithinPartitions("stay_id")
+        rows = sample.repartition(PARTITIONS, "stay_id").sortWithinPartitions("stay_id")
         rows = rows.withColumn(_INPUTS, array_to_vector(VECTOR))
 
         def grow(trees: np.ndarray) -> RandomForestClassificationModel:

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
 from staycast.columns import LABEL, PREDICTION, PROBABILITIES
@@ -148,6 +149,18 @@ def test_the_forest_averages_all_trees_of_its_groves(training):
     np.testing.assert_allclose(rows[list(PROBABILITIES)], votes.sum(axis=0) / 10)
 
 
+def test_the_rows_of_even_a_small_forest_are_divided_among_tasks(training, monkeypatch):
+    def record(estimator, rows):
+        sizes.extend(rows.select("stay_id").rdd.glom().map(len).collect())
+        return fit(estimator, rows)
+
+    sizes, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", record)
+    RandomForest.fit(training, settings=ForestSettings(trees=1))
+    assert sum(sizes) == training.n_rows
+    assert max(sizes) < training.n_rows / 4
+
+
 def test_many_rows_bound_the_forests_sample_but_change_neither_its_settings_nor_the_rows_scored(training):
     settings = ForestSettings(trees=2, max_rows=200)
     reordered = replace(training, rows=training.rows.repartition(3), class_counts=dict.fromkeys(range(3), 10**9))

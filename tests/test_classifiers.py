@@ -1,10 +1,12 @@
 """The four classifiers, and saving them in bundles."""
 
 import json
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
@@ -120,6 +122,20 @@ def test_the_logistic_fit_converges_on_classes_that_can_be_told_apart_exactly(sp
     np.testing.assert_allclose(logistic_gradient(separable, Logistic.fit(separable)), 0, atol=1e-2)
 
 
+def test_the_logistic_fit_sends_the_driver_no_hessian(spark, monkeypatch):
+    def record(rows):
+        sizes.append(len(pickle.dumps(found := collect(rows))))
+        return found
+
+    wide = TrainingSet.prepare(planted_signal(600).selectExpr("*", "string(stay_id % 50) AS bed"), ["swing", "bed"])
+    sizes, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", record)
+    monkeypatch.setattr(logistic, "MAX_FAN_IN", 2)
+    model = Logistic.fit(replace(wide, rows=wide.rows.repartition(3), partitions=3))
+    assert max(sizes) < 100 * wide.width
+    np.testing.assert_allclose(logistic_gradient(wide, model), 0, atol=1e-3)
+
+
 def test_both_logistic_solvers_agree(training):
     by_mllib = Logistic.fit(training, settings=LogisticSettings(solver="lbfgs"))
     np.testing.assert_allclose(by_mllib.weights, Logistic.fit(training).weights, atol=5e-3)

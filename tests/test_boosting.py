@@ -7,6 +7,7 @@ import pytest
 
 from staycast.columns import LABEL
 from staycast.models import tuning
+from staycast.models.boosting import tiles as tiling
 from staycast.models.boosting import training as boosting
 from staycast.models.boosting.binning import Binning, feature_quantiles
 from staycast.models.boosting.model import BoostedTrees
@@ -86,6 +87,21 @@ def test_neither_partitions_nor_shards_nor_a_lost_cache_change_the_trees(trainin
     assert divided.trees.to_dict() == whole.trees.to_dict()
 
 
+def test_below_the_roots_at_most_half_the_rows_are_counted_in_tiles_of_any_size(training, monkeypatch):
+    def record(sums, of_shards):
+        counted.append(of_shards.values().flatMap(dict.values).map(lambda own: own.histogram[0, :, 0].sum()).sum())
+        return including(sums, of_shards)
+
+    settings = replace(QUICK, max_rounds=1, max_leaves=16, held_back_share=0)
+    [[whole]] = boost([training], [settings], 0)
+    counted, including = [], boosting._RoundSums.including
+    monkeypatch.setattr(boosting._RoundSums, "including", record)
+    monkeypatch.setattr(tiling, "TILE_ROWS", 3)
+    [[tiled]] = boost([training], [settings], 0)
+    assert counted[0] == 3 * training.n_rows >= 2 * max(counted[1 : settings.depth])
+    assert tiled.trees.to_dict() == whole.trees.to_dict()
+
+
 def test_even_a_small_training_set_is_divided_among_tasks_without_copies(training, monkeypatch):
     def record(tiles, *arguments):
         sizes.append(tiles.glom().map(lambda own: sum(len(tile.targets) for tile in own)).collect())

@@ -2,25 +2,39 @@
 
 Stays of one patient are alike, so whole patients are drawn. All models are judged on the same resamples, which also
 shows how often each comes out on top.
+
+No row is repeated per draw. It carries a byte for each resample, the number of times that its patient was drawn, so the
+scores are sorted once for all resamples.
 """
 
-from pyspark.sql import DataFrame
+import itertools
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.cohort.splits import DEFAULT_SEED
-from staycast.columns import LABEL, SCORES, require_columns
+from staycast.columns import CLASSES, LABEL, PREDICTION, SCORES, require_columns
 from staycast.errors import OptionError
-from staycast.evaluation.auc import average_auc, class_auc
+from staycast.evaluation.auc import auc_of_parts, average_auc, one_against_rest
 from staycast.evaluation.comparison import METRICS, MODEL
 from staycast.evaluation.metrics import confusion_table, summary_metrics
 from staycast.functions.numbers import seeded_draw
+from staycast.models.matrices import Batches
 from staycast.operators.joins import lookup_join
 from staycast.operators.ranking import with_position
 from staycast.operators.sizing import shuffle_partitions
-from staycast.sources.workspace import materialise
+from staycast.sources.workspace import materialise, ship_package
 
 # The number of the one "resample" in which every patient appears exactly once.
 _AS_OBSERVED = 0
+# The draws that one task makes, and about those that are counted in one group.
+DRAWS_PER_TASK, DRAWS_PER_BLOCK = 4_000_000, 2_000_000
+# The rows times the resamples that are held as one matrix.
+MAX_CELLS = 4_000_000
 
 
 def metric_intervals(
@@ -38,14 +52,12 @@ def metric_intervals(
     known = predictions.where("subject_id IS NOT NULL").select(*columns)
     patients, n = with_position(known.select("subject_id").distinct(), ["subject_id"], "patient")
 
-    draws = spark.range(0, n * (resamples + 1), numPartitions=shuffle_partitions(spark)).select(
-        F.expr(f"id DIV {max(n, 1)} AS resample"),
-        F.when(F.col("id") < n, F.col("id")).otherwise(F.pmod(seeded_draw("id", seed, "resample"), n)).alias("patient"),
-    )
-    numbered = materialise(lookup_join(known, patients, ["subject_id"]), "numbered-predictions")
-    rows, by = lookup_join(draws, numbered, ["patient"]), [MODEL, "resample"]
-    areas = average_auc(class_auc(rows, by), by).drop("n_rows")
-    measured = summary_metrics(confusion_table(rows, by), by).join(areas, by)
+    ship_package(spark)
+    numbered = lookup_join(known, patients, ["subject_id"])
+    rows = materialise(lookup_join(numbered, _times_drawn(spark, n, resamples + 1, seed), ["patient"]), "resampled")
+    by = [MODEL, "resample"]
+    areas = average_auc(_resampled_auc(rows), by).drop("n_rows")
+    measured = summary_metrics(confusion_table(_resampled_pairs(rows), by, times="n"), by).join(areas, by)
 
     values = measured.unpivot(by, list(METRICS), "metric", "value")
     ranked = values.withColumn("is_best", F.expr("value = max(value) OVER (PARTITION BY resample, metric)"))
@@ -58,3 +70,101 @@ def metric_intervals(
         f"count_if(is_best) {drawn} / {resamples} AS share_best",
     )
     return ranked.groupBy(MODEL, "metric").agg(*map(F.expr, measures))
+
+
+def _times_drawn(spark: SparkSession, n: int, n_samples: int, seed: int) -> DataFrame:
+    """For each of ``n`` numbered patients, the bytes ``times``. One overflows with a chance below 1 in 256!."""
+    block_size = max(DRAWS_PER_BLOCK // n_samples, 1)
+    n_cells = block_size * n_samples
+
+    def pack(batches: Batches) -> Batches:
+        """A task's draws by block, as the gaps between their cells, which compress well."""
+        if found := [batch["cell"].to_numpy() for batch in batches]:
+            cells = np.sort(np.hstack(found))
+            for own in np.split(cells, 1 + np.flatnonzero(np.diff(cells // n_cells))):
+                block = own[0] // n_cells
+                gaps = np.diff(own, prepend=block * n_cells).astype(np.uint32)
+                yield pa.record_batch({"block": [block], "gaps": [gaps.tobytes()]})
+
+    def count(packed: pa.Table) -> pa.Table:
+        first = packed["block"][0].as_py() * block_size
+        cells = np.hstack([np.frombuffer(gaps, np.uint32).cumsum(dtype=np.intp) for gaps in packed["gaps"].to_pylist()])
+        times = np.bincount(cells, minlength=n_cells).astype(np.uint8).reshape(n_samples, -1).T[: n - first]
+        return pa.table({"patient": first + np.arange(len(times)), "times": [own.tobytes() for own in times]})
+
+    n_tasks = max(shuffle_partitions(spark), math.ceil(n * n_samples / DRAWS_PER_TASK))
+    draws = spark.range(0, n * n_samples, numPartitions=n_tasks).select(
+        F.expr(f"id DIV {max(n, 1)} AS resample"),
+        F.when(F.col("id") < n, F.col("id")).otherwise(F.pmod(seeded_draw("id", seed, "resample"), n)).alias("patient"),
+    )
+    cell = f"patient DIV {block_size} * {n_cells} + resample * {block_size} + patient % {block_size} AS cell"
+    blocks = draws.selectExpr(cell).mapInArrow(pack, "block BIGINT, gaps BINARY").groupBy("block")
+    return blocks.applyInArrow(count, "patient BIGINT, times BINARY")
+
+
+def _resampled_pairs(rows: DataFrame) -> DataFrame:
+    """For each model and resample, the ``n`` rows of each pair of an actual and a predicted class that occurs."""
+    keys = [MODEL, LABEL, PREDICTION]
+
+    def add_up(batches: Batches) -> Batches:
+        for batch, times in _with_times(batches):
+            places = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(len(batch))))
+            groups = places.group_by(keys, use_threads=False).aggregate([("place", "list")])
+            sums = [times[own].sum(axis=0, dtype=np.int64) for own in groups["place_list"].to_numpy()]
+            yield from groups.select(keys).append_column("n", pa.array(sums)).to_batches()
+
+    pairs = rows.select(*keys, "times")
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in [*pairs.dtypes[:-1], ("n", "ARRAY<BIGINT>")])
+    return pairs.mapInArrow(add_up, schema).selectExpr(*keys, "posexplode(n) AS (resample, n)").where("n > 0")
+
+
+def _resampled_auc(rows: DataFrame) -> DataFrame:
+    """``class_auc`` of each model and resample.
+
+    The sorted scores are taken in runs. Rows tied at either end of a run may go on in another run or task, so they are
+    a part of their own, whose pairs are counted once it is whole.
+    """
+
+    def measure(batches: Batches) -> Batches:
+        for batch, times in _with_times(batches):
+            frame = batch.select([MODEL, LABEL, "score", "side"]).to_pandas()
+            scores, sides = frame.score.to_numpy(), frame.side.to_numpy()
+            for run in frame.groupby([MODEL, LABEL]).indices.values():
+                inner = scores[run].searchsorted(scores[run[0]], "right"), scores[run].searchsorted(scores[run[-1]])
+                for start, stop in itertools.pairwise(run[0] + np.unique([0, *inner, len(run)])):
+                    sums = _count_pairs(scores[start:stop], sides[start:stop], times[start:stop])
+                    first = batch.select([MODEL, LABEL, "score"]).slice(start, 1)
+                    names = [*first.column_names, *measures]
+                    yield pa.record_batch([*first.columns, *(pa.array([each]) for each in sums)], names)
+
+    measures, keys = ("n_positive", "n_negative", "lead"), [MODEL, "resample", LABEL]
+    judged = one_against_rest(rows, [MODEL, "patient", "times"], CLASSES).selectExpr(
+        *(MODEL, LABEL, "patient", "times"),
+        "coalesce(score, 0D) AS score",
+        "CASE WHEN positive THEN 1 WHEN NOT positive THEN -1 ELSE 0 END AS side",
+    )
+    order = (MODEL, LABEL, "score", "patient")
+    arrays = ", ".join(f"{name} ARRAY<BIGINT>" for name in measures)
+    schema = f"{MODEL} {dict(rows.dtypes)[MODEL]}, {LABEL} {dict(judged.dtypes)[LABEL]}, score DOUBLE, {arrays}"
+    packed = judged.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(measure, schema)
+    each = packed.selectExpr(MODEL, LABEL, "score", f"posexplode(arrays_zip({', '.join(measures)})) AS (resample, own)")
+    parts = each.groupBy(*keys, "score").agg(*(F.sum(f"own.{name}").alias(name) for name in measures))
+    return auc_of_parts(parts.withColumn("wins", F.expr("(double(n_positive) * n_negative + lead) / 2")), keys)
+
+
+def _count_pairs(scores: np.ndarray, sides: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per resample of sorted rows: the positives, the negatives, and rightly less wrongly ordered pairs of the two."""
+    positives, negatives = times[sides > 0], times[sides < 0]
+    below = np.zeros((len(negatives) + 1, times.shape[1]), np.int32)
+    np.cumsum(negatives, axis=0, dtype=np.int32, out=below[1:])
+    lower, not_higher = (scores[sides < 0].searchsorted(scores[sides > 0], side) for side in ("left", "right"))
+    lead = np.einsum("ij,ij->j", positives, below[lower] + below[not_higher] - below[-1], dtype=np.int64)
+    return positives.sum(axis=0, dtype=np.int64), below[-1].astype(np.int64), lead
+
+
+def _with_times(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows in bounded slices, each with its ``times`` as a matrix indexed ``[row, resample]``."""
+    for batch in batches:
+        size = max(MAX_CELLS // len(batch["times"][0].as_py()), 1)
+        for part in (batch.slice(start, size) for start in range(0, len(batch), size)):
+            yield part, np.frombuffer(b"".join(part["times"].to_pylist()), np.uint8).reshape(len(part), -1)

@@ -6,10 +6,15 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from staycast.columns import LABEL, PREDICTION, PROBABILITIES
 from staycast.errors import DataQualityError
+from staycast.evaluation import intervals
+from staycast.evaluation.auc import average_auc, class_auc
 from staycast.evaluation.intervals import metric_intervals
+from staycast.evaluation.metrics import confusion_table, summary_metrics
+from staycast.functions.numbers import seeded_draw
 from staycast.models.bundle import ModelBundle
 from staycast.models.drift import feature_drift
 from staycast.models.importance import permutation_importance
@@ -66,3 +71,31 @@ def test_intervals_agree_with_resampling_patients_one_by_one(spark):
     assert (len(found), area.n_patients, area.estimate) == (10, 60, pytest.approx(macro_auc(fair)))
     assert (area.ci_low, area.ci_high) == pytest.approx((low, high), abs=0.1 * (high - low))
     assert (area.share_best, *found.loc["blind", "roc_auc_ovr_macro"]) == (1, 60, 0.5, 0.5, 0.5, 0)
+
+
+@pytest.mark.usefixtures("without_coalescing")
+def test_intervals_equal_those_of_a_row_per_draw_without_making_one(spark, monkeypatch):
+    def record(pairs, *arguments, **options):
+        sizes.append(pairs.count())
+        return confusion_table(pairs, *arguments, **options)
+
+    draw, n, by, sizes = np.random.default_rng(0), 400, ["model", "resample"], []
+    scores = draw.choice([math.nan, *[0.5] * 30, *draw.random(60)], (3000, 3)).tolist()
+    classes = draw.choice([0, 1, 2, None], (3000, 2)).tolist()
+    columns = ["model STRING", *(f"{name} BIGINT" for name in ("subject_id", LABEL, PREDICTION))]
+    schema = ", ".join([*columns, *(f"{name} DOUBLE" for name in PROBABILITIES)])
+    rows = table(schema, [("aab"[at % 3], at % n, *classes[at], *scores[at]) for at in range(3000)])
+    monkeypatch.setattr(intervals, "confusion_table", record)
+    monkeypatch.setattr(intervals, "DRAWS_PER_BLOCK", 1000)
+    found = metric_intervals(rows, resamples=20, seed=7).collect()
+    assert len(found) == 10
+    assert max(sizes) < 3000 * 20 / 5
+
+    patient = F.pmod(seeded_draw("id", 7, "resample"), n).alias("subject_id")
+    repeated = spark.range(n, 21 * n).select(F.expr(f"id DIV {n} AS resample"), patient).join(rows, "subject_id")
+    areas = average_auc(class_auc(repeated, by), by).drop("n_rows")
+    expected = summary_metrics(confusion_table(repeated, by), by).join(areas, by).toPandas()
+    for row in found:
+        ends = np.percentile(expected[expected.model == row.model][row.metric], [2.5, 97.5])
+        assert [row.ci_low, row.ci_high] == pytest.approx(ends, abs=1e-12)
+    assert metric_intervals(rows.where("subject_id < 0")).isEmpty()

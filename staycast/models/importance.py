@@ -7,14 +7,16 @@ from staycast.cohort.splits import DEFAULT_SEED
 from staycast.columns import LABEL, require_columns
 from staycast.errors import OptionError
 from staycast.evaluation.auc import average_auc, class_auc
-from staycast.functions.sql import array_of, literal, quoted
+from staycast.evaluation.packed_auc import packed_class_auc, score_cuts
+from staycast.functions.sql import quoted
 from staycast.models.bundle import ModelBundle
 from staycast.operators.ranking import with_position
 from staycast.operators.sizing import shuffle_partitions
 from staycast.session import run_concurrently
 from staycast.sources.workspace import scratch_tables, small_table
 
-_TRIAL = ("_feature", "_shuffle")
+# Numbers the pairs of a feature and a shuffle from 0, feature by feature.
+_TRIAL = "_trial"
 
 
 def permutation_importance(
@@ -29,19 +31,22 @@ def permutation_importance(
     spark, features = rows.sparkSession, bundle.features.names
     require_columns(rows.columns, ["stay_id", LABEL, *features], "The rows to shuffle")
 
-    def macro_aucs(scored: DataFrame, by: tuple[str, ...]) -> dict[tuple, float | None]:
-        with scratch_tables(spark, "importance") as store:
-            areas = average_auc(class_auc(store(scored), by), by)
-            return {row[:-1]: row[-1] for row in areas.select(*by, "roc_auc_ovr_macro").collect()}
+    def macro_aucs(per_class: DataFrame, by: tuple[str, ...]) -> dict[tuple, float | None]:
+        return {row[:-1]: row[-1] for row in average_auc(per_class, by).select(*by, "roc_auc_ovr_macro").collect()}
 
-    unshuffled, shuffled = run_concurrently(
-        spark,
-        lambda: macro_aucs(bundle.score(rows, [LABEL]), ()),
-        lambda: macro_aucs(bundle.score(_trials(rows, features, shuffles, seed), [*_TRIAL, LABEL]), _TRIAL),
-    )
+    def shuffled_aucs(cuts: list[list[float]]) -> dict[tuple, float | None]:
+        trials = bundle.score(_trials(rows, features, shuffles, seed), [_TRIAL, LABEL])
+        return macro_aucs(packed_class_auc(trials, _TRIAL, cuts), (_TRIAL,))
+
+    with scratch_tables(spark, "importance") as store:
+        scored = store(bundle.score(rows, [LABEL]))
+        unshuffled, by_trial = run_concurrently(
+            spark, lambda: macro_aucs(class_auc(scored), ()), lambda: shuffled_aucs(score_cuts(scored))
+        )
     baseline = unshuffled[()]
+    shuffled = {(features[trial // shuffles], trial % shuffles): area for (trial,), area in by_trial.items()}
     drops = [
-        (name, baseline, None if baseline is None else [baseline - shuffled[name, n + 1] for n in range(shuffles)])
+        (name, baseline, None if baseline is None else [baseline - shuffled[name, n] for n in range(shuffles)])
         for name in features
     ]
     summary = small_table(spark, drops, "feature STRING, baseline_auc DOUBLE, drops ARRAY<DOUBLE>").selectExpr(
@@ -69,6 +74,7 @@ def _trials(rows: DataFrame, features: tuple[str, ...], shuffles: int, seed: int
     pairs = placed.where("_shuffle = 0").select("place", LABEL, "own").join(donors, "place")
     # Each pair is about to become a row per feature, which Spark would not allow for in sizing the tasks.
     spread = pairs.repartition(shuffle_partitions(rows.sparkSession), "place")
-    tried = spread.selectExpr("*", f"explode({array_of(map(literal, features), 'STRING')}) AS _feature")
+    tried = spread.selectExpr("*", f"explode(sequence(0, {len(features) - 1})) AS _feature")
     swap = "IF(_feature = {0}, donor.{1}, own.{1}) AS {1}"
-    return tried.selectExpr(*_TRIAL, LABEL, *(swap.format(literal(name), quoted(name)) for name in features))
+    swapped = (swap.format(position, quoted(name)) for position, name in enumerate(features))
+    return tried.selectExpr(f"_feature * {shuffles} + _shuffle - 1 AS {_TRIAL}", LABEL, *swapped)

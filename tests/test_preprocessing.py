@@ -8,7 +8,9 @@ import pytest
 
 from staycast.errors import DataQualityError
 from staycast.models.preprocessing import Preprocessor, fit_levels
+from staycast.models.training_set import TrainingSet
 from staycast.plans import preprocessing
+from staycast.session import METHOD_LIMIT_SETTING
 from tests.support.tables import table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -80,3 +82,9 @@ def test_estimated_medians_divide_the_values_in_half(spark, any_data_dir):
         assert n_values == len(values)
         assert (median is None) == values.empty
         assert max((values < median).sum(), (values > median).sum()) <= 0.501 * n_values + 1
+
+
+def test_encoding_a_training_set_asks_for_compilable_methods(spark):
+    spark.conf.unset(METHOD_LIMIT_SETTING)
+    TrainingSet.prepare(table("stay_id BIGINT, los_category BIGINT, ward STRING", [(1, 0, "a"), (2, 1, "b")]), ["ward"])
+    assert spark.conf.get(METHOD_LIMIT_SETTING) == "8000"

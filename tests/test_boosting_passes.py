@@ -1,12 +1,15 @@
 """What a boosting pass counts, shuffles and leaves behind."""
 
 import pickle
+import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from staycast.models.boosting import histograms
 from staycast.models.boosting import training as boosting
+from staycast.models.boosting.cuts import best_cuts
 from staycast.models.boosting.settings import BoostingSettings
 from staycast.models.training_set import TrainingSet
 from tests.support.tables import planted_signal
@@ -38,3 +41,31 @@ def test_shuffled_sums_are_exact_at_any_magnitude(largest):
     histogram = np.array([[[1.0 + largest, 0, 1]], [[largest * step, 0, -largest * step]], [[largest * step, 0, 0]]])
     cells = histograms.FilledCells.of(histogram[0] > 0, histogram[:, histogram[0] > 0])
     assert (cells.add_to(histogram.copy()) == 2 * histogram).all()
+
+
+def test_a_search_keeps_no_earlier_shuffles_and_its_trees_across_checkpoints(spark, training, monkeypatch):
+    def record(tiles, growths, sums, step, level):
+        if level == 0:
+            n_shuffles.append(spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses().size())
+        return run_pass(tiles.unpersist(blocking=True).cache(), growths, sums, step, level)
+
+    candidates = [replace(ONE_STEP, max_rounds=3, max_leaves=leaves) for leaves in (2, 4)]
+    [[alone]] = boosting.boost([training], candidates[:1], 0)
+    n_shuffles, run_pass = [], boosting._run_pass
+    monkeypatch.setattr(boosting, "_run_pass", record)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    [[together, _]] = boosting.boost([training], candidates, 0)
+    assert len(n_shuffles) == 4 and n_shuffles == sorted(n_shuffles, reverse=True)
+    assert together.trees.to_dict() == alone.trees.to_dict()
+
+
+def test_many_nodes_are_searched_for_cuts_in_little_memory():
+    share = histograms.FeatureShare(np.arange(16), np.full(16, 255), np.zeros(16, np.uint8))
+    histogram = np.random.default_rng(0).integers(1, 9, (3, 96, share.n_columns)).astype(float)
+    histogram[:, :, 0] = 3000
+    tracemalloc.start()
+    found = best_cuts(histogram, share, ONE_STEP)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < histogram.nbytes / 4
+    assert (found == np.hstack([best_cuts(histogram[:, [node]], share, ONE_STEP) for node in range(96)])).all()

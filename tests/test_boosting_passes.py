@@ -11,6 +11,7 @@ from staycast.models.boosting import histograms
 from staycast.models.boosting import training as boosting
 from staycast.models.boosting.cuts import best_cuts
 from staycast.models.boosting.settings import BoostingSettings
+from staycast.models.boosting.trees import Trees
 from staycast.models.training_set import TrainingSet
 from tests.support.tables import planted_signal
 
@@ -69,3 +70,37 @@ def test_many_nodes_are_searched_for_cuts_in_little_memory():
     tracemalloc.stop()
     assert peak < histogram.nbytes / 4
     assert (found == np.hstack([best_cuts(histogram[:, [node]], share, ONE_STEP) for node in range(96)])).all()
+
+
+def test_more_shards_than_cores_give_every_core_as_many(spark, training, monkeypatch):
+    def record(tiles, *arguments):
+        n_shards.add(tiles.getNumPartitions())
+        return run_pass(tiles, *arguments)
+
+    n_shards, run_pass, n_cores = set(), boosting._run_pass, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(boosting, "_run_pass", record)
+    monkeypatch.setattr(boosting, "MIN_SHARDS", n_cores + 1)
+    boosting.boost([training], [ONE_STEP], 0)
+    assert n_shards == {2 * n_cores}
+
+
+def test_rare_values_are_listed_once_and_counted_like_any_other():
+    draw, n_rows = np.random.default_rng(0), 500
+    is_unusual = draw.random((6, n_rows)) < np.array([[1], [0.3], [0], [0.02], [0.9], [0.2]])
+    codes = np.where(is_unusual, draw.choice([0, 1, 3, 254], (6, n_rows)), 2).astype(np.uint8)
+    shares = [histograms.FeatureShare(np.arange(n, 6, 2), np.full(3, 255), np.full(3, 2, np.uint8)) for n in (1, 0)]
+    packed, order = histograms.PackedCodes.of(codes, shares)
+    assert (packed.dense.tolist(), len(packed.entries)) == ([0, 4], is_unusual[[1, 2, 3, 5]].sum())
+
+    codes, growing, is_fitted = codes[:, order], Trees.blank(1, 2, 2), draw.random(n_rows) < 0.9
+    growing.feature[0, :, 0], growing.cut[0, :, 0] = (5, 0), (2, 1)
+    targets, log_p = draw.integers(2, size=n_rows), np.full((2, n_rows), np.log(0.5))
+    block = histograms.Block(packed.unpack([growing]), targets, np.ones(n_rows), log_p, is_fitted)
+    counted = histograms.CountedNodes(block, growing, np.array([[False, True], [True, False]]))
+    for share, cells in zip(shares, counted.histograms(packed, shares), strict=True):
+        expected = np.zeros(cells.shape)
+        for node, row in np.argwhere(np.array([codes[5] > 2, codes[0] <= 1]) & is_fitted):
+            bins = codes[share.features, row]
+            for column in (0, *(share.starts + bins)[(bins != 2) | np.isin(share.features, (0, 4))]):
+                expected[:, node, column] += 1, 0.5 - (targets[row] == node), 0.25
+        assert (cells.add_to(np.zeros(cells.shape)) == expected).all()

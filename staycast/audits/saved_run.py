review_saved_run: score each row once in the smoke test

Symptom: Reviewing a run of 79,200 stays took 11,461 JVM CPU seconds per GB and was stopped at its end for using 1,506 MB of driver memory.
Evidence: The smoke test's stage took 93 of 115 JVM CPU seconds; Spark pushed its filter below the scoring and copied the encoding and the model into every use of a probability.
Fix: Count the sound rows with count_if instead of filtering them, so each row is encoded and scored once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1421 -> 430 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 87 -> 5 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 5632 -> 1034 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.47 GB, longest task 278 -> 10 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 1387 -> 427 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 111 -> 5 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -131,7 +131,8 @@ def _report_totals(saved: SavedReports, model: str) -> Check:
 def _smoke_test(bundle: ModelBundle, rows: DataFrame) -> Check:
     n_rows = rows.count()
     try:
-        n_sound = bundle.score(rows, ()).where(f"{KNOWN_CLASS} AND {VALID_PROBABILITIES}").count()
+        # Spark would push a filter below the scoring, with a copy of the model for every use of a probability.
+        [n_sound] = bundle.score(rows, ()).selectExpr(f"count_if({KNOWN_CLASS} AND {VALID_PROBABILITIES})").first()
     except SchemaError as mismatch:
         log.warning("No row can be scored: %s", mismatch)
         n_sound = 0

@@ -4,18 +4,43 @@ Compressed and multi-line CSV files can be neither split nor pruned, so they are
 reads the Parquet copy.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField, TimestampNTZType
 
 from staycast.errors import OptionError
-from staycast.functions.sql import as_rows, literal, quoted
+from staycast.functions.sql import literal, quoted, records
 from staycast.operators.reshape import union_all
 from staycast.session import map_concurrently
 from staycast.sources import files
 from staycast.sources.raw import FORMATS, RawTables
 from staycast.sources.schemas import RAW_TABLES, STAY_TABLES, Table
+from staycast.sources.workspace import small_table
+
+# The latest time travels as text, because Python has no years outside 1 to 9999.
+_COLUMN_TOTALS = "STRUCT<column_name: STRING, n_filled: BIGINT, total: DOUBLE, latest: STRING>"
+_TABLE_TOTALS = f"table_name STRING, n_rows BIGINT, columns ARRAY<{_COLUMN_TOTALS}>"
+
+
+@dataclass(frozen=True)
+class Load(Mapping[str, DataFrame]):
+    """The loaded tables by name, and a row of control totals for each, taken while it was written."""
+
+    spark: SparkSession
+    tables: Mapping[str, DataFrame]
+    totals: Sequence[tuple]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.tables)
+
+    def __len__(self) -> int:
+        return len(self.tables)
 
 
 def ingest(
@@ -23,7 +48,7 @@ def ingest(
     folder: files.Location,
     tables: Sequence[Table] = RAW_TABLES,
     required: Collection[Table] = STAY_TABLES,
-) -> dict[str, DataFrame]:
+) -> Load:
     """Write each delivered table to ``folder/NAME.parquet``, replacing an earlier load, and return them by name."""
     spark = exports.spark
     delivered = [table for table in tables if table in required or exports.offers(table)]
@@ -31,28 +56,43 @@ def ingest(
     for table in delivered:
         if files.qualified(spark, exports.require(table)) == files.qualified(spark, targets[table.name]):
             raise OptionError(f"Cannot load {table.name} onto itself: {targets[table.name]}")
-    typed = map_concurrently(spark, exports.read, delivered)
+    typed = dict(zip(targets, map_concurrently(spark, exports.read, delivered)))
 
-    def load(job: tuple[str, DataFrame]) -> DataFrame:
-        path, rows = job
-        rows.write.parquet(path, mode="overwrite")
-        return spark.read.schema(rows.schema).parquet(path)
+    def load(name: str) -> tuple:
+        written = Observation()
+        typed[name].observe(written, *_table_totals(typed[name])).write.parquet(targets[name], mode="overwrite")
+        return name, written.get["n_rows"], written.get["columns"]
 
-    return dict(zip(targets, map_concurrently(spark, load, zip(targets.values(), typed))))
+    totals = map_concurrently(spark, load, targets)
+    stored = {name: spark.read.schema(typed[name].schema).parquet(path) for name, path in targets.items()}
+    return Load(spark, stored, totals)
 
 
 def load_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals for every column, to reconcile a load with the system that exported it.
 
     ``total`` is the sum of a numeric column or the summed length of a text column, and ``latest`` the maximum of a
-    time or date column. Each table is scanned once.
+    time or date column. A ``Load`` already has its totals; any other table is scanned once.
     """
-    return union_all(
-        rows.agg(as_rows(_control_totals(name, field) for field in rows.schema)) for name, rows in tables.items()
+    if isinstance(tables, Load):
+        totals = small_table(tables.spark, tables.totals, _TABLE_TOTALS)
+    else:
+        totals = union_all(
+            rows.agg(F.lit(name).alias("table_name"), *_table_totals(rows)) for name, rows in tables.items()
+        )
+    return totals.selectExpr("table_name", "n_rows", "inline(columns)").selectExpr(
+        *("table_name", "column_name", "n_rows"),
+        "n_rows - n_filled AS n_null",
+        "total",
+        "CAST(latest AS TIMESTAMP_NTZ) AS latest",
     )
 
 
-def _control_totals(table_name: str, field: StructField) -> dict[str, str]:
+def _table_totals(rows: DataFrame) -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.expr(records(map(_control_totals, rows.schema))).alias("columns")]
+
+
+def _control_totals(field: StructField) -> dict[str, str]:
     column = quoted(field.name)
     total = latest = "NULL"
     if isinstance(field.dataType, NumericType):
@@ -62,10 +102,8 @@ def _control_totals(table_name: str, field: StructField) -> dict[str, str]:
     elif isinstance(field.dataType, TimestampNTZType | DateType):
         latest = f"max({column})"
     return {
-        "table_name": literal(table_name),
         "column_name": literal(field.name),
-        "n_rows": "count(1)",
-        "n_null": f"count(1) - count({column})",
+        "n_filled": f"count({column})",
         "total": f"CAST({total} AS DOUBLE)",
-        "latest": f"CAST({latest} AS TIMESTAMP_NTZ)",
+        "latest": f"CAST({latest} AS STRING)",
     }

@@ -8,15 +8,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from staycast.errors import MissingInputError, SchemaError, StaycastError
 from staycast.sources import files, workspace
 from staycast.sources.delimited import read_fields, write_csv
 from staycast.sources.ingest import ingest, load_profile
 from staycast.sources.raw import RawTables
-from staycast.sources.schemas import ITEMS, PATIENTS, RADIOLOGY_NOTES
+from staycast.sources.schemas import ITEMS, PATIENTS, RADIOLOGY_NOTES, STAYS
 from staycast.sources.summary_table import SummaryTable
-from tests.support.comparison import rows_of
+from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.tables import table
 
 # Note texts made up for the test, each with something that CSV readers tend to alter.
@@ -121,6 +122,53 @@ def test_a_load_replaces_the_one_before_and_skips_absent_optional_tables(spark,
         ingest(RawTables(spark, tmp_path / "typed"), tmp_path / "typed", [PATIENTS])
 
 
+def test_the_profile_of_a_load_reads_no_table_again(spark, tmp_path):
+    (tmp_path / "patients.csv").write_text("subject_id,gender,anchor_age\n1,F,30\n")
+    loaded = ingest(RawTables(spark, tmp_path), tmp_path / "typed", [PATIENTS])
+    assert load_profile(loaded).inputFiles() == []
+
+
+@pytest.mark.parametrize(
+    "lines",
+    [
+        [],
+        [",,,NA,never,NaN"],
+        ["1,1,1,ü 点,2150-03-08 02:30:00.000001,0.5"] * 2 + [",,,,,"],
+        ["9223372036854775807,1,1, ,+12345-01-01 00:00:00,inf", "9223372036854775807,1,x,,,-inf"],
+        ["1,1,1,a,-0001-01-01 00:00:00,inf"],
+    ],
+)
+def test_totals_taken_while_loading_equal_those_of_the_stored_table(spark, tmp_path, lines):
+    # The stays are made up for the test, with values that are missing, repeated, damaged or extreme.
+    header = "stay_id,subject_id,hadm_id,first_careunit,intime,los"
+    (tmp_path / "icustays.csv").write_text("\n".join([header, *lines]) + "\n")
+    loaded = ingest(RawTables(spark, tmp_path), tmp_path / "typed", [STAYS])
+    assert_same_rows(load_profile(loaded), load_profile(dict(loaded)))
+    profile, stored = load_profile(loaded), loaded[STAYS.name]
+    expected = stored.selectExpr("count(1)", "string(max(intime))").first()
+    assert profile.selectExpr("max(n_rows)", "string(max(latest))").first() == expected
+
+
+def test_a_date_beyond_every_timestamp_is_still_loaded(spark, tmp_path):
+    # The date is made up for the test.
+    (tmp_path / "patients.csv").write_text("subject_id,gender,anchor_age,dod\n1,F,30,1234567\n")
+    [loaded] = ingest(RawTables(spark, tmp_path), tmp_path / "typed", [PATIENTS]).values()
+    assert rows_of(loaded.selectExpr("year(dod)")) == [(1234567,)]
+
+
+def test_a_task_that_is_tried_again_counts_once_in_the_totals(spark, tmp_path, monkeypatch):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    rows = spark.range(0, 50_000, 1, 2).toDF("subject_id")
+    (tmp_path / "patients.csv").touch()
+    monkeypatch.setattr(RawTables, "read", lambda *_: rows.mapInArrow(fail_once, rows.schema))
+    profile = load_profile(ingest(RawTables(spark, tmp_path), tmp_path / "typed", [PATIENTS]))
+    assert rows_of(profile.select("n_rows", "total")) == [(50_000, sum(range(50_000)))]
+
+
 @pytest.fixture
 def summaries(spark, tmp_path) -> SummaryTable:
     return SummaryTable(spark, tmp_path, ["key"], {"n": "sum", "top": "max", "last": "replace"}, compact_after=3)

@@ -125,7 +125,8 @@ def stay_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summaries of all sources in one zero-filled row per stay, with a schema that does not depend on the data."""
     early = first_day(spark, data_dir)
     sources = [source.only_summaries() for source in catalog.SOURCES if source.summaries]
-    blocks = map_concurrently(spark, lambda source: SourceTallies.build(source, early).block(), sources)
+    events = early.with_slots_if_needed()
+    blocks = map_concurrently(spark, lambda source: SourceTallies.build(source, events).block(), sources)
     return assemble(early.stays.select("stay_id"), blocks)
 
 
